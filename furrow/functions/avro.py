@@ -1,0 +1,28 @@
+"""Avro's binary encoding of primitive values."""
+
+from __future__ import annotations
+
+from furrow.functions.binary import bits_to_bytes, double_to_bits, float_to_bits
+
+
+def encode_long(number: str) -> str:
+    """An integer as a zigzag varint: seven bits to a byte, lowest first, the top bit saying that more follow."""
+    zigzag = f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))"
+    rest = f"shiftrightunsigned({zigzag}, shift)"
+    byte = f"chr(({rest} & 127) + IF({rest} >= 0 AND {rest} < 128, 0, 128))"
+    characters = f"array_join(transform(sequence(0, length(bin({zigzag})) - 1, 7), shift -> {byte}), '')"
+    single = f"binary(chr(2 * {number}))"
+    return f"IF({number} >= 0 AND {number} < 64, {single}, encode({characters}, 'ISO-8859-1'))"
+
+
+def encode_value(value: str, avro_type: str) -> str:
+    """The bytes of a non-null value of a primitive Avro type."""
+    if avro_type in ("int", "long"):
+        return encode_long(value)
+    if avro_type in ("string", "bytes"):
+        return f"concat({encode_long(f'octet_length({value})')}, binary({value}))"
+    if avro_type == "float":
+        return bits_to_bytes(float_to_bits(value), 4, little_endian=True)
+    if avro_type == "double":
+        return bits_to_bytes(double_to_bits(value), 8, little_endian=True)
+    raise ValueError(f"unsupported Avro type: {avro_type!r}")

@@ -1,0 +1,49 @@
+"""Safe spelling of Python values and names inside SQL text."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from decimal import Decimal
+
+Value = str | int | float | Decimal
+
+
+def literal(value: Value) -> str:
+    """A SQL constant: a string, an integer, a double or an exact decimal."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, float):
+        return f"double('{value}')"
+    if isinstance(value, Decimal):
+        return f"{value:f}BD"
+    return str(value)
+
+
+def literals(values: Iterable[Value]) -> str:
+    """Constants separated by commas, for `IN (...)` or `array(...)`."""
+    return ", ".join(map(literal, values))
+
+
+def identifier(name: str) -> str:
+    """A quoted column name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether all of `text`, a final line break included, matches a Java regular expression."""
+    anchored = literal(rf"^(?:{pattern})\z")
+    return f"({text} RLIKE {anchored})"
+
+
+def first_case(results: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The result of the first condition that holds, from a mapping of conditions to results."""
+    if not results:
+        return otherwise
+    branches = " ".join(f"WHEN {condition} THEN {result}" for condition, result in results.items())
+    return f"CASE {branches} ELSE {otherwise} END"
+
+
+def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The first label whose condition holds, from a mapping of labels to conditions."""
+    results = {condition: literal(label) for label, condition in conditions.items()}
+    return first_case(results, "NULL" if otherwise is None else literal(otherwise))

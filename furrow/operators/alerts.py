@@ -1,0 +1,62 @@
+"""The alert rule on raw telemetry, and reports for tuning it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from furrow.functions.readings import MAX_TEMPERATURE, MIN_HUMIDITY, is_alert, is_dry, is_hot
+from furrow.functions.sql import first_case, first_label, literals
+from furrow.operators.columns import derive, summarize
+from furrow.schemas import STATUSES
+
+
+def sensor_alerts(
+    readings: DataFrame, max_temperature: float = MAX_TEMPERATURE, min_humidity: float = MIN_HUMIDITY
+) -> DataFrame:
+    """The readings that are too hot or too dry, unchanged. Also works on a stream."""
+    return readings.where(is_alert(max_temperature, min_humidity))
+
+
+def status_vs_alerts(telemetry: DataFrame) -> DataFrame:
+    """Readings and sensors for each combination of the device's own verdict and the alert rule's."""
+    groups = {"status IS NULL": "'missing'", f"status IN ({literals(STATUSES)})": "status"}
+    kinds = {"both": f"{is_hot()} AND {is_dry()}", "hot": is_hot(), "dry": is_dry()}
+    return summarize(
+        derive(telemetry, status_group=first_case(groups, "'other'"), alert_kind=first_label(kinds, "none")),
+        ["status_group", "alert_kind"],
+        readings="count(*)",
+        sensors="count(DISTINCT sensor_id)",
+    )
+
+
+def threshold_sweep(
+    telemetry: DataFrame,
+    max_temperatures: Sequence[float] = range(30, 41),
+    min_humidities: Sequence[float] = range(10, 31, 5),
+) -> DataFrame:
+    """The alerts and affected sensors that every pair of limits would give.
+
+    Readings are not tried against each pair. A reading is reduced to how many limits of each kind it
+    breaks, a sensor to the most that any of its readings breaks, and the pairs are then read off a
+    histogram whose size depends only on the number of limits.
+    """
+    temperatures, humidities = sorted(set(max_temperatures)), sorted(set(min_humidities), reverse=True)
+    graded = derive(
+        telemetry,
+        heat=" + ".join(f"int({is_hot(limit=limit)})" for limit in temperatures),
+        drought=" + ".join(f"int({is_dry(limit=limit)})" for limit in humidities),
+    )
+    worst = summarize(graded.where("sensor_id IS NOT NULL"), ["sensor_id"], heat="max(heat)", drought="max(drought)")
+    histogram = summarize(graded, ["heat", "drought"], alerts="count(*)", sensors="0L").unionByName(
+        summarize(worst, ["heat", "drought"], alerts="0L", sensors="count(*)")
+    )
+    pairs = (
+        summarize(histogram, [], bins="collect_list(struct(*))")
+        .selectExpr("*", f"posexplode(array({literals(temperatures)})) AS (heat, max_temperature)")
+        .selectExpr("*", f"posexplode(array({literals(humidities)})) AS (drought, min_humidity)")
+    )
+    alerting = derive(pairs, bins="filter(bins, bin -> bin.heat > heat OR bin.drought > drought)")
+    totals = (f"aggregate(bins.{name}, 0L, (a, b) -> a + b) AS {name}" for name in ("alerts", "sensors"))
+    return alerting.selectExpr("max_temperature", "min_humidity", *totals)

@@ -1,0 +1,148 @@
+"""Grouping a sensor's events in time: spans of activity, silences, confirmations and cool-downs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from furrow.functions.readings import is_alert, is_valid_reading
+from furrow.functions.times import floor_to
+from furrow.operators.columns import derive, summarize
+from furrow.operators.joins import join_lookup, with_key_in
+from furrow.operators.sequences import Sequences
+from furrow.session import materialize
+
+# A span covers the events from `first` to `last`, both numbers in the events' own unit of time.
+SPANS = "sensor_id string, first bigint, last bigint, events bigint"
+
+# The most event times of one sensor that a single task may walk through.
+MAX_WALKED_EVENTS = 200_000
+
+_SPAN_UNION = {"first": "min(first)", "last": "max(last)", "events": "sum(events)"}
+
+
+def event_spans(events: DataFrame, time: str, gap: int) -> DataFrame:
+    """Condense events into at most one span per sensor and stretch of `gap`, within which none can split."""
+    single = derive(events, first=time, last=time, events="1L", _stretch=floor_to(time, gap + 1))
+    return summarize(single, ["sensor_id", "_stretch"], **_SPAN_UNION).drop("_stretch")
+
+
+def merge_spans(spans: DataFrame, gap: int) -> DataFrame:
+    """Join each sensor's spans that are at most `gap` apart. The calendar bounds how many it can have."""
+    in_order = Window.partitionBy("sensor_id").orderBy("first", "last")
+    reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("_is_apart", F.col("first") - reach > gap)
+    numbered = marked.withColumn("_span_no", F.count_if("_is_apart").over(in_order))
+    return summarize(numbered, ["sensor_id", "_span_no"], **_SPAN_UNION).drop("_span_no")
+
+
+def silences(spans: DataFrame, gap: int) -> DataFrame:
+    """The pauses after merged spans of epoch microseconds, as `last_seen` and `resumed_at`.
+
+    A sensor's last span counts once the clock, the end of the latest span of all, is over `gap` on.
+    Spans without a sensor only move the clock.
+    """
+    clock = spans.agg(F.max("last")).scalar()
+    following = F.lead("first").over(Window.partitionBy("sensor_id").orderBy("first"))
+    paused = spans.where("sensor_id IS NOT NULL").withColumn("_next", following)
+    return paused.where(F.col("_next").isNotNull() | (F.col("last") + gap < clock)).selectExpr(
+        "sensor_id", "timestamp_micros(last) AS last_seen", "timestamp_micros(_next) AS resumed_at"
+    )
+
+
+def confirmation_evidence(telemetry: DataFrame, within_ms: int) -> DataFrame:
+    """Per sensor and stretch of time, all that decides which of its alerts are confirmed.
+
+    That is the distinct times of its alerts and critical statuses, at most one of each per millisecond,
+    and the first critical status of the next stretch. Also works on a stream.
+    """
+    length = within_ms + 1
+    own = floor_to("ts_ms", length)
+    marks = derive(telemetry.where(is_valid_reading()), _alerts=is_alert(), _is_critical="status <=> 'CRITICAL'")
+    placed = derive(
+        marks.where("_alerts OR _is_critical"),
+        _stretch=f"explode(IF(_is_critical, array({own}, {own} - {length}), array({own})))",
+    )
+    is_own = f"ts_ms < _stretch + {length}"
+    return summarize(
+        placed,
+        ["sensor_id", "_stretch"],
+        alert_times=f"collect_set(IF(_alerts AND {is_own}, ts_ms, NULL))",
+        critical_times=f"collect_set(IF(_is_critical AND {is_own}, ts_ms, NULL))",
+        next_critical=f"min(IF({is_own}, NULL, ts_ms))",
+    )
+
+
+def confirm_alerts(evidence: DataFrame, within_ms: int) -> DataFrame:
+    """Each alert in `confirmation_evidence` with the first critical status up to `within_ms` later, or null."""
+    marks = evidence.where("size(alert_times) > 0").selectExpr(
+        "sensor_id",
+        "_stretch",
+        "next_critical",
+        "size(alert_times) AS _alert_count",
+        "posexplode(concat(alert_times, critical_times)) AS (_index, ts_ms)",
+    )
+    from_now_on = Window.partitionBy("sensor_id", "_stretch").orderBy(F.desc("ts_ms"))
+    upcoming = F.expr("min(IF(_index < _alert_count, next_critical, ts_ms))").over(from_now_on)
+    alerts = marks.withColumn("_upcoming", upcoming).where("_index < _alert_count")
+    return alerts.selectExpr("sensor_id", "ts_ms", f"IF(_upcoming - ts_ms <= {within_ms}, _upcoming, NULL) AS confirmed_ms")
+
+
+def throttle(events: DataFrame, cooldown: int) -> DataFrame:
+    """Let each sensor's first event through, then the first one at least `cooldown` later, and so on.
+
+    `events` has one row per `sensor_id` and `time`, with a count in `events`, and is read more than
+    once. The result has the same columns; its counts include the events that were held back.
+    """
+    sizes = summarize(events, ["sensor_id"], _is_large=f"count(*) > {MAX_WALKED_EVENTS}")
+    large = materialize(sizes.where("_is_large"))
+    if large.isEmpty():
+        return _throttle_by_walking(events, cooldown)
+    marked = join_lookup(events, large, ["sensor_id"], "left")
+    walked = _throttle_by_walking(marked.where("_is_large IS NULL"), cooldown)
+    return walked.unionByName(_throttle_by_doubling(marked.where("_is_large").drop("_is_large"), cooldown))
+
+
+def _throttle_by_walking(events: DataFrame, cooldown: int) -> DataFrame:
+    """Fold each sensor's sorted events into the closed periods and the one still open."""
+    walk = f"""
+        aggregate(
+            slice(_events, 2, size(_events)),
+            struct(slice(_events, 1, 0) AS closed, _events[0] AS open),
+            (so_far, event) -> IF(
+                event.time < so_far.open.time + {cooldown},
+                struct(
+                    so_far.closed AS closed,
+                    struct(so_far.open.time AS time, so_far.open.events + event.events AS events) AS open
+                ),
+                struct(concat(so_far.closed, array(so_far.open)) AS closed, event AS open)
+            ),
+            so_far -> concat(so_far.closed, array(so_far.open))
+        )
+    """
+    packed = summarize(events, ["sensor_id"], _events="sort_array(collect_list(struct(time, events)))")
+    return packed.selectExpr("sensor_id", f"inline({walk})")
+
+
+def _throttle_by_doubling(events: DataFrame, cooldown: int) -> DataFrame:
+    """Link each event to the first one after its cool-down, and follow the links from the first event.
+
+    Every pass doubles both the length of the links and the part of the chain that is known, so a
+    chain of n notifications takes log2(n) distributed passes and no task sees a whole sensor.
+    """
+    node = ["sensor_id", "time"]
+    probes = events.selectExpr("sensor_id", f"-(time + {cooldown}) AS _backwards", "time", "true AS _is_probe")
+    targets = events.selectExpr("sensor_id", "-time AS _backwards", "time", "false AS _is_probe")
+    merged = Sequences.of(targets.unionByName(probes), ["sensor_id"], ["_backwards", "_is_probe"])
+    answered = merged.running("_to", "min", "IF(_is_probe, NULL, time)").rows
+    links = materialize(answered.where("_is_probe AND _to IS NOT NULL").select(*node, "_to"))
+
+    passed = summarize(events, ["sensor_id"], time="min(time)")
+    while not links.isEmpty():
+        passed = materialize(passed.union(with_key_in(links, passed, node).select("sensor_id", "_to")))
+        onward = links.selectExpr("sensor_id", "time AS _to", "_to AS _beyond")
+        links = materialize(join_lookup(links, onward, ["sensor_id", "_to"]).selectExpr(*node, "_beyond AS _to"))
+
+    marked = materialize(events.join(derive(passed, _passed="time"), node, "left"))
+    periods = Sequences.of(marked, ["sensor_id"], ["time"]).running("_period", "max", "_passed").rows
+    return summarize(derive(periods, time="_period"), node, events="sum(events)")

@@ -1,0 +1,84 @@
+"""What the stored sales say about each product's price."""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
+
+from furrow.functions.binary import decimal_to_bytes
+from furrow.functions.json_fields import string_value
+from furrow.functions.sql import literal
+from furrow.operators.columns import derive, summarize
+from furrow.operators.joins import join_lookup
+from furrow.operators.json_records import parse_json_records
+from furrow.operators.prices import CONSTANT_PRICE, guess_price_from_bytes
+from furrow.operators.revenue import line_revenue
+from furrow.operators.sales_records import json_sale_time
+from furrow.operators.sequences import Sequences, lower_median
+from furrow.schemas import MONEY, RECORD_ID
+from furrow.session import materialize
+
+
+def price_versions(sales: DataFrame) -> DataFrame:
+    """One row per run of sales at one price, with the period for which that price was valid."""
+    history = Sequences.of(
+        sales.select("product_id", "ts", "transaction_id", "price"), ["product_id"], ["ts", "transaction_id"]
+    )
+    return history.runs("price", valid_from="min(ts)", sale_count="count(*)").selectExpr(
+        "product_id", "run_no AS version_no", "price", "valid_from", "next_start AS valid_to", "sale_count"
+    )
+
+
+def price_outliers(sales: DataFrame, factor: float = 3, min_sales: int = 5) -> DataFrame:
+    """The sales priced more than `factor` times above or below their product's median price."""
+    medians = lower_median(sales, ["product_id"], "price").where(f"row_count >= {min_sales} AND median > 0")
+    usual = materialize(medians.selectExpr("product_id", "median AS median_price"))
+    times = literal(Decimal(str(factor)))
+    return (
+        join_lookup(sales, usual, ["product_id"])
+        .where(f"price > {times} * median_price OR {times} * price < median_price")
+        .select("transaction_id", "ts", "product_id", "price", "median_price")
+    )
+
+
+def unpriced_json_sales(records: DataFrame) -> DataFrame:
+    """The position, product and time of the JSON sales whose price is missing or null."""
+    parsed = parse_json_records(records, ["product_id", "price", "timestamp"])
+    unpriced = parsed.where("price_kind IN ('missing', 'null')")
+    return unpriced.selectExpr(
+        *RECORD_ID, f"{string_value('product_id')} AS product_id", f"{json_sale_time()} AS ts"
+    ).dropna()
+
+
+def with_last_known_price(unpriced: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add `price` and `price_ts` of the product's latest positively priced sale at or before `ts`.
+
+    This as-of join merges both sides into one sequence per product and carries the latest sale
+    forward, so its cost is the sum of the two sides rather than their product.
+    """
+    requests = derive(materialize(unpriced), _is_request="true")
+    quotes = sales.where("price > 0").selectExpr("product_id", "ts", "transaction_id", "price", "false AS _is_request")
+    merged = Sequences.of(
+        requests.unionByName(quotes, allowMissingColumns=True),
+        ["product_id"],
+        ["ts", "_is_request", "transaction_id", *RECORD_ID],
+    )
+    carried = merged.running("_quote", "max", "IF(_is_request, NULL, struct(ts, transaction_id, price))")
+    return carried.rows.where("_is_request").selectExpr(
+        *unpriced.columns, "_quote.price AS price", "_quote.ts AS price_ts"
+    )
+
+
+def compare_price_modes(sales: DataFrame) -> DataFrame:
+    """Per category, true revenue beside what the constant and heuristic readings make of the same sales."""
+    guessed = guess_price_from_bytes(line_revenue(sales), decimal_to_bytes("price", 2))
+    return summarize(
+        guessed,
+        ["category"],
+        sale_count="count(*)",
+        misread_count="count_if(abs(guess - double(price)) > 0.005D)",
+        exact_revenue="sum(revenue)",
+        constant_revenue=f"CAST({literal(Decimal(CONSTANT_PRICE))} * sum(quantity) AS {MONEY})",
+        heuristic_revenue="double(sum(CAST(guess * quantity AS decimal(28,6))))",
+    )

@@ -1,0 +1,145 @@
+"""Ways to get a price out of a raw record, and to fill in the ones that cannot be read.
+
+A price changes type at every hop: a float from the till, a decimal in the table, bytes on the wire
+and base64 in JSON. The exact reading undoes that. The heuristic and constant readings are the ones
+that older consumers apply; they are wrong for most records, and are kept to reproduce and to assess
+the totals that those consumers hold.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType
+
+from furrow.functions import binary
+from furrow.functions.json_fields import is_number, string_value
+from furrow.functions.numbers import is_plain_decimal, java_double, plain_decimal
+from furrow.functions.sql import first_case, first_label, literal
+from furrow.operators.columns import derive, derive_once
+from furrow.operators.joins import join_lookup
+from furrow.schemas import PRICE
+
+# The stand-in price of each category; any other category gets 0.
+CATEGORY_PRICES: Mapping[str, Decimal] = {
+    "fertilizers": Decimal("79.99"),
+    "pesticides": Decimal("59.99"),
+    "seeds": Decimal("24.99"),
+    "equipment": Decimal("149.99"),
+    "supplies": Decimal("39.99"),
+    "soil": Decimal("19.99"),
+}
+
+# The constant reading's stand-in, and the bound below which the heuristic believes a guess.
+CONSTANT_PRICE = 50.0
+MAX_GUESSED_PRICE = 1000
+
+
+def category_price(category: str = "category", defaults: Mapping[str, Decimal] = CATEGORY_PRICES) -> str:
+    """An expression for the stand-in price of a category, matched exactly; null if it has none."""
+    prices = {f"{category} = {literal(name)}": literal(price) for name, price in defaults.items()}
+    return f"CAST({first_case(prices)} AS {PRICE})"
+
+
+def price_or_constant(text: str, number: str = "NULL", default: float = CONSTANT_PRICE) -> str:
+    """An expression for the constant reading: a number or numeric text stands, all else is `default`."""
+    return f"coalesce({number}, {java_double(text)}, {literal(float(default))})"
+
+
+def decode_decimal_column(
+    rows: DataFrame, column: str, output: str, precision: int = 10, scale: int = 2, encoding: str = "auto"
+) -> DataFrame:
+    """Add `output`, the exact decimal in a column of raw bytes or text; null if there is none.
+
+    Text is read by `encoding`: as plain decimal 'text', as 'base64' of the unscaled value, or with
+    'auto' as the first of the two that it looks like.
+    """
+    if encoding not in ("auto", "text", "base64"):
+        raise ValueError(f"encoding must be 'auto', 'text' or 'base64', not {encoding!r}")
+    if isinstance(rows.schema[column].dataType, BinaryType):
+        return derive(rows, **{output: binary.decimal_from_bytes(column, precision, scale)})
+    is_text = {"auto": is_plain_decimal(column), "text": "true", "base64": "false"}[encoding]
+    staged = derive(rows, _bytes=f"IF({is_text}, NULL, {binary.from_base64(column)})")
+    from_text = plain_decimal(column, f"decimal({precision},{scale})")
+    from_bytes = binary.decimal_from_bytes("_bytes", precision, scale)
+    return derive(staged, **{output: f"IF(_bytes IS NULL, {from_text}, {from_bytes})"}).drop("_bytes")
+
+
+def decode_json_price(parsed: DataFrame, encoding: str = "auto") -> DataFrame:
+    """Add the exact `price` of a parsed JSON price field; null if it cannot be read or does not fit."""
+    texts = derive(parsed, _text=string_value("price"))
+    decoded = decode_decimal_column(texts, "_text", "_from_text", encoding=encoding)
+    price = f"IF({is_number('price')}, try_cast(price_text AS {PRICE}), _from_text)"
+    return derive_once(decoded, price=price).drop("_text", "_from_text")
+
+
+def price_encoding() -> str:
+    """An expression that names the form which `decode_json_price` finds a price in."""
+    text = string_value("price")
+    forms = {
+        "number": is_number("price"),
+        "decimal_text": is_plain_decimal(text),
+        "base64": f"{binary.from_base64(text)} IS NOT NULL",
+    }
+    return first_label(forms, otherwise="undecodable")
+
+
+def apply_price_overrides(priced: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Fill null prices whose raw string is a known token, and mark them in `price_source`."""
+    tokens = overrides.selectExpr("price_text AS _token", "price AS _override")
+    asking = derive(priced, _token=f"IF(price IS NULL, {string_value('price')}, NULL)")
+    filled = derive(
+        join_lookup(asking, tokens, ["_token"], "left"),
+        price="coalesce(price, _override)",
+        price_source="IF(_override IS NULL, price_source, 'override')",
+    )
+    return filled.drop("_token", "_override")
+
+
+def impute_category_price(priced: DataFrame, defaults: Mapping[str, Decimal] = CATEGORY_PRICES) -> DataFrame:
+    """Fill null prices with their category's stand-in, or else 0, and mark them in `price_source`."""
+    stand_in = category_price("category", defaults)
+    filled_by = f"IF({stand_in} IS NULL, 'none', 'category_default')"
+    return derive(
+        priced,
+        price=f"coalesce(price, {stand_in}, 0BD)",
+        price_source=f"IF(price IS NULL, {filled_by}, price_source)",
+    )
+
+
+def guess_price_from_bytes(rows: DataFrame, data: str) -> DataFrame:
+    """Add the heuristic's `guess` for the bytes in `data`, and the `guess_rule` that gave it.
+
+    The length picks the reading: four bytes are a big-endian float, eight a big-endian double, and
+    other short values little-endian cents. A result out of range gives way to the category's stand-in.
+    """
+    staged = derive(rows, _data=data)
+    staged = derive(staged, _bits=f"IF(length(_data) IN (4, 8), {binary.bits_from_bytes('_data')}, NULL)")
+    is_float, is_double = "length(_data) = 4", "length(_data) = 8"
+    readings = {is_float: f"double({binary.float_from_bits('_bits')})", is_double: binary.double_from_bits("_bits")}
+    staged = derive(staged, _read=first_case(readings, f"{binary.unsigned_little_endian('_data')} / 100"))
+    is_believed = f"_read > 0 AND _read < {MAX_GUESSED_PRICE}"
+    rule = first_label({"float32": is_float, "float64": is_double}, otherwise="le_cents")
+    return derive(
+        staged,
+        guess=f"IF({is_believed}, _read, double(coalesce({category_price()}, 0)))",
+        guess_rule=f"IF({is_believed}, {rule}, 'category_default')",
+    ).drop("_data", "_bits", "_read")
+
+
+def repair_price_heuristic(parsed: DataFrame) -> DataFrame:
+    """Add the heuristic `price` of a parsed JSON price field, and the `price_rule` that decided.
+
+    A missing price is 0 and anything that reads as a double stands unchecked. The rest is guessed
+    from its base64 bytes, for which the rows need a `category`.
+    """
+    number = f"IF({is_number('price')}, try_cast(price_text AS double), {java_double(string_value('price'))})"
+    guessed = guess_price_from_bytes(derive(parsed, _number=number), binary.from_base64(string_value("price")))
+    is_missing = "price_kind = 'missing'"
+    return derive(
+        guessed,
+        price=f"IF({is_missing}, 0D, coalesce(_number, guess))",
+        price_rule=first_case({is_missing: "'missing'", "_number IS NOT NULL": "'numeric'"}, "guess_rule"),
+    ).drop("_number", "guess", "guess_rule")

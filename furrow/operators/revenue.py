@@ -1,0 +1,152 @@
+"""Revenue per sale and its totals. Money is summed as decimals, so no result depends on row order."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from furrow.functions.sql import first_label
+from furrow.functions.times import DAY, HOUR, MINUTE, interval, micros, period_start, utc_date
+from furrow.operators.columns import derive, summarize
+from furrow.operators.ranking import top_rows
+from furrow.operators.sequences import Sequences
+from furrow.schemas import MONEY
+
+
+def line_revenue(sales: DataFrame) -> DataFrame:
+    """Add `revenue`, the exact product of a decimal `price` and `quantity`, whatever their signs."""
+    return derive(sales, revenue=f"CAST(price * quantity AS {MONEY})")
+
+
+def rounded_revenue(sales: DataFrame) -> DataFrame:
+    """Add `revenue` for a double `price`, rounded to six decimals; null if not finite or too large."""
+    return derive(sales, revenue="try_cast(price * quantity AS decimal(28,6))")
+
+
+def error_bucket(sales: DataFrame) -> DataFrame:
+    """Count sales without a revenue as 0 under the category 'error', so that they spoil no total."""
+    return derive(sales, category="IF(revenue IS NULL, 'error', category)", revenue="coalesce(revenue, 0)")
+
+
+def reduce_by_key(sales: DataFrame, **keys: str) -> DataFrame:
+    """Count sales and sum their `revenue` under computed keys. Also works on a stream."""
+    return summarize(derive(sales, **keys), list(keys), sale_count="count(*)", total_revenue="sum(revenue)")
+
+
+def revenue_by_category(sales: DataFrame) -> DataFrame:
+    """Sum `revenue` per category. Also works on a stream."""
+    return summarize(sales, ["category"], total_revenue="sum(revenue)")
+
+
+def revenue_per_window(
+    sales: DataFrame, size: timedelta = MINUTE, slide: timedelta | None = None, watermark: timedelta | None = None
+) -> DataFrame:
+    """Count sales and sum their `revenue` per category and window of `ts`; empty windows are absent.
+
+    On a stream, every window stays open unless a `watermark` says how late a sale may be.
+    """
+    if watermark is not None:
+        sales = sales.withWatermark("ts", interval(watermark))
+    window = F.window("ts", interval(size), interval(slide or size))
+    totals = summarize(sales, [window, "category"], sale_count="count(*)", total_revenue="sum(revenue)")
+    return totals.selectExpr(
+        "window.start AS window_start", "window.end AS window_end", "category", "sale_count", "total_revenue"
+    )
+
+
+def running_revenue(sales: DataFrame) -> DataFrame:
+    """Each sale with its category's total so far, in the order of time and transaction id."""
+    columns = ("transaction_id", "ts", "category", "revenue")
+    history = Sequences.of(sales.select(*columns), ["category"], ["ts", "transaction_id"])
+    return history.running("running_total", "sum", "revenue").rows.selectExpr(
+        *columns, f"CAST(running_total AS {MONEY}) AS running_total"
+    )
+
+
+def revenue_subtotals(sales: DataFrame) -> DataFrame:
+    """Sales by date and category, by each alone and in all; `grain` names the level."""
+    # Products are summed first, so that the four-fold copying for the cube applies to few rows.
+    per_product = summarize(
+        derive(sales, sale_date=utc_date("ts")),
+        ["sale_date", "category", "product_id"],
+        sale_count="count(*)",
+        units="sum(quantity)",
+        revenue="sum(revenue)",
+    )
+    grains = {grain: f"grouping_id() = {index}" for index, grain in enumerate(("date_category", "date", "category"))}
+    totals = per_product.cube("sale_date", "category").agg(
+        F.expr(first_label(grains, otherwise="all")).alias("grain"),
+        F.sum("sale_count").alias("sale_count"),
+        F.sum("units").alias("units"),
+        F.count_distinct("product_id").alias("product_count"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return totals.select("grain", "sale_date", "category", "sale_count", "units", "product_count", "revenue")
+
+
+def revenue_minute_series(sales: DataFrame) -> DataFrame:
+    """Every minute of each category's trading days, with its revenue and that of the hour it ends."""
+    day, lead_in = DAY // MINUTE, HOUR // MINUTE - 1
+    minute_no = f"unix_micros({period_start('ts', MINUTE)}) DIV {micros(MINUTE)}"
+    minutes = summarize(derive(sales, _minute=minute_no), ["category", "_minute"], revenue="sum(revenue)")
+
+    # A day's last minutes also serve as the lead-in of the next day, so no group spans more than that.
+    midnight = f"_minute - pmod(_minute, {day})"
+    served = f"IF(pmod(_minute, {day}) < {day - lead_in}, array({midnight}), array({midnight}, {midnight} + {day}))"
+    days = summarize(
+        derive(minutes, _midnight=f"explode({served})"),
+        ["category", "_midnight"],
+        _traded="collect_list(struct(_minute, revenue))",
+        _last="max(_minute)",
+    ).where("_last >= _midnight")
+    idle = f"transform(sequence(_midnight, _midnight + {day - 1}), m -> struct(m AS _minute, 0BD AS revenue))"
+    entries = days.selectExpr("category", "_midnight", f"inline(concat(_traded, {idle}))")
+    series = summarize(entries, ["category", "_midnight", "_minute"], revenue="sum(revenue)")
+
+    in_order = Window.partitionBy("category", "_midnight").orderBy("_minute")
+    sums = {
+        "_upto_now": F.sum("revenue").over(in_order),
+        "_upto_hour_ago": F.sum("revenue").over(in_order.rangeBetween(Window.unboundedPreceding, -lead_in - 1)),
+    }
+    return (
+        series.withColumns(sums)
+        .where("_minute >= _midnight")
+        .selectExpr(
+            "category",
+            f"timestamp_micros(_minute * {micros(MINUTE)}) AS minute_start",
+            "revenue",
+            f"CAST(_upto_now - coalesce(_upto_hour_ago, 0) AS {MONEY}) AS revenue_last_hour",
+        )
+    )
+
+
+def category_daily_trend(sales: DataFrame) -> DataFrame:
+    """Each category's daily revenue, its share of the day and its change from the calendar day before."""
+    daily = summarize(derive(sales, sale_date=utc_date("ts")), ["sale_date", "category"], revenue="sum(revenue)")
+    day_totals = summarize(daily, ["sale_date"], _day_revenue="sum(revenue)")
+    day_before = Window.partitionBy("category").orderBy(F.unix_date("sale_date")).rangeBetween(-1, -1)
+    return (
+        daily.withColumn("_before", F.max("revenue").over(day_before))
+        .join(day_totals, "sale_date")
+        .selectExpr(
+            "sale_date",
+            "category",
+            "revenue",
+            "try_divide(double(revenue), double(_day_revenue)) AS revenue_share",
+            f"CAST(revenue - _before AS {MONEY}) AS revenue_change",
+        )
+    )
+
+
+def best_products(product_revenue: DataFrame, group: str, count: int) -> DataFrame:
+    """Rank each group's products by `revenue`, ties by id, and keep the first `count`."""
+    ranked = top_rows(product_revenue, [group], [F.desc("revenue"), "product_id"], count)
+    return ranked.select(group, "rank_no", *(name for name in product_revenue.columns if name != group))
+
+
+def top_products_by_category(sales: DataFrame, count: int = 10) -> DataFrame:
+    """The products that bring each category the most revenue."""
+    totals = summarize(sales, ["category", "product_id"], revenue="sum(revenue)", units="sum(quantity)")
+    return best_products(totals, "category", count)

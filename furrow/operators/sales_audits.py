@@ -1,0 +1,126 @@
+"""Checks that sales get from the till to the table and the topics whole, and only once."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from furrow.functions.binary import decimal_to_bytes
+from furrow.functions.json_fields import integer_value, string_value
+from furrow.functions.sql import first_label, literal
+from furrow.functions.times import SECOND, floor_to, micros
+from furrow.operators.columns import derive, summarize
+from furrow.operators.constraints import rejection_reason
+from furrow.operators.json_records import parse_json_records
+from furrow.operators.records import drop_null_records
+from furrow.operators.sales_records import avro_sales, csv_sales, json_sale_time, strict_json_sales
+from furrow.operators.sequences import Sequences
+from furrow.schemas import ARRIVAL_ORDER, RECORD_ID, SALES_RULES
+from furrow.session import materialize
+
+
+def reused_transaction_ids(sales: DataFrame) -> DataFrame:
+    """The transaction ids that stand for several sales, with their extent and `revenue`."""
+    return summarize(
+        sales,
+        ["transaction_id"],
+        sale_count="count(*)",
+        product_count="count(DISTINCT product_id)",
+        first_ts="min(ts)",
+        last_ts="max(ts)",
+        revenue="sum(revenue)",
+    ).where("sale_count > 1")
+
+
+def reconcile(records: DataFrame, sales: DataFrame) -> DataFrame:
+    """Compare the JSON topic with the sales table, one row per sale found in either.
+
+    Both sides are brought into their published form and meet in one aggregation. All copies of a sale
+    agree exactly if the least of them equals the greatest, so no copies need to be paired up.
+    """
+    parsed = parse_json_records(
+        records, ["transaction_id", "timestamp", "product_id", "category", "quantity", "price"]
+    )
+    published = parsed.selectExpr(
+        f"{string_value('transaction_id')} AS transaction_id",
+        f"{json_sale_time()} AS ts",
+        f"{string_value('product_id')} AS product_id",
+        f"{string_value('category')} AS category",
+        f"{integer_value('quantity')} AS quantity",
+        f"{string_value('price')} AS price",
+        "false AS _is_stored",
+    ).dropna(subset=SALES_RULES.primary_key)
+    stored = derive(sales, price=f"base64({decimal_to_bytes('price', 2)})", _is_stored="true")
+    content = "struct(product_id, category, quantity, price)"
+    compared = summarize(
+        published.unionByName(stored.select(*published.columns)),
+        SALES_RULES.primary_key,
+        topic_records="count_if(NOT _is_stored)",
+        _is_stored="bool_or(_is_stored)",
+        _all_agree=f"min({content}) <=> max({content})",
+    )
+    outcomes = {
+        "table_only": "topic_records = 0",
+        "topic_only": "NOT _is_stored",
+        "differs": "NOT _all_agree",
+        "repeated": "topic_records > 1",
+    }
+    return derive(compared, outcome=first_label(outcomes, otherwise="matched")).drop("_is_stored", "_all_agree")
+
+
+def sales_lost_to_cursor(records: DataFrame, poll_every: timedelta = SECOND) -> DataFrame:
+    """The JSON sales that polling by a timestamp cursor would never read, with the cursor that hides them.
+
+    A sale has one chance: the first poll at or after its arrival and after its time. A missed sale is
+    not above the cursor anyway, so the cursor at any poll is the greatest time among all sales whose
+    chance came earlier. That is a running maximum, and no poll has to be played through.
+    """
+    step = micros(poll_every)
+    first_chance = floor_to("greatest(unix_micros(arrived_at) - 1, unix_micros(ts))", step)
+    timed = derive(parse_json_records(records, ["timestamp"]), ts=json_sale_time()).where("ts IS NOT NULL")
+    sales = materialize(timed.selectExpr(*RECORD_ID, "ts", f"{first_chance} + {step} AS _poll", "0 AS _cursor_no"))
+
+    # Among equal times the earliest poll ranks highest, so a tie with an earlier poll counts as a loss.
+    polled = Sequences.of(sales, ["_cursor_no"], ["_poll", "ts", *RECORD_ID])
+    newest = polled.running("_newest", "max", "struct(ts, -_poll AS earliness)").rows
+    return newest.where("-_newest.earliness < _poll").selectExpr(*RECORD_ID, "ts", "_newest.ts AS cursor_ts")
+
+
+def check_sales_of_all_formats(json_records: DataFrame, avro_records: DataFrame, csv_records: DataFrame) -> DataFrame:
+    """The records of the three sales topics in one shape. Unusable ones have a `reason` and their payload."""
+    text_fields = ("transaction_id", "product_id", "category")
+    typed = {
+        "json": (strict_json_sales(json_records, text_fields), "payload_kind <> 'object'"),
+        "avro": (avro_sales(avro_records), "outcome <> 'ok'"),
+        "csv": (csv_sales(csv_records), "layout = 'bad'"),
+    }
+    checked = (
+        drop_null_records(sales).selectExpr(
+            f"{literal(name)} AS source_format",
+            *ARRIVAL_ORDER,
+            *text_fields,
+            "quantity",
+            "price",
+            "ts",
+            f"IF({is_unreadable}, 'unreadable', {rejection_reason(SALES_RULES)}) AS reason",
+            "binary(payload) AS payload",
+        )
+        for name, (sales, is_unreadable) in typed.items()
+    )
+    return derive(reduce(DataFrame.unionByName, checked), payload="IF(reason IS NULL, NULL, payload)")
+
+
+def one_row_per_sale(checked: DataFrame) -> DataFrame:
+    """The last version to arrive of each usable sale, with its format and the number of its records."""
+    values = ("source_format", "product_id", "category", "quantity", "price")
+    merged = summarize(
+        checked.where("reason IS NULL"),
+        SALES_RULES.primary_key,
+        _last=f"max(struct({', '.join([*ARRIVAL_ORDER, *values])}))",
+        records="count(*)",
+    )
+    return merged.select(
+        "transaction_id", *(f"_last.{name}" for name in values[1:]), "ts", "_last.source_format", "records"
+    )

@@ -1,0 +1,173 @@
+"""Typed sales from the raw records of the JSON, Avro and CSV topics. All of it also works on streams."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from furrow.functions.binary import decimal_from_bytes, decimal_to_bytes
+from furrow.functions.json_fields import integer_value, string_value
+from furrow.functions.numbers import java_double, plain_decimal, strict_int, truncated_int
+from furrow.functions.sql import first_case, first_label
+from furrow.functions.times import plausible_time
+from furrow.operators import prices
+from furrow.operators.avro_records import decode_avro_records, encode_avro_records
+from furrow.operators.columns import derive, derive_once
+from furrow.operators.json_records import IS_CORRUPT, encode_json_records, parse_json_records
+from furrow.operators.records import key_by_field, parse_csv_records
+from furrow.operators.revenue import error_bucket, line_revenue, rounded_revenue
+from furrow.schemas import PRICE, RECORD_ID, SALE_LAYOUTS
+
+# 'base64' is 'exact' for a producer that is known to send no decimal text. It matters for the few
+# negative prices whose base64, such as '1234', looks like a number.
+PRICE_MODES = ("exact", "base64", "heuristic", "constant")
+
+# The fields of a published JSON sale, in order, with the table's column for each.
+_JSON_FIELDS = {
+    "transaction_id": "transaction_id",
+    "product_id": "product_id",
+    "category": "category",
+    "quantity": "quantity",
+    "price": "price",
+    "timestamp": "ts",
+}
+_BYTES_PRICE_SCHEMA = 4
+
+
+def sales_as_json_records(sales: DataFrame) -> DataFrame:
+    """Add a null `record_key` and the JSON `payload` to rows of the sales table."""
+    return derive(encode_json_records(sales, _JSON_FIELDS), record_key="string(NULL)")
+
+
+def sales_as_avro_records(sales: DataFrame) -> DataFrame:
+    """Turn rows of the sales table into Avro frames keyed by transaction."""
+    wire_values = derive(sales, price=decimal_to_bytes("price", 2), timestamp="unix_millis(ts)")
+    framed = encode_avro_records(wire_values, SALE_LAYOUTS[_BYTES_PRICE_SCHEMA], _BYTES_PRICE_SCHEMA)
+    return key_by_field(framed.drop("price", "timestamp"), ["transaction_id"])
+
+
+def lenient_json_sales(records: DataFrame) -> DataFrame:
+    """Read every JSON record as a sale, with defaults for whatever is missing or of the wrong type.
+
+    Adds `is_corrupt`, `category`, `quantity` and the undecoded price field. A corrupt record has the
+    category 'error'; a record without a category has 'unknown'.
+    """
+    categories = {
+        "category_kind = 'string'": "category_text",
+        IS_CORRUPT: "'error'",
+        "category_kind = 'missing'": "'unknown'",
+        "category_kind = 'null'": "'null'",
+        "category_kind IN ('object', 'array')": "''",
+        # A variant would drop the fraction of a number such as 2.0.
+        "category_kind = 'number'": "from_json(payload, 'category string').category",
+    }
+    is_true = "quantity_kind = 'boolean' AND quantity_text = 'true'"
+    return derive(
+        parse_json_records(records, ["category", "quantity", "price"]),
+        is_corrupt=IS_CORRUPT,
+        category=first_case(categories, otherwise="category_text"),
+        quantity=f"coalesce({truncated_int('quantity_text')}, IF({is_true}, 1, 0))",
+    )
+
+
+def describe_json_sales(records: DataFrame) -> DataFrame:
+    """One typed row per JSON record, with the raw text of the corrupt ones and the price as it came."""
+    kinds = {"price_kind = 'integer'": "'number'", "price_kind IN ('boolean', 'object', 'array')": "'other'"}
+    return derive(lenient_json_sales(records), price_kind=first_case(kinds, "price_kind")).selectExpr(
+        *RECORD_ID,
+        "is_corrupt",
+        "IF(is_corrupt, payload, NULL) AS raw_payload",
+        "category",
+        "quantity",
+        "price_kind",
+        f"{string_value('price')} AS price_text",
+        "IF(price_kind = 'number', try_cast(price_text AS double), NULL) AS price_number",
+    )
+
+
+def json_revenue(records: DataFrame, price_mode: str = "exact") -> DataFrame:
+    """Add `category` and `revenue` to every JSON record, with prices read in one of the PRICE_MODES."""
+    sales = lenient_json_sales(records)
+    if price_mode in ("exact", "base64"):
+        decoded = prices.decode_json_price(sales, "auto" if price_mode == "exact" else "base64")
+        stand_in = f"IF(price_kind = 'missing', NULL, {prices.category_price()})"
+        return line_revenue(derive(decoded, price=f"coalesce(price, {stand_in}, 0BD)"))
+    if price_mode == "heuristic":
+        priced = prices.repair_price_heuristic(sales)
+    elif price_mode == "constant":
+        priced = derive(sales, price=prices.price_or_constant("price_text"))
+    else:
+        raise ValueError(f"price_mode must be one of {PRICE_MODES}, not {price_mode!r}")
+    return error_bucket(rounded_revenue(priced))
+
+
+def json_sale_time() -> str:
+    """An expression for the time of a parsed JSON sale; null unless it is a plausible integer."""
+    return plausible_time(integer_value("timestamp"))
+
+
+def strict_json_sales(records: DataFrame, text_fields: tuple[str, ...] = ("category",)) -> DataFrame:
+    """Add `text_fields`, `quantity`, `price` and `ts` to JSON records; each is null unless it is sound."""
+    parsed = parse_json_records(records, [*text_fields, "quantity", "price", "timestamp"])
+    typed = derive_once(
+        prices.decode_json_price(parsed),
+        **{field: string_value(field) for field in text_fields},
+        quantity=f"try_cast({integer_value('quantity')} AS int)",
+        ts=json_sale_time(),
+    )
+    return typed.select(*records.columns, "payload_kind", *text_fields, "quantity", "price", "ts")
+
+
+def rekey_by_transaction(records: DataFrame) -> DataFrame:
+    """Key JSON records by their transaction id; those without one keep their old key."""
+    parsed = parse_json_records(records, ["transaction_id"])
+    keyed = derive(parsed, record_key=f"coalesce({string_value('transaction_id')}, record_key)")
+    return keyed.select(*records.columns)
+
+
+def avro_sales(records: DataFrame) -> DataFrame:
+    """Decode Avro sales of all versions; `price` and `ts` are null where no sound value can be had."""
+    readings = (
+        decimal_from_bytes("price_bytes", 10, 2),
+        f"try_cast(price_double AS {PRICE})",
+        plain_decimal("price_string", PRICE),
+    )
+    decoded = decode_avro_records(records, SALE_LAYOUTS)
+    return derive(decoded, price=f"coalesce({', '.join(readings)})", ts=plausible_time("timestamp"))
+
+
+def avro_revenue(records: DataFrame, default_price: float = prices.CONSTANT_PRICE) -> DataFrame:
+    """The `revenue` of each readable, plausibly timed Avro sale under the constant price reading."""
+    sales = avro_sales(records).where("ts IS NOT NULL")
+    priced = derive(sales, price=prices.price_or_constant("price_string", "price_double", default_price))
+    return error_bucket(rounded_revenue(priced))
+
+
+def csv_sales(records: DataFrame) -> DataFrame:
+    """Type comma-separated sales; `layout` tells whether price or quantity came first, or is 'bad'."""
+    positions = {"transaction_id": 0, "product_id": 1, "category": 2, "_left": 3, "_right": 4, "_time": 5}
+    candidates = derive(
+        parse_csv_records(records, positions),
+        _left_price=plain_decimal("_left", PRICE),
+        _right_quantity=strict_int("_right"),
+    )
+    layouts = {
+        "price_first": "_left_price IS NOT NULL AND _right_quantity IS NOT NULL",
+        "quantity_first": f"{strict_int('_left')} IS NOT NULL AND {plain_decimal('_right', PRICE)} IS NOT NULL",
+    }
+    price_first, quantity_first = "layout = 'price_first'", "layout = 'quantity_first'"
+    typed = derive(
+        derive(candidates, layout=first_label(layouts, otherwise="bad")),
+        quantity=first_case({price_first: "_right_quantity", quantity_first: strict_int("_left")}),
+        price=first_case({price_first: "_left_price", quantity_first: plain_decimal("_right", PRICE)}),
+        ts=plausible_time("try_cast(_time AS bigint)"),
+    )
+    return typed.drop("_left", "_right", "_time", "_left_price", "_right_quantity")
+
+
+def csv_revenue(records: DataFrame, category_at: int = 2, price_at: int = 3, quantity_at: int = 4) -> DataFrame:
+    """Add `category` and `revenue` to every CSV record from fixed positions; a bad line counts 0."""
+    fields = parse_csv_records(records, {"category": category_at, "price": price_at, "quantity": quantity_at})
+    sales = derive(
+        fields, category="coalesce(category, 'unknown')", price=java_double("price"), quantity=strict_int("quantity")
+    )
+    return derive(rounded_revenue(sales), revenue="coalesce(revenue, 0)")

@@ -1,0 +1,39 @@
+"""Sensor readings to and from the records of their topics. All of it also works on streams."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from furrow.operators.avro_records import decode_avro_records, encode_avro_records
+from furrow.operators.columns import derive
+from furrow.operators.json_records import encode_json_records
+from furrow.operators.records import key_by_field
+from furrow.schemas import RAW_READINGS, READING_LAYOUTS
+
+READING_COLUMNS = ("sensor_id", "temperature", "humidity", "status", "ts_ms")
+
+_FLOAT_HUMIDITY_SCHEMA = 1
+
+
+def avro_readings(records: DataFrame) -> DataFrame:
+    """Decode Avro readings of both versions. Humidity becomes a double, which holds either type exactly."""
+    decoded = decode_avro_records(records, READING_LAYOUTS)
+    typed = derive(decoded, humidity="coalesce(double(humidity_float), double(humidity_int))", ts_ms="timestamp")
+    return typed.select(*records.columns, "outcome", "schema_id", *READING_COLUMNS)
+
+
+def readings_as_avro_records(readings: DataFrame) -> DataFrame:
+    """Add the sensor as `record_key` and the Avro `payload`, which is null for a reading with a null."""
+    layout = READING_LAYOUTS[_FLOAT_HUMIDITY_SCHEMA]
+    framed = encode_avro_records(derive(readings, timestamp="ts_ms"), layout, _FLOAT_HUMIDITY_SCHEMA)
+    return key_by_field(framed.drop("timestamp"), ["sensor_id"])
+
+
+def readings_as_json_records(readings: DataFrame) -> DataFrame:
+    """Add the sensor as `record_key` and a JSON `payload`, which unlike Avro can hold nulls."""
+    return key_by_field(encode_json_records(readings, {name: name for name in READING_COLUMNS}), ["sensor_id"])
+
+
+def json_readings(records: DataFrame) -> DataFrame:
+    """The readings, with their `arrived_at`, in records made by `readings_as_json_records`."""
+    return records.selectExpr(f"inline(array(from_json(payload, '{RAW_READINGS}')))", "arrived_at")

@@ -1,0 +1,68 @@
+"""Hourly condensations of the valid readings."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from furrow.functions.readings import is_alert, is_dry, is_hot, is_valid_reading
+from furrow.functions.sql import literal
+from furrow.functions.times import HOUR, floor_to, hour_of_day, millis, period_start
+from furrow.operators.columns import derive, summarize
+from furrow.operators.joins import join_lookup
+
+
+def with_hour_start(readings: DataFrame) -> DataFrame:
+    """The valid readings, each with the start of its UTC hour."""
+    hour_start = f"timestamp_millis({floor_to('ts_ms', millis(HOUR))})"
+    return derive(readings.where(is_valid_reading()), hour_start=hour_start)
+
+
+def hourly_rollup(readings: DataFrame) -> DataFrame:
+    """Per sensor and hour, the counts of readings and alerts and the range and mean of both measures."""
+    statistics = {
+        f"{function}_{measure}": f"{function}({measure})"
+        for measure in ("temperature", "humidity")
+        for function in ("min", "max", "mean")
+    }
+    counts = {"readings": "count(*)", "alerts": f"count_if({is_alert()})"}
+    return summarize(with_hour_start(readings), ["sensor_id", "hour_start"], **counts, **statistics)
+
+
+def alerts_beside_sales(readings: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per hour, the reporting, hot and dry sensors beside the count and `revenue` of the sales."""
+    sensor_hours = summarize(
+        with_hour_start(readings), ["hour_start", "sensor_id"], _hot=f"bool_or({is_hot()})", _dry=f"bool_or({is_dry()})"
+    )
+    sale_hours = sales.selectExpr(f"{period_start('ts', HOUR)} AS hour_start", "revenue")
+    return summarize(
+        sensor_hours.unionByName(sale_hours, allowMissingColumns=True),
+        ["hour_start"],
+        sensors="count(sensor_id)",
+        hot_sensors="count_if(_hot)",
+        dry_sensors="count_if(_dry)",
+        sale_count="count(revenue)",
+        revenue="coalesce(sum(revenue), 0)",
+    )
+
+
+def _with_hour_of_day(readings: DataFrame) -> DataFrame:
+    return derive(readings.where(is_valid_reading()), hour_of_day=hour_of_day("ts_ms"))
+
+
+def temperature_baselines(readings: DataFrame, min_readings: int = 5) -> DataFrame:
+    """Mean and sample deviation per sensor and hour of the day, where enough temperatures differ."""
+    baselines = summarize(
+        _with_hour_of_day(readings),
+        ["sensor_id", "hour_of_day"],
+        usual="mean(temperature)",
+        deviation="stddev_samp(temperature)",
+        _is_sound=f"count(*) >= {min_readings} AND min(temperature) < max(temperature)",
+    )
+    return baselines.where("_is_sound").drop("_is_sound")
+
+
+def baseline_deviations(telemetry: DataFrame, baselines: DataFrame, max_z: float = 4.0) -> DataFrame:
+    """The valid readings that lie more than `max_z` deviations from their baseline."""
+    matched = join_lookup(_with_hour_of_day(telemetry), baselines, ["sensor_id", "hour_of_day"])
+    scored = matched.selectExpr("sensor_id", "ts_ms", "temperature", "(temperature - usual) / deviation AS z_score")
+    return scored.where(f"abs(z_score) > {literal(max_z)}")

@@ -1,0 +1,124 @@
+"""Analyses of each sensor's valid readings in time order. A sensor has one reading per `ts_ms`."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from furrow.functions.readings import MAX_TEMPERATURE, MIN_HUMIDITY, is_alert, is_dry, is_hot, is_valid_reading
+from furrow.functions.sql import literal
+from furrow.functions.times import DAY, HOUR, MINUTE, floor_to, millis
+from furrow.operators.columns import derive, summarize
+from furrow.operators.joins import join_lookup
+from furrow.operators.sequences import Sequences, lower_median
+from furrow.session import materialize
+
+
+def _series(readings: DataFrame, *columns: str) -> Sequences:
+    valid = readings.where(is_valid_reading()).selectExpr("sensor_id", "ts_ms", *columns)
+    return Sequences.of(valid, ["sensor_id"], ["ts_ms"])
+
+
+def alert_episodes(readings: DataFrame) -> DataFrame:
+    """Unbroken runs of alerting readings, with their extremes and the time of the reading that ended them."""
+    extent = {
+        "start_ms": "min(ts_ms)",
+        "end_ms": "max(ts_ms)",
+        "readings": "count(*)",
+        "max_temperature": "max(temperature)",
+        "min_humidity": "min(humidity)",
+    }
+    runs = _series(readings, "temperature", "humidity", f"{is_alert()} AS alerts").runs("alerts", **extent)
+    return runs.where("alerts").selectExpr("sensor_id", *extent, "next_start AS recovered_ms")
+
+
+def stuck_probes(readings: DataFrame, min_readings: int = 4, min_duration: timedelta = HOUR) -> DataFrame:
+    """Long runs of exactly the same temperature."""
+    extent = {"start_ms": "min(ts_ms)", "end_ms": "max(ts_ms)", "readings": "count(*)"}
+    runs = _series(readings, "temperature").runs("temperature", **extent)
+    is_long = f"readings >= {min_readings} AND end_ms - start_ms >= {millis(min_duration)}"
+    return runs.where(is_long).select("sensor_id", *extent, "temperature")
+
+
+def spikes(readings: DataFrame, min_jump: float = 5.0) -> DataFrame:
+    """Readings more than `min_jump` degrees from the median of themselves and two neighbours on each side."""
+    neighbours = {"_before2": -2, "_before1": -1, "_after1": 1, "_after2": 2}
+    around = _series(readings, "temperature").shifted(**{name: ("temperature", by) for name, by in neighbours.items()})
+    judged = around.rows.where("_before2 IS NOT NULL AND _after2 IS NOT NULL").selectExpr(
+        "sensor_id",
+        "ts_ms",
+        "temperature",
+        f"sort_array(array(temperature, {', '.join(neighbours)}))[2] AS median_temperature",
+    )
+    jumps = judged.where(f"abs(double(temperature) - double(median_temperature)) > {literal(min_jump)}")
+    return derive(jumps, false_alert=f"{is_hot()} AND NOT {is_hot('median_temperature')}")
+
+
+def reporting_gaps(readings: DataFrame, factor: float = 3, min_gap: timedelta = 10 * MINUTE) -> DataFrame:
+    """Pauses longer than both `min_gap` and `factor` times the sensor's median interval."""
+    intervals = _series(readings).shifted(end_ms=("ts_ms", 1)).rows.where("end_ms IS NOT NULL")
+
+    # Short intervals matter only for the median, so equal ones are merged before anything is stored.
+    lengths = derive(intervals, _length="end_ms - ts_ms", start_ms=f"IF(end_ms - ts_ms > {millis(min_gap)}, ts_ms, NULL)")
+    merged = materialize(summarize(lengths, ["sensor_id", "_length", "start_ms"], _intervals="count(*)"))
+    medians = lower_median(merged, ["sensor_id"], "_length", weight="_intervals")
+    usual = materialize(medians.selectExpr("sensor_id", "median AS usual_ms"))
+    return (
+        join_lookup(merged.where("start_ms IS NOT NULL"), usual, ["sensor_id"])
+        .where(f"_length > {literal(factor)} * usual_ms")
+        .selectExpr("sensor_id", "start_ms", "start_ms + _length AS end_ms", "usual_ms")
+    )
+
+
+def daily_exposure(readings: DataFrame, max_hold: timedelta = HOUR) -> DataFrame:
+    """Per sensor and UTC date, the time covered by readings and the parts that were too hot or too dry.
+
+    A reading holds until the next one, but no longer than `max_hold`.
+    """
+    day = millis(DAY)
+    series = _series(readings, f"{is_hot()} AS _hot", f"{is_dry()} AS _dry").shifted(_next_ms=("ts_ms", 1))
+    held = derive(series.rows, _until_ms=f"least(_next_ms, ts_ms + {millis(max_hold)})")
+    by_day = derive(held, _day=f"explode(sequence(ts_ms DIV {day}, (_until_ms - 1) DIV {day}))")
+    portions = derive(
+        by_day,
+        reading_date="date_from_unix_date(int(_day))",
+        _ms=f"least(_until_ms, (_day + 1) * {day}) - greatest(ts_ms, _day * {day})",
+    )
+    return summarize(
+        portions.where("_ms > 0"),
+        ["sensor_id", "reading_date"],
+        covered_ms="sum(_ms)",
+        hot_ms="sum(IF(_hot, _ms, 0))",
+        dry_ms="sum(IF(_dry, _ms, 0))",
+    )
+
+
+def resample(readings: DataFrame, step: timedelta = 15 * MINUTE, max_gap: timedelta = 2 * HOUR) -> DataFrame:
+    """Measures at the multiples of `step`, on straight lines between readings at most `max_gap` apart."""
+    step_ms = millis(step)
+    series = _series(readings, "double(temperature) AS temperature", "double(humidity) AS humidity")
+    pairs = series.shifted(_next=("struct(ts_ms, temperature, humidity)", 1)).rows
+
+    # Each reading answers for the grid points from its own time up to just before the next reading.
+    spans = derive(
+        pairs,
+        _first=floor_to(f"(ts_ms + {step_ms - 1})", step_ms),
+        _last=f"IF(_next.ts_ms - ts_ms <= {millis(max_gap)}, _next.ts_ms - 1, ts_ms)",
+    ).where("_first <= _last")
+    points = derive(spans, grid_ms=f"explode(sequence(_first, _last, {step_ms}))")
+    progress = "(grid_ms - ts_ms) / (_next.ts_ms - ts_ms)"
+    measures = (
+        f"IF(grid_ms = ts_ms, {name}, {name} + (_next.{name} - {name}) * {progress}) AS {name}"
+        for name in ("temperature", "humidity")
+    )
+    return points.selectExpr("sensor_id", "grid_ms", *measures, "grid_ms <> ts_ms AS interpolated")
+
+
+def smoothed_alerts(readings: DataFrame, weight: float = 0.25) -> DataFrame:
+    """Exponentially smoothed measures, in which the newest reading has `weight`, and the alert rule on them."""
+    series = _series(readings, "double(temperature) AS smooth_temperature", "double(humidity) AS smooth_humidity")
+    smooth = series.smoothed(["smooth_temperature", "smooth_humidity"], weight)
+    # Rounding keeps a series that rests exactly on a limit from alerting by floating-point noise.
+    alert = f"round(smooth_temperature, 6) > {MAX_TEMPERATURE} OR round(smooth_humidity, 6) < {MIN_HUMIDITY}"
+    return derive(smooth, smooth_alert=alert)

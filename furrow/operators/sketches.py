@@ -1,0 +1,100 @@
+"""Estimates and samples whose state per group is small, however large the group is."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from furrow.functions.readings import is_valid_reading
+from furrow.functions.sql import literal
+from furrow.functions.times import utc_date
+from furrow.operators.columns import derive, summarize
+from furrow.operators.ranking import top_rows
+
+# 2**14 registers give a standard error of 0.8%, and a rank accuracy of 1000 an error of 0.1%.
+_HLL_LOG_REGISTERS = 14
+_QUANTILE_ACCURACY = 1000
+
+# A frequent-items sketch with m counters is off by at most this many rows in m.
+_FREQUENT_ITEMS_ERROR = 3.5
+_SKETCH_MERGERS = 512
+
+
+def distinct_sales(sales: DataFrame) -> DataFrame:
+    """Estimated distinct transaction ids and products per category and day, and products over 7 days.
+
+    The weekly figure merges the daily sketches, so the sales are read once.
+    """
+
+    def sketch(column: str) -> str:
+        # Sketches skip the empty string, which is a legal id, so they are given a hash.
+        return f"hll_sketch_agg(xxhash64({column}), {_HLL_LOG_REGISTERS})"
+
+    daily = summarize(
+        derive(sales, sale_date=utc_date("ts")),
+        ["sale_date", "category"],
+        sale_count="count(*)",
+        transaction_ids=f"hll_sketch_estimate({sketch('transaction_id')})",
+        _products=sketch("product_id"),
+    )
+    week = Window.partitionBy("category").orderBy(F.unix_date("sale_date")).rangeBetween(-6, 0)
+    estimates = {
+        "products": F.hll_sketch_estimate("_products"),
+        "products_7d": F.hll_sketch_estimate(F.hll_union_agg("_products").over(week)),
+    }
+    return daily.withColumns(estimates).drop("_products")
+
+
+def frequent_products(
+    sales: DataFrame, report_share: float = 0.005, ignore_share: float = 0.004, max_error: float = 0.001
+) -> DataFrame:
+    """Every product with `report_share` of all sales and none below `ignore_share`, with estimated counts.
+
+    Each input partition is condensed into one frequent-items sketch, so the long tail of products is
+    never shuffled. The sketches are merged in two steps, so that no task receives all of them.
+    """
+    if not 0 < ignore_share < report_share:
+        raise ValueError("ignore_share must lie between 0 and report_share")
+    most = math.ceil(1 / ignore_share)
+    error = min(max_error, (report_share - ignore_share) / 2)
+    counters = max(most, math.ceil(_FREQUENT_ITEMS_ERROR / error))
+    merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))
+    partial = summarize(
+        sales.withColumn("_merger", merger),
+        ["_merger"],
+        _sales="count(*)",
+        _sketch=f"approx_top_k_accumulate(product_id, {counters})",
+    )
+    # Grouping by a constant gives no row for an empty table, where there would be no sketch to merge.
+    merged = summarize(
+        partial,
+        [F.lit("all")],
+        _sales="sum(_sales)",
+        _top=f"approx_top_k_estimate(approx_top_k_combine(_sketch, {counters}), {most})",
+    )
+    counted = merged.selectExpr("_sales", "inline(_top) AS (product_id, sale_count)")
+    return counted.where(f"sale_count >= _sales * {literal((report_share + ignore_share) / 2)}").drop("_sales")
+
+
+def sensor_quantiles(telemetry: DataFrame) -> DataFrame:
+    """Estimated 5th, 50th and 95th percentiles of each sensor's valid temperatures and humidities."""
+    measures = {
+        name: f"percentile_approx(float({name}), array(0.05, 0.5, 0.95), {_QUANTILE_ACCURACY})"
+        for name in ("temperature", "humidity")
+    }
+    quantiles = summarize(telemetry.where(is_valid_reading()), ["sensor_id"], readings="count(*)", **measures)
+    return quantiles.unpivot(["sensor_id", "readings"], list(measures), "measure", "_q").selectExpr(
+        "sensor_id", "measure", "readings", "_q[0] AS p05", "_q[1] AS p50", "_q[2] AS p95"
+    )
+
+
+def sample_by_category(sales: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
+    """A uniform sample of each category: the sales with the least seeded hash of their primary key."""
+    luck = F.expr(f"xxhash64({seed}L, transaction_id, ts)")
+    drawn = top_rows(sales, ["category"], [luck, "transaction_id", "ts"], size)
+    counted = drawn.join(summarize(sales, ["category"], category_rows="count(*)"), "category")
+    return counted.selectExpr(
+        "category", "rank_no AS draw_no", "category_rows", "transaction_id", "product_id", "quantity", "price", "ts"
+    )

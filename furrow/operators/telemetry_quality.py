@@ -1,0 +1,56 @@
+"""Reports on how clean and how punctual the incoming telemetry is."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from furrow.functions.readings import HUMIDITY_RANGE, TEMPERATURE_RANGE, in_range
+from furrow.functions.sql import first_label, literals, matches
+from furrow.functions.times import DAY, HOUR, MINUTE, SECOND, is_plausible_ms, micros, utc_date
+from furrow.operators.columns import derive, summarize
+from furrow.operators.sequences import Sequences
+from furrow.schemas import STATUSES
+from furrow.session import materialize
+
+# What each field of a reading is meant to hold.
+_DOMAINS = {
+    "sensor_id": matches("sensor_id", "sensor_[1-9]{3,}"),
+    "temperature": in_range("temperature", TEMPERATURE_RANGE),
+    "humidity": in_range("humidity", HUMIDITY_RANGE),
+    "status": f"(status IN ({literals(STATUSES)}))",
+    "ts_ms": is_plausible_ms("ts_ms"),
+}
+
+# The longest delay of each band.
+_DELAY_BANDS = {"to_1s": SECOND, "to_1m": MINUTE, "to_2m": 2 * MINUTE, "to_1h": HOUR, "to_1d": DAY}
+
+
+def quality_profile(telemetry: DataFrame) -> DataFrame:
+    """Per day of arrival and field, how many values are null and how many lie outside their domain."""
+    faults = {
+        field: f"struct(count_if({field} IS NULL) AS null_count, count_if(NOT {domain}) AS invalid_count)"
+        for field, domain in _DOMAINS.items()
+    }
+    dated = derive(telemetry, arrival_date=utc_date("arrived_at"))
+    daily = summarize(dated, ["arrival_date"], readings="count(*)", **faults)
+    by_field = daily.unpivot(["arrival_date", "readings"], list(_DOMAINS), "field", "_faults")
+    return by_field.select("arrival_date", "field", "readings", "_faults.*")
+
+
+def lateness_profile(telemetry: DataFrame) -> DataFrame:
+    """Readings by band of delay, and how many were overtaken by a newer reading of the same sensor."""
+    delay = "unix_micros(arrived_at) - ts_ms * 1000"
+    bands = {"no_time": f"{is_plausible_ms('ts_ms')} IS NOT TRUE", "ahead": f"{delay} < 0"}
+    bands |= {band: f"{delay} <= {micros(limit)}" for band, limit in _DELAY_BANDS.items()}
+    band = first_label(bands, otherwise="over_1d")
+
+    comparable = telemetry.where(f"sensor_id IS NOT NULL AND IF({is_plausible_ms('ts_ms')}, {delay} >= 0, false)")
+    distinct = materialize(summarize(comparable, ["sensor_id", "arrived_at", "ts_ms"], _copies="count(*)"))
+    # Simultaneous arrivals are ordered by their own time, so they cannot overtake each other.
+    arrivals = Sequences.of(distinct, ["sensor_id"], ["arrived_at", "ts_ms"])
+    overtaken = arrivals.running("_newest", "max", "ts_ms").rows.where("_newest > ts_ms")
+
+    tallies = telemetry.selectExpr(f"{band} AS band", "1L AS _readings", "0L AS _copies").unionByName(
+        overtaken.selectExpr(f"{band} AS band", "0L AS _readings", "_copies")
+    )
+    return summarize(tallies, ["band"], readings="sum(_readings)", out_of_order="sum(_copies)")

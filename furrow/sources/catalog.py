@@ -1,0 +1,122 @@
+"""Finding a job's tables and topics by name."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import timedelta
+from functools import cached_property
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame, SparkSession
+
+from furrow import schemas
+from furrow.session import new_work_dir
+from furrow.sources.cursors import Cursor
+from furrow.sources.jdbc import JdbcTable
+from furrow.sources.tables import ParquetTable, Table
+from furrow.sources.topics import RECORD_COLUMNS, FolderTopic, KafkaTopic, Topic
+from furrow.streaming.runner import Launch
+
+# The input tables with their schemas, and the input topics with the type of their payloads.
+INPUT_TABLES = {
+    "sales_transactions": schemas.SALES,
+    "sensor_readings": schemas.READINGS,
+    "sensor_telemetry": schemas.TELEMETRY,
+    "price_overrides": schemas.PRICE_OVERRIDES,
+}
+INPUT_TOPICS = {
+    "transaction_records": "binary",
+    "sales_json_records": "string",
+    "sales_avro_records": "binary",
+    "sales_csv_records": "string",
+    "sensor_records": "binary",
+}
+
+# The column by which a database table of each schema is read in parallel.
+_SPLIT_COLUMNS = {rules.schema: rules.time_column for rules in (schemas.SALES_RULES, schemas.READING_RULES)}
+
+
+@dataclass(frozen=True)
+class Deployment:
+    """Where and how a job runs.
+
+    work_dir: holds outputs and checkpoints. Passing the same one again resumes the job; by default,
+        each run gets a new one under `spark.checkpoint.dir`.
+    locations: other places for named inputs and outputs: a path, `kafka://servers/topic` or
+        `jdbc:...#table`.
+    every: keep a streaming job running and look for input this often. By default it processes what is
+        there and stops.
+    stream_options: options for the streaming source, such as `maxFilesPerTrigger`.
+    """
+
+    work_dir: str | None = None
+    locations: Mapping[str, str] = field(default_factory=dict)
+    every: timedelta | None = None
+    stream_options: Mapping[str, str] = field(default_factory=dict)
+
+
+class Catalog:
+    """The inputs, at `<data_dir>/<name>.parquet`, and the outputs, at `<work_dir>/<name>`, of one run."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> None:
+        self._spark = spark
+        self._data_dir = data_dir
+        self._deployment = deployment or Deployment()
+
+    @cached_property
+    def work_dir(self) -> str:
+        return self._deployment.work_dir or new_work_dir(self._spark)
+
+    @property
+    def launch(self) -> Launch:
+        return Launch(self._location("checkpoints"), self._deployment.every)
+
+    def read(self, name: str) -> DataFrame:
+        """An input as it is now."""
+        if name in INPUT_TOPICS:
+            return self.topic(name, INPUT_TOPICS[name]).read().select(*RECORD_COLUMNS)
+        return self.table(name, INPUT_TABLES[name]).read()
+
+    def stream(self, name: str) -> DataFrame:
+        """An input as a stream, from its start."""
+        options = self._deployment.stream_options
+        if name in INPUT_TOPICS:
+            return self.topic(name, INPUT_TOPICS[name]).read_stream(options).select(*RECORD_COLUMNS)
+        return self.folder(name, INPUT_TABLES[name]).read_stream(options)
+
+    def topic(self, name: str, payload_type: str = "binary") -> Topic:
+        location = self._location(name)
+        if location.startswith("kafka://"):
+            address = urlsplit(location)
+            return KafkaTopic(self._spark, address.netloc, address.path.lstrip("/") or name, payload_type)
+        return FolderTopic(self._spark, location, name, payload_type)
+
+    def table(self, name: str, schema: str | None = None) -> Table:
+        location = self._location(name)
+        if location.startswith("jdbc:"):
+            url, _, table = location.rpartition("#") if "#" in location else (location, "", name)
+            return JdbcTable(self._spark, url, table, _SPLIT_COLUMNS.get(schema))
+        return self.folder(name, schema)
+
+    def folder(self, name: str, schema: str | None = None, partition_by: Sequence[str] = ()) -> ParquetTable:
+        """A table that has to be kept in files."""
+        location = self._location(name)
+        if location.startswith(("jdbc:", "kafka://")):
+            raise ValueError(f"the location of {name} must be a folder")
+        return ParquetTable(self._spark, location, schema, partition_by)
+
+    def cursor(self) -> Cursor:
+        return Cursor(self._spark, self._location("cursor"))
+
+    def _location(self, name: str) -> str:
+        if name in self._deployment.locations:
+            return self._deployment.locations[name]
+        if name in INPUT_TABLES or name in INPUT_TOPICS:
+            return f"{self._data_dir}/{name}.parquet"
+        return f"{self.work_dir}/{name}"
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables or topics in `data_dir`."""
+    return Catalog(spark, data_dir).read(name)
