@@ -11,7 +11,9 @@ Value = str | int | float | Decimal
 def literal(value: Value) -> str:
     """A SQL constant: a string, an integer, a double or an exact decimal."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would fill in an unescaped ${name} from its settings, even inside quotes.
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+        return f"'{escaped}'"
     if isinstance(value, float):
         return f"double('{value}')"
     if isinstance(value, Decimal):

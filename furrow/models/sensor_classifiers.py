@@ -54,6 +54,7 @@ def _calm_hours(readings: DataFrame) -> DataFrame:
     hours = summarize(
         with_hour_start(readings),
         ["sensor_id", "hour_start"],
+        readings="count(*)",
         alerts=f"bool_or({is_alert()})",
         temperature="max_by(temperature, ts_ms)",
         humidity="max_by(humidity, ts_ms)",
@@ -85,6 +86,7 @@ def alert_risk(readings: DataFrame, train_before: datetime = TRAIN_BEFORE) -> Da
         _nearness("temperature", "humidity"),
         _nearness("temperature + warming", "humidity + dampening"),
         "coalesce(next_peak_yesterday, peak)",
+        "ln(readings)",
         "sin(hour_no * pi() / 12)",
         "cos(hour_no * pi() / 12)",
     ]

@@ -46,13 +46,13 @@ class JdbcTable:
         return True
 
     def stored_schema(self) -> StructType:
-        return self._load(dbtable=self._name).schema
+        return _lower_case(self._load(dbtable=self._name)).schema
 
     def create(self, rows: DataFrame) -> None:
         self._writer(rows).mode("ignore").save()
 
     def read(self) -> DataFrame:
-        return self._load(dbtable=self._name, **self._ranges())
+        return _lower_case(self._load(dbtable=self._name, **self._ranges()))
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Insert into the existing table. The database fills omitted columns and refuses duplicate keys.
@@ -67,20 +67,28 @@ class JdbcTable:
     def _ranges(self) -> dict[str, str]:
         if self._split_by is None:
             return {}
-        query = f"SELECT MIN({self._split_by}) AS lowest, MAX({self._split_by}) AS highest FROM {self._name}"
-        lowest, highest = self._load(query=query).selectExpr("string(lowest)", "string(highest)").first()
+        names = {name.lower(): name for name in self._load(dbtable=self._name).columns}
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+        column = dialect.quoteIdentifier(names[self._split_by.lower()])
+        query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self._name}"
+        # The bounds go back to the database as text, so they must stay in its own time zone.
+        bounds = self._load(query=query, preferTimestampNTZ="true")
+        lowest, highest = bounds.selectExpr("string(lowest)", "string(highest)").first()
         if lowest is None:
             return {}
         return {"partitionColumn": self._split_by, "lowerBound": lowest, "upperBound": highest}
 
     def _load(self, **options: str) -> DataFrame:
-        rows = self.spark.read.format("jdbc").options(**self._options, **options).load()
-        return rows.toDF(*(name.lower() for name in rows.columns))
+        return self.spark.read.format("jdbc").options(**self._options, **options).load()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("jdbc").options(**self._options, dbtable=self._name)
 
 
+def _lower_case(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(name.lower() for name in rows.columns))
+
+
 def _is_missing_table(error: Exception) -> bool:
     cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
     while cause is not None:

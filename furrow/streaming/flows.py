@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import time
+from time import sleep
 
 from pyspark.sql import DataFrame
 
@@ -56,7 +56,7 @@ def run_sales_flow(
     try:
         while all(query.isActive for query in flow.queries):
             publish_new_rows()
-            time.sleep(launch.every.total_seconds())
+            sleep(launch.every.total_seconds())
     finally:
         flow.stop()
     return flow.result()

@@ -456,6 +456,6 @@ def valid_readings(data_dir, name="sensor_readings"):
 def sensor_smoothed_alerts(data_dir, weight=0.25):
     averages = {}
     for sensor_id, *measures, _, ts_ms in valid_readings(data_dir):
-        before = averages.get(sensor_id, measures)
+        before = averages.get(sensor_id, map(float, measures))
         temperature, humidity = averages[sensor_id] = [old + weight * (new - old) for old, new in zip(before, measures)]
         yield sensor_id, ts_ms, temperature, humidity, round(temperature, 6) > 35 or round(humidity, 6) < 20

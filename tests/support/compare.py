@@ -1,18 +1,34 @@
-"""Comparing results as bags of rows."""
+"""Getting rows into and out of Spark, and comparing results as bags of rows."""
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from decimal import Decimal
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.support.tables import COLUMNS
 
 
+def frame_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """Rows as tuples, with timestamps as UTC instants."""
     if isinstance(rows, DataFrame):

@@ -68,7 +68,8 @@ def add_file(folder: Path, name: str, rows: Sequence[tuple]) -> None:
     """Let more rows arrive in an input table that is a folder of files."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), table / "_arriving")
+    (table / "_arriving").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def rows_of(data_dir: str, name: str) -> list:
