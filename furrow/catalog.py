@@ -15,7 +15,7 @@ from furrow.session import new_work_dir
 from furrow.sources.cursors import Cursor
 from furrow.sources.jdbc import JdbcTable
 from furrow.sources.tables import ParquetTable, Table
-from furrow.sources.topics import RECORD_COLUMNS, FolderTopic, KafkaTopic, Topic
+from furrow.sources.topics import FolderTopic, KafkaTopic, Topic
 from furrow.streaming.runner import Launch
 
 # The input tables with their schemas, and the input topics with the type of their payloads.
@@ -66,26 +66,29 @@ class Catalog:
 
     @cached_property
     def work_dir(self) -> str:
+        """The folder of the outputs and checkpoints. A run that writes nothing never asks for it."""
         return self._deployment.work_dir or new_work_dir(self._spark)
 
     @property
     def launch(self) -> Launch:
+        """The identity and pace of the run's streaming queries."""
         return Launch(self._location("checkpoints"), self._deployment.every)
 
     def read(self, name: str) -> DataFrame:
         """An input as it is now."""
         if name in INPUT_TOPICS:
-            return self.topic(name, INPUT_TOPICS[name]).read().select(*RECORD_COLUMNS)
+            return self.topic(name, INPUT_TOPICS[name]).read().select(*schemas.RECORD_COLUMNS)
         return self.table(name, INPUT_TABLES[name]).read()
 
     def stream(self, name: str) -> DataFrame:
         """An input as a stream, from its start."""
         options = self._deployment.stream_options
         if name in INPUT_TOPICS:
-            return self.topic(name, INPUT_TOPICS[name]).read_stream(options).select(*RECORD_COLUMNS)
+            return self.topic(name, INPUT_TOPICS[name]).read_stream(options).select(*schemas.RECORD_COLUMNS)
         return self.folder(name, INPUT_TABLES[name]).read_stream(options)
 
     def topic(self, name: str, payload_type: str = "binary") -> Topic:
+        """A topic in a folder or on Kafka."""
         location = self._location(name)
         if location.startswith("kafka://"):
             address = urlsplit(location)
@@ -93,6 +96,7 @@ class Catalog:
         return FolderTopic(self._spark, location, name, payload_type)
 
     def table(self, name: str, schema: str | None = None) -> Table:
+        """A table in a folder or in a database."""
         location = self._location(name)
         if location.startswith("jdbc:"):
             url, _, table = location.rpartition("#") if "#" in location else (location, "", name)
@@ -106,7 +110,15 @@ class Catalog:
             raise ValueError(f"the location of {name} must be a folder")
         return ParquetTable(self._spark, location, schema, partition_by)
 
+    def load_target(self, name: str, copy_of: str) -> Table:
+        """The table that a load adds to: the one at the location given for it, or else a copy of an input."""
+        target = self.table(name, INPUT_TABLES[copy_of])
+        if name not in self._deployment.locations:
+            target.create(self.read(copy_of))
+        return target
+
     def cursor(self) -> Cursor:
+        """How far the run's table has been polled."""
         return Cursor(self._spark, self._location("cursor"))
 
     def _location(self, name: str) -> str:

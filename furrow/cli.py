@@ -1,4 +1,4 @@
-"""Command line for listing and running plans."""
+"""Command line for listing, describing and running plans."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
-from furrow.plans import all_plans
+from furrow.catalog import Deployment
+from furrow.plans import Plan, all_plans, default_settings, writes_output
 from furrow.session import build_session
-from furrow.sources.catalog import Deployment
 
 _DURATION = re.compile(r"(\d+(?:\.\d+)?)(ms|s|m|h|d)")
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -52,6 +52,10 @@ def _parser(plan_names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="furrow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show all plans")
+
+    describe = commands.add_parser("describe", help="show what a plan does and which settings it has")
+    describe.add_argument("plan", choices=plan_names, metavar="PLAN")
+
     run = commands.add_parser("run", help="run a plan")
     run.add_argument("plan", choices=plan_names, metavar="PLAN")
     run.add_argument("--data", required=True, help="folder of the input tables")
@@ -66,23 +70,43 @@ def _parser(plan_names: Sequence[str]) -> argparse.ArgumentParser:
     return parser
 
 
+def _describe(plan: Plan) -> str:
+    settings = [f"  {name} = {value}" for name, value in default_settings(plan).items()]
+    return "\n".join([inspect.getdoc(plan), "", "Settings:", *(settings or ["  none"])])
+
+
+def _arguments_for(plan: Plan, args: argparse.Namespace) -> dict[str, Any]:
+    """The plan's keyword arguments. Raises ValueError for an option that does not apply to it."""
+    settings = {name: parse_setting(value) for name, value in args.settings}
+    if unknown := settings.keys() - default_settings(plan).keys():
+        raise ValueError(f"{args.plan} has no setting {', '.join(sorted(unknown))}")
+    deployment = Deployment(args.work, dict(args.locations), args.every, dict(args.options))
+    if writes_output(plan):
+        return {"deployment": deployment, **settings}
+    if deployment != Deployment():
+        raise ValueError(f"{args.plan} only reads --data; it takes no --work, --at, --every or --option")
+    return settings
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    plans = dict(sorted(all_plans().items()))
+    """Carry out a command line, by default the process's own."""
+    plans = all_plans()
     parser = _parser(list(plans))
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, plan in plans.items():
             print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
         return
-
     plan = plans[args.plan]
-    settings = {name: parse_setting(value) for name, value in args.settings}
-    deployment = Deployment(args.work, dict(args.locations), args.every, dict(args.options))
-    if "deployment" in inspect.signature(plan).parameters:
-        settings["deployment"] = deployment
-    elif deployment != Deployment():
-        parser.error(f"{args.plan} only reads --data; it takes no --work, --at, --every or --option")
-    result = plan(build_session(args.master), args.data, **settings)
+    if args.command == "describe":
+        print(_describe(plan))
+        return
+
+    try:
+        arguments = _arguments_for(plan, args)
+    except ValueError as error:
+        parser.error(str(error))
+    result = plan(build_session(args.master), args.data, **arguments)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -1,7 +1,5 @@
-"""Builders of Spark SQL expressions.
+"""Column expressions.
 
-Each takes SQL text, usually a column name, and returns SQL text for `where`, `selectExpr` or
-`furrow.operators.columns.derive`. They use built-in functions only, so rows stay in the JVM, and
-they give null instead of failing on dirty values, with or without ANSI mode. Text rather than
-`Column` objects lets a large expression reach the JVM in one call instead of hundreds.
+They use built-in functions only, so rows stay in the JVM, and they give null instead of failing on
+dirty values, with or without ANSI mode.
 """

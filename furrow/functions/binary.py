@@ -2,90 +2,97 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
-from furrow.functions.sql import literal, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from furrow.functions.conditions import matches
 
 _SYMBOL = "[A-Za-z0-9+/]"
 _BASE64 = rf"(?=.)(?:{_SYMBOL}{{4}})*+(?:{_SYMBOL}{{2}}(?:==)?|{_SYMBOL}{{3}}=?)?"
+
+# Hex digits in which all but the last 63 bits only repeat the sign.
 _SIGN_EXTENDED_LONG = "(0*[0-7]|F*[89A-F]).{15}"
 
 
-def from_base64(text: str) -> str:
-    """The bytes of non-empty standard base64, padding optional, without white space; else null."""
-    return f"IF({matches(text, _BASE64)}, unbase64({text}), NULL)"
+def is_base64(text: Column) -> Column:
+    """Whether `text` is non-empty standard base64, padding optional, without white space."""
+    return matches(text, _BASE64)
 
 
-def _long_from_hex(digits: str) -> str:
-    return f"bigint(conv({digits}, 16, -10))"
+def from_base64(text: Column) -> Column:
+    """The bytes that `text` stands for, or null unless it `is_base64`."""
+    return F.when(is_base64(text), F.unbase64(text))
 
 
-def bits_from_bytes(data: str) -> str:
-    """The pattern of at most eight big-endian bytes, as a long."""
-    return _long_from_hex(f"hex({data})")
+def _long_from_hex(digits: Column) -> Column:
+    return F.conv(digits, 16, -10).cast("long")
 
 
-def signed_big_endian(data: str) -> str:
-    """Two's-complement bytes of any length as a long; null if they are empty or need more than 64 bits."""
-    fits = f"length({data}) BETWEEN 1 AND 8 OR {matches(f'hex({data})', _SIGN_EXTENDED_LONG)}"
-    extended = f"lpad(hex(substring({data}, -8)), 16, IF({data} >= X'80', 'F', '0'))"
-    return f"IF({fits}, {_long_from_hex(extended)}, NULL)"
+def bits_from_bytes(data: Column) -> Column:
+    """The bit pattern of at most eight big-endian bytes, as a long."""
+    return _long_from_hex(F.hex(data))
 
 
-def unsigned_little_endian(data: str) -> str:
-    """Up to seven bytes, least significant first, as a long; null if there are none or more."""
-    swapped = ", ".join(f"substring({data}, {index}, 1)" for index in range(7, 0, -1))
-    return f"IF(length({data}) BETWEEN 1 AND 7, {bits_from_bytes(f'concat({swapped})')}, NULL)"
+def _long_to_bytes(number: Column) -> Column:
+    return F.unhex(F.lpad(F.hex(number), 16, "0"))
 
 
-def decimal_from_bytes(data: str, precision: int, scale: int) -> str:
-    """A decimal from its unscaled value in big-endian two's complement; null if it does not fit."""
-    unit = literal(Decimal(1).scaleb(-scale))
-    return f"try_cast({signed_big_endian(data)} * {unit} AS decimal({precision},{scale}))"
+def signed_big_endian(data: Column) -> Column:
+    """Two's-complement bytes of any length as a long; null if they are empty or need more than 64 bits."""
+    fits = F.length(data).between(1, 8) | matches(F.hex(data), _SIGN_EXTENDED_LONG)
+    sign_digit = F.when(data >= b"\x80", "F").otherwise("0")
+    return F.when(fits, _long_from_hex(F.lpad(F.hex(F.substring(data, -8, 8)), 16, sign_digit)))
 
 
-def decimal_to_bytes(number: str, scale: int) -> str:
-    """The unscaled value of a decimal of up to 18 digits, in the fewest two's-complement bytes."""
-    unscaled = f"bigint({number} * {10**scale})"
-    width = f"int(length(bin(greatest({unscaled}, ~{unscaled}))) DIV 8 + 1)"
-    return f"substring(unhex(lpad(hex({unscaled}), 16, '0')), -{width})"
+def unsigned_little_endian(data: Column) -> Column:
+    """Up to seven bytes, least significant first, as a long; null if there are none or more."""
+    swapped = F.concat(*(F.substring(data, position, 1) for position in range(7, 0, -1)))
+    return F.when(F.length(data).between(1, 7), bits_from_bytes(swapped))
 
 
-def _from_ieee_bits(bits: str, exponent_bits: int, fraction_bits: int) -> str:
-    largest = 2**exponent_bits - 1
-    exponent = f"(shiftright({bits}, {fraction_bits}) & {largest})"
-    fraction = f"({bits} & {2**fraction_bits - 1})"
-    significand = f"({fraction} + IF({exponent} = 0, 0, {2**fraction_bits}))"
-    finite = f"{significand} * pow(2, greatest({exponent}, 1) - {largest // 2 + fraction_bits})"
-    special = f"IF({fraction} = 0, double('Infinity'), double('NaN'))"
-    sign = f"(1 - 2 * getbit({bits}, {exponent_bits + fraction_bits}))"
-    return f"({sign} * IF({exponent} = {largest}, {special}, {finite}))"
+def decimal_from_bytes(data: Column, precision: int, scale: int) -> Column:
+    """A decimal from its unscaled value in big-endian two's complement; null if it does not fit."""
+    return (signed_big_endian(data) * Decimal(1).scaleb(-scale)).try_cast(DecimalType(precision, scale))
 
 
-def float_from_bits(bits: str) -> str:
+def decimal_to_bytes(number: Column, scale: int) -> Column:
+    """The unscaled value of a decimal of up to 18 digits, in the fewest two's-complement bytes."""
+    unscaled = (number * 10**scale).cast("long")
+    bits_without_sign = F.length(F.bin(F.greatest(unscaled, F.bitwise_not(unscaled))))
+    width = F.shiftright(bits_without_sign, 3) + 1
+    return F.substring(_long_to_bytes(unscaled), -width, 8)
+
+
+def _from_ieee_bits(bits: Column, exponent_bits: int, fraction_bits: int) -> Column:
+    """Works the value out by arithmetic, which unlike a reflective JVM call stays in generated code."""
+    all_ones = 2**exponent_bits - 1
+    bias = all_ones // 2 + fraction_bits
+    exponent = F.shiftright(bits, fraction_bits).bitwiseAND(all_ones)
+    fraction = bits.bitwiseAND(2**fraction_bits - 1)
+    magnitude = (
+        F.when(exponent == 0, fraction * 2.0 ** (1 - bias))
+        .when(exponent < all_ones, (fraction + 2**fraction_bits) * F.pow(2.0, exponent - bias))
+        .when(fraction == 0, math.inf)
+        .otherwise(math.nan)
+    )
+    return (1 - 2 * F.getbit(bits, F.lit(exponent_bits + fraction_bits))) * magnitude
+
+
+def float_from_bits(bits: Column) -> Column:
     """The 32-bit float whose pattern is in the low half of the long `bits`."""
-    return f"float({_from_ieee_bits(bits, 8, 23)})"
+    return _from_ieee_bits(bits, exponent_bits=8, fraction_bits=23).cast("float")
 
 
-def double_from_bits(bits: str) -> str:
+def double_from_bits(bits: Column) -> Column:
     """The double whose pattern is the long `bits`."""
-    return _from_ieee_bits(bits, 11, 52)
-
-
-def float_to_bits(number: str) -> str:
-    """The pattern of a 32-bit float as an unsigned number. Every NaN gets the same one."""
-    return f"(bigint(java_method('java.lang.Float', 'floatToIntBits', float({number}))) & {2**32 - 1})"
-
-
-def double_to_bits(number: str) -> str:
-    """The pattern of a double as a long. Every NaN gets the same one."""
-    return f"bigint(java_method('java.lang.Double', 'doubleToLongBits', double({number})))"
+    return _from_ieee_bits(bits, exponent_bits=11, fraction_bits=52)
 
 
-def bits_to_bytes(bits: str, width: int, little_endian: bool = False) -> str:
-    """A bit pattern as `width` bytes."""
-    digits = f"lpad(hex({bits}), {2 * width}, '0')"
-    if little_endian:
-        backwards = "".join(f"${group}" for group in range(width, 0, -1))
-        digits = f"regexp_replace({digits}, '{'(..)' * width}', '{backwards}')"
-    return f"unhex({digits})"
+def double_to_bytes(number: Column) -> Column:
+    """A number as an 8-byte big-endian double. Every NaN gets the same pattern."""
+    bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), number.cast("double"))
+    return _long_to_bytes(bits.cast("long"))

@@ -1,38 +1,67 @@
-"""Typed views of the JSON fields that `parse_json_records` lays out as `<field>_kind` and `<field>_text`."""
+"""Typed views of the JSON fields that `parse_json_records` lays out."""
 
 from __future__ import annotations
 
-from furrow.functions.sql import first_label
+from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def json_kind(variant_type: str) -> str:
-    """Name a JSON value from its `schema_of_variant`.
+from furrow.functions.conditions import first_label
 
-    The kinds are 'missing', 'string', 'integer' (no fraction or exponent, within 64 bits), 'null',
-    'boolean', 'object', 'array' and, for all other numbers, 'number'.
-    """
-    conditions = {
-        "missing": f"{variant_type} IS NULL",
-        "string": f"{variant_type} = 'STRING'",
-        "integer": f"{variant_type} = 'BIGINT'",
-        "null": f"{variant_type} = 'VOID'",
-        "boolean": f"{variant_type} = 'BOOLEAN'",
-        "object": f"startswith({variant_type}, 'OBJECT')",
-        "array": f"startswith({variant_type}, 'ARRAY')",
-    }
-    return first_label(conditions, otherwise="number")
+_NO_TYPE = "NONE"
 
+# The variant types of each kind of JSON value. An integer has no fraction or exponent and fits 64 bits.
+_VARIANT_TYPES = {
+    "missing": [_NO_TYPE],
+    "null": ["VOID"],
+    "string": ["STRING"],
+    "integer": ["BIGINT"],
+    "number": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "boolean": ["BOOLEAN"],
+    "object": ["OBJECT"],
+    "array": ["ARRAY"],
+}
 
-def is_number(field: str) -> str:
-    """Whether a field is a JSON number of any form."""
-    return f"({field}_kind IN ('integer', 'number'))"
 
+@dataclass(frozen=True)
+class JsonField:
+    """A top-level field of a parsed payload, held in the columns `<name>_type` and `<name>_text`."""
 
-def string_value(field: str) -> str:
-    """A field's content if it is a JSON string, else null."""
-    return f"IF({field}_kind = 'string', {field}_text, NULL)"
+    name: str
 
+    def columns_from(self, value: Column) -> dict[str, Column]:
+        """The field's two columns, from a variant that is null where the field is missing."""
+        # Of OBJECT<...> or DECIMAL(...), only the name is kept.
+        type_name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+        return {f"{self.name}_type": F.coalesce(type_name, F.lit(_NO_TYPE)), f"{self.name}_text": value.cast("string")}
 
-def integer_value(field: str) -> str:
-    """A field's value as a long if it is a JSON integer, else null."""
-    return f"IF({field}_kind = 'integer', try_cast({field}_text AS bigint), NULL)"
+    def is_kind(self, *kinds: str) -> Column:
+        """Whether the field is of one of the given kinds; never null.
+
+        The kinds are 'missing', 'null', 'string', 'number', 'integer', 'boolean', 'object' and 'array'.
+        """
+        return F.col(f"{self.name}_type").isin([name for kind in kinds for name in _VARIANT_TYPES[kind]])
+
+    def kind_among(self, *kinds: str) -> Column:
+        """The first of the given kinds that the field is of, or else 'other'."""
+        return first_label({kind: self.is_kind(kind) for kind in kinds}, otherwise="other")
+
+    @property
+    def text(self) -> Column:
+        """A string's content or another value's JSON text; null for a null or missing field."""
+        return F.col(f"{self.name}_text")
+
+    @property
+    def string(self) -> Column:
+        """The field's content if it is a JSON string, else null."""
+        return F.when(self.is_kind("string"), self.text)
+
+    @property
+    def integer(self) -> Column:
+        """The field's value as a long if it is a JSON integer, else null."""
+        return F.when(self.is_kind("integer"), self.text.try_cast("long"))
+
+    def number(self, sql_type: str) -> Column:
+        """The field's value as `sql_type` if it is a JSON number that fits, else null."""
+        return F.when(self.is_kind("number"), self.text.try_cast(sql_type))

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from furrow.functions.sql import matches
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from furrow.functions.conditions import matches
 
 _INTEGER = r"[+-]?[0-9]+"
 _PLAIN_DECIMAL = rf"{_INTEGER}(\.[0-9]+)?"
@@ -14,38 +19,49 @@ _JAVA_HEX = rf"0[xX]([0-9a-fA-F]++\.?[0-9a-fA-F]*+|\.[0-9a-fA-F]++)[pP]{_INTEGER
 _JAVA_DOUBLE = rf"[\x00-\x20]*[+-]?(NaN|Infinity|({_JAVA_DECIMAL}|{_JAVA_HEX})[fFdD]?)[\x00-\x20]*"
 
 
-def is_plain_decimal(text: str) -> str:
+def is_plain_decimal(text: Column) -> Column:
     """Whether `text` is a sign, digits and an optional fraction, with nothing around them."""
     return matches(text, _PLAIN_DECIMAL)
 
 
-def plain_decimal(text: str, decimal_type: str) -> str:
+def plain_decimal(text: Column, decimal_type: str) -> Column:
     """Plain decimal text as `decimal_type`, halves away from zero; null if it is not or does not fit."""
-    return f"IF({is_plain_decimal(text)}, try_cast({text} AS {decimal_type}), NULL)"
+    return F.when(is_plain_decimal(text), text.try_cast(decimal_type))
 
 
-def strict_int(text: str) -> str:
+def strict_int(text: Column) -> Column:
     """A sign and digits as a 32-bit integer; null for anything else."""
-    return f"IF({matches(text, _INTEGER)}, try_cast({text} AS int), NULL)"
+    return F.when(matches(text, _INTEGER), text.try_cast("int"))
 
 
-def truncated_int(text: str) -> str:
+def truncated_int(text: Column) -> Column:
     """Numeric text, with optional exponent and outer spaces, cut toward zero; null beyond 32 bits."""
-    whole_part = f"try_cast(substring_index({text}, '.', 1) AS int)"
-    scaled = f"IF({matches(text, _NUMERIC)}, try_cast(try_cast({text} AS double) AS int), NULL)"
-    return f"IF({is_plain_decimal(text)}, {whole_part}, {scaled})"
+    # Cutting the text keeps 2.99999999999999999999 from rounding up on its way through a double.
+    whole_part = F.substring_index(text, ".", 1).try_cast("int")
+    scaled = text.try_cast("double").try_cast("int")
+    return F.when(is_plain_decimal(text), whole_part).when(matches(text, _NUMERIC), scaled)
 
 
-def java_double(text: str) -> str:
+def java_double(text: Column) -> Column:
     """`text` as a JVM consumer would read it, NaN and Infinity included; null where that would fail."""
-    return f"IF({matches(text, _JAVA_DOUBLE)}, try_cast({text} AS double), NULL)"
+    return F.when(matches(text, _JAVA_DOUBLE), text.try_cast("double"))
 
 
-def is_finite(number: str) -> str:
+def is_finite(number: Column) -> Column:
     """False for NaN and the infinities. Spark sorts NaN above infinity, so one comparison does."""
-    return f"(abs({number}) < double('Infinity'))"
+    return F.abs(number) < math.inf
 
 
-def nearest_int(number: str) -> str:
+def nearest_int(number: Column) -> Column:
     """`number` rounded to a 32-bit integer, halves away from zero; null if there is none."""
-    return f"try_cast(round(double({number})) AS int)"
+    return F.round(number.cast("double")).try_cast("int")
+
+
+def floor_to(number: Column, step: int) -> Column:
+    """The greatest multiple of `step` that is not above an integer."""
+    return number - F.pmod(number, F.lit(step))
+
+
+def floor_div(number: Column, divisor: int) -> Column:
+    """An integer divided exactly and rounded down, as a long."""
+    return F.call_function("div", floor_to(number, divisor), F.lit(divisor))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from furrow.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from furrow.functions.times import is_plausible_ms
 
 # Alert limits: above this many degrees Celsius, or below this percentage of humidity.
@@ -14,31 +16,27 @@ TEMPERATURE_RANGE = (-10, 50)
 HUMIDITY_RANGE = (10, 90)
 
 
-def is_hot(temperature: str = "temperature", limit: float = MAX_TEMPERATURE) -> str:
+def is_hot(limit: float = MAX_TEMPERATURE, column: str = "temperature") -> Column:
     """Strictly above the limit as 32-bit floats. False for null and for NaN, which Spark ranks highest."""
-    above = f"float({temperature}) > float({literal(limit)})"
-    return f"({temperature} IS NOT NULL AND {above} AND NOT isnan({temperature}))"
+    is_above = F.col(column).cast("float") > F.lit(limit).cast("float")
+    return F.isnotnull(column) & is_above & ~F.isnan(column)
 
 
-def is_dry(humidity: str = "humidity", limit: float = MIN_HUMIDITY) -> str:
+def is_dry(limit: float = MIN_HUMIDITY, column: str = "humidity") -> Column:
     """Strictly below the limit as 32-bit floats. False for null and NaN."""
-    return f"({humidity} IS NOT NULL AND float({humidity}) < float({literal(limit)}))"
+    return F.isnotnull(column) & (F.col(column).cast("float") < F.lit(limit).cast("float"))
 
 
-def is_alert(max_temperature: float = MAX_TEMPERATURE, min_humidity: float = MIN_HUMIDITY) -> str:
+def is_alert(max_temperature: float = MAX_TEMPERATURE, min_humidity: float = MIN_HUMIDITY) -> Column:
     """Whether a reading is too hot or too dry; never null."""
-    return f"({is_hot(limit=max_temperature)} OR {is_dry(limit=min_humidity)})"
-
-
-def in_range(measure: str, bounds: tuple[int, int]) -> str:
-    """Whether a measure lies within inclusive bounds. NaN does not."""
-    low, high = bounds
-    return f"({measure} >= {low} AND {measure} <= {high})"
+    return is_hot(max_temperature) | is_dry(min_humidity)
 
 
-def is_valid_reading() -> str:
+def is_valid_reading() -> Column:
     """Whether a reading has a sensor, measures that a probe can give, and a plausible time."""
     return (
-        f"(sensor_id IS NOT NULL AND {in_range('temperature', TEMPERATURE_RANGE)} "
-        f"AND {in_range('humidity', HUMIDITY_RANGE)} AND {is_plausible_ms('ts_ms')})"
+        F.isnotnull("sensor_id")
+        & F.col("temperature").between(*TEMPERATURE_RANGE)
+        & F.col("humidity").between(*HUMIDITY_RANGE)
+        & is_plausible_ms(F.col("ts_ms"))
     )

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from furrow.functions.numbers import floor_div, floor_to
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# Times outside the years 2000 to 2099 come from broken clocks.
+PLAUSIBLE_FROM = datetime(2000, 1, 1, tzinfo=UTC)
+PLAUSIBLE_BEFORE = datetime(2100, 1, 1, tzinfo=UTC)
+
 
 def micros(value: timedelta | datetime) -> int:
     """A duration, or the time since the epoch, in microseconds. A naive instant is taken as UTC."""
@@ -33,37 +42,31 @@ def interval(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
-def instant(value: datetime) -> str:
-    """A timestamp constant."""
-    return f"timestamp_micros({micros(value)}L)"
+def instant(value: datetime) -> Column:
+    """A timestamp constant. Unlike with `lit`, a naive value means the same on every machine."""
+    return F.timestamp_micros(F.lit(micros(value)))
 
 
-def is_plausible_ms(epoch_ms: str) -> str:
-    """Whether epoch milliseconds fall in the years 2000 to 2099. Other times come from broken clocks."""
-    first, beyond = millis(datetime(2000, 1, 1, tzinfo=UTC)), millis(datetime(2100, 1, 1, tzinfo=UTC))
-    return f"({epoch_ms} >= {first} AND {epoch_ms} < {beyond})"
+def is_plausible_ms(epoch_ms: Column) -> Column:
+    """Whether epoch milliseconds can come from a working clock."""
+    return (epoch_ms >= millis(PLAUSIBLE_FROM)) & (epoch_ms < millis(PLAUSIBLE_BEFORE))
 
 
-def plausible_time(epoch_ms: str) -> str:
+def plausible_time(epoch_ms: Column) -> Column:
     """Epoch milliseconds as a timestamp, or null if they are not plausible."""
-    return f"IF({is_plausible_ms(epoch_ms)}, timestamp_millis({epoch_ms}), NULL)"
-
-
-def floor_to(number: str, step: int) -> str:
-    """The greatest multiple of `step` that is not above `number`."""
-    return f"({number} - pmod({number}, {step}L))"
+    return F.when(is_plausible_ms(epoch_ms), F.timestamp_millis(epoch_ms))
 
 
-def period_start(time: str, period: timedelta) -> str:
+def period_start(time: Column | str, period: timedelta) -> Column:
     """The start of the epoch-aligned period that holds a timestamp."""
-    return f"timestamp_micros({floor_to(f'unix_micros({time})', micros(period))})"
+    return F.timestamp_micros(floor_to(F.unix_micros(time), micros(period)))
 
 
-def utc_date(time: str) -> str:
+def utc_date(time: Column | str) -> Column:
     """The UTC date of a timestamp."""
-    return f"date_from_unix_date(int({floor_to(f'unix_micros({time})', micros(DAY))} DIV {micros(DAY)}))"
+    return F.date_from_unix_date(floor_div(F.unix_micros(time), micros(DAY)).cast("int"))
 
 
-def hour_of_day(epoch_ms: str) -> str:
-    """The UTC hour, 0 to 23, of epoch milliseconds."""
-    return f"int(pmod({epoch_ms}, {millis(DAY)}) DIV {millis(HOUR)})"
+def part_of_day(epoch_ms: Column | str, length: timedelta) -> Column:
+    """Which part of the UTC day, counting from 0, epoch milliseconds fall in if each part has this `length`."""
+    return floor_div(F.pmod(epoch_ms, F.lit(millis(DAY))), millis(length)).cast("int")

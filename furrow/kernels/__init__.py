@@ -1,7 +1,7 @@
 """Short NumPy routines that run inside tasks, for the steps that Spark SQL has no good form of.
 
-They travel with the task, so executors do not need this package installed. For that reason they
-import nothing else from it.
+Each handles a whole Arrow batch at a time. They travel with the task, so executors do not need this
+package installed; for that reason they import nothing else from it.
 """
 
 import sys

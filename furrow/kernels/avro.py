@@ -1,42 +1,56 @@
-"""Decoding of flat Avro records a field at a time, across all rows of an Arrow batch."""
+"""Flat Avro records, read and written a field at a time across all rows of an Arrow batch."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+_FIXED_WIDTH = {"float": np.dtype("<f4"), "double": np.dtype("<f8")}
+_VARINT_BITS = {"int": 32, "long": 64}
 
-class _Bodies:
-    """A read position in each of many records. `is_sound` turns false where a record breaks the format."""
+
+def _binary_array(content: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Cut `content` into consecutive values of the given sizes in bytes."""
+    offsets = np.concatenate([[0], sizes.cumsum()])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
+class _Reader:
+    """A read position in each of many records."""
 
     def __init__(self, bodies: pa.LargeBinaryArray) -> None:
         _, offsets, data = bodies.buffers()
         bounds = np.frombuffer(offsets, np.int64)[bodies.offset :][: len(bodies) + 1]
+        # Reads beyond the end are clipped to this extra byte; `is_whole` rejects their records.
         self._data = np.append(np.frombuffer(data or b"", np.uint8), np.uint8(0))
         self._at, self._end = bounds[:-1].copy(), bounds[1:]
-        self.is_sound = np.ones(len(bodies), bool)
+        self._is_sound = np.ones(len(bodies), bool)
 
-    def is_used_up(self) -> np.ndarray:
-        return self._at == self._end
+    def is_whole(self) -> np.ndarray:
+        """For each record, whether it has been read to exactly its end without a fault."""
+        return self._is_sound & (self._at == self._end)
 
     def read(self, avro_type: str) -> pa.Array:
-        if avro_type in ("float", "double"):
-            return self._fixed(np.dtype("<f4" if avro_type == "float" else "<f8"))
-        if avro_type == "int":
-            return pa.array(self._varint(32).astype(np.int32))
-        return pa.array(self._varint(64)) if avro_type == "long" else self._sized()
+        """The next value of each record."""
+        if avro_type in _FIXED_WIDTH:
+            return self._fixed(_FIXED_WIDTH[avro_type])
+        if bits := _VARINT_BITS.get(avro_type):
+            return pa.array(self._varint(bits).astype(f"int{bits}"))
+        return self._sized()
 
     def _varint(self, bits: int) -> np.ndarray:
         zigzag = np.zeros(len(self._at), np.uint64)
-        continues = self.is_sound.copy()
+        continues = self._is_sound.copy()
         for shift in range(0, bits, 7):
             byte = self._data.take(self._at, mode="clip") * continues
             zigzag |= (byte & 127).astype(np.uint64) << np.uint64(shift)
             self._at += continues
             if bits - shift < 7:
-                self.is_sound &= byte < 1 << (bits - shift)
+                self._is_sound &= byte < 1 << (bits - shift)
             continues = byte > 127
             if not continues.any():
                 break
@@ -49,13 +63,11 @@ class _Bodies:
 
     def _sized(self) -> pa.Array:
         sizes = self._varint(64)
-        self.is_sound &= (sizes >= 0) & (sizes <= self._end - self._at)
-        sizes *= self.is_sound
-        offsets = np.concatenate([[0], sizes.cumsum()])
-        content = self._data[np.repeat(self._at - offsets[:-1], sizes) + np.arange(offsets[-1])]
+        self._is_sound &= (sizes >= 0) & (sizes <= self._end - self._at)
+        sizes *= self._is_sound
         self._at += sizes
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-        return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+        positions = np.repeat(self._at - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+        return _binary_array(self._data[positions], sizes)
 
 
 def decode_bodies(
@@ -70,12 +82,42 @@ def decode_bodies(
     parts, found_at = [], np.full(len(ids), -1)
     for schema_id, layout in layouts.items():
         rows = np.flatnonzero(ids == schema_id)
-        reader = _Bodies(bodies.take(rows))
+        reader = _Reader(bodies.take(rows))
         fields = pa.table({name: reader.read(avro_type) for name, avro_type in layout.items()})
-        whole = np.flatnonzero(reader.is_sound & reader.is_used_up())
+        whole = np.flatnonzero(reader.is_whole())
         found_at[rows[whole]] = sum(map(len, parts)) + whole
         parts.append(fields)
     index = pa.array(found_at, mask=found_at < 0)
     decoded = pa.concat_tables(parts, promote_options="default").take(index)
     arrays = [decoded[name].combine_chunks() for name in columns]
     return pa.StructArray.from_arrays(arrays, names=columns, mask=index.is_null())
+
+
+def _varints(numbers: pa.Array) -> pa.Array:
+    """Zigzag varints: seven bits to a byte, lowest first, the top bit saying that more follow."""
+    signed = numbers.fill_null(0).to_numpy().astype(np.int64)
+    zigzag = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
+    shifts = np.arange(0, int(zigzag.max(initial=1)).bit_length(), 7, dtype=np.uint64)
+    remaining = zigzag[:, None] >> shifts
+    is_needed = (remaining > 0) | (shifts == 0)
+    groups = np.where(remaining > 127, remaining | np.uint64(128), remaining).astype(np.uint8)
+    return _binary_array(groups[is_needed], is_needed.sum(axis=1))
+
+
+def _encoded_parts(values: pa.Array, avro_type: str) -> Iterator[pa.Array]:
+    if avro_type in _FIXED_WIDTH:
+        numbers = values.to_numpy(zero_copy_only=False).astype(_FIXED_WIDTH[avro_type])
+        # NaN has many bit patterns; equal rows should give equal records.
+        numbers[np.isnan(numbers)] = np.nan
+        yield _binary_array(numbers, np.full(len(numbers), numbers.itemsize))
+    elif avro_type in _VARINT_BITS:
+        yield _varints(values)
+    else:
+        yield _varints(pc.binary_length(values))
+        yield values.cast(pa.binary())
+
+
+def encode_records(header: bytes, fields: pa.StructArray, layout: Mapping[str, str]) -> pa.Array:
+    """Each row of `fields` as `header` and one Avro record. Rows with a null get an arbitrary result."""
+    parts = [part for name, avro_type in layout.items() for part in _encoded_parts(fields.field(name), avro_type)]
+    return pc.binary_join_element_wise(header, *parts, b"")

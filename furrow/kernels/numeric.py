@@ -23,7 +23,7 @@ def smooth_batches(batches: Iterable[pd.DataFrame], columns: Sequence[str], weig
         yield batch.assign(**{name: smooth[name].to_numpy() for name in columns})
 
 
-def huber_line(x: np.ndarray, y: np.ndarray, tolerance: float) -> tuple[float, float]:
+def huber_line(x: np.ndarray, y: np.ndarray, tolerance: float = 1e-6) -> tuple[float, float]:
     """Intercept and slope with the least Huber loss (bend at 1), by reweighted least squares.
 
     The weighted residuals of each step give a lower bound on the least possible loss, so the loop
@@ -48,20 +48,21 @@ def huber_line(x: np.ndarray, y: np.ndarray, tolerance: float) -> tuple[float, f
 
 def nearest_in_cell(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
     """For each query point, the `count` nearest members other than itself. Both have `id` and `vector`."""
+    if queries.empty or members.empty:
+        return pd.DataFrame()
+    member_ids, vectors = pd.Index(members["id"]), np.stack(members["vector"].tolist())
+    kept = min(count, len(members))
     found = []
-    member_ids = members["id"].to_numpy()
-    vectors = np.array(members["vector"].tolist())
-    for start in range(0, len(queries) if len(members) else 0, _QUERIES_PER_BLOCK):
+    for start in range(0, len(queries), _QUERIES_PER_BLOCK):
         block = queries.iloc[start : start + _QUERIES_PER_BLOCK]
-        distances = np.linalg.norm(np.array(block["vector"].tolist())[:, None] - vectors, axis=2)
-        itself = pd.Index(member_ids).get_indexer(block["id"])
+        distances = np.linalg.norm(np.stack(block["vector"].tolist())[:, None] - vectors, axis=2)
+        itself = member_ids.get_indexer(block["id"])
         distances[itself >= 0, itself[itself >= 0]] = np.inf
-        kept = min(count, len(members))
         nearest = distances.argpartition(kept - 1, axis=1)[:, :kept]
-        columns = {
+        pairs = {
             "id": block["id"].to_numpy().repeat(kept),
             "neighbour_id": member_ids[nearest.ravel()],
             "distance": np.take_along_axis(distances, nearest, axis=1).ravel(),
         }
-        found.append(pd.DataFrame(columns)[columns["distance"] < np.inf])
-    return pd.concat(found) if found else pd.DataFrame()
+        found.append(pd.DataFrame(pairs)[pairs["distance"] < np.inf])
+    return pd.concat(found)

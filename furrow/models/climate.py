@@ -2,94 +2,101 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.readings import is_valid_reading
-from furrow.functions.sql import literal, literals
-from furrow.functions.times import hour_of_day
-from furrow.operators.columns import derive, summarize
+from furrow.functions.times import DAY, part_of_day
 from furrow.operators.nearest import nearest_neighbours
+from furrow.operators.sensors.rollups import MEASURES
 from furrow.session import materialize
 
+# A mean temperature and a mean humidity.
 Centre = tuple[float, float]
 
-_MAX_PASSES = 500
+_POINT = ("mean_temperature", "mean_humidity")
+_PROFILE_PARTS = 4
+
+# A division has settled when no more than this share of the sensors would change zone.
 _SETTLED_SHARE = 0.005
+_MAX_PASSES = 500
 
 
-def similar_sensors(readings: DataFrame, count: int = 5) -> DataFrame:
+def similar_sensors(readings: DataFrame, count: int) -> DataFrame:
     """Each sensor's nearest others by mean temperature and humidity in the four quarters of the UTC day.
 
     Sensors without a valid reading in some quarter are left out.
     """
     means = [
-        f"mean(IF(_quarter = {quarter}, {measure}, NULL))"
-        for quarter in range(4)
-        for measure in ("temperature", "humidity")
+        F.mean(F.when(F.col("_part") == part, F.col(measure))) for part in range(_PROFILE_PARTS) for measure in MEASURES
     ]
-    quartered = derive(readings.where(is_valid_reading()), id="sensor_id", _quarter=f"{hour_of_day('ts_ms')} DIV 6")
-    profiles = summarize(quartered, ["id"], vector=f"array({', '.join(means)})")
-    complete = profiles.where(f"size(array_compact(vector)) = {len(means)}")
-    return nearest_neighbours(complete, len(means), count).withColumnRenamed("id", "sensor_id")
+    profiles = (
+        readings.where(is_valid_reading())
+        .withColumn("_part", part_of_day("ts_ms", DAY / _PROFILE_PARTS))
+        .groupBy(F.col("sensor_id").alias("id"))
+        .agg(F.array(*means).alias("vector"))
+        .where(~F.exists("vector", F.isnull))
+    )
+    return nearest_neighbours(profiles, len(means), count).withColumnRenamed("id", "sensor_id")
 
 
-def climate_clusters(readings: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
+def climate_clusters(readings: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Divide the sensors into zones by k-means on their mean temperature and humidity.
 
     MLlib's KMeans is not used because its result depends on how the input is partitioned and may have
-    empty clusters. Here each pass is one aggregation, and only the centres leave the cluster.
+    empty clusters. Here each pass is one aggregation, and only the centres are fetched.
     """
-    means = {"mean_temperature": "mean(temperature)", "mean_humidity": "mean(humidity)"}
-    points = materialize(summarize(readings.where(is_valid_reading()), ["sensor_id"], **means))
-    centres = _add_centres(points, [], clusters, seed)
-    earlier: list[Centre] = []
+    means = (F.mean(measure).alias(name) for measure, name in zip(MEASURES, _POINT))
+    points = materialize(readings.where(is_valid_reading()).groupBy("sensor_id").agg(*means))
+    dividers, centres = _settle(points, clusters, seed)
+    centre = F.element_at(F.lit([list(centre) for centre in centres]).cast("array<array<double>>"), F.col("cluster_no"))
+    return points.withColumn("cluster_no", _nearest(dividers)).withColumns(
+        {"centre_temperature": centre[0], "centre_humidity": centre[1]}
+    )
+
+
+def _settle(points: DataFrame, clusters: int, seed: int) -> tuple[list[Centre], list[Centre]]:
+    """The centres that define a settled division, and the means of its clusters."""
+    earlier, centres = [], _add_centres(points, [], clusters, seed)
     for _ in range(_MAX_PASSES if centres else 0):
-        assigned = derive(points, _now=_nearest(centres), _before=_nearest(earlier or centres))
-        groups = summarize(
-            assigned,
-            ["_now"],
-            temperature="mean(mean_temperature)",
-            humidity="mean(mean_humidity)",
-            sensors="count(*)",
-            moved="count_if(_now <> _before)",
+        zones = sorted(
+            points.withColumns({"now": _nearest(centres), "before": _nearest(earlier or centres)})
+            .groupBy("now")
+            .agg(
+                F.struct(*map(F.mean, _POINT)).alias("mean"),
+                F.count("*").alias("sensors"),
+                F.count_if(F.col("now") != F.col("before")).alias("moved"),
+            )
+            .collect()
         )
-        groups = sorted(groups.collect())
         # The centres are the means of the earlier division, so that one has settled if few would leave it.
-        if earlier and sum(group.moved for group in groups) <= _SETTLED_SHARE * sum(group.sensors for group in groups):
+        if earlier and sum(zone.moved for zone in zones) <= _SETTLED_SHARE * sum(zone.sensors for zone in zones):
             break
-        means_now = [(group.temperature, group.humidity) for group in groups]
-        earlier = centres if len(means_now) == len(centres) else []
-        centres = _add_centres(points, means_now, len(centres), seed)
-
-    assigned = derive(points, cluster_no=_nearest(earlier or centres) if centres else "int(NULL)")
-    temperatures, humidities = (literals(centre[axis] for centre in centres) for axis in (0, 1))
-    return derive(
-        assigned,
-        centre_temperature=f"double(element_at(array({temperatures}), cluster_no))",
-        centre_humidity=f"double(element_at(array({humidities}), cluster_no))",
-    )
+        earlier = centres if len(zones) == len(centres) else []
+        centres = _add_centres(points, [tuple(zone.mean) for zone in zones], len(centres), seed)
+    return earlier or centres, centres
 
 
-def _squared_distances(centres: list[Centre]) -> str:
-    listed = ", ".join(f"array({literal(temperature)}, {literal(humidity)})" for temperature, humidity in centres)
-    return f"transform(array({listed}), c -> pow(mean_temperature - c[0], 2) + pow(mean_humidity - c[1], 2))"
+def _distances(centres: list[Centre]) -> Column:
+    listed = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
+    temperature, humidity = map(F.col, _POINT)
+    return F.transform(listed, lambda centre: F.hypot(temperature - centre[0], humidity - centre[1]))
 
 
-def _nearest(centres: list[Centre]) -> str:
-    distances = _squared_distances(centres)
-    return f"int(array_position({distances}, array_min({distances})))"
+def _nearest(centres: list[Centre]) -> Column:
+    distances = _distances(centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
 def _add_centres(points: DataFrame, centres: list[Centre], wanted: int, seed: int) -> list[Centre]:
     """Add points as centres, far ones being likelier (k-means++), until there are enough or none is left."""
     centres = list(centres)
     while len(centres) < wanted:
-        weight = f"array_min({_squared_distances(centres)})" if centres else "1D"
-        luck = f"(pmod(xxhash64({literal(f'{seed}/{len(centres)}')}, sensor_id), 1e9D) + 1) / 1e9D"
-        candidates = derive(points, _weight=weight).where("_weight > 0")
-        drawn = candidates.orderBy(F.expr(f"-ln({luck}) / _weight"), "sensor_id").first()
+        weight = F.pow(F.array_min(_distances(centres)), 2) if centres else F.lit(1.0)
+        luck = (F.pmod(F.xxhash64(F.lit(f"{seed}/{len(centres)}"), "sensor_id"), F.lit(2**30)) + 1) / 2**30
+        # The least of exponential waiting times picks each point in proportion to its weight.
+        drawn = points.where(weight > 0).orderBy(-F.ln(luck) / weight, "sensor_id").select(*_POINT).first()
         if drawn is None:
             break
-        centres.append((drawn.mean_temperature, drawn.mean_humidity))
+        centres.append(tuple(drawn))
     return centres

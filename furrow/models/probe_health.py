@@ -5,70 +5,82 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow.functions.conditions import first_label, is_true
 from furrow.functions.readings import is_alert, is_valid_reading
-from furrow.functions.sql import literal
-from furrow.functions.times import DAY, hour_of_day, millis
+from furrow.functions.times import DAY, HOUR, millis, part_of_day
 from furrow.kernels.numeric import huber_line
-from furrow.operators.columns import derive, summarize
 from furrow.operators.joins import join_lookup
-from furrow.operators.sensor_rollups import with_hour_start
+from furrow.operators.sensors.rollups import MEASURES, with_hour_start
 from furrow.session import materialize
 
-_HUBER_TOLERANCE = 1e-6
+# The anomaly model treats each stretch of this length in the day separately.
+_PHASE = 3 * HOUR
 
-# A sensor's own spread is blended with this many readings' worth of the fleet's, and no variance is
-# taken to be below the square of a probe's resolution. Both keep short or stuck histories usable.
+# A sensor's own spread is blended with this many readings' worth of the fleet's, and the square of a
+# probe's resolution is added to every variance. Both keep short or stuck histories usable.
 _FLEET_WEIGHT = 10
 _MIN_VARIANCE = 0.25
-_HOURS_PER_PHASE = 3
 
+_SPREADS = ("temperature_variance", "humidity_variance", "covariance")
 
-def drift_fit(readings: DataFrame, min_hours: int = 48) -> DataFrame:
+
+def drift_fit(readings: DataFrame, min_hours: int) -> DataFrame:
     """Fit a robust line to each sensor's hourly distance from the fleet's mean temperature.
 
-    A fit sees one point per hour, however many readings the sensor sends.
+    A fit sees one point per hour, however many readings the sensor sends. Valid readings lie within
+    100 years, so neither a fit nor the broadcast fleet means can reach a million rows.
     """
-    hourly = materialize(summarize(with_hour_start(readings), ["sensor_id", "hour_start"], _own="mean(temperature)"))
-    fleet = summarize(hourly, ["hour_start"], _fleet="mean(_own)")
-    # Valid readings lie within 100 years, so there are fewer than a million hours to broadcast.
-    histories = summarize(
-        hourly.join(F.broadcast(fleet), "hour_start"),
-        ["sensor_id"],
-        hour_count="count(*)",
-        _points="sort_array(collect_list(struct(unix_millis(hour_start) AS ms, _own - _fleet AS y)))",
-    ).where(f"hour_count >= {min_hours}")
-    day_ms, tolerance = millis(DAY), _HUBER_TOLERANCE
+    day_ms = millis(DAY)
 
     @F.pandas_udf("intercept double, drift_per_day double")
     def fit_line(times: pd.Series, offsets: pd.Series) -> pd.DataFrame:
-        lines = [huber_line((ms - ms[0]) / day_ms, y, tolerance) for ms, y in zip(times, offsets)]
+        lines = [huber_line((ms - ms[0]) / day_ms, offset) for ms, offset in zip(times, offsets)]
         return pd.DataFrame(lines, columns=["intercept", "drift_per_day"])
 
-    fitted = histories.withColumn("_line", fit_line("_points.ms", "_points.y"))
-    return fitted.select("sensor_id", "hour_count", "_line.*")
+    by_hour = with_hour_start(readings).groupBy("sensor_id", F.unix_millis("hour_start").alias("ms"))
+    hourly = materialize(by_hour.agg(F.mean("temperature").alias("_own")))
+    fleet = hourly.groupBy("ms").agg(F.mean("_own").alias("_fleet"))
+    point = F.struct("ms", (F.col("_own") - F.col("_fleet")).alias("offset"))
+    return (
+        hourly.join(F.broadcast(fleet), "ms")
+        .groupBy("sensor_id")
+        .agg(F.count("*").alias("hour_count"), F.sort_array(F.collect_list(point)).alias("_points"))
+        .where(F.col("hour_count") >= min_hours)
+        .withColumn("_line", fit_line("_points.ms", "_points.offset"))
+        .select("sensor_id", "hour_count", "_line.*")
+    )
 
 
 def _with_phase(readings: DataFrame) -> DataFrame:
-    return derive(readings.where(is_valid_reading()), phase=f"{hour_of_day('ts_ms')} DIV {_HOURS_PER_PHASE}")
-
-
-def _moments(readings: DataFrame, keys: list[str]) -> DataFrame:
-    return summarize(
-        readings,
-        keys,
-        n="count(*)",
-        mean_t="mean(temperature)",
-        mean_h="mean(humidity)",
-        var_t="var_pop(temperature)",
-        var_h="var_pop(humidity)",
-        covariance="covar_pop(temperature, humidity)",
+    return readings.where(is_valid_reading()).withColumn("phase", part_of_day("ts_ms", _PHASE))
+
+
+def _moments() -> Column:
+    return F.struct(
+        F.count("*").alias("readings"),
+        *(F.mean(measure).alias(measure) for measure in MEASURES),
+        *(F.var_pop(measure).alias(f"{measure}_variance") for measure in MEASURES),
+        F.covar_pop(*MEASURES).alias("covariance"),
     )
 
 
-def anomaly_scores(archive: DataFrame, telemetry: DataFrame, false_alarm_rate: float = 1e-4) -> DataFrame:
+def _blended(spread: str) -> Column:
+    readings, own, typical = F.col("_own.readings"), F.col(f"_own.{spread}"), F.col(f"_typical.{spread}")
+    return F.coalesce((readings * own + _FLEET_WEIGHT * typical) / (readings + _FLEET_WEIGHT), f"_fleet.{spread}")
+
+
+def _mahalanobis_distance() -> Column:
+    warmer, damper = (F.col(measure) - F.coalesce(f"_own.{measure}", f"_fleet.{measure}") for measure in MEASURES)
+    warmth_variance, damp_variance = (_blended(f"{measure}_variance") + _MIN_VARIANCE for measure in MEASURES)
+    covariance = _blended("covariance")
+    form = damp_variance * warmer**2 - 2 * covariance * warmer * damper + warmth_variance * damper**2
+    return F.sqrt(form / (warmth_variance * damp_variance - covariance**2))
+
+
+def anomaly_scores(archive: DataFrame, telemetry: DataFrame, false_alarm_rate: float) -> DataFrame:
     """Score each valid new reading against its sensor's usual joint behaviour at that time of day.
 
     The model is a two-dimensional Gaussian per sensor and three-hour phase, and `score` is the
@@ -76,35 +88,20 @@ def anomaly_scores(archive: DataFrame, telemetry: DataFrame, false_alarm_rate: f
     `model` is 'sensor', or 'fleet' where the sensor has no history, or 'none' where nobody has.
     """
     history = _with_phase(archive)
-    own = materialize(_moments(history, ["sensor_id", "phase"]))
-    spreads = ("var_t", "var_h", "covariance")
-    typical = summarize(own, ["phase"], _typical=f"struct({', '.join(f'mean({name}) AS {name}' for name in spreads)})")
-    phases = _moments(history, ["phase"]).selectExpr("phase", "struct(*) AS _fleet").join(typical, "phase")
-
-    keys = ["sensor_id", "phase"]
-    matched = join_lookup(_with_phase(telemetry), own.selectExpr(*keys, "struct(*) AS _own"), keys, "left")
-    blended = {
-        f"_{name}": f"coalesce((_own.n * _own.{name} + {_FLEET_WEIGHT} * _typical.{name}) / (_own.n + {_FLEET_WEIGHT}), _fleet.{name})"
-        for name in spreads
-    }
-    centred = derive(
-        # There is one row per phase of the day.
-        matched.join(F.broadcast(phases), "phase", "left"),
-        _t="temperature - coalesce(_own.mean_t, _fleet.mean_t)",
-        _h="humidity - coalesce(_own.mean_h, _fleet.mean_h)",
-        **blended,
+    own = materialize(history.groupBy("sensor_id", "phase").agg(_moments().alias("_own")))
+    typical_spreads = F.struct(*(F.mean(f"_own.{spread}").alias(spread) for spread in _SPREADS))
+    phases = (
+        history.groupBy("phase")
+        .agg(_moments().alias("_fleet"))
+        .join(own.groupBy("phase").agg(typical_spreads.alias("_typical")), "phase")
     )
-    floored = derive(centred, _var_t=f"_var_t + {_MIN_VARIANCE}", _var_h=f"_var_h + {_MIN_VARIANCE}")
-    form = "_var_h * _t * _t - 2 * _covariance * _t * _h + _var_t * _h * _h"
-    scored = derive(floored, score=f"sqrt(({form}) / (_var_t * _var_h - _covariance * _covariance))")
-    return scored.selectExpr(
-        "sensor_id",
-        "ts_ms",
-        "arrived_at",
-        "temperature",
-        "humidity",
-        "CASE WHEN _own IS NOT NULL THEN 'sensor' WHEN _fleet IS NOT NULL THEN 'fleet' ELSE 'none' END AS model",
-        "score",
-        f"(score > {literal(math.sqrt(-2 * math.log(false_alarm_rate)))}) IS TRUE AS is_anomaly",
-        f"{is_alert()} AS is_alert",
+    model = first_label({"sensor": F.isnotnull("_own"), "fleet": F.isnotnull("_fleet")}, otherwise="none")
+    threshold = math.sqrt(-2 * math.log(false_alarm_rate))
+    return (
+        join_lookup(_with_phase(telemetry), own, ["sensor_id", "phase"], "left")
+        # There is one row per phase of the day.
+        .join(F.broadcast(phases), "phase", "left")
+        .withColumns({"model": model, "score": _mahalanobis_distance()})
+        .select("sensor_id", "ts_ms", "arrived_at", *MEASURES, "model", "score")
+        .withColumns({"is_anomaly": is_true(F.col("score") > threshold), "is_alert": is_alert()})
     )

@@ -6,95 +6,116 @@ medians and clipped means instead of plain sums.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.sql import literals
-from furrow.functions.times import DAY, HOUR, floor_to, instant, micros
-from furrow.operators.columns import derive, summarize
+from furrow.functions.numbers import floor_div
+from furrow.functions.times import DAY, HOUR, instant, micros
 from furrow.operators.joins import join_lookup
-from furrow.operators.prices import CONSTANT_PRICE, category_price
-from furrow.operators.revenue import line_revenue
+from furrow.operators.sales.prices import CONSTANT_PRICE, category_price
+from furrow.operators.sales.revenue import line_revenue
 from furrow.schemas import CATEGORIES
 from furrow.session import materialize
 
-TRAIN_BEFORE = datetime(2026, 6, 12, tzinfo=UTC)
-
-# A sale counts half as much toward a product's going price for every this many days of age.
-_PRICE_HALF_LIFE_DAYS = 1
+# A sale counts half as much toward a product's going price each time it gets this much older.
+_PRICE_HALF_LIFE = DAY
 
 # The share of sales at either end whose revenue is clipped when the mean sale is estimated.
 _CLIPPED_SHARE = 0.01
 
 
-def impute_prices(sales: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def _going_prices(earlier: DataFrame, now: datetime) -> DataFrame:
+    """For each product, `_going`: the price that it was sold at most, recent sales counting more."""
+    half_lives = (micros(now) - F.unix_micros("ts")) / micros(_PRICE_HALF_LIFE)
+    # Votes are compared as floats, so that the order of summing cannot decide a tie.
+    votes = F.sum(F.pow(0.5, half_lives)).cast("float")
+    return (
+        earlier.groupBy("product_id", "price")
+        .agg(votes.alias("_votes"), F.max("ts").alias("_last_sold"))
+        .groupBy("product_id")
+        .agg(F.max_by("price", F.struct("_votes", "_last_sold", "price")).cast("double").alias("_going"))
+    )
+
+
+def impute_prices(sales: DataFrame, train_before: datetime) -> DataFrame:
     """Predict the price of each later, positively priced sale from the earlier ones.
 
-    A known product gets its going price: the one it was sold at most, recent sales counting more.
-    Other products get the median price of their category, or failing that its fixed stand-in.
+    A known product gets its going price. Other products get the median price of their category, or
+    failing that its fixed stand-in.
     """
-    priced = sales.where("price > 0")
-    earlier, later = priced.where(f"ts < {instant(train_before)}"), priced.where(f"ts >= {instant(train_before)}")
-    half_lives = f"({micros(train_before)} - unix_micros(ts)) / {micros(DAY) * _PRICE_HALF_LIFE_DAYS}"
-    votes = summarize(earlier, ["product_id", "price"], _votes=f"sum(pow(0.5, {half_lives}))", _last_sold="max(ts)")
-    # Votes are compared as floats, so that the order of summing cannot decide a tie.
-    going = "double(max_by(price, struct(float(_votes), _last_sold, price)))"
-    by_product = materialize(summarize(votes, ["product_id"], _going=going))
-    by_category = materialize(summarize(earlier, ["category"], _typical="percentile_approx(double(price), 0.5)"))
+    priced, is_earlier = sales.where(F.col("price") > 0), F.col("ts") < instant(train_before)
+    earlier, later = priced.where(is_earlier), priced.where(~is_earlier)
+    by_product = materialize(_going_prices(earlier, train_before))
+    median = F.percentile_approx(F.col("price").cast("double"), 0.5)
+    by_category = materialize(earlier.groupBy("category").agg(median.alias("_typical")))
 
     matched = join_lookup(join_lookup(later, by_category, ["category"], "left"), by_product, ["product_id"], "left")
-    predicted = f"coalesce(_going, _typical, double({category_price()}), {CONSTANT_PRICE}D)"
-    return matched.selectExpr("transaction_id", "ts", "price", f"{predicted} AS predicted_price")
+    predicted = F.coalesce("_going", "_typical", category_price().cast("double"), F.lit(CONSTANT_PRICE))
+    return matched.select("transaction_id", "ts", "price", predicted.alias("predicted_price"))
 
 
-def forecast_revenue(sales: DataFrame, train_before: datetime = TRAIN_BEFORE, hours: int = 72) -> DataFrame:
+def forecast_revenue(sales: DataFrame, train_before: datetime, hours: int) -> DataFrame:
     """Forecast each main category's revenue for the `hours` from `train_before`, beside what happened.
 
     A forecast is the product of three factors: the usual number of sales on that day of the week, the
     share of a day's sales that falls in that hour, and what the average sale brings the category.
     """
-    since_start = f"(unix_micros(ts) - {micros(train_before)})"
-    timed = derive(line_revenue(sales), hour_no=f"{floor_to(since_start, micros(HOUR))} DIV {micros(HOUR)}")
-    earlier = timed.where(f"ts < {instant(train_before)}")
-    later = timed.where(f"ts >= {instant(train_before)} AND ts < {instant(train_before + hours * HOUR)}")
-    is_main = f"category IN ({literals(CATEGORIES)})"
-    actual = summarize(later.where(is_main), ["category", "hour_no"], actual_revenue="sum(revenue)")
-
-    grid = _expected_sales(earlier, hours).selectExpr("*", f"explode(array({literals(CATEGORIES)})) AS category")
+    start, ts = micros(train_before), F.col("ts")
+    timed = line_revenue(sales).withColumn("hour_no", floor_div(F.unix_micros(ts) - start, micros(HOUR)))
+    earlier = timed.where(ts < instant(train_before))
+    actual = (
+        timed.where((ts >= instant(train_before)) & (ts < instant(train_before + hours * HOUR)))
+        .where(F.col("category").isin(*CATEGORIES))
+        .groupBy("category", "hour_no")
+        .agg(F.sum("revenue").alias("_actual"))
+    )
     return (
-        grid.join(_revenue_per_sale(earlier), "category", "left")
+        _expected_sales(earlier, hours)
+        .withColumn("category", F.explode(F.lit(list(CATEGORIES))))
+        .join(_revenue_per_sale(earlier), "category", "left")
         .join(actual, ["category", "hour_no"], "left")
-        .selectExpr(
+        .select(
             "category",
-            f"timestamp_micros({micros(train_before)} + hour_no * {micros(HOUR)}) AS hour_start",
-            "coalesce(actual_revenue, 0) AS actual_revenue",
-            "coalesce(expected_sales * revenue_per_sale, 0) AS forecast_revenue",
+            F.timestamp_micros(start + F.col("hour_no") * micros(HOUR)).alias("hour_start"),
+            F.coalesce("_actual", F.lit(0)).alias("actual_revenue"),
+            F.coalesce(F.col("expected_sales") * F.col("revenue_per_sale"), F.lit(0.0)).alias("forecast_revenue"),
         )
     )
 
 
+def _with_calendar(hours: DataFrame) -> DataFrame:
+    """Add `_day`, `_weekday` and `_hour` of the day, all counted from the forecast's start."""
+    day = floor_div(F.col("hour_no"), 24)
+    return hours.withColumns({"_day": day, "_weekday": F.pmod(day, F.lit(7)), "_hour": F.pmod("hour_no", F.lit(24))})
+
+
 def _expected_sales(earlier: DataFrame, hours: int) -> DataFrame:
-    """The number of sales to expect in each coming hour. Days and hours are counted from the forecast's start."""
-    calendar = {"_day": f"{floor_to('hour_no', 24)} DIV 24", "_hour": "pmod(hour_no, 24)"}
-    counts = materialize(derive(summarize(earlier, ["hour_no"], _sales="count(*)"), **calendar))
-    days = derive(summarize(counts, ["_day"], _sales="sum(_sales)"), _weekday="pmod(_day, 7)")
-    by_weekday = summarize(days, ["_weekday"], _weekday_sales="mean(_sales)")
-    by_hour = summarize(counts, ["_hour"], _hour_sales="sum(_sales)")
-
-    coming = derive(earlier.sparkSession.range(hours).toDF("hour_no"), **calendar)
-    known = derive(coming, _weekday="pmod(_day, 7)").join(by_weekday, "_weekday", "left").join(by_hour, "_hour", "left")
+    """The number of sales to expect in each coming hour."""
+    counts = materialize(_with_calendar(earlier.groupBy("hour_no").agg(F.count("*").alias("_sales"))))
+    days = counts.groupBy("_day", "_weekday").agg(F.sum("_sales").alias("_sales"))
+    by_weekday = days.groupBy("_weekday").agg(F.mean("_sales").alias("_weekday_sales"))
+    by_hour = counts.groupBy("_hour").agg(F.sum("_sales").alias("_hour_sales"))
+
     day_sales = F.coalesce("_weekday_sales", days.agg(F.mean("_sales")).scalar())
     hour_share = F.col("_hour_sales") / counts.agg(F.sum("_sales")).scalar()
-    return known.select("hour_no", (day_sales * hour_share).alias("expected_sales"))
+    return (
+        _with_calendar(earlier.sparkSession.range(hours).toDF("hour_no"))
+        .join(by_weekday, "_weekday", "left")
+        .join(by_hour, "_hour", "left")
+        .select("hour_no", (day_sales * hour_share).alias("expected_sales"))
+    )
 
 
 def _revenue_per_sale(earlier: DataFrame) -> DataFrame:
     """Each category's clipped revenue, divided by the number of sales in all categories."""
-    bounds = f"percentile_approx(double(revenue), array({_CLIPPED_SHARE}, {1 - _CLIPPED_SHARE}))"
-    overall = earlier.selectExpr(f"struct({bounds} AS bounds, count(*) AS sales)").scalar()
-    clipped = "least(greatest(double(revenue), _overall.bounds[0]), _overall.bounds[1])"
-    return summarize(
-        earlier.withColumn("_overall", overall), ["category"], revenue_per_sale=f"sum({clipped} / _overall.sales)"
+    revenue = F.col("revenue").cast("double")
+    bounds = F.percentile_approx(revenue, [_CLIPPED_SHARE, 1 - _CLIPPED_SHARE])
+    overall = earlier.agg(F.struct(bounds[0].alias("low"), bounds[1].alias("high"), F.count("*").alias("sales")))
+    clipped = F.least(F.greatest(revenue, "_overall.low"), "_overall.high")
+    return (
+        earlier.withColumn("_overall", overall.scalar())
+        .groupBy("category")
+        .agg(F.sum(clipped / F.col("_overall.sales")).alias("revenue_per_sale"))
     )

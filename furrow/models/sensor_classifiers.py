@@ -2,64 +2,61 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+import math
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.functions.numbers import floor_div
 from furrow.functions.readings import MAX_TEMPERATURE, MIN_HUMIDITY, is_alert, is_valid_reading
-from furrow.functions.sql import literals
 from furrow.functions.times import HOUR, instant, millis
-from furrow.operators.columns import derive, summarize
-from furrow.operators.sensor_rollups import with_hour_start
+from furrow.operators.sensors.rollups import MEASURES, with_hour_start
 from furrow.schemas import STATUSES
 from furrow.session import cached, materialize
 
-TRAIN_BEFORE = datetime(2026, 6, 6, tzinfo=UTC)
+# The distances from the alert limits that count as equally near: degrees, and points of humidity.
+_TEMPERATURE_SCALE = 3
+_HUMIDITY_SCALE = 6
 
 
-def _with_features(rows: DataFrame, features: list[str]) -> DataFrame:
-    values = ", ".join(f"double({feature})" for feature in features)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+def _with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*(feature.cast("double") for feature in features))))
 
 
-def predict_status(readings: DataFrame, train_before: datetime = TRAIN_BEFORE, seed: int = 0) -> DataFrame:
+def predict_status(readings: DataFrame, train_before: datetime, seed: int) -> DataFrame:
     """Predict each later valid reading's status from its measures.
 
-    Devices decide by thresholds, which a shallow decision tree can recover through the noise.
+    Devices decide by thresholds, which a shallow decision tree can recover through the noise. With
+    nothing to learn from, every reading is taken to be 'OK'.
     """
-    statuses = f"array({literals(STATUSES)})"
-    valid = _with_features(readings.where(is_valid_reading()), ["temperature", "humidity"])
-    later = valid.where(f"ts_ms >= {millis(train_before)}")
-    earlier = valid.where(f"ts_ms < {millis(train_before)} AND status IN ({literals(STATUSES)})")
-    with cached(earlier.selectExpr("features", f"double(array_position({statuses}, status) - 1) AS label")) as training:
+    statuses, status = F.lit(list(STATUSES)), F.col("status")
+    valid = _with_features(readings.where(is_valid_reading()), [F.col(measure) for measure in MEASURES])
+    is_earlier = F.col("ts_ms") < millis(train_before)
+    earlier, later = valid.where(is_earlier & status.isin(*STATUSES)), valid.where(~is_earlier)
+
+    label = (F.array_position(statuses, status) - 1).cast("double")
+    with cached(earlier.select("features", label.alias("label"))) as training:
         if training.isEmpty():
-            scored = derive(later, prediction="0")
+            scored = later.withColumn("prediction", F.lit(STATUSES.index("OK")))
         else:
             tree = DecisionTreeClassifier(maxDepth=6, maxBins=256, seed=seed, probabilityCol="", rawPredictionCol="")
             scored = tree.fit(training).transform(later)
-    return scored.selectExpr("sensor_id", "ts_ms", "status", f"{statuses}[int(prediction)] AS predicted_status")
+    predicted = F.get(statuses, F.col("prediction").cast("int"))
+    return scored.select("sensor_id", "ts_ms", "status", predicted.alias("predicted_status"))
 
 
-def _nearness(temperature: str, humidity: str) -> str:
+def _nearness(temperature: Column, humidity: Column) -> Column:
     """1 at or beyond an alert limit, falling toward 0 with the distance from the nearer limit."""
-    margin = f"least(({MAX_TEMPERATURE} - ({temperature})) / 3, (({humidity}) - {MIN_HUMIDITY}) / 6)"
-    return f"exp(-greatest({margin}, 0))"
+    margin = F.least((MAX_TEMPERATURE - temperature) / _TEMPERATURE_SCALE, (humidity - MIN_HUMIDITY) / _HUMIDITY_SCALE)
+    return F.exp(-F.greatest(margin, F.lit(0.0)))
 
 
 def _calm_hours(readings: DataFrame) -> DataFrame:
     """The sensor-hours without an alert whose next hour has readings, with what is known by their end."""
-    hours = summarize(
-        with_hour_start(readings),
-        ["sensor_id", "hour_start"],
-        readings="count(*)",
-        alerts=f"bool_or({is_alert()})",
-        temperature="max_by(temperature, ts_ms)",
-        humidity="max_by(humidity, ts_ms)",
-        peak=_nearness("max(temperature)", "min(humidity)"),
-    )
     by_hour = Window.partitionBy("sensor_id").orderBy("hour_no")
 
     def hours_away(column: str, offset: int) -> Column:
@@ -71,32 +68,49 @@ def _calm_hours(readings: DataFrame) -> DataFrame:
         "dampening": F.col("humidity") - hours_away("humidity", -1),
         "next_peak_yesterday": hours_away("peak", -23),
     }
-    numbered = derive(hours, hour_no=f"unix_millis(hour_start) DIV {millis(HOUR)}")
-    calm = numbered.withColumns(context).where("NOT alerts AND alert_next IS NOT NULL")
-    return calm.fillna(0, ["warming", "dampening"])
+    return (
+        with_hour_start(readings)
+        .groupBy("sensor_id", "hour_start")
+        .agg(
+            F.count("*").alias("readings"),
+            F.bool_or(is_alert()).alias("alerts"),
+            _nearness(F.max("temperature"), F.min("humidity")).alias("peak"),
+            *(F.max_by(measure, "ts_ms").alias(measure) for measure in MEASURES),
+        )
+        .withColumn("hour_no", floor_div(F.unix_millis("hour_start"), millis(HOUR)))
+        .withColumns(context)
+        .where(~F.col("alerts") & F.isnotnull("alert_next"))
+        .fillna(0, ["warming", "dampening"])
+    )
 
 
-def alert_risk(readings: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def _warning_signs() -> list[Column]:
+    """How near a limit a calm hour came, is at its end and is heading, how it was yesterday, and the time of day."""
+    temperature, humidity = F.col("temperature"), F.col("humidity")
+    clock_angle = F.col("hour_no") * (2 * math.pi / 24)
+    return [
+        F.col("peak"),
+        _nearness(temperature, humidity),
+        _nearness(temperature + F.col("warming"), humidity + F.col("dampening")),
+        F.coalesce("next_peak_yesterday", "peak"),
+        F.ln("readings"),
+        F.sin(clock_angle),
+        F.cos(clock_angle),
+    ]
+
+
+def alert_risk(readings: DataFrame, train_before: datetime) -> DataFrame:
     """The chance, by logistic regression, that a sensor which is calm in one hour alerts in the next.
 
     If the earlier period does not show both outcomes, the risk is simply the nearness to a limit.
     """
-    features = [
-        "peak",
-        _nearness("temperature", "humidity"),
-        _nearness("temperature + warming", "humidity + dampening"),
-        "coalesce(next_peak_yesterday, peak)",
-        "ln(readings)",
-        "sin(hour_no * pi() / 12)",
-        "cos(hour_no * pi() / 12)",
-    ]
-    cases = _with_features(materialize(_calm_hours(readings)), features)
-    later = cases.where(f"hour_start >= {instant(train_before)}")
+    cases = _with_features(materialize(_calm_hours(readings)), _warning_signs())
+    later = cases.where(F.col("hour_start") >= instant(train_before))
     # A case's outcome comes from the following hour, which must be over as well.
-    earlier = cases.where(f"hour_start <= {instant(train_before - 2 * HOUR)}")
-    with cached(earlier.selectExpr("features", "double(alert_next) AS label")) as training:
+    earlier = cases.where(F.col("hour_start") <= instant(train_before - 2 * HOUR))
+    with cached(earlier.select("features", F.col("alert_next").cast("double").alias("label"))) as training:
         if training.select("label").distinct().count() < 2:
-            scored = derive(later, risk="peak")
+            scored = later.withColumn("risk", F.col("peak"))
         else:
             model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-3).fit(training)
             scored = model.transform(later).withColumn("risk", vector_to_array("probability")[1])

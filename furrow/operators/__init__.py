@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where rows are stored."""
+"""Functions from DataFrames to DataFrames. They neither read nor write.
+
+The modules here know nothing of the business; those in `sales` and `sensors` are built from them.
+Columns whose name starts with an underscore are scratch columns.
+"""

@@ -12,17 +12,18 @@ from collections import Counter
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.avro import encode_value
-from furrow.functions.binary import bits_from_bytes
-from furrow.functions.sql import first_label, identifier, literals
-from furrow.kernels.avro import decode_bodies
-from furrow.operators.columns import derive, derive_once
+from furrow.functions.binary import signed_big_endian
+from furrow.functions.conditions import all_of, first_label
+from furrow.kernels.avro import decode_bodies, encode_records
+from furrow.operators.columns import with_columns_once
 from furrow.schemas import AvroLayout
 
-_HEADER_BYTES = 5
+_MAGIC = b"\0"
+_SCHEMA_ID_BYTES = 4
+_HEADER_BYTES = len(_MAGIC) + _SCHEMA_ID_BYTES
 
 # The Spark type in which each supported Avro type is decoded. Strings are validated afterwards.
 _RAW_TYPES = {
@@ -48,10 +49,14 @@ def layout_from_schema(schema: str) -> AvroLayout:
 
 def encode_avro_records(rows: DataFrame, layout: AvroLayout, schema_id: int) -> DataFrame:
     """Add `payload`, the frame of the layout's columns; null where one of them is null."""
-    header = (b"\0" + schema_id.to_bytes(4, "big", signed=True)).hex()
-    body = ", ".join(encode_value(identifier(name), avro_type) for name, avro_type in layout.items())
-    is_complete = " AND ".join(f"{identifier(name)} IS NOT NULL" for name in layout)
-    return derive(rows, payload=f"IF({is_complete}, concat(X'{header}', {body}), NULL)")
+    header = _MAGIC + schema_id.to_bytes(_SCHEMA_ID_BYTES, "big", signed=True)
+
+    @F.arrow_udf("binary")
+    def encode_avro(fields: pa.Array) -> pa.Array:
+        return encode_records(header, fields, layout)
+
+    is_complete = all_of(map(F.isnotnull, layout))
+    return rows.withColumn("payload", F.when(is_complete, encode_avro(F.struct(*layout))))
 
 
 def decode_avro_records(records: DataFrame, layouts: Mapping[int, AvroLayout]) -> DataFrame:
@@ -64,32 +69,43 @@ def decode_avro_records(records: DataFrame, layouts: Mapping[int, AvroLayout]) -
     layouts = _with_one_type_per_name(layouts)
     types = {name: avro_type for layout in layouts.values() for name, avro_type in layout.items()}
 
-    @F.arrow_udf(", ".join(f"{identifier(name)} {_RAW_TYPES[avro_type]}" for name, avro_type in types.items()))
+    @F.arrow_udf(", ".join(f"`{name}` {_RAW_TYPES[avro_type]}" for name, avro_type in types.items()))
     def decode_avro(schema_ids: pa.Array, bodies: pa.Array) -> pa.Array:
         return decode_bodies(schema_ids, bodies, layouts, list(types))
 
-    has_header = f"length(payload) >= {_HEADER_BYTES} AND substring(payload, 1, 1) = X'00'"
-    signed_id = f"int(shiftright(shiftleft({bits_from_bytes('substring(payload, 2, 4)')}, 32), 32))"
-    split = derive(
-        records, schema_id=f"IF({has_header}, {signed_id}, NULL)", _body=f"substring(payload, {_HEADER_BYTES + 1})"
-    )
-
-    values = {name: f"_record.{identifier(name)}" for name in types}
-    strings = {name: f"string({value})" for name, value in values.items() if types[name] == "string"}
+    values = {name: F.col(f"_record.`{name}`") for name in types}
+    strings = {name: value.cast("string") for name, value in values.items() if types[name] == "string"}
     outcomes = {
-        "null_payload": "payload IS NULL",
-        "bad_header": "schema_id IS NULL",
-        "unknown_schema": f"schema_id NOT IN ({literals(layouts)})",
-        "bad_body": " OR ".join(["_record IS NULL", *(f"NOT is_valid_utf8({text})" for text in strings.values())]),
+        "null_payload": F.isnull("payload"),
+        "bad_header": F.isnull("schema_id"),
+        "unknown_schema": ~F.col("schema_id").isin(list(layouts)),
+        "bad_body": F.isnull("_record") | ~all_of(map(F.is_valid_utf8, strings.values())),
     }
-    judged = derive(split.withColumn("_record", decode_avro("schema_id", "_body")), outcome=first_label(outcomes, "ok"))
-    fields = {name: f"IF(outcome = 'ok', {value}, NULL)" for name, value in (values | strings).items()}
-    return derive_once(judged, outcome="outcome", schema_id="schema_id", **fields).drop("_body", "_record")
+    judged = (
+        records.withColumn("schema_id", _schema_id(F.col("payload")))
+        .withColumn("_record", decode_avro("schema_id", F.substr("payload", F.lit(_HEADER_BYTES + 1))))
+        .withColumn("outcome", first_label(outcomes, otherwise="ok"))
+    )
+    is_ok = is_readable()
+    fields = {name: F.when(is_ok, value) for name, value in (values | strings).items()}
+    columns = {"outcome": F.col("outcome"), "schema_id": F.col("schema_id"), **fields}
+    return with_columns_once(judged, columns).drop("_record")
+
+
+def is_readable() -> Column:
+    """Whether `decode_avro_records` found a payload to be one whole record of a known schema."""
+    return F.col("outcome") == "ok"
+
+
+def _schema_id(payload: Column) -> Column:
+    has_header = (F.length(payload) >= _HEADER_BYTES) & (F.substring(payload, 1, 1) == _MAGIC)
+    return F.when(has_header, signed_big_endian(F.substring(payload, 2, _SCHEMA_ID_BYTES)).cast("int"))
 
 
 def _with_one_type_per_name(layouts: Mapping[int, AvroLayout]) -> dict[int, AvroLayout]:
-    variants = Counter(name for name, _ in {field for layout in layouts.values() for field in layout.items()})
+    typed_fields = {field for layout in layouts.values() for field in layout.items()}
+    type_counts = Counter(name for name, _ in typed_fields)
     return {
-        schema_id: {name if variants[name] == 1 else f"{name}_{kind}": kind for name, kind in layout.items()}
+        schema_id: {name if type_counts[name] == 1 else f"{name}_{kind}": kind for name, kind in layout.items()}
         for schema_id, layout in layouts.items()
     }

@@ -1,42 +1,34 @@
-"""Shorthands for projections and aggregations written as named SQL expressions."""
+"""Small helpers for shaping DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.sql import identifier
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name, for `select`, `agg` or `struct`."""
+    return [column.alias(name) for name, column in columns.items()]
 
-def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
-
-def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns that are costly to compute, at the end of the row.
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, for columns that are costly to compute. They go to the end of the row.
 
     Catalyst moves a filter below a projection by copying the projection's expressions into it, which
     would decode a payload again for every field that the filter mentions. A filter on the output of
     a generator stays where it is, so the columns are produced by a generator of exactly one row.
     """
-    kept = [identifier(name) for name in rows.columns if name not in expressions]
-    fields = ", ".join(f"{sql} AS {identifier(name)}" for name, sql in expressions.items())
-    return rows.selectExpr(*kept, f"inline(array(struct({fields})))")
-
-
-def summarize(rows: DataFrame, by: Sequence[str | Column], /, **aggregates: str) -> DataFrame:
-    """One row per group of `by`, with the named aggregates."""
-    return rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {identifier(name)}") for name, sql in aggregates.items()))
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(F.struct(*named(columns)))))
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """A DataFrame without rows, which the optimizer removes from unions and joins."""
-    return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").limit(0)
+    """A DataFrame without rows. The limit lets the optimizer remove it from unions and joins."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def schema_of(rows: DataFrame) -> str:
     """The columns of a DataFrame as schema text."""
-    return ", ".join(f"{identifier(name)} {sql_type}" for name, sql_type in rows.dtypes)
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)

@@ -2,83 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegerType, StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegerType
 
+from furrow.functions.conditions import any_of, first_label, is_true
 from furrow.functions.numbers import is_finite, nearest_int
-from furrow.functions.sql import first_label
 from furrow.functions.times import SECOND, period_start
-from furrow.operators.columns import derive, summarize
 from furrow.operators.joins import join_lookup
 from furrow.schemas import TableRules
 from furrow.session import materialize
 
-_FLOATING = (FloatType, DoubleType)
 
+def _converted(value: Column, found: DataType, wanted: DataType) -> Column:
+    if isinstance(wanted, IntegerType):
+        return nearest_int(value)
+    if isinstance(found, FloatType):
+        # Widening first makes the rounding start from the float's exact value, not its shortest text.
+        value = value.cast("double")
+    return value.try_cast(wanted)
 
-def table_fields(rules: TableRules) -> list[StructField]:
-    """The table's columns."""
-    return StructType.fromDDL(rules.schema).fields
 
-
-def conform_to_table(rows: DataFrame, rules: TableRules, load_time: str = "current_timestamp()") -> DataFrame:
+def conform_to_table(rows: DataFrame, rules: TableRules, load_time: Column | str | None = None) -> DataFrame:
     """Convert columns to the table's types, halves away from zero; a value that does not fit becomes null.
 
-    Rows without the table's time column are stamped with `load_time`, cut to the whole second.
+    Rows without the table's time column are stamped with `load_time`, by default the clock, cut to
+    the whole second.
     """
     if rules.time_column not in rows.columns:
-        rows = derive(rows, **{rules.time_column: period_start(load_time, SECOND)})
-    conversions = {}
-    for field in table_fields(rules):
-        found = rows.schema[field.name].dataType
-        if found == field.dataType:
-            continue
-        if isinstance(field.dataType, IntegerType):
-            conversions[field.name] = nearest_int(field.name)
-        else:
-            # Widening a float first makes the rounding start from its exact value.
-            widen = isinstance(found, FloatType) and isinstance(field.dataType, DecimalType)
-            value = f"double({field.name})" if widen else field.name
-            conversions[field.name] = f"try_cast({value} AS {field.dataType.simpleString()})"
-    return derive(rows, **conversions)
-
-
-def _too_long(rules: TableRules) -> dict[str, str]:
-    return {name: f"length({name}) > {limit}" for name, limit in rules.max_lengths.items()}
-
-
-def _unusable(rules: TableRules) -> dict[str, str]:
+        stamp = F.current_timestamp() if load_time is None else load_time
+        rows = rows.withColumn(rules.time_column, period_start(stamp, SECOND))
+    conversions = {
+        name: _converted(F.col(name), found, wanted)
+        for name, wanted in rules.column_types.items()
+        if (found := rows.schema[name].dataType) != wanted
+    }
+    return rows.withColumns(conversions)
+
+
+def _too_long(rules: TableRules) -> dict[str, Column]:
+    return {name: F.length(name) > limit for name, limit in rules.max_lengths.items()}
+
+
+def _unusable(rules: TableRules) -> dict[str, Column]:
     return {
-        field.name: f"{is_finite(field.name)} IS NOT TRUE"
-        if isinstance(field.dataType, _FLOATING)
-        else f"{field.name} IS NULL"
-        for field in table_fields(rules)
+        name: ~is_true(is_finite(F.col(name))) if isinstance(data_type, FloatType | DoubleType) else F.isnull(name)
+        for name, data_type in rules.column_types.items()
     }
 
 
-def rejection_reason(rules: TableRules) -> str:
-    """An expression for the first rule that a conformed row breaks, such as 'bad_price'; null if none."""
-    reasons = {f"bad_{name}": test for name, test in _unusable(rules).items()}
-    return first_label(reasons | {f"{name}_too_long": test for name, test in _too_long(rules).items()})
+def rejection_reason(rules: TableRules) -> Column:
+    """The first rule that a conformed row breaks, such as 'bad_price' or 'status_too_long'; null if none."""
+    unusable = {f"bad_{name}": test for name, test in _unusable(rules).items()}
+    too_long = {f"{name}_too_long": test for name, test in _too_long(rules).items()}
+    return first_label(unusable | too_long)
 
 
 def check_constraints(rows: DataFrame, rules: TableRules) -> DataFrame:
     """Conform rows and flag each kind of violation independently; `loadable` means that there is none.
 
     `has_null` is about the input, `bad_number` about values that are not finite or were lost in the
-    conversion, and `duplicate_key` marks all rows that share a complete primary key.
+    conversion, and `duplicate_key` marks all rows that share a complete primary key. Keys are counted
+    by an aggregation rather than a window, so the copies of one key never have to meet in one task.
     """
     key = rules.primary_key
-    counts = summarize(rows.dropna(subset=key), key, duplicate_key="count(*) > 1")
-    marked = join_lookup(rows, materialize(counts.where("duplicate_key")), key, "left")
+    key_counts = rows.dropna(subset=key).groupBy(*key).agg((F.count("*") > 1).alias("_is_repeated"))
+    marked = join_lookup(rows, materialize(key_counts.where("_is_repeated")), key, "left")
 
-    unusable = _unusable(rules)
-    conformed = conform_to_table(derive(marked, _given=f"struct({', '.join(unusable)})"), rules)
+    conformed = conform_to_table(marked.withColumn("_given", F.struct(*rules.column_types)), rules)
     flags = {
-        "has_null": " OR ".join(f"_given.{name} IS NULL" for name in unusable),
-        "too_long": f"({' OR '.join(_too_long(rules).values())}) IS TRUE",
-        "bad_number": " OR ".join(f"(_given.{name} IS NOT NULL AND {test})" for name, test in unusable.items()),
-        "duplicate_key": "duplicate_key IS TRUE",
+        "has_null": any_of(F.isnull(f"_given.{name}") for name in rules.column_types),
+        "too_long": is_true(any_of(_too_long(rules).values())),
+        "bad_number": any_of(F.isnotnull(f"_given.{name}") & test for name, test in _unusable(rules).items()),
+        "duplicate_key": F.isnotnull("_is_repeated"),
     }
-    flagged = derive(conformed, **flags)
-    return flagged.selectExpr(*rows.columns, *flags, f"NOT ({' OR '.join(flags)}) AS loadable")
+    flagged = conformed.withColumns(flags).select(*rows.columns, *flags)
+    return flagged.withColumn("loadable", ~any_of(map(F.col, flags)))

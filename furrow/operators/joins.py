@@ -3,34 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from furrow.functions.sql import identifier
-from furrow.operators.columns import summarize
+from furrow.functions.conditions import all_of
 from furrow.session import materialize, shuffle_tasks
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+
 _ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows` and tell whether every executor can be given a copy."""
-    fields = rows.schema.fields
-    widths = [f"{_ROW_OVERHEAD_BYTES + 8 * len(fields)}L"] + [
-        f"coalesce(octet_length(string({identifier(field.name)})), 0)"
-        for field in fields
-        if isinstance(field.dataType, _VARIABLE_WIDTH)
-    ]
-    return (rows.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns))
+    for field in rows.schema:
+        if isinstance(field.dataType, _VARIABLE_WIDTH):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    (total_bytes,) = rows.agg(F.sum(row_bytes)).first()
+    return (total_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    return rows.join(renamed, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)
+    renamed = others.select(*keys).toDF(*(f"_other_{key}" for key in keys))
+    return rows.join(renamed, all_of(F.equal_null(key, f"_other_{key}") for key in keys), how)
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,11 +47,13 @@ def without_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold over half of one shuffle task's fair share; at most two per task."""
     share = rows.count() / (2 * shuffle_tasks(rows.sparkSession))
-    return materialize(summarize(rows, keys, _rows="count(*)").where(F.col("_rows") > share).select(*keys))
+    return materialize(rows.groupBy(*keys).count().where(F.col("count") > share).select(*keys))
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join facts, however skewed, with a lookup that has a few rows per key. `how` is 'inner' or 'left'.
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Join facts, however skewed, with a lookup that has a few rows per key.
 
     A lookup that is measured to be small is broadcast. Of a larger one, only the rows of the heavy
     keys are, so the facts of those keys stay where they are and the shuffled rest is balanced. The

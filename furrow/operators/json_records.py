@@ -1,57 +1,100 @@
-"""Schemaless JSON payloads to and from columns."""
+"""Schemaless JSON payloads to and from columns.
+
+Payloads are parsed as variants, because `from_json` tells neither a missing field from a null one
+nor a number from a quoted number.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, TimestampType
+from pyspark.sql.types import DecimalType, TimestampType
 
 from furrow.functions.binary import decimal_to_bytes
-from furrow.functions.json_fields import json_kind
-from furrow.functions.sql import first_label, identifier, literal, matches
-from furrow.operators.columns import derive, derive_once, summarize
-
-# Holds for the rows of `parse_json_records` whose payload could not be parsed.
-IS_CORRUPT = "(payload_kind IN ('null', 'malformed'))"
+from furrow.functions.conditions import first_label, matches
+from furrow.functions.json_fields import JsonField
+from furrow.operators.columns import with_columns_once
 
 _END_MARK = "end of payload"
 
 
-def _with_document(records: DataFrame) -> DataFrame:
-    """Add `_document`, a variant array whose first element is the payload, and `payload_kind`.
+def _with_object(records: DataFrame, object_type: str) -> DataFrame:
+    """Add `payload_kind` and `_object`, which is the payload as `object_type` if that is a JSON object.
 
     Spark's parser stops after the first JSON value. The payload is therefore parsed as the first of
     two array elements, and is well-formed only if the second one is found right behind it.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = derive(records, _document=f"""try_parse_json(concat('[', payload, ',"{_END_MARK}"]'))""")
-    is_whole = f"try_variant_get(_document, '$[1]', 'string') = '{_END_MARK}'"
-    opens_object = r"(startswith(payload, '{') OR payload RLIKE '^\\s+\\{')"
-    broken = first_label({"null": "payload IS NULL", "blank": matches("payload", r"\s*")}, "malformed")
-    return derive(parsed, payload_kind=f"IF({is_whole}, IF({opens_object}, 'object', 'other'), {broken})")
+    pair = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]')))
+    is_well_formed = F.try_variant_get("_pair", "$[1]", "string") == _END_MARK
+    kinds = {
+        "object": F.isnotnull("_object"),
+        "other": is_well_formed,
+        "null": F.isnull("payload"),
+        "blank": matches(F.col("payload"), r"\s*"),
+    }
+    return (
+        records.withColumn("_pair", pair)
+        .withColumn("_object", F.when(is_well_formed, F.try_variant_get("_pair", "$[0]", object_type)))
+        .withColumn("payload_kind", first_label(kinds, otherwise="malformed"))
+        .drop("_pair")
+    )
 
 
-def parse_json_records(records: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+def parse_json_records(records: DataFrame, fields: Sequence[JsonField] = ()) -> DataFrame:
     """Parse the text `payload` once and lay out the given top-level fields.
 
-    Adds `payload_kind` ('null', 'blank', 'malformed', 'object' or 'other') and, for each field,
-    `<field>_kind` (see `json_kind`) and `<field>_text`. Only objects have fields, and a repeated
-    field's last value wins; for that, the session is told to accept duplicate keys in variants.
+    Adds `payload_kind` ('null', 'blank', 'malformed', 'object' or 'other') and the columns of each
+    field. Only objects have fields, and a repeated field's last value wins; for that, the session is
+    told to accept duplicate keys in variants.
     """
-    values, types, columns = {}, {}, {}
+    members = ", ".join(f"`{field.name}` variant" for field in fields)
+    columns = {"payload_kind": F.col("payload_kind")}
     for field in fields:
-        path = literal(f"$[0]['{field}']")
-        values[f"_{field}"] = f"IF(payload_kind = 'object', try_variant_get(_document, {path}), NULL)"
-        types[f"_{field}_type"] = f"schema_of_variant(_{field})"
-        columns[f"{field}_kind"] = json_kind(f"_{field}_type")
-        columns[f"{field}_text"] = f"string(_{field})"
-    typed = derive(derive(_with_document(records), **values), **types)
-    return derive_once(typed, payload_kind="payload_kind", **columns).drop("_document", *values, *types)
+        columns |= field.columns_from(F.col(f"_object.`{field.name}`"))
+    return with_columns_once(_with_object(records, f"struct<{members}>"), columns).drop("_object")
+
+
+def is_object() -> Column:
+    """Whether a payload that `parse_json_records` has seen is a JSON object."""
+    return F.col("payload_kind") == "object"
+
+
+def is_corrupt() -> Column:
+    """Whether a payload that `parse_json_records` has seen is null or malformed."""
+    return F.col("payload_kind").isin("null", "malformed")
+
+
+def corrupt_records(records: DataFrame) -> DataFrame:
+    """The records whose payload is null or malformed, unchanged, with that `reason`."""
+    return parse_json_records(records).where(is_corrupt()).withColumnRenamed("payload_kind", "reason")
+
+
+def field_profile(records: DataFrame) -> DataFrame:
+    """Count the records per top-level field name and JSON type, with their first and last arrival."""
+    member = JsonField("value")
+    json_type = member.kind_among("string", "number", "null", "boolean", "object", "array")
+    return (
+        _with_object(records, "map<string, variant>")
+        # Unlike `explode`, the outer form adds no filter of its own that would parse the payload again.
+        .select("arrived_at", F.explode_outer("_object").alias("field_name", "value"))
+        .where(F.isnotnull("field_name"))
+        .withColumns(member.columns_from(F.col("value")))
+        .groupBy("field_name", json_type.alias("json_type"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
+    )
 
 
-def encode_json_records(rows: DataFrame, fields: Mapping[str, str], decimal_format: str = "base64") -> DataFrame:
+def encode_json_records(
+    rows: DataFrame, fields: Mapping[str, str], decimal_format: Literal["base64", "numeric"] = "base64"
+) -> DataFrame:
     """Add `payload`, a compact JSON object; `fields` maps its field names to columns.
 
     Timestamps become epoch milliseconds. Decimals become the base64 of their unscaled value in
@@ -60,36 +103,13 @@ def encode_json_records(rows: DataFrame, fields: Mapping[str, str], decimal_form
     if decimal_format not in ("base64", "numeric"):
         raise ValueError(f"decimal_format must be 'base64' or 'numeric', not {decimal_format!r}")
 
-    def encoded(column: str, data_type: DataType) -> str:
+    def encoded(column: str) -> Column:
+        data_type = rows.schema[column].dataType
         if isinstance(data_type, TimestampType):
-            return f"unix_millis({column})"
+            return F.unix_millis(column)
         if isinstance(data_type, DecimalType) and decimal_format == "base64":
-            return f"base64({decimal_to_bytes(column, data_type.scale)})"
-        return column
+            return F.base64(decimal_to_bytes(F.col(column), data_type.scale))
+        return F.col(column)
 
-    members = ", ".join(
-        f"{literal(name)}, {encoded(identifier(column), rows.schema[column].dataType)}"
-        for name, column in fields.items()
-    )
-    return derive(rows, payload=f"to_json(named_struct({members}), map('ignoreNullFields', 'false'))")
-
-
-def field_profile(records: DataFrame) -> DataFrame:
-    """Count the records per top-level field name and JSON type, with their first and last arrival."""
-    objects = derive(
-        _with_document(records), _object="IF(payload_kind = 'object', variant_get(_document, '$[0]'), NULL)"
-    ).select("arrived_at", "_object")
-    members = objects.lateralJoin(records.sparkSession.tvf.variant_explode(F.col("_object").outer()))
-    typed = members.selectExpr("arrived_at", "key AS field_name", "schema_of_variant(value) AS _type")
-    return summarize(
-        derive(typed, json_type=f"replace({json_kind('_type')}, 'integer', 'number')"),
-        ["field_name", "json_type"],
-        records="count(*)",
-        first_seen="min(arrived_at)",
-        last_seen="max(arrived_at)",
-    )
-
-
-def corrupt_records(records: DataFrame) -> DataFrame:
-    """The records whose payload is null or malformed, unchanged, with that `reason`."""
-    return parse_json_records(records).where(IS_CORRUPT).withColumnRenamed("payload_kind", "reason")
+    members = F.struct(*(encoded(column).alias(name) for name, column in fields.items()))
+    return rows.withColumn("payload", F.to_json(members, {"ignoreNullFields": "false"}))

@@ -8,83 +8,105 @@ bounding box reaches into that radius. No step compares a point with more than o
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from furrow.functions.sql import literals
+from furrow.functions.numbers import floor_div
 from furrow.kernels.numeric import nearest_in_cell
-from furrow.operators.columns import derive, summarize
 from furrow.operators.joins import join_lookup
 from furrow.operators.ranking import top_rows
 from furrow.session import materialize
 
 _MAX_FAN_OUT = 8
+_CUT_ACCURACY = 200
 
-_DISTANCE_TO_BOX = """
-    sqrt(aggregate(
-        transform(vector, (x, i) -> pow(greatest(_low[i] - x, x - _high[i], 0D), 2)), 0D, (a, b) -> a + b
-    ))
-"""
+
+@dataclass(frozen=True)
+class _Grid:
+    """Space cut `levels` times into `fan_out` parts. A cell's number spells its path in base `fan_out`."""
+
+    dimensions: int
+    levels: int
+    fan_out: int
+
+    @classmethod
+    def with_cells(cls, cells: float, dimensions: int) -> _Grid:
+        levels = math.ceil(math.log(max(cells, 1), _MAX_FAN_OUT))
+        return cls(dimensions, levels, fan_out=math.ceil(cells ** (1 / max(levels, 1))))
+
+    def coordinates(self) -> list[Column]:
+        return [F.get("vector", axis) for axis in range(self.dimensions)]
+
+    def ancestor(self, levels_up: int) -> Column:
+        return floor_div(F.col("_cell"), self.fan_out**levels_up)
 
 
 def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_size: int = 256) -> DataFrame:
     """For each point (`id`, `vector`), its `count` nearest others: `rank_no`, `neighbour_id`, `distance`."""
-    points = materialize(points.selectExpr("id", "vector", "0L AS _cell"))
-    cells = max(points.count() / cell_size, 1)
-    levels = math.ceil(math.log(cells, _MAX_FAN_OUT))
-    fan_out = math.ceil(cells ** (1 / max(levels, 1)))
-    for _ in range(levels):
-        points = materialize(_split_cells(points, dimensions, fan_out))
+    points = materialize(points.select("id", "vector", F.lit(0).cast("long").alias("_cell")))
+    grid = _Grid.with_cells(points.count() / cell_size, dimensions)
+    for _ in range(grid.levels):
+        points = materialize(_split_cells(points, grid))
 
     found = _search(points, points, count)
-    if levels:
+    if grid.levels:
         found = materialize(found)
-        radii = summarize(found, ["id"], _radius=f"IF(count(*) = {count}, max(distance), NULL)")
-        seekers = derive(points.join(radii, "id", "left"), _radius="coalesce(_radius, double('Infinity'))")
-        visitors = _route(seekers, points, dimensions, fan_out, levels)
-        found = found.unionByName(_search(visitors, points, count))
+        radii = found.groupBy("id").agg(F.when(F.count("*") == count, F.max("distance")).alias("_radius"))
+        seekers = points.join(radii, "id", "left").fillna({"_radius": math.inf})
+        found = found.unionByName(_search(_route(seekers, points, grid), points, count))
     ranked = top_rows(found, ["id"], ["distance", "neighbour_id"], count)
     return ranked.select("id", "rank_no", "neighbour_id", "distance")
 
 
-def _split_cells(points: DataFrame, dimensions: int, fan_out: int) -> DataFrame:
-    """Cut every cell into `fan_out` equal parts along its widest dimension.
+def _split_cells(points: DataFrame, grid: _Grid) -> DataFrame:
+    """Cut every cell into equal parts along its widest dimension.
 
     A tiny offset per point lets a cut pass through a crowd of equal values. Searches use the real
     bounding boxes, so it does not matter to the result where a point ends up.
     """
-    shaken = derive(points, _offset="xxhash64(id) * 1e-25D")
-    shares = literals(part / fan_out for part in range(1, fan_out))
-    choices = ", ".join(
-        f"struct(var_pop(vector[{axis}]) AS spread, {axis} AS axis, "
-        f"percentile_approx(vector[{axis}] + _offset, array({shares}), 200) AS cuts)"
-        for axis in range(dimensions)
+    offset = F.xxhash64("id") * 1e-25
+    shares = [part / grid.fan_out for part in range(1, grid.fan_out)]
+    choices = (
+        F.struct(
+            F.var_pop(coordinate).alias("spread"),
+            F.lit(axis).alias("axis"),
+            F.percentile_approx(coordinate + offset, shares, _CUT_ACCURACY).alias("cuts"),
+        )
+        for axis, coordinate in enumerate(grid.coordinates())
     )
-    splits = materialize(summarize(shaken, ["_cell"], _split=f"array_max(array({choices}))"))
-    part = "size(filter(_split.cuts, cut -> cut < vector[_split.axis] + _offset))"
-    return join_lookup(shaken, splits, ["_cell"]).selectExpr("id", "vector", f"_cell * {fan_out} + {part} AS _cell")
+    splits = materialize(points.groupBy("_cell").agg(F.array_max(F.array(*choices)).alias("_split")))
+    position = F.get("vector", "_split.axis") + offset
+    child = F.col("_cell") * grid.fan_out + F.size(F.filter("_split.cuts", lambda cut: cut < position))
+    return join_lookup(points, splits, ["_cell"]).select("id", "vector", child.alias("_cell"))
 
 
-def _route(seekers: DataFrame, points: DataFrame, dimensions: int, fan_out: int, levels: int) -> DataFrame:
+def _route(seekers: DataFrame, points: DataFrame, grid: _Grid) -> DataFrame:
     """Descend the levels of cells, following only the boxes that are nearer than a seeker's radius."""
-    corners = {
-        corner: f"array({', '.join(f'{function}(vector[{axis}])' for axis in range(dimensions))})"
-        for corner, function in (("_low", "min"), ("_high", "max"))
-    }
-    routed = derive(seekers, _home="_cell", _cell=f"_cell DIV {fan_out**levels}")
-    for levels_below in reversed(range(levels)):
-        boxes = summarize(derive(points, _cell=f"_cell DIV {fan_out**levels_below}"), ["_cell"], **corners)
-        children = materialize(derive(boxes, _parent=f"_cell DIV {fan_out}"))
+    coordinates = grid.coordinates()
+    corners = F.array(*map(F.min, coordinates)).alias("_low"), F.array(*map(F.max, coordinates)).alias("_high")
+    gaps = (
+        F.greatest(F.get("_low", axis) - coordinate, coordinate - F.get("_high", axis), F.lit(0.0))
+        for axis, coordinate in enumerate(coordinates)
+    )
+    is_in_reach = F.sqrt(sum(F.pow(gap, 2) for gap in gaps)) < F.col("_radius")
+
+    routed = seekers.withColumns({"_home": F.col("_cell"), "_cell": grid.ancestor(grid.levels)})
+    for levels_up in reversed(range(grid.levels)):
+        boxes = points.groupBy(grid.ancestor(levels_up).alias("_cell")).agg(*corners)
+        children = materialize(boxes.withColumn("_parent", grid.ancestor(1)))
         offered = join_lookup(routed.withColumnRenamed("_cell", "_parent"), children, ["_parent"])
-        routed = offered.where(f"{_DISTANCE_TO_BOX} < _radius").drop("_parent", *corners)
-    return routed.where("_cell <> _home").select(*points.columns)
+        routed = offered.where(is_in_reach).drop("_parent", "_low", "_high")
+    return routed.where(F.col("_cell") != F.col("_home")).select(*points.columns)
 
 
 def _search(queries: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    def search(asking: pd.DataFrame, resident: pd.DataFrame) -> pd.DataFrame:
+    def search_cell(asking: pd.DataFrame, resident: pd.DataFrame) -> pd.DataFrame:
         return nearest_in_cell(asking, resident, count)
 
     id_type = members.schema["id"].dataType.simpleString()
+    # `toDF` gives the members columns of their own where both sides are the same DataFrame.
     by_cell = queries.groupBy("_cell").cogroup(members.toDF(*members.columns).groupBy("_cell"))
-    return by_cell.applyInPandas(search, f"id {id_type}, neighbour_id {id_type}, distance double")
+    return by_cell.applyInPandas(search_cell, f"id {id_type}, neighbour_id {id_type}, distance double")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.operators.columns import summarize
 from furrow.session import shuffle_tasks
 
 # Up to this rank, Spark trims each group on the map side by itself.
@@ -19,7 +18,7 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
 
     def keep_first(candidates: DataFrame, *group: str | Column) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return candidates.withColumn("rank_no", rank).where(f"rank_no <= {count}")
+        return candidates.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
     spark = rows.sparkSession
     if count > int(spark.conf.get(_GROUP_LIMIT_SETTING)):
@@ -28,23 +27,25 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     return keep_first(rows, *keys)
 
 
-def _extreme_rows(function: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _extreme_rows(
+    extreme: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = summarize(rows, keys, _row=f"{function}(struct({', '.join([*order, *rest])}))")
+    picked = rows.groupBy(*keys).agg(extreme(F.struct(*order, *rest)).alias("_row"))
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is least in `order`. Also works on a stream."""
-    return _extreme_rows("min", rows, keys, order)
+    return _extreme_rows(F.min, rows, keys, order)
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is greatest in `order`. Also works on a stream."""
-    return _extreme_rows("max", rows, keys, order)
+    return _extreme_rows(F.max, rows, keys, order)
 
 
-def preview_table(rows: DataFrame, order: Sequence[str], count: int = 10) -> DataFrame:
+def preview_table(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first `count` rows in `order`, numbered from 1 in `row_no`, without sorting the table."""
     head = rows.orderBy(*order).limit(count)
     return head.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")

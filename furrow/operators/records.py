@@ -1,30 +1,28 @@
-"""Operations on topic records that leave the payload's format aside."""
+"""Operations on topic records that leave the meaning of the payload aside."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from furrow.functions.sql import identifier
-from furrow.operators.columns import derive, derive_once, summarize
+from furrow.operators.columns import named, with_columns_once
 from furrow.operators.ranking import last_rows
-from furrow.schemas import ARRIVAL_ORDER
+from furrow.schemas import ARRIVAL_ORDER, RECORD_ID
 
 
 def drop_null_records(records: DataFrame) -> DataFrame:
     """Leave out deletion markers, the records without a payload."""
-    return records.where("payload IS NOT NULL")
+    return records.where(F.isnotnull("payload"))
 
 
 def key_by_field(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Set `record_key` to one column's text, or to a JSON object of several columns."""
-    columns = ", ".join(map(identifier, fields))
     if len(fields) == 1:
-        return derive(rows, record_key=f"string({columns})")
-    return derive(rows, record_key=f"to_json(struct({columns}), map('timeZone', 'UTC'))")
+        return rows.withColumn("record_key", F.col(fields[0]).cast("string"))
+    return rows.withColumn("record_key", F.to_json(F.struct(*fields), {"timeZone": "UTC"}))
 
 
 def route_topic(prefix: str, table: str, override: str | None = None) -> str:
@@ -37,40 +35,54 @@ def parse_csv_records(records: DataFrame, positions: Mapping[str, int]) -> DataF
 
     Quotes mean nothing and nothing is trimmed. A field that the line lacks is null.
     """
-    split = derive(records, _fields=f"split(payload, ',', {max(positions.values()) + 2})")
-    fields = {name: f"get(_fields, {position})" for name, position in positions.items()}
-    return derive_once(split, **fields).drop("_fields")
+    split = records.withColumn("_fields", F.split("payload", ",", max(positions.values()) + 2))
+    fields = {name: F.get("_fields", position) for name, position in positions.items()}
+    return with_columns_once(split, fields).drop("_fields")
 
 
-def observe_records(rows: DataFrame, observation: Observation | str, /, **metrics: str) -> DataFrame:
+def observe_records(rows: DataFrame, observation: Observation | str, metrics: Mapping[str, Column]) -> DataFrame:
     """Compute named aggregates as the rows pass by, without another scan.
 
     A batch takes an `Observation`; a stream takes a name and reports in its progress events.
     """
-    return rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in metrics.items()))
+    return rows.observe(observation, *named(metrics))
 
 
 def compact_records(records: DataFrame) -> DataFrame:
     """The last record of each key. Keyless records and keys that end in a deletion marker are left out."""
-    keyed = records.where("record_key IS NOT NULL")
+    keyed = records.where(F.isnotnull("record_key"))
     return drop_null_records(last_rows(keyed, ["record_key"], ARRIVAL_ORDER))
 
 
+def _envelopes(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """The records of all topics under their `topic` name, with `_bytes`, its size, in place of the payload."""
+    sized = (
+        records.select(
+            F.lit(name).alias("topic"),
+            *RECORD_ID,
+            "arrived_at",
+            "record_key",
+            F.octet_length("payload").alias("_bytes"),
+        )
+        for name, records in topics.items()
+    )
+    return reduce(DataFrame.unionByName, sized)
+
+
 def offset_summary(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Volume, offset range, holes and nulls for each shard of the named topics."""
-    shards = (
-        summarize(
-            records.withColumn("topic", F.lit(name)),
-            ["topic", "partition_id"],
-            records="count(*)",
-            first_offset="min(record_offset)",
-            last_offset="max(record_offset)",
-            skipped_offsets="max(record_offset) - (count(*) - 1) - min(record_offset)",
-            null_keys="count_if(record_key IS NULL)",
-            null_payloads="count_if(payload IS NULL)",
-            payload_bytes="sum(coalesce(octet_length(payload), 0))",
-            last_arrival="max(arrived_at)",
+    records, first, last = F.count("*"), F.min("record_offset"), F.max("record_offset")
+    return (
+        _envelopes(topics)
+        .groupBy("topic", "partition_id")
+        .agg(
+            records.alias("records"),
+            first.alias("first_offset"),
+            last.alias("last_offset"),
+            (last - (records - 1) - first).alias("skipped_offsets"),
+            F.count_if(F.isnull("record_key")).alias("null_keys"),
+            F.count_if(F.isnull("_bytes")).alias("null_payloads"),
+            F.coalesce(F.sum("_bytes"), F.lit(0)).alias("payload_bytes"),
+            F.max("arrived_at").alias("last_arrival"),
         )
-        for name, records in topics.items()
     )
-    return reduce(DataFrame.unionByName, shards)

@@ -3,29 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from furrow.operators.avro_records import decode_avro_records, encode_avro_records
-from furrow.operators.columns import derive
 from furrow.operators.json_records import encode_json_records
 from furrow.operators.records import key_by_field
-from furrow.schemas import RAW_READINGS, READING_LAYOUTS
-
-READING_COLUMNS = ("sensor_id", "temperature", "humidity", "status", "ts_ms")
+from furrow.schemas import RAW_READINGS, READING_COLUMNS, READING_LAYOUTS
 
 _FLOAT_HUMIDITY_SCHEMA = 1
 
 
 def avro_readings(records: DataFrame) -> DataFrame:
     """Decode Avro readings of both versions. Humidity becomes a double, which holds either type exactly."""
-    decoded = decode_avro_records(records, READING_LAYOUTS)
-    typed = derive(decoded, humidity="coalesce(double(humidity_float), double(humidity_int))", ts_ms="timestamp")
-    return typed.select(*records.columns, "outcome", "schema_id", *READING_COLUMNS)
+    humidity = F.coalesce(F.col("humidity_float").cast("double"), F.col("humidity_int").cast("double"))
+    return (
+        decode_avro_records(records, READING_LAYOUTS)
+        .withColumns({"humidity": humidity, "ts_ms": F.col("timestamp")})
+        .select(*records.columns, "outcome", "schema_id", *READING_COLUMNS)
+    )
 
 
 def readings_as_avro_records(readings: DataFrame) -> DataFrame:
     """Add the sensor as `record_key` and the Avro `payload`, which is null for a reading with a null."""
-    layout = READING_LAYOUTS[_FLOAT_HUMIDITY_SCHEMA]
-    framed = encode_avro_records(derive(readings, timestamp="ts_ms"), layout, _FLOAT_HUMIDITY_SCHEMA)
+    wire_values = readings.withColumn("timestamp", F.col("ts_ms"))
+    framed = encode_avro_records(wire_values, READING_LAYOUTS[_FLOAT_HUMIDITY_SCHEMA], _FLOAT_HUMIDITY_SCHEMA)
     return key_by_field(framed.drop("timestamp"), ["sensor_id"])
 
 
@@ -36,4 +37,4 @@ def readings_as_json_records(readings: DataFrame) -> DataFrame:
 
 def json_readings(records: DataFrame) -> DataFrame:
     """The readings, with their `arrived_at`, in records made by `readings_as_json_records`."""
-    return records.selectExpr(f"inline(array(from_json(payload, '{RAW_READINGS}')))", "arrived_at")
+    return records.withColumn("_reading", F.from_json("payload", RAW_READINGS)).select("_reading.*", "arrived_at")

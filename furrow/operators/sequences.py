@@ -1,212 +1,144 @@
 """Exact window calculations over each key's ordered rows, without giving a large key to one task.
 
-A plain `Window.partitionBy(key)` sorts all rows of a key in a single task. Here the keys that are
-too large for that are cut into *slices*, consecutive ranges of their order. Windows work within a
-slice, and the little that has to cross a cut (a few edge rows, or one subtotal per slice) is passed
-on separately. The position of the cuts affects only the balance of the work, never the result.
+A plain `Window.partitionBy(key)` sorts all rows of a key in a single task. Here windows work within
+the slices of a key, and the little that has to cross a cut (a few edge rows, or one subtotal per
+slice) is passed on separately. The position of the cuts affects only the balance of the work, never
+the result. If no key is large, all that remains is the plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from furrow.functions.sql import literal
-from furrow.kernels.numeric import smooth_batches
-from furrow.operators.columns import derive, derive_once, summarize
-from furrow.session import materialize, shuffle_tasks
+from furrow.operators.columns import named
+from furrow.operators.slicing import SAMPLES_PER_SLICE, SLICE, with_slices
+from furrow.session import materialize
 
-MIN_SLICE_ROWS = 30_000
-SLICES_PER_TASK = 4
-MAX_SLICES = 2**16
-SAMPLES_PER_SLICE = 16
-
-# The number of a row's slice; null for a key that is not cut.
-_SLICE = "_slice"
-
-_ADD_CARRY = {
-    "sum": "{own} + coalesce({carry}, 0)",
-    "max": "greatest({own}, {carry})",
-    "min": "least({own}, {carry})",
-}
+Aggregate = Callable[[Column | str], Column]
 
 
 @dataclass(frozen=True)
 class Sequences:
     """Rows seen as one sequence per key. The `order` columns must not tie within a key."""
 
-    _rows: DataFrame
+    sliced_rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_sliced: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
         """Measure `rows` and cut the large keys. They are read more than once: materialize costly ones."""
-        sliced = _with_slices(rows, keys, order)
-        return cls(rows if sliced is None else sliced, keys, order, is_sliced=sliced is not None)
+        return cls(with_slices(rows, keys, order), keys, order)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self._rows.drop(_SLICE)
+        return self.sliced_rows.drop(SLICE)
+
+    @property
+    def is_sliced(self) -> bool:
+        return SLICE in self.sliced_rows.columns
+
+    @property
+    def slice_id(self) -> list[str]:
+        """The columns that identify a slice, or a whole sequence if it is not cut."""
+        return [*self.keys, SLICE] if self.is_sliced else list(self.keys)
 
-    def shifted(self, **columns: tuple[str, int]) -> Sequences:
-        """Add values of nearby rows, each given as (expression, offset); a negative offset looks back."""
+    @property
+    def rows_of_cut_keys(self) -> DataFrame:
+        return self.sliced_rows.where(F.isnotnull(SLICE))
+
+    def along_slice(self, backwards: bool = False) -> WindowSpec:
+        """The window over each slice's own rows, in order."""
+        return Window.partitionBy(*self.slice_id).orderBy(*(map(F.desc, self.order) if backwards else self.order))
+
+    def shifted(self, **columns: tuple[Column | str, int]) -> Sequences:
+        """Add values of nearby rows, each given as (value, offset); a negative offset looks back."""
         offsets = [offset for _, offset in columns.values()]
         if max(map(abs, offsets)) > SAMPLES_PER_SLICE:
             raise ValueError(f"cannot look further than {SAMPLES_PER_SLICE} rows")
-        window = self._slices().orderBy(*self.order)
-        values = {name: F.lead(F.expr(sql), offset).over(window) for name, (sql, offset) in columns.items()}
+        window = self.along_slice()
+        values = {name: F.lead(value, offset).over(window) for name, (value, offset) in columns.items()}
         if not self.is_sliced:
-            return replace(self, _rows=self._rows.withColumns(values))
-        rows = derive(self._rows, _is_own="true")
+            return replace(self, sliced_rows=self.sliced_rows.withColumns(values))
+
+        rows = self.sliced_rows.withColumn("_is_own", F.lit(True))
         if min(offsets) < 0:
             rows = rows.unionByName(self._edge_rows(-min(offsets), to_next=True))
         if max(offsets) > 0:
             rows = rows.unionByName(self._edge_rows(max(offsets), to_next=False))
-        return replace(self, _rows=rows.withColumns(values).where("_is_own").drop("_is_own"))
+        return replace(self, sliced_rows=rows.withColumns(values).where("_is_own").drop("_is_own"))
 
-    def running(self, name: str, function: str, expression: str) -> Sequences:
-        """Add the 'sum', 'max' or 'min' of an expression up to and including each row.
+    def running_sum(self, name: str, value: Column | str) -> Sequences:
+        """Add the sum of a non-null value up to and including each row."""
+        return self._running(name, F.sum, value, with_carry=F.col(name) + F.coalesce("_carry", F.lit(0)))
 
-        A summed expression must not be null; 'max' and 'min' skip nulls.
-        """
-        aggregate = f"{function}({expression})"
-        so_far = self._slices().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-        earlier = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._rows.withColumn(name, F.expr(aggregate).over(so_far))
-        if self.is_sliced:
-            rows = self._with_carry(rows, function, expression, earlier)
-            rows = derive(rows, **{name: _ADD_CARRY[function].format(own=name, carry="_carry")})
-        return replace(self, _rows=rows.drop("_carry"))
+    def running_max(self, name: str, value: Column | str) -> Sequences:
+        """Add the greatest non-null value up to and including each row."""
+        return self._running(name, F.max, value, with_carry=F.greatest(name, "_carry"))
+
+    def running_min(self, name: str, value: Column | str) -> Sequences:
+        """Add the least non-null value up to and including each row."""
+        return self._running(name, F.min, value, with_carry=F.least(name, "_carry"))
 
-    def total(self, name: str, expression: str) -> Sequences:
-        """Add the sum of an expression over the row's whole sequence."""
-        rows = self._rows.withColumn(name, F.expr(f"sum({expression})").over(self._slices()))
+    def total(self, name: str, value: Column | str) -> Sequences:
+        """Add the sum of a value over the row's whole sequence."""
+        rows = self.sliced_rows.withColumn(name, F.sum(value).over(Window.partitionBy(*self.slice_id)))
         if self.is_sliced:
-            rows = self._with_carry(rows, "sum", expression, Window.partitionBy(*self.keys))
-            rows = derive(rows, **{name: f"coalesce(_carry, {name})"})
-        return replace(self, _rows=rows.drop("_carry"))
+            rows = self._with_carry(rows, F.sum, value, Window.partitionBy(*self.keys))
+            rows = rows.withColumn(name, F.coalesce("_carry", name)).drop("_carry")
+        return replace(self, sliced_rows=rows)
 
-    def runs(self, state: str, **aggregates: str) -> DataFrame:
+    def runs(self, state: str, **aggregates: Column) -> DataFrame:
         """One row per unbroken run of equal, non-null values in the column `state`.
 
         It has the keys, `run_no` counting from 1, `state`, the named aggregates, and `next_start`:
         the leading order column of the following run's first row, or null for the last run.
         """
-        marked = self.shifted(_before=(state, -1), _after=(state, 1), _next=(self.order[0], 1))
-        numbered = marked.running("run_no", "sum", f"IF({state} <=> _before, 0, 1)")
-        next_start = f"max(IF({state} <=> _after, NULL, _next))"
-        return summarize(numbered.rows, [*self.keys, "run_no", state], **aggregates, next_start=next_start)
-
-    def smoothed(self, columns: Sequence[str], weight: float) -> DataFrame:
-        """Replace non-null double columns by their exponential moving average, in which a new value has `weight`."""
-        if not 0 < weight <= 1:
-            raise ValueError("weight must be above 0 and at most 1")
-        rows = self._rows
-        if self.is_sliced:
-            rows = rows.join(F.broadcast(self._averages_before_slices(columns, weight)), [*self.keys, _SLICE], "left")
-        rows = rows.withColumn("_restarts", F.row_number().over(self._slices().orderBy(*self.order)) == 1)
-        if self.is_sliced:
-            continued = "IF(_restarts AND _carry IS NOT NULL, _carry.{0} + {1} * ({0} - _carry.{0}), {0})"
-            rows = derive(rows, **{name: continued.format(name, literal(weight)) for name in columns}).drop("_carry")
-        in_order = rows.sortWithinPartitions(*self._slice_columns(), *self.order)
-        return in_order.mapInPandas(lambda batches: smooth_batches(batches, columns, weight), rows.schema).drop(_SLICE, "_restarts")
-
-    def _averages_before_slices(self, columns: Sequence[str], weight: float) -> DataFrame:
-        """The moving averages with which each slice is entered, as `_carry`.
-
-        A slice turns the average before it into `fading * average + gain`. Both terms are sums over
-        the slice's own rows, so only one small row per slice has to be chained.
-        """
-        fade = f"pow({literal(1.0 - weight)}, {{}})".format
-        age = F.row_number().over(self._slices().orderBy(*map(F.desc, self.order))) - 1
-
-        def per_column(template: str) -> str:
-            return f"struct({', '.join(f'{template.format(name)} AS {name}' for name in columns)})"
-
-        effects = summarize(
-            self._rows_of_cut_keys().withColumn("_age", age),
-            self._slice_columns(),
-            fading=fade("count(*)"),
-            gain=per_column(f"sum({literal(weight)} * {fade('_age')} * {{0}})"),
-            opening=per_column("max_by({0}, _age)"),
+        marked = self.shifted(_next_state=(state, 1), _next_start=(self.order[0], 1))
+        ends_run = ~F.equal_null(state, "_next_state")
+        counted = marked.running_sum("_runs_ended", ends_run.cast("int"))
+        run_no = F.col("_runs_ended") + F.when(ends_run, 0).otherwise(1)
+        return counted.rows.groupBy(*self.keys, run_no.alias("run_no"), state).agg(
+            *named(aggregates), F.max(F.when(ends_run, F.col("_next_start"))).alias("next_start")
         )
-        chains = summarize(effects, self.keys, _chain=f"sort_array(collect_list(struct({_SLICE}, fading, gain, opening)))")
-        step = per_column("part.fading * element_at(so_far, -1).{0} + part.gain.{0}")
-        entries = f"aggregate(_chain, array(_chain[0].opening), (so_far, part) -> concat(so_far, array({step})))"
-        return chains.selectExpr(*self.keys, f"posexplode({entries}) AS ({_SLICE}, _carry)")
-
-    def _slice_columns(self) -> list[str]:
-        return [*self.keys, _SLICE] if self.is_sliced else list(self.keys)
 
-    def _slices(self) -> WindowSpec:
-        return Window.partitionBy(*self._slice_columns())
+    def _running(self, name: str, aggregate: Aggregate, value: Column | str, with_carry: Column) -> Sequences:
+        so_far = self.along_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = self.sliced_rows.withColumn(name, aggregate(value).over(so_far))
+        if self.is_sliced:
+            earlier_slices = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+            rows = self._with_carry(rows, aggregate, value, earlier_slices).withColumn(name, with_carry).drop("_carry")
+        return replace(self, sliced_rows=rows)
 
-    def _rows_of_cut_keys(self) -> DataFrame:
-        return self._rows.where(f"{_SLICE} IS NOT NULL")
+    def _with_carry(self, rows: DataFrame, aggregate: Aggregate, value: Column | str, slices: WindowSpec) -> DataFrame:
+        """Add `_carry`, the aggregate over a frame of slices. What is broadcast has one row per slice."""
+        subtotals = self.rows_of_cut_keys.groupBy(*self.slice_id).agg(aggregate(value).alias("_carry"))
+        carries = subtotals.withColumn("_carry", aggregate("_carry").over(slices))
+        return rows.join(F.broadcast(carries), self.slice_id, "left")
 
     def _edge_rows(self, count: int, to_next: bool) -> DataFrame:
         """Copies of each slice's outermost rows, addressed to the slice beside them."""
-        outermost_first = self._slices().orderBy(*map(F.desc if to_next else F.asc, self.order))
-        ranked = self._rows_of_cut_keys().withColumn("_depth", F.row_number().over(outermost_first))
-        edge = ranked.where(f"_depth <= {count}").drop("_depth")
-        return derive(edge, **{_SLICE: f"{_SLICE} + {1 if to_next else -1}"}, _is_own="false")
-
-    def _with_carry(self, rows: DataFrame, function: str, expression: str, slices: WindowSpec) -> DataFrame:
-        """Add `_carry`, the aggregate over a frame of slices. It has at most 2 * MAX_SLICES rows."""
-        subtotals = summarize(self._rows_of_cut_keys(), [*self.keys, _SLICE], _carry=f"{function}({expression})")
-        carries = subtotals.withColumn("_carry", F.expr(f"{function}(_carry)").over(slices))
-        return rows.join(F.broadcast(carries), [*self.keys, _SLICE], "left")
-
-
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Number the slices of the keys that need cutting, or return None if no key does."""
-    spark = rows.sparkSession
-    total = rows.count()
-    slice_rows = max(total / min(SLICES_PER_TASK * shuffle_tasks(spark), MAX_SLICES), MIN_SLICE_ROWS)
-    if total <= slice_rows:
-        return None
-    position = f"struct({', '.join(order)})"
-    cuts = _choose_cuts(rows.selectExpr(*keys, f"{position} AS _position"), keys, slice_rows)
-
-    # The cuts, about MAX_SLICES at most, are fetched so that every task and retry uses the same ones.
-    fixed_cuts = cuts.toArrow()
-    if fixed_cuts.num_rows == 0:
-        return None
-    rows = rows.join(F.broadcast(spark.createDataFrame(fixed_cuts, cuts.schema)), list(keys), "left")
-
-    # A binary search, one projection per step, counts the cuts at or before each row.
-    rows = derive(rows, **{_SLICE: "IF(_cuts IS NULL, NULL, 0)"})
-    for bit in reversed(range(max(map(len, fixed_cuts["_cuts"])).bit_length())):
-        is_passed = f"get(_cuts, {_SLICE} + {2**bit - 1}) <= {position}"
-        rows = derive(rows, **{_SLICE: f"{_SLICE} + IF({is_passed}, {2**bit}, 0)"})
-    return derive_once(rows.drop("_cuts"), **{_SLICE: _SLICE})
-
-
-def _choose_cuts(positions: DataFrame, keys: Sequence[str], slice_rows: float) -> DataFrame:
-    """The sorted positions at which each large key starts a new slice.
-
-    Every slice but a key's last holds SAMPLES_PER_SLICE sampled rows, so it has at least as many
-    real ones, and `shifted` never has to look beyond the adjacent slice.
-    """
-    sample = positions.sample(fraction=min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
-    ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
-    grouped = derive(ranked, **{_SLICE: f"(_rank - 1) DIV {SAMPLES_PER_SLICE}"}).where(f"{_SLICE} > 0")
-    starts = summarize(grouped, [*keys, _SLICE], _start="min(_position)")
-    return summarize(starts, keys, _cuts="sort_array(collect_list(_start))")
+        return (
+            self.rows_of_cut_keys.withColumn("_depth", F.row_number().over(self.along_slice(backwards=to_next)))
+            .where(F.col("_depth") <= count)
+            .drop("_depth")
+            .withColumns({SLICE: F.col(SLICE) + (1 if to_next else -1), "_is_own": F.lit(False)})
+        )
 
 
-def lower_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
+def lower_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Per key, `row_count` and the exact `median`: the value at position ceil(n / 2) in ascending order.
 
-    `weight` is the number of rows that each row stands for.
+    `weight` names a column with the number of rows that each row stands for.
     """
-    counts = materialize(summarize(rows, [*keys, value], _copies=f"sum({weight})"))
-    ranked = Sequences.of(counts, keys, [value]).running("_upto", "sum", "_copies").total("row_count", "_copies")
-    holds_middle = "2 * _upto >= row_count AND 2 * (_upto - _copies) < row_count"
-    return ranked.rows.where(holds_middle).selectExpr(*keys, "row_count", f"{value} AS median")
+    copies = F.count("*") if weight is None else F.sum(weight)
+    counts = materialize(rows.groupBy(*keys, value).agg(copies.alias("_copies")))
+    ranked = Sequences.of(counts, keys, [value]).running_sum("_upto", "_copies").total("row_count", "_copies")
+    upto, row_count = F.col("_upto"), F.col("row_count")
+    holds_middle = (2 * upto >= row_count) & (2 * (upto - F.col("_copies")) < row_count)
+    return ranked.rows.where(holds_middle).select(*keys, "row_count", F.col(value).alias("median"))

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from furrow.functions.times import from_micros
+from furrow.functions.times import from_micros, instant
 
 
-def _bounds(rows: DataFrame, number: str) -> tuple[int, int] | tuple[None, None]:
-    return tuple(rows.selectExpr(f"min({number})", f"max({number})").first())
+def _bounds(rows: DataFrame, number: Column) -> tuple[int, int] | None:
+    least, greatest = rows.agg(F.min(number), F.max(number)).first()
+    return None if least is None else (least, greatest)
 
 
 def time_range(rows: DataFrame, column: str) -> tuple[datetime, datetime] | tuple[None, None]:
     """The least and greatest value of a timestamp column, in UTC; None for both if there are no rows."""
-    first, last = _bounds(rows, f"unix_micros({column})")
-    return (None, None) if first is None else (from_micros(first), from_micros(last))
+    bounds = _bounds(rows, F.unix_micros(column))
+    return (None, None) if bounds is None else (from_micros(bounds[0]), from_micros(bounds[1]))
 
 
 def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
@@ -27,8 +29,17 @@ def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFram
     can skip the rest.
     """
     is_timestamp = isinstance(others.schema[column].dataType, TimestampType)
-    first, last = _bounds(others, f"unix_micros({column})" if is_timestamp else column)
-    if first is None:
+    bounds = _bounds(others, F.unix_micros(column) if is_timestamp else F.col(column))
+    if bounds is None:
         return rows.limit(0)
-    constant = "timestamp_micros" if is_timestamp else "bigint"
-    return rows.where(f"{column} >= {constant}({first}) AND {column} <= {constant}({last})")
+    first, last = (F.timestamp_micros(F.lit(bound)) if is_timestamp else bound for bound in bounds)
+    return rows.where(F.col(column).between(first, last))
+
+
+def incremental_scan(rows: DataFrame, column: str, after: datetime | None, before: datetime | None) -> DataFrame:
+    """The rows with `after` < `column` < `before`, as filters that reach the source. None is no bound."""
+    if after is not None:
+        rows = rows.where(F.col(column) > instant(after))
+    if before is not None:
+        rows = rows.where(F.col(column) < instant(before))
+    return rows

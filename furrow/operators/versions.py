@@ -2,34 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import fits_broadcast
 from furrow.operators.time_ranges import within_range_of
-from furrow.schemas import ARRIVAL_ORDER
+from furrow.schemas import ARRIVAL_ORDER, TableRules
 
 
-def _possible_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str], time_column: str) -> DataFrame:
+def _possible_matches(stored: DataFrame, batch: DataFrame, rules: TableRules) -> DataFrame:
     """Narrow `stored` before it is shuffled: to the batch's time range, and to its keys if they are few."""
-    nearby = within_range_of(stored, batch, time_column)
-    batch_keys = batch.select(*keys)
-    return nearby.join(F.broadcast(batch_keys), list(keys), "left_semi") if fits_broadcast(batch_keys) else nearby
+    nearby = within_range_of(stored, batch, rules.time_column)
+    batch_keys = batch.select(*rules.primary_key)
+    if fits_broadcast(batch_keys):
+        return nearby.join(F.broadcast(batch_keys), rules.primary_key, "left_semi")
+    return nearby
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str], time_column: str) -> DataFrame:
-    """The rows of a cached batch whose key is not stored. `time_column` is one of the keys."""
-    return batch.join(_possible_matches(stored, batch, keys, time_column), list(keys), "left_anti")
+def unseen_rows(batch: DataFrame, stored: DataFrame, rules: TableRules) -> DataFrame:
+    """The rows of a cached batch whose primary key is not stored."""
+    return batch.join(_possible_matches(stored, batch, rules), rules.primary_key, "left_anti")
 
 
-def newer_versions(batch: DataFrame, stored: DataFrame, keys: Sequence[str], time_column: str) -> DataFrame:
-    """The rows of a cached batch that arrived after the stored row of their key, if there is one.
+def newer_versions(batch: DataFrame, stored: DataFrame, rules: TableRules) -> DataFrame:
+    """The rows of a cached batch that arrived after the stored row of their primary key, if there is one.
 
     Keys are distinct on both sides. The stored row is added as the struct `replaced`; one without a
     position is older than any record.
     """
-    earlier = _possible_matches(stored, batch, keys, time_column).selectExpr(*keys, "struct(*) AS replaced")
+    earlier = _possible_matches(stored, batch, rules).select(*rules.primary_key, F.struct("*").alias("replaced"))
     stored_position = F.struct(*(f"replaced.{name}" for name in ARRIVAL_ORDER))
-    return batch.join(earlier, list(keys), "left").where(F.struct(*ARRIVAL_ORDER) > stored_position)
+    return batch.join(earlier, rules.primary_key, "left").where(F.struct(*ARRIVAL_ORDER) > stored_position)

@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of input tables.
 
-A plan is a function of a session and that folder which returns a DataFrame. Keyword settings are
-passed on to the operator that does the work. Plans that write also take a `Deployment`, which says
-where to, and they return what is read back from their output.
+A plan is a function of a session and that folder which returns a DataFrame. Its keyword-only
+parameters are its settings. Plans that write also take a `Deployment`, which says where to, and they
+return what is read back from their output. Names in quotes are outputs in the work folder.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -19,14 +20,26 @@ Plan = Callable[..., DataFrame]
 
 
 def all_plans() -> dict[str, Plan]:
-    """Every plan in this package, by name."""
+    """Every plan in this package, in the order of their names."""
     modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}.")]
-    return {
+    plans = {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+    return dict(sorted(plans.items()))
+
+
+def default_settings(plan: Plan) -> dict[str, Any]:
+    """A plan's settings with their defaults."""
+    parameters = inspect.signature(plan).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
+
+
+def writes_output(plan: Plan) -> bool:
+    """Whether a plan writes tables or topics, and so takes a `Deployment`."""
+    return "deployment" in inspect.signature(plan).parameters
 
 
 def equivalent_sql(plan: Plan) -> str | None:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from furrow.catalog import INPUT_TOPICS, read_input
 from furrow.operators.records import offset_summary
 from furrow.sources import synthetic
-from furrow.sources.catalog import INPUT_TOPICS, read_input
 
 
 def topic_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,21 +15,23 @@ def topic_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return offset_summary({name: read_input(spark, data_dir, name) for name in INPUT_TOPICS})
 
 
-def bulk_sales_from_rules(spark: SparkSession, data_dir: str, count: int | None = None, seed: int = 0) -> DataFrame:
+def bulk_sales_from_rules(spark: SparkSession, data_dir: str, *, count: int | None = None, seed: int = 0) -> DataFrame:
     """Generated sales for a load test; by default as many as the sales table has."""
     if count is None:
         count = read_input(spark, data_dir, "sales_transactions").count()
     return synthetic.synth_sales(spark, count, seed)
 
 
-def bulk_readings_from_rules(spark: SparkSession, data_dir: str, count: int | None = None, seed: int = 0) -> DataFrame:
+def bulk_readings_from_rules(
+    spark: SparkSession, data_dir: str, *, count: int | None = None, seed: int = 0
+) -> DataFrame:
     """Generated readings for a load test, over the telemetry's period; by default as many as it has."""
-    bounds = (f"coalesce(unix_millis({bound}(arrived_at)), 0)" for bound in ("min", "max"))
-    received, first_ms, last_ms = read_input(spark, data_dir, "sensor_telemetry").selectExpr("count(*)", *bounds).first()
-    return synthetic.synth_sensors(spark, received if count is None else count, first_ms, last_ms, seed)
+    telemetry, arrival_ms = read_input(spark, data_dir, "sensor_telemetry"), F.unix_millis("arrived_at")
+    received, first_ms, last_ms = telemetry.agg(F.count("*"), F.min(arrival_ms), F.max(arrival_ms)).first()
+    return synthetic.synth_sensors(spark, received if count is None else count, first_ms or 0, last_ms or 0, seed)
 
 
-def bulk_junk_readings(spark: SparkSession, data_dir: str, count: int | None = None, seed: int = 0) -> DataFrame:
+def bulk_junk_readings(spark: SparkSession, data_dir: str, *, count: int | None = None, seed: int = 0) -> DataFrame:
     """Generated readings that obey no value rules, to test how jobs stand up to a broken producer."""
     if count is None:
         count = read_input(spark, data_dir, "sensor_telemetry").count()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from typing import Any
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrow.catalog import read_input
 from furrow.models import sales_estimates
-from furrow.operators import sketches
-from furrow.sources.catalog import read_input
+from furrow.operators.sales import sketches
+
+TRAIN_BEFORE = datetime(2026, 6, 12, tzinfo=UTC)
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,21 +22,34 @@ def approx_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_sales(_sales(spark, data_dir))
 
 
-def approx_frequent_products(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
-    """The products that account for a notable share of all sales, with about how many each has."""
-    return sketches.frequent_products(_sales(spark, data_dir), **settings)
+def approx_frequent_products(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_share: float = 0.005,
+    ignore_share: float = 0.004,
+    max_error: float = 0.001,
+) -> DataFrame:
+    """The products that account for a notable share of all sales, with about how many each has.
+
+    A product with `report_share` of the sales is sure to be listed, and one below `ignore_share` is
+    sure not to be. `max_error` bounds the error of a count, as a share of all sales.
+    """
+    return sketches.frequent_products(_sales(spark, data_dir), report_share, ignore_share, max_error)
 
 
-def sales_sample_by_category(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def sales_sample_by_category(spark: SparkSession, data_dir: str, *, size: int = 100, seed: int = 0) -> DataFrame:
     """A repeatable sample of every category, so that a check by hand reaches the rare ones too."""
-    return sketches.sample_by_category(_sales(spark, data_dir), **settings)
+    return sketches.sample_by_category(_sales(spark, data_dir), size, seed)
 
 
-def price_imputation_model(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def price_imputation_model(spark: SparkSession, data_dir: str, *, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Learned stand-ins for unreadable prices, shown beside the true prices of a held-out period."""
-    return sales_estimates.impute_prices(_sales(spark, data_dir), **settings)
+    return sales_estimates.impute_prices(_sales(spark, data_dir), train_before)
 
 
-def revenue_forecast_hourly(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def revenue_forecast_hourly(
+    spark: SparkSession, data_dir: str, *, train_before: datetime = TRAIN_BEFORE, hours: int = 72
+) -> DataFrame:
     """A three-day forecast of each main category's hourly revenue, shown beside the actual figures."""
-    return sales_estimates.forecast_revenue(_sales(spark, data_dir), **settings)
+    return sales_estimates.forecast_revenue(_sales(spark, data_dir), train_before, hours)

@@ -2,39 +2,42 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.functions.json_fields import string_value
-from furrow.operators import price_history, prices
-from furrow.operators.columns import derive
-from furrow.operators.json_records import parse_json_records
+from furrow.catalog import read_input
+from furrow.operators.json_records import is_object, parse_json_records
+from furrow.operators.sales import fields, price_history, prices
 from furrow.schemas import RECORD_ID
-from furrow.sources.catalog import read_input
 
 
-def _json_objects(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    records = read_input(spark, data_dir, "sales_json_records")
-    return parse_json_records(records, fields).where("payload_kind = 'object'")
+def _categorised_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = parse_json_records(read_input(spark, data_dir, "sales_json_records"), [fields.PRICE, fields.CATEGORY])
+    return parsed.where(is_object()).withColumn("category", fields.CATEGORY.string)
 
 
 def price_decode_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact price of each JSON sale that states one, and the encoding that it came in."""
-    stated = _json_objects(spark, data_dir, "price").where("price_kind <> 'missing'")
-    return prices.decode_json_price(stated).selectExpr(*RECORD_ID, f"{prices.price_encoding()} AS encoding", "price")
+    """The exact price of each JSON sale that states one, and the encoding that it came in.
+
+    Nothing is guessed: a price that cannot be read, or that the sales table could not hold, is null.
+    """
+    parsed = parse_json_records(read_input(spark, data_dir, "sales_json_records"), [fields.PRICE])
+    decoded = prices.decode_json_price(parsed.where(~fields.PRICE.is_kind("missing")))
+    return decoded.select(*RECORD_ID, prices.price_encoding().alias("encoding"), "price")
 
 
 def price_repair_heuristic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price that the old guessing rules give each JSON sale, and the rule that decided."""
-    sales = derive(_json_objects(spark, data_dir, "price", "category"), category=string_value("category"))
-    return prices.repair_price_heuristic(sales).select(*RECORD_ID, "price_rule", "price")
+    """The price that the old guessing rules give each JSON sale, and the rule that decided.
+
+    Those rules read cents in the wrong byte order. Use this to explain old totals, not to bill anyone.
+    """
+    return prices.repair_price_heuristic(_categorised_prices(spark, data_dir)).select(*RECORD_ID, "price_rule", "price")
 
 
 def price_fill_from_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A usable value for every stated JSON price: decoded, from the token table, or the category's stand-in."""
-    stated = _json_objects(spark, data_dir, "price", "category").where("price_kind <> 'missing'")
-    decoded = derive(prices.decode_json_price(stated), category=string_value("category"), price_source="'decoded'")
+    stated = _categorised_prices(spark, data_dir).where(~fields.PRICE.is_kind("missing"))
+    decoded = prices.decode_json_price(stated).withColumn("price_source", F.lit("decoded"))
     overridden = prices.apply_price_overrides(decoded, read_input(spark, data_dir, "price_overrides"))
     return prices.impute_category_price(overridden).select(*RECORD_ID, "price_source", "price")
 
@@ -50,9 +53,9 @@ def price_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history.compare_price_modes(read_input(spark, data_dir, "sales_transactions"))
 
 
-def price_outliers(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def price_outliers(spark: SparkSession, data_dir: str, *, factor: float = 3, min_sales: int = 5) -> DataFrame:
     """Stored sales priced far from their product's median, the mark of a scaling or decoding fault."""
-    return price_history.price_outliers(read_input(spark, data_dir, "sales_transactions"), **settings)
+    return price_history.price_outliers(read_input(spark, data_dir, "sales_transactions"), factor, min_sales)
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

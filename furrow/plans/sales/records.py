@@ -3,35 +3,34 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.operators import revenue, sales_audits, sales_records
-from furrow.operators.columns import derive
+from furrow.catalog import Catalog, Deployment, read_input
+from furrow.functions.times import SECOND
+from furrow.operators.avro_records import is_readable
 from furrow.operators.json_records import field_profile
-from furrow.schemas import ARRIVAL_ORDER, RECORD_ID
+from furrow.operators.sales import audits, records, revenue
+from furrow.schemas import ARRIVAL_ORDER, RECORD_ID, SALE_COLUMNS
 from furrow.session import cached
-from furrow.sources.catalog import Catalog, Deployment, read_input
-
-_SALE_COLUMNS = ("transaction_id", "product_id", "category", "quantity", "price")
 
 
 def sales_summary_batch(
-    spark: SparkSession, data_dir: str, price_mode: str = "exact", window: timedelta | None = None
+    spark: SparkSession, data_dir: str, *, price_mode: records.PriceMode = "exact", window: timedelta | None = None
 ) -> DataFrame:
     """The summary of the JSON topic in one pass and without state, optionally per `window` of arrival."""
-    sales = sales_records.json_revenue(read_input(spark, data_dir, "sales_json_records"), price_mode)
+    sales = records.json_revenue(read_input(spark, data_dir, "sales_json_records"), price_mode)
     if window is None:
         totals = revenue.revenue_by_category(sales)
     else:
-        totals = revenue.revenue_per_window(derive(sales, ts="arrived_at"), window).drop("sale_count")
-    return derive(totals, total_revenue="double(total_revenue)")
+        totals = revenue.revenue_per_window(sales.withColumn("ts", F.col("arrived_at")), window).drop("sale_count")
+    return totals.withColumn("total_revenue", F.col("total_revenue").cast("double"))
 
 
 def sales_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON topic as typed columns with defaults; records that cannot be parsed keep their text."""
-    return sales_records.describe_json_sales(read_input(spark, data_dir, "sales_json_records"))
+    return records.describe_json_sales(read_input(spark, data_dir, "sales_json_records"))
 
 
 def sales_json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +40,9 @@ def sales_json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV topic as typed columns, including the lines that have quantity and price the other way around."""
-    sales = revenue.line_revenue(sales_records.csv_sales(read_input(spark, data_dir, "sales_csv_records")))
-    return sales.selectExpr(*RECORD_ID, "layout", *_SALE_COLUMNS, "coalesce(revenue, 0) AS revenue")
+    sales = revenue.line_revenue(records.csv_sales(read_input(spark, data_dir, "sales_csv_records")))
+    revenue_or_zero = F.coalesce("revenue", F.lit(0)).alias("revenue")
+    return sales.select(*RECORD_ID, "layout", *SALE_COLUMNS, revenue_or_zero).drop("ts")
 
 
 def sales_avro_decode(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
@@ -51,11 +51,12 @@ def sales_avro_decode(spark: SparkSession, data_dir: str, deployment: Deployment
     It is written to 'decoded-sales' divided by outcome, which sets unreadable frames aside in the same pass.
     """
     catalog = Catalog(spark, data_dir, deployment)
-    columns = (*RECORD_ID, "schema_id", *_SALE_COLUMNS, "ts")
-    decoded = sales_records.avro_sales(catalog.read("sales_avro_records"))
+    columns = (*RECORD_ID, "schema_id", *SALE_COLUMNS)
+    unreadable_payload = F.when(~is_readable(), F.col("payload")).alias("payload")
+    decoded = records.avro_sales(catalog.read("sales_avro_records"))
     table = catalog.folder("decoded-sales", partition_by=["outcome"])
-    table.replace(decoded.selectExpr(*columns, "IF(outcome = 'ok', NULL, payload) AS payload", "outcome"))
-    return table.read().where("outcome = 'ok'").select(*columns)
+    table.replace(decoded.select(*columns, unreadable_payload, "outcome"))
+    return table.read().where(is_readable()).select(*columns)
 
 
 def sales_formats_unify(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
@@ -66,19 +67,22 @@ def sales_formats_unify(spark: SparkSession, data_dir: str, deployment: Deployme
     catalog = Catalog(spark, data_dir, deployment)
     topics = map(catalog.read, ("sales_json_records", "sales_avro_records", "sales_csv_records"))
     unified = catalog.folder("unified-sales")
-    with cached(sales_audits.check_sales_of_all_formats(*topics)) as checked:
-        unusable = checked.where("reason IS NOT NULL")
+    with cached(audits.check_sales_of_all_formats(*topics)) as checked:
+        unusable = checked.where(F.isnotnull("reason"))
         catalog.folder("quarantine").replace(unusable.select("source_format", *ARRIVAL_ORDER, "reason", "payload"))
-        unified.replace(sales_audits.one_row_per_sale(checked))
+        unified.replace(audits.one_row_per_sale(checked))
     return unified.read()
 
 
 def sales_topic_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every sale in the table or the JSON topic, whether it was lost, repeated or altered between them."""
     catalog = Catalog(spark, data_dir)
-    return sales_audits.reconcile(catalog.read("sales_json_records"), catalog.read("sales_transactions"))
+    return audits.reconcile(catalog.read("sales_json_records"), catalog.read("sales_transactions"))
+
 
+def cursor_loss_audit(spark: SparkSession, data_dir: str, *, poll_every: timedelta = SECOND) -> DataFrame:
+    """The late sales that a poller with a timestamp cursor would never see.
 
-def cursor_loss_audit(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
-    """The late sales that a poller with a timestamp cursor would never see."""
-    return sales_audits.sales_lost_to_cursor(read_input(spark, data_dir, "sales_json_records"), **settings)
+    Their number tells whether publishing by the time of sale is safe, or needs a longer delay.
+    """
+    return audits.sales_lost_to_cursor(read_input(spark, data_dir, "sales_json_records"), poll_every)

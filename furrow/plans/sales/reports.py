@@ -1,16 +1,17 @@
-"""Revenue reports over the stored sales."""
+"""Revenue reports over the stored sales. Every row counts, refunds and reused ids included."""
 
 from __future__ import annotations
 
-from typing import Any
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.operators import revenue
+from furrow.catalog import read_input
+from furrow.functions.times import MINUTE
 from furrow.operators.ranking import preview_table
-from furrow.operators.sales_audits import reused_transaction_ids
+from furrow.operators.sales import audits, reports, revenue
 from furrow.schemas import SALES_RULES
-from furrow.sources.catalog import read_input
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,46 +23,49 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_by_category(_sales(spark, data_dir))
 
 
-def revenue_by_amount(spark: SparkSession, data_dir: str, amount: str = "revenue") -> DataFrame:
-    """Sales and revenue per size of sale. `amount` is the SQL expression to group by."""
-    return revenue.reduce_by_key(_sales(spark, data_dir), amount=amount)
+def revenue_by_amount(spark: SparkSession, data_dir: str, *, amount: str = "revenue") -> DataFrame:
+    """Sales and revenue per size of sale.
 
+    `amount` is the SQL expression to group by, for example 'round(revenue, -2)' for steps of 100.
+    """
+    return revenue.reduce_by_key(_sales(spark, data_dir), F.expr(amount).alias("amount"))
 
-def revenue_per_minute(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+
+def revenue_per_minute(spark: SparkSession, data_dir: str, *, size: timedelta = MINUTE) -> DataFrame:
     """Revenue of each category in every minute in which it sold something."""
-    return revenue.revenue_per_window(_sales(spark, data_dir), **settings).drop("sale_count")
+    return revenue.revenue_per_window(_sales(spark, data_dir), size).drop("sale_count")
 
 
 def running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with its category's total so far, which is every value that the summary can show."""
-    return revenue.running_revenue(_sales(spark, data_dir))
+    return reports.running_revenue(_sales(spark, data_dir))
 
 
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units, products and revenue by day and category, with subtotals and a grand total."""
-    return revenue.revenue_subtotals(_sales(spark, data_dir))
+    return reports.revenue_subtotals(_sales(spark, data_dir))
 
 
 def revenue_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A minute series without holes for dashboards, with the revenue of the trailing hour."""
-    return revenue.revenue_minute_series(_sales(spark, data_dir))
+    return reports.revenue_minute_series(_sales(spark, data_dir))
 
 
 def category_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's part of a day's revenue, and how it moved since the day before."""
-    return revenue.category_daily_trend(_sales(spark, data_dir))
+    return reports.category_daily_trend(_sales(spark, data_dir))
 
 
-def top_products_by_category(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def top_products_by_category(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The best-earning products of each category."""
-    return revenue.top_products_by_category(_sales(spark, data_dir), **settings)
+    return reports.top_products_by_category(_sales(spark, data_dir), count)
 
 
 def transaction_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids shared by several sales, which a topic keyed by id alone would collapse."""
-    return reused_transaction_ids(_sales(spark, data_dir))
+    return audits.reused_transaction_ids(_sales(spark, data_dir))
 
 
-def sales_table_preview(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def sales_table_preview(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The first rows of the sales table in primary-key order, for a look after a load."""
-    return preview_table(read_input(spark, data_dir, "sales_transactions"), SALES_RULES.primary_key, **settings)
+    return preview_table(read_input(spark, data_dir, "sales_transactions"), SALES_RULES.primary_key, count)

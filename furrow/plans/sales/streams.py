@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrow.catalog import Catalog, Deployment
 from furrow.functions.times import MINUTE
-from furrow.sources.catalog import Catalog, Deployment
+from furrow.operators.sales.prices import CONSTANT_PRICE
+from furrow.operators.sales.records import PriceMode, avro_revenue, csv_revenue
 from furrow.streaming import revenue_views, summaries
+from furrow.streaming.backfill import rehearse_backfill
 from furrow.streaming.closed_windows import WINDOW_TOTALS, ClosedWindows
 from furrow.streaming.summaries import SUMMARY_TOPIC
 
 
 def sales_summary_stream(
-    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, **settings: Any
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, price_mode: PriceMode = "exact"
 ) -> DataFrame:
-    """The main job: follow the JSON topic and publish each category's revenue; bad payloads go to 'rejects'."""
+    """The main job: follow the JSON topic and publish each category's revenue to 'sales-summary'.
+
+    No record can stop it. An unreadable price gives way to the category's stand-in, and a payload that
+    cannot be parsed counts 0 under 'error' and is kept in 'rejects'. The result is the value last
+    published for each category.
+    """
     catalog = Catalog(spark, data_dir, deployment)
     records, summary = catalog.stream("sales_json_records"), catalog.topic(SUMMARY_TOPIC)
-    return summaries.start_json_summary(records, summary, catalog.table("rejects"), catalog.launch, **settings).result()
+    job = summaries.start_json_summary(records, summary, catalog.table("rejects"), catalog.launch, price_mode)
+    return job.result()
 
 
 def sales_summary_heuristic_stream(
@@ -34,48 +42,71 @@ def sales_summary_heuristic_stream(
 
 
 def sales_summary_minute_stream(
-    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, **settings: Any
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    size: timedelta = MINUTE,
+    default_price: float = CONSTANT_PRICE,
 ) -> DataFrame:
-    """Publish revenue per category and minute from the Avro topic, under the constant price reading."""
+    """Publish revenue per category and minute from the Avro topic, under the constant price reading.
+
+    That reading takes `default_price` for every price that is not a number or numeric text, which
+    includes all prices sent as bytes. A window's total is published again whenever a late sale changes it.
+    """
     catalog = Catalog(spark, data_dir, deployment)
-    records, summary = catalog.stream("sales_avro_records"), catalog.topic(SUMMARY_TOPIC)
-    return summaries.start_windowed_summary(records, summary, catalog.launch, **settings).result()
+    sales = avro_revenue(catalog.stream("sales_avro_records"), default_price)
+    return summaries.start_window_totals(sales, catalog.topic(SUMMARY_TOPIC), catalog.launch, size).result()
 
 
 def sales_summary_csv_stream(
-    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, **settings: Any
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    category_at: int = 2,
+    price_at: int = 3,
+    quantity_at: int = 4,
 ) -> DataFrame:
-    """Publish revenue per category from the CSV topic."""
+    """Publish revenue per category from the CSV topic.
+
+    The settings are the positions of the fields in a line, from 0. A line without a valid price and
+    quantity there counts 0.
+    """
     catalog = Catalog(spark, data_dir, deployment)
-    records, summary = catalog.stream("sales_csv_records"), catalog.topic(SUMMARY_TOPIC)
-    return summaries.start_csv_summary(records, summary, catalog.launch, **settings).result()
+    sales = csv_revenue(catalog.stream("sales_csv_records"), category_at, price_at, quantity_at)
+    return summaries.start_revenue_totals(sales, catalog.topic(SUMMARY_TOPIC), catalog.launch).result()
 
 
 def sales_summary_backfill(
     spark: SparkSession,
     data_dir: str,
     deployment: Deployment | None = None,
+    *,
     stop_at: datetime = datetime(2026, 6, 8, tzinfo=UTC),
 ) -> DataFrame:
     """Stop and resume the category totals, and rebuild them from nothing, to see that both ways agree."""
     catalog = Catalog(spark, data_dir, deployment)
-    return revenue_views.rehearse_backfill(catalog.read("sales_transactions"), catalog.launch.checkpoint, stop_at)
+    return rehearse_backfill(catalog.read("sales_transactions"), catalog.launch.checkpoint, stop_at)
 
 
 def stream_revenue_closed_windows(
     spark: SparkSession,
     data_dir: str,
     deployment: Deployment | None = None,
+    *,
+    size: timedelta = MINUTE,
+    grace: timedelta = 2 * MINUTE,
     end_of_input: bool = True,
-    **settings: Any,
 ) -> DataFrame:
     """Append each minute's final revenue to 'window-totals' once; untimely sales go to 'set-aside'.
 
-    Pass `end_of_input=False` if more input will follow, so that the last windows stay open.
+    This is for consumers that cannot take corrections. Pass `end_of_input=False` if more input will
+    follow, so that the last windows stay open.
     """
     catalog = Catalog(spark, data_dir, deployment)
     totals = catalog.table("window-totals", WINDOW_TOTALS)
-    windows = ClosedWindows(spark, totals, catalog.table("set-aside"), catalog.launch, **settings)
+    windows = ClosedWindows(spark, totals, catalog.table("set-aside"), catalog.launch, size, grace)
     windows.start(catalog.stream("sales_json_records")).wait()
     if end_of_input:
         windows.close_all()
@@ -90,29 +121,40 @@ def stream_revenue_corrected(spark: SparkSession, data_dir: str, deployment: Dep
 
 
 def stream_revenue_sliding(
-    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, **settings: Any
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    size: timedelta = 5 * MINUTE,
+    slide: timedelta = MINUTE,
 ) -> DataFrame:
     """Keep each category's revenue over five minutes, for every minute, in 'window-totals'."""
     catalog = Catalog(spark, data_dir, deployment)
     sales, totals = catalog.stream("sales_transactions"), catalog.folder("window-totals")
-    return revenue_views.start_revenue_windows(sales, totals, catalog.launch, **settings).result()
+    return revenue_views.start_revenue_windows(sales, totals, catalog.launch, size, slide).result()
 
 
 def stream_revenue_watermarked(
     spark: SparkSession,
     data_dir: str,
     deployment: Deployment | None = None,
+    *,
     size: timedelta = MINUTE,
     watermark: timedelta = 2 * MINUTE,
 ) -> DataFrame:
-    """Keep revenue per minute with bounded state: a window is forgotten once the watermark has passed it."""
-    return stream_revenue_sliding(spark, data_dir, deployment, size=size, slide=size, watermark=watermark)
+    """Keep revenue per minute with bounded state: a window is forgotten once the watermark has passed it.
+
+    Sales for such a window are dropped, so this suits a job that runs for months on punctual input.
+    """
+    catalog = Catalog(spark, data_dir, deployment)
+    sales, totals = catalog.stream("sales_transactions"), catalog.folder("window-totals")
+    return revenue_views.start_revenue_windows(sales, totals, catalog.launch, size, watermark=watermark).result()
 
 
 def stream_top_products_hourly(
-    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, **settings: Any
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, count: int = 5
 ) -> DataFrame:
     """Keep each hour's best-selling products in 'top-products'."""
     catalog = Catalog(spark, data_dir, deployment)
     sales, lists = catalog.stream("sales_transactions"), catalog.folder("top-products")
-    return revenue_views.start_top_products(sales, lists, catalog.launch, **settings).result()
+    return revenue_views.start_top_products(sales, lists, catalog.launch, count).result()

@@ -5,33 +5,37 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.functions.times import utc_date
-from furrow.operators.columns import derive
+from furrow.catalog import Catalog, Deployment
 from furrow.operators.records import route_topic
-from furrow.operators.sales_records import sales_as_avro_records, sales_as_json_records
-from furrow.operators.time_ranges import time_range
+from furrow.operators.sales.records import sales_as_avro_records, sales_as_json_records
 from furrow.schemas import RECORD_ID, SALES
-from furrow.sources.catalog import Catalog, Deployment
-from furrow.sources.topics import Topic, header, with_source_position
-from furrow.streaming import loading, publishing
+from furrow.sources.topics import Topic, with_source_position
+from furrow.streaming import loading, monitoring, publishing
 from furrow.streaming.flows import run_sales_flow
 from furrow.streaming.summaries import SUMMARY_TOPIC
 
 _TABLE = "sales_transactions"
+_JSON_PREFIX = "sales-json-"
 
 
 def transactions_topic_to_table(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
-    """Insert the transaction topic into 'sales', a copy of the sales table; refused records go to 'quarantine'."""
+    """Insert the transaction topic into 'sales', a copy of the sales table; refused records go to 'quarantine'.
+
+    Prices are rounded to cents and each sale is stamped with the second of its arrival. To load a
+    table that already exists instead of a copy, give its location as that of 'sales'.
+    """
     catalog = Catalog(spark, data_dir, deployment)
-    target = catalog.table("sales", SALES)
-    target.create(catalog.read(_TABLE))
-    records = catalog.stream("transaction_records")
+    records, target = catalog.stream("transaction_records"), catalog.load_target("sales", copy_of=_TABLE)
     return loading.start_sales_load(records, target, catalog.table("quarantine"), catalog.launch).result()
 
 
 def sales_upsert_from_topic(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
-    """Merge new and corrected sales from the Avro topic into 'sales', a copy of the sales table."""
+    """Merge new and corrected sales from the Avro topic into 'sales', a copy of the sales table.
+
+    The version of a sale that arrived last wins. Records that the table cannot hold go to 'quarantine'.
+    """
     catalog = Catalog(spark, data_dir, deployment)
     target = loading.correctable_sales(catalog.folder("sales"), initial=catalog.read(_TABLE))
     records = catalog.stream("sales_avro_records")
@@ -42,30 +46,30 @@ def sales_table_snapshot(spark: SparkSession, data_dir: str, deployment: Deploym
     """Copy the sales table to 'snapshot', divided by date, and set the 'cursor' from which polling goes on."""
     catalog = Catalog(spark, data_dir, deployment)
     snapshot = catalog.folder("snapshot", partition_by=["sale_date"])
-    snapshot.replace(derive(catalog.read(_TABLE), sale_date=utc_date("ts")))
-    copy = snapshot.read()
-    _, newest = time_range(copy, "ts")
-    if newest is not None:
-        catalog.cursor().save(newest)
-    return copy
+    publishing.take_snapshot(catalog.read(_TABLE), snapshot, catalog.cursor())
+    return snapshot.read()
 
 
 def _publish(catalog: Catalog, topic: Topic, encode: Callable[[DataFrame], DataFrame], polls: int) -> DataFrame:
     table, every = catalog.table(_TABLE, SALES), catalog.launch.every
     cutoffs = publishing.backlog_cutoffs(table.read(), polls) if every is None else publishing.clock_cutoffs(every)
     publishing.publish_sales(table, topic, catalog.cursor(), encode, cutoffs)
-    ts = f"timestamp_micros(bigint({header('ts_micros')}))"
-    return derive(topic.read(), transaction_id=header("transaction_id"), ts=ts)
+    return publishing.with_sale_key(topic.read())
 
 
 def sales_table_to_json_topic(
     spark: SparkSession,
     data_dir: str,
     deployment: Deployment | None = None,
-    prefix: str = "sales-json-",
+    *,
+    prefix: str = _JSON_PREFIX,
     polls: int = 2,
 ) -> DataFrame:
-    """Poll the sales table and publish its new rows as JSON, to the topic named by `prefix` and the table."""
+    """Poll the sales table and publish its new rows as JSON, to the topic named by `prefix` and the table.
+
+    The rows beyond the saved 'cursor' are sent in `polls` portions, or without end if the deployment
+    says how often to look. Records have no key, and prices travel as base64 cents.
+    """
     catalog = Catalog(spark, data_dir, deployment)
     published = _publish(catalog, catalog.topic(route_topic(prefix, _TABLE), "string"), sales_as_json_records, polls)
     return published.select("transaction_id", "ts", "topic", "record_key", "payload")
@@ -75,20 +79,25 @@ def sales_table_to_avro_topic(
     spark: SparkSession,
     data_dir: str,
     deployment: Deployment | None = None,
+    *,
     prefix: str = "sales-",
     topic: str | None = "sales-transactions",
     polls: int = 2,
 ) -> DataFrame:
-    """Poll the sales table and publish its new rows as keyed Avro frames. `topic` overrides `prefix`."""
+    """Poll the sales table and publish its new rows as Avro frames keyed by transaction.
+
+    Polling works as for the JSON topic. Without `topic`, the name is made of `prefix` and the table.
+    """
     catalog = Catalog(spark, data_dir, deployment)
     published = _publish(catalog, catalog.topic(route_topic(prefix, _TABLE, topic)), sales_as_avro_records, polls)
-    return published.selectExpr("record_key", "ts", "topic", "hex(payload) AS payload_hex")
+    return published.select("record_key", "ts", "topic", F.hex("payload").alias("payload_hex"))
 
 
 def sales_topic_rekey(
     spark: SparkSession,
     data_dir: str,
     deployment: Deployment | None = None,
+    *,
     prefix: str = "sales-",
     table: str = _TABLE,
 ) -> DataFrame:
@@ -102,19 +111,23 @@ def sales_topic_rekey(
 def sales_flow_metrics(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Relay the JSON topic to 'delivered' and count its faults on the way, per batch in 'metrics' and in all."""
     catalog = Catalog(spark, data_dir, deployment)
-    delivered, metrics = catalog.table("delivered"), catalog.table("metrics", publishing.FLOW_METRICS)
+    delivered, metrics = catalog.table("delivered"), catalog.table("metrics", monitoring.FLOW_METRICS)
     records = catalog.stream("sales_json_records")
-    return publishing.start_flow_metrics(records, delivered, metrics, catalog.launch).result()
+    return monitoring.start_flow_metrics(records, delivered, metrics, catalog.launch).result()
 
 
 def sales_end_to_end(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
-    """The whole sales flow: transaction topic, 'sales' table, JSON topic, published revenue per category."""
+    """The whole sales flow: transaction topic, 'sales' table, JSON topic, published revenue per category.
+
+    The table is created if it is absent, and records that it refuses go to 'quarantine'. The published
+    totals equal those of the table, wherever the flow was interrupted.
+    """
     catalog = Catalog(spark, data_dir, deployment)
     return run_sales_flow(
-        catalog.stream("transaction_records"),
-        catalog.folder("sales", SALES),
-        catalog.table("quarantine"),
-        catalog.topic(route_topic("sales-json-", _TABLE), "string"),
-        catalog.topic(SUMMARY_TOPIC),
-        catalog.launch,
+        transactions=catalog.stream("transaction_records"),
+        table=catalog.folder("sales", SALES),
+        quarantine=catalog.table("quarantine"),
+        sales=catalog.topic(route_topic(_JSON_PREFIX, _TABLE), "string"),
+        summary=catalog.topic(SUMMARY_TOPIC),
+        launch=catalog.launch,
     )

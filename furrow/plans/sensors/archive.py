@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from typing import Any
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.operators import sensor_rollups, sensor_series
-from furrow.operators.revenue import line_revenue
-from furrow.sources.catalog import Catalog, Deployment, read_input
+from furrow.catalog import Catalog, Deployment, read_input
+from furrow.functions.times import HOUR, MINUTE
+from furrow.operators.sales.revenue import line_revenue
+from furrow.operators.sensors import rollups, series
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,46 +20,61 @@ def sensor_hourly_rollup(spark: SparkSession, data_dir: str, deployment: Deploym
     """Write 'hourly-readings', one row per sensor and hour, for reports that need no single readings."""
     catalog = Catalog(spark, data_dir, deployment)
     table = catalog.folder("hourly-readings")
-    table.replace(sensor_rollups.hourly_rollup(catalog.read("sensor_readings")))
+    table.replace(rollups.hourly_rollup(catalog.read("sensor_readings")))
     return table.read()
 
 
 def alerts_and_sales_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot and dry sensors beside the shop's sales, hour by hour, to see whether weather moves trade."""
     sales = line_revenue(read_input(spark, data_dir, "sales_transactions"))
-    return sensor_rollups.alerts_beside_sales(_readings(spark, data_dir), sales)
+    return rollups.alerts_beside_sales(_readings(spark, data_dir), sales)
 
 
 def sensor_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stretch of consecutive alerts, with its extremes and the time of recovery."""
-    return sensor_series.alert_episodes(_readings(spark, data_dir))
+    """Each stretch of consecutive alerts, with its extremes and the time of recovery.
 
+    Only a calm reading ends an episode; a pause in reporting does not.
+    """
+    return series.alert_episodes(_readings(spark, data_dir))
 
-def sensor_daily_exposure(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
-    """For how long each field was too hot or too dry on each day."""
-    return sensor_series.daily_exposure(_readings(spark, data_dir), **settings)
 
+def sensor_daily_exposure(spark: SparkSession, data_dir: str, *, max_hold: timedelta = HOUR) -> DataFrame:
+    """For how long each field was too hot or too dry on each day.
 
-def sensor_reporting_gaps(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+    Time is measured instead of readings being counted, so sensors that report at different rates compare.
+    """
+    return series.daily_exposure(_readings(spark, data_dir), max_hold)
+
+
+def sensor_reporting_gaps(
+    spark: SparkSession, data_dir: str, *, factor: float = 3, min_gap: timedelta = 10 * MINUTE
+) -> DataFrame:
     """Outages, judged against each sensor's own reporting rhythm."""
-    return sensor_series.reporting_gaps(_readings(spark, data_dir), **settings)
+    return series.reporting_gaps(_readings(spark, data_dir), factor, min_gap)
 
 
-def sensor_stuck_probes(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def sensor_stuck_probes(
+    spark: SparkSession, data_dir: str, *, min_readings: int = 4, min_duration: timedelta = HOUR
+) -> DataFrame:
     """Periods in which a probe's temperature did not move at all, so that it could not have alerted."""
-    return sensor_series.stuck_probes(_readings(spark, data_dir), **settings)
+    return series.stuck_probes(_readings(spark, data_dir), min_readings, min_duration)
 
 
-def sensor_spikes(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def sensor_spikes(spark: SparkSession, data_dir: str, *, min_jump: float = 5.0) -> DataFrame:
     """Isolated jumps in temperature, and which of them raised a false heat alert."""
-    return sensor_series.spikes(_readings(spark, data_dir), **settings)
+    return series.spikes(_readings(spark, data_dir), min_jump)
+
 
+def sensor_resample(
+    spark: SparkSession, data_dir: str, *, step: timedelta = 15 * MINUTE, max_gap: timedelta = 2 * HOUR
+) -> DataFrame:
+    """All sensors on one regular time grid, so that they can be compared.
 
-def sensor_resample(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
-    """All sensors on one regular time grid, so that they can be compared."""
-    return sensor_series.resample(_readings(spark, data_dir), **settings)
+    Pauses of up to `max_gap` are bridged by a straight line; longer ones stay empty.
+    """
+    return series.resample(_readings(spark, data_dir), step, max_gap)
 
 
-def sensor_smoothed_alerts(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def sensor_smoothed_alerts(spark: SparkSession, data_dir: str, *, weight: float = 0.25) -> DataFrame:
     """The alert rule on exponentially smoothed measures, which noise sets off less often."""
-    return sensor_series.smoothed_alerts(_readings(spark, data_dir), **settings)
+    return series.smoothed_alerts(_readings(spark, data_dir), weight)

@@ -1,25 +1,35 @@
-"""Jobs that follow the telemetry as a stream."""
+"""Jobs that follow the telemetry as a stream. None of them drops a reading for being late."""
 
 from __future__ import annotations
 
-from typing import Any
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrow.catalog import Catalog, Deployment
+from furrow.functions.readings import MAX_TEMPERATURE, MIN_HUMIDITY
+from furrow.functions.times import HOUR, MINUTE
 from furrow.schemas import RAW_READINGS
-from furrow.sources.catalog import Catalog, Deployment
 from furrow.streaming import incidents, sensors
 
 _INPUT = "sensor_telemetry"
 
 
 def sensor_alert_stream(
-    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, **settings: Any
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    max_temperature: float = MAX_TEMPERATURE,
+    min_humidity: float = MIN_HUMIDITY,
 ) -> DataFrame:
-    """Publish every reading that is too hot or too dry to the alert topic."""
+    """Publish every reading that is too hot or too dry to 'sensor-alerts'.
+
+    An alert is the reading itself, as JSON keyed by sensor. The device's own status plays no part.
+    """
     catalog = Catalog(spark, data_dir, deployment)
     alerts = catalog.topic(sensors.ALERT_TOPIC, "string")
-    return sensors.start_alerts(catalog.stream(_INPUT), alerts, catalog.launch, **settings).result()
+    return sensors.start_alerts(catalog.stream(_INPUT), alerts, catalog.launch, max_temperature, min_humidity).result()
 
 
 def stream_sensor_dedup(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
@@ -37,46 +47,48 @@ def stream_sensor_latest_state(spark: SparkSession, data_dir: str, deployment: D
 
 
 def stream_baseline_deviation(
-    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, **settings: Any
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, max_z: float = 4.0
 ) -> DataFrame:
     """Append to 'deviations' the temperatures that the archive shows to be unusual for that sensor and hour."""
     catalog = Catalog(spark, data_dir, deployment)
     archive, output = catalog.read("sensor_readings"), catalog.table("deviations", sensors.DEVIATIONS)
-    job = sensors.start_baseline_deviations(catalog.stream(_INPUT), archive, output, catalog.launch, **settings)
-    return job.result()
+    return sensors.start_baseline_deviations(catalog.stream(_INPUT), archive, output, catalog.launch, max_z).result()
 
 
 def stream_alert_sessions(
-    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, **settings: Any
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, gap: timedelta = 30 * MINUTE
 ) -> DataFrame:
     """Keep 'sessions': each sensor's alerts grouped into incidents that end after a quiet half hour."""
     catalog = Catalog(spark, data_dir, deployment)
     output = catalog.folder("sessions")
-    return incidents.start_alert_sessions(catalog.stream(_INPUT), output, catalog.launch, **settings).result()
+    return incidents.start_alert_sessions(catalog.stream(_INPUT), output, catalog.launch, gap).result()
 
 
 def stream_alert_cooldown(
-    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, **settings: Any
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, cooldown: timedelta = HOUR
 ) -> DataFrame:
     """Keep 'notifications': at most one per sensor and hour, with the number of alerts behind each."""
     catalog = Catalog(spark, data_dir, deployment)
     output = catalog.folder("notifications")
-    return incidents.start_alert_cooldown(catalog.stream(_INPUT), output, catalog.launch, **settings).result()
+    return incidents.start_alert_cooldown(catalog.stream(_INPUT), output, catalog.launch, cooldown).result()
 
 
 def stream_silent_sensors(
-    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, **settings: Any
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, silence: timedelta = 2 * HOUR
 ) -> DataFrame:
-    """Keep 'silences': a notice for every sensor that went quiet for two hours, and when it came back."""
+    """Keep 'silences': a notice for every sensor that went quiet for two hours, and when it came back.
+
+    Time is told by the arrivals of the whole fleet, so a sensor that never reports again is noticed too.
+    """
     catalog = Catalog(spark, data_dir, deployment)
     output = catalog.folder("silences")
-    return incidents.start_silence_notices(catalog.stream(_INPUT), output, catalog.launch, **settings).result()
+    return incidents.start_silence_notices(catalog.stream(_INPUT), output, catalog.launch, silence).result()
 
 
 def stream_alert_confirmation(
-    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, **settings: Any
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, within: timedelta = 30 * MINUTE
 ) -> DataFrame:
     """Keep 'confirmations': every alert, with the critical status by which the device bore it out, if any."""
     catalog = Catalog(spark, data_dir, deployment)
     output = catalog.folder("confirmations")
-    return incidents.start_alert_confirmation(catalog.stream(_INPUT), output, catalog.launch, **settings).result()
+    return incidents.start_alert_confirmation(catalog.stream(_INPUT), output, catalog.launch, within).result()

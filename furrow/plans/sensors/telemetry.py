@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.operators import alerts, telemetry_quality
+from furrow.catalog import read_input
 from furrow.operators.constraints import check_constraints
-from furrow.operators.sketches import sensor_quantiles
+from furrow.operators.sensors import alerts, quality, rollups
 from furrow.schemas import READING_RULES
-from furrow.sources.catalog import read_input
 
 
 def _telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +23,12 @@ def sensor_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of missing and impossible values per field, to notice a producer going wrong."""
-    return telemetry_quality.quality_profile(_telemetry(spark, data_dir))
+    return quality.quality_profile(_telemetry(spark, data_dir))
 
 
 def telemetry_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order readings arrive, as a basis for choosing a watermark."""
-    return telemetry_quality.lateness_profile(_telemetry(spark, data_dir))
+    return quality.lateness_profile(_telemetry(spark, data_dir))
 
 
 def sensor_status_vs_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +36,17 @@ def sensor_status_vs_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.status_vs_alerts(_telemetry(spark, data_dir))
 
 
-def alert_threshold_sweep(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def alert_threshold_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_temperatures: Sequence[float] = range(30, 41),
+    min_humidities: Sequence[float] = (10, 15, 20, 25, 30),
+) -> DataFrame:
     """How many alerts and sensors a grid of other limits would give, for tuning the alert rule."""
-    return alerts.threshold_sweep(_telemetry(spark, data_dir), **settings)
+    return alerts.threshold_sweep(_telemetry(spark, data_dir), max_temperatures, min_humidities)
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's low, middle and high values, from which limits of its own can be set."""
-    return sensor_quantiles(_telemetry(spark, data_dir))
+    return rollups.sensor_quantiles(_telemetry(spark, data_dir))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from furrow.catalog import Catalog, Deployment, read_input
+from furrow.functions.readings import MAX_TEMPERATURE, MIN_HUMIDITY
 from furrow.operators.records import compact_records
-from furrow.operators.sensor_records import READING_COLUMNS, avro_readings
-from furrow.schemas import READING_RULES, READINGS, RECORD_ID
-from furrow.sources.catalog import Catalog, Deployment, read_input
+from furrow.operators.sensors.records import avro_readings
+from furrow.schemas import READING_COLUMNS, READING_RULES, RECORD_ID
 from furrow.streaming.flows import TRACED_READINGS, start_sensor_flow
 from furrow.streaming.loading import quarantine_schema, start_reading_load
 from furrow.streaming.publishing import publish_readings
@@ -26,14 +26,18 @@ def sensor_avro_publish(
     spark: SparkSession,
     data_dir: str,
     deployment: Deployment | None = None,
+    *,
     topic: str = "sensor-telemetry",
     delivery: str = "telemetry",
 ) -> DataFrame:
-    """Publish the telemetry as keyed Avro frames, once per `delivery`; incomplete readings go to 'rejects'."""
+    """Publish the telemetry as keyed Avro frames; incomplete readings go to 'rejects'.
+
+    `delivery` names this set of readings. Running the job again with the same name publishes nothing twice.
+    """
     catalog = Catalog(spark, data_dir, deployment)
     target = catalog.topic(topic)
     publish_readings(catalog.read("sensor_telemetry"), target, catalog.table("rejects"), delivery)
-    return target.read().selectExpr("topic", "record_key", "arrived_at", "hex(payload) AS payload_hex")
+    return target.read().select("topic", "record_key", "arrived_at", F.hex("payload").alias("payload_hex"))
 
 
 def sensor_topic_compaction(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
@@ -41,28 +45,40 @@ def sensor_topic_compaction(spark: SparkSession, data_dir: str, deployment: Depl
     catalog = Catalog(spark, data_dir, deployment)
     compacted = catalog.folder("compacted")
     compacted.replace(compact_records(catalog.read("sensor_records")))
-    return compacted.read().selectExpr("record_key", *RECORD_ID, "arrived_at", "hex(payload) AS payload_hex")
+    return compacted.read().select("record_key", *RECORD_ID, "arrived_at", F.hex("payload").alias("payload_hex"))
 
 
 def sensor_topic_to_table(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
-    """Insert the sensor topic into 'archive', a copy of the readings table; refused records go to 'quarantine'."""
+    """Insert the sensor topic into 'archive', a copy of the readings table; refused records go to 'quarantine'.
+
+    Implausible values are stored; only what the table's types and key cannot hold is refused. If
+    'archive' is given a location, the table there must already exist with the right columns.
+    """
     catalog = Catalog(spark, data_dir, deployment)
-    archive = catalog.table("archive", READINGS)
-    archive.create(catalog.read("sensor_readings"))
-    records = catalog.stream("sensor_records")
+    records, archive = catalog.stream("sensor_records"), catalog.load_target("archive", copy_of="sensor_readings")
     return start_reading_load(records, archive, catalog.table("quarantine"), catalog.launch).result()
 
 
 def sensor_archive_and_alerts(
-    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, **settings: Any
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    max_temperature: float = MAX_TEMPERATURE,
+    min_humidity: float = MIN_HUMIDITY,
 ) -> DataFrame:
-    """The whole sensor flow: decode the topic, fill the 'archive', publish alerts, and tell what went where."""
+    """The whole sensor flow: decode the topic, fill the 'archive', publish alerts, and tell what went where.
+
+    A reading that the archive refuses goes to 'quarantine', but still raises its alert.
+    """
     catalog = Catalog(spark, data_dir, deployment)
-    return start_sensor_flow(
-        catalog.stream("sensor_records"),
-        catalog.table("archive", TRACED_READINGS),
-        catalog.topic(ALERT_TOPIC, "string"),
-        catalog.table("quarantine", quarantine_schema(READING_RULES)),
-        catalog.launch,
-        **settings,
-    ).result()
+    job = start_sensor_flow(
+        records=catalog.stream("sensor_records"),
+        archive=catalog.table("archive", TRACED_READINGS),
+        alerts=catalog.topic(ALERT_TOPIC, "string"),
+        quarantine=catalog.table("quarantine", quarantine_schema(READING_RULES)),
+        launch=catalog.launch,
+        max_temperature=max_temperature,
+        min_humidity=min_humidity,
+    )
+    return job.result()

@@ -4,23 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
-SALES = (
-    "transaction_id string, product_id string, category string, "
-    "quantity int, price decimal(10,2), ts timestamp"
-)
+from pyspark.sql.types import DataType, StructType
+
+PRICE = "decimal(10,2)"
+MONEY = "decimal(38,2)"
+
+SALES = f"transaction_id string, product_id string, category string, quantity int, price {PRICE}, ts timestamp"
+SALE_COLUMNS = ("transaction_id", "product_id", "category", "quantity", "price", "ts")
+PRICE_OVERRIDES = f"price_text string, price {PRICE}"
+
+# The archive stores humidity as a whole number; devices send it as a float.
 READINGS = "sensor_id string, temperature float, humidity int, status string, ts_ms bigint"
 RAW_READINGS = "sensor_id string, temperature float, humidity float, status string, ts_ms bigint"
+READING_COLUMNS = ("sensor_id", "temperature", "humidity", "status", "ts_ms")
 TELEMETRY = f"{RAW_READINGS}, arrived_at timestamp"
-PRICE_OVERRIDES = "price_text string, price decimal(10,2)"
 
 # Where a record stands in its topic, and the order in which records count as received.
 POSITION = "partition_id bigint, record_offset bigint, arrived_at timestamp"
 RECORD_ID = ("partition_id", "record_offset")
-ARRIVAL_ORDER = ("arrived_at", "partition_id", "record_offset")
-
-PRICE = "decimal(10,2)"
-MONEY = "decimal(38,2)"
+ARRIVAL_ORDER = ("arrived_at", *RECORD_ID)
+RECORD_COLUMNS = (*RECORD_ID, "arrived_at", "record_key", "payload")
 
 # The shop's main categories and the statuses that a device can report.
 CATEGORIES = ("fertilizers", "seeds", "pesticides", "equipment", "supplies", "soil")
@@ -40,22 +45,23 @@ class TableRules:
     def primary_key(self) -> list[str]:
         return [self.id_column, self.time_column]
 
+    @cached_property
+    def column_types(self) -> dict[str, DataType]:
+        return {field.name: field.dataType for field in StructType.fromDDL(self.schema)}
+
 
-SALES_RULES = TableRules(
-    SALES, "transaction_id", "ts", {"transaction_id": 50, "product_id": 50, "category": 100}
-)
+SALES_RULES = TableRules(SALES, "transaction_id", "ts", {"transaction_id": 50, "product_id": 50, "category": 100})
 READING_RULES = TableRules(READINGS, "sensor_id", "ts_ms", {"sensor_id": 50, "status": 20})
 
 # A layout lists the fields of a flat Avro record, in order, with their primitive types.
 AvroLayout = Mapping[str, str]
 
 _SALE_FIELDS = {"transaction_id": "string", "product_id": "string", "category": "string", "quantity": "int"}
-_PROBE_FIELDS = {"sensor_id": "string", "temperature": "float"}
 
 # The layouts in use on each topic, by schema id.
 READING_LAYOUTS: Mapping[int, AvroLayout] = {
-    1: {**_PROBE_FIELDS, "humidity": "float", "status": "string", "timestamp": "long"},
-    2: {**_PROBE_FIELDS, "humidity": "int", "status": "string", "timestamp": "long"},
+    1: {"sensor_id": "string", "temperature": "float", "humidity": "float", "status": "string", "timestamp": "long"},
+    2: {"sensor_id": "string", "temperature": "float", "humidity": "int", "status": "string", "timestamp": "long"},
 }
 TRANSACTION_LAYOUTS: Mapping[int, AvroLayout] = {3: {**_SALE_FIELDS, "price": "float"}}
 SALE_LAYOUTS: Mapping[int, AvroLayout] = {

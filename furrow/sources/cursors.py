@@ -6,9 +6,10 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from furrow.functions.times import from_micros, instant, micros
-from furrow.operators.time_ranges import time_range
+from furrow.operators.time_ranges import incremental_scan, time_range
 from furrow.sources.files import Folder
 
 
@@ -48,13 +49,6 @@ class Cursor:
             self.unfinished = from_micros(int(upto))
 
 
-def incremental_scan(rows: DataFrame, column: str, after: datetime | None, before: datetime | None) -> DataFrame:
-    """The rows with `after` < `column` < `before`, as filters that reach the source. None is no bound."""
-    if after is not None:
-        rows = rows.where(f"{column} > {instant(after)}")
-    return rows if before is None else rows.where(f"{column} < {instant(before)}")
-
-
 def poll(
     rows: DataFrame, column: str, cursor: Cursor, before: datetime | None, write: Callable[[DataFrame, str], None]
 ) -> None:
@@ -65,7 +59,7 @@ def poll(
     """
 
     def write_upto(upto: datetime) -> None:
-        new_rows = incremental_scan(rows, column, cursor.saved, None).where(f"{column} <= {instant(upto)}")
+        new_rows = incremental_scan(rows, column, cursor.saved, None).where(F.col(column) <= instant(upto))
         write(new_rows, f"upto-{micros(upto)}")
         cursor.save(upto)
 

@@ -10,21 +10,27 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._new_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def is_file(self) -> bool:
-        return self._files.isFile(self._root)
+    def file_size(self) -> int | None:
+        """The size in bytes if the location turns out to be a single file, else None."""
+        return self._files.getFileStatus(self._root).getLen() if self._files.isFile(self._root) else None
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without those that Spark treats as hidden."""
         if not self._files.exists(self._root):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
+        # Joining the paths in the JVM saves several calls from Python for every entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._root))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def create(self) -> None:
+        """Create the folder and its parents unless they exist."""
         self._files.mkdirs(self._root)
 
     def touch(self, name: str) -> None:
@@ -32,5 +38,6 @@ class Folder:
         self._files.createNewFile(self._new_path(self._root, name))
 
     def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of the folder another name."""
         if not self._files.rename(self._new_path(self._root, name), self._new_path(self._root, new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")

@@ -7,10 +7,12 @@ the work is divided or retried.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.functions.sql import literal, literals
+from furrow.functions.readings import HUMIDITY_RANGE, TEMPERATURE_RANGE
 from furrow.schemas import CATEGORIES, STATUSES
 
 _ROWS_PER_TASK = 5_000_000
@@ -20,32 +22,34 @@ _ROWS_PER_TASK = 5_000_000
 _FLOAT_STEPS_PER_UNIT = 2**16
 
 
+@dataclass(frozen=True)
 class _Draws:
-    """Independent uniform draws, one SQL select item per column. Upper bounds are excluded."""
+    """Independent uniform draws, each named after its column. Upper bounds are excluded."""
 
-    def __init__(self, seed: int) -> None:
-        self._seed = seed
+    seed: int
 
-    def bits(self, stream: str) -> str:
-        return f"xxhash64({self._seed}L, {literal(stream)}, row_no)"
+    def bits(self, name: str) -> Column:
+        return F.xxhash64(F.lit(self.seed).cast("long"), F.lit(name), "row_no").alias(name)
 
-    def below(self, stream: str, count: int) -> str:
-        return f"pmod({self.bits(stream)}, {count}L)"
+    def whole(self, name: str, low: int, high: int, sql_type: str = "long") -> Column:
+        return (F.pmod(self.bits(name), F.lit(high - low)) + low).cast(sql_type).alias(name)
 
-    def whole(self, column: str, low: int, high: int, sql_type: str) -> str:
-        return f"CAST({low}L + {self.below(column, high - low)} AS {sql_type}) AS {column}"
+    def fractional(self, name: str, low: int, high: int) -> Column:
+        steps = self.whole(name, low * _FLOAT_STEPS_PER_UNIT, high * _FLOAT_STEPS_PER_UNIT)
+        return (steps / _FLOAT_STEPS_PER_UNIT).cast("float").alias(name)
 
-    def fractional(self, column: str, low: int, high: int) -> str:
-        steps = self.below(column, (high - low) * _FLOAT_STEPS_PER_UNIT)
-        return f"float({low} + {steps} / {_FLOAT_STEPS_PER_UNIT}) AS {column}"
+    def choice(self, name: str, options: Sequence[str]) -> Column:
+        return F.get(F.lit(list(options)), self.whole(name, 0, len(options), "int")).alias(name)
 
-    def choice(self, column: str, options: Sequence[str]) -> str:
-        return f"array({literals(options)})[int({self.below(column, len(options))})] AS {column}"
-
-    def code(self, column: str, prefix: str, digits: int) -> str:
+    def code(self, name: str, prefix: str, digits: int) -> Column:
         """`prefix` and digits from 1 to 9: a number in base nine with one added to each digit."""
-        base_nine = f"bigint(conv({self.below(column, 9**digits)}, 10, 9))"
-        return f"concat({literal(prefix)}, {base_nine} + {'1' * digits}) AS {column}"
+        base_nine = F.conv(self.whole(name, 0, 9**digits, "string"), 10, 9).cast("long")
+        return F.concat(F.lit(prefix), (base_nine + int("1" * digits)).cast("string")).alias(name)
+
+    def ascii_text(self, name: str, max_length: int) -> Column:
+        """Up to `max_length` ASCII characters, control characters included."""
+        characters = (F.chr(self.whole(f"{name} {index}", 0, 128)) for index in range(max_length))
+        return F.left(F.concat(*characters), self.whole(name, 0, max_length + 1, "int")).alias(name)
 
 
 def _row_numbers(spark: SparkSession, count: int) -> DataFrame:
@@ -56,10 +60,10 @@ def _row_numbers(spark: SparkSession, count: int) -> DataFrame:
 def synth_sales(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
     """Sales that follow the shop's id patterns and value ranges."""
     draw = _Draws(seed)
-    return _row_numbers(spark, count).selectExpr(
+    return _row_numbers(spark, count).select(
         "row_no",
-        draw.code("transaction_id", "tx", 5),
-        draw.code("product_id", "prod_", 3),
+        draw.code("transaction_id", "tx", digits=5),
+        draw.code("product_id", "prod_", digits=3),
         draw.choice("category", CATEGORIES),
         draw.whole("quantity", 1, 10, "int"),
         draw.fractional("price", 10, 200),
@@ -69,29 +73,24 @@ def synth_sales(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
 def synth_sensors(spark: SparkSession, count: int, first_ms: int, last_ms: int, seed: int = 0) -> DataFrame:
     """Readings within the probes' ranges, timed from `first_ms` to `last_ms` inclusive."""
     draw = _Draws(seed)
-    return _row_numbers(spark, count).selectExpr(
+    return _row_numbers(spark, count).select(
         "row_no",
-        draw.code("sensor_id", "sensor_", 3),
-        draw.fractional("temperature", -10, 50),
-        draw.whole("humidity", 10, 90, "float"),
+        draw.code("sensor_id", "sensor_", digits=3),
+        draw.fractional("temperature", *TEMPERATURE_RANGE),
+        draw.whole("humidity", *HUMIDITY_RANGE, "float"),
         draw.choice("status", STATUSES),
-        draw.whole("ts_ms", first_ms, last_ms + 1, "bigint"),
+        draw.whole("ts_ms", first_ms, last_ms + 1),
     )
 
 
 def synth_junk_sensors(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
     """Readings that have the right types and nothing else, as a producer without value rules sends them."""
     draw = _Draws(seed)
-
-    def text(column: str) -> str:
-        characters = ", ".join(f"chr({draw.below(f'{column} {index}', 128)})" for index in range(16))
-        return f"left(concat({characters}), int({draw.below(column, 17)})) AS {column}"
-
-    return _row_numbers(spark, count).selectExpr(
+    return _row_numbers(spark, count).select(
         "row_no",
-        text("sensor_id"),
+        draw.ascii_text("sensor_id", max_length=16),
         draw.fractional("temperature", 0, 1),
         draw.whole("humidity", -(2**31), 2**31, "float"),
-        text("status"),
-        f"{draw.bits('ts_ms')} AS ts_ms",
+        draw.ascii_text("status", max_length=16),
+        draw.bits("ts_ms"),
     )

@@ -1,24 +1,21 @@
-"""Parquet tables that a retried or replayed write cannot corrupt."""
+"""Parquet outputs that a retried or replayed write cannot corrupt."""
 
 from __future__ import annotations
 
 import time
 import uuid
 from collections.abc import Mapping, Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow.operators.columns import derive, empty_frame, schema_of
-from furrow.operators.joins import without_key_in
-from furrow.operators.ranking import last_rows
-from furrow.session import set_defaults
+from furrow.operators.columns import empty_frame, schema_of
+from furrow.session import preferring
 from furrow.sources.files import Folder
 
-_COMMIT_PREFIX = "commit="
-_TIME_DIGITS = 16
+_COMMIT_COLUMN = "commit"
 _FULL_COPY = "full"
 
 # Spark's default, INT96, has no statistics, so a filter on time could skip no data.
@@ -28,7 +25,8 @@ _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 class Table(Protocol):
     """What the jobs need of a table, be it a folder or a table in a database."""
 
-    def exists(self) -> bool: ...
+    def exists(self) -> bool:
+        """Whether the table has been created."""
 
     def stored_schema(self) -> StructType:
         """The columns that the table really has."""
@@ -36,12 +34,31 @@ class Table(Protocol):
     def create(self, rows: DataFrame) -> None:
         """Create the table with these rows, unless it exists."""
 
-    def read(self) -> DataFrame: ...
+    def read(self) -> DataFrame:
+        """All rows."""
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows. A retry of the same write passes the same `label`."""
 
 
+class Commit(NamedTuple):
+    """A finished write: when it was made, in epoch microseconds, and under which label."""
+
+    time: int
+    label: str
+
+    @property
+    def folder_name(self) -> str:
+        """The name has the form of a partition folder, so any Parquet reader can read the table."""
+        return f"{_COMMIT_COLUMN}={self.time}_{self.label}"
+
+    @classmethod
+    def from_folder_name(cls, name: str) -> Commit | None:
+        column, _, value = name.partition("=")
+        micros, _, label = value.partition("_")
+        return cls(int(micros), label) if column == _COMMIT_COLUMN else None
+
+
 class ParquetTable:
     """A folder with one subfolder per write. Plain Parquet files and folders can be read too.
 
@@ -54,48 +71,50 @@ class ParquetTable:
         self, spark: SparkSession, path: str, schema: str | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         self.spark = spark
-        self.schema = schema
-        self._folder = Folder(spark, path)
+        self.folder = Folder(spark, path)
+        self._schema = schema
         self._partition_by = partition_by
 
     @property
     def path(self) -> str:
-        return self._folder.path
+        return self.folder.path
 
     def exists(self) -> bool:
-        return bool(self._folder.names())
+        return bool(self.folder.names())
 
     def stored_schema(self) -> StructType:
-        return self._scan(self.live_commits(), schema=None).drop("commit").schema
+        return self._scan(self.live_commits(), schema=None).drop(_COMMIT_COLUMN).schema
 
-    def commits(self) -> list[str]:
-        """The subfolders of all finished writes, oldest first."""
-        return [name for name in self._folder.names() if name.startswith(_COMMIT_PREFIX)]
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        return sorted(filter(None, map(Commit.from_folder_name, self.folder.names())))
 
-    def live_commits(self) -> list[str]:
+    def live_commits(self) -> list[Commit]:
         """The commits from the last full copy on. A retention job may remove the others."""
         commits = self.commits()
-        full_copies = [index for index, name in enumerate(commits) if _label_of(name) == _FULL_COPY]
+        full_copies = [index for index, commit in enumerate(commits) if commit.label == _FULL_COPY]
         return commits[max(full_copies, default=0) :]
 
     def read(self) -> DataFrame:
         """The rows as of this call; later writes do not show up in the DataFrame."""
-        return self._scan(self.live_commits(), self.schema).drop("commit")
+        return self._scan(self.live_commits(), self._schema).drop(_COMMIT_COLUMN)
 
-    def read_commits(self, commits: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the live or the given commits with `committed_at`, which rises with every write."""
-        commits = self.live_commits() if commits is None else commits
+    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of the given commits with `committed_at`, which rises with every write."""
         if not commits:
-            return derive(self.read().limit(0), committed_at="timestamp(NULL)")
-        committed_at = f"timestamp_micros(bigint(left(commit, {_TIME_DIGITS})))"
-        return derive(self._scan(commits, self.schema), committed_at=committed_at).drop("commit")
+            schema = self._schema or schema_of(self.read())
+            return empty_frame(self.spark, f"{schema}, committed_at timestamp")
+        committed_at = F.timestamp_micros(F.substring_index(_COMMIT_COLUMN, "_", 1).cast("long"))
+        return self._scan(commits, self._schema).withColumn("committed_at", committed_at).drop(_COMMIT_COLUMN)
 
     def read_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
         """Follow an append-only table as a stream."""
-        parent, slash, name = self.path.rpartition("/")
-        # The file source takes folders and patterns, so a single file is given as a pattern.
-        path = f"{parent}{slash}{{{name}}}" if self._folder.is_file() else self.path
-        reader = self.spark.readStream.schema(self.schema or self.stored_schema())
+        path = self.path
+        if self.folder.file_size() is not None:
+            # The file source takes folders and patterns, so a single file is given as a pattern.
+            parent, slash, name = path.rpartition("/")
+            path = f"{parent}{slash}{{{name}}}"
+        reader = self.spark.readStream.schema(self._schema or self.stored_schema())
         return reader.options(recursiveFileLookup="true", **(options or {})).parquet(path)
 
     def create(self, rows: DataFrame) -> None:
@@ -106,7 +125,7 @@ class ParquetTable:
         """Add rows, unless a write with this label has already finished."""
         if label == _FULL_COPY:
             raise ValueError(f"the label {label!r} is reserved")
-        if label in map(_label_of, self.commits()):
+        if any(commit.label == label for commit in self.commits()):
             # A stateful stream saves its state only when its output has been consumed.
             rows.write.format("noop").mode("append").save()
         else:
@@ -117,72 +136,22 @@ class ParquetTable:
         self._commit(rows, _FULL_COPY)
 
     def _commit(self, rows: DataFrame, label: str) -> None:
-        names = self._folder.names()
-        if not all(name.startswith(_COMMIT_PREFIX) for name in names):
+        earlier = [Commit.from_folder_name(name) for name in self.folder.names()]
+        if None in earlier:
             raise ValueError(f"{self.path} holds other files; copy them into a new table with create()")
-        set_defaults(rows.sparkSession, _WRITE_SETTINGS)
         staged = f"_staged-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{staged}")
-        now = max([time.time_ns() // 1000, *(_time_of(name) + 1 for name in names[-1:])])
-        self._folder.rename(staged, f"{_COMMIT_PREFIX}{now:0{_TIME_DIGITS}}_{label}")
-        self.schema = self.schema or schema_of(rows)
-
-    def _scan(self, commits: Sequence[str], schema: str | None) -> DataFrame:
+        with preferring(rows.sparkSession, _WRITE_SETTINGS):
+            rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{staged}")
+        # Commits keep their order even if the clock is set back.
+        now = max([time.time_ns() // 1000, *(commit.time + 1 for commit in earlier)])
+        self.folder.rename(staged, Commit(now, label).folder_name)
+        self._schema = self._schema or schema_of(rows)
+
+    def _scan(self, commits: Sequence[Commit], schema: str | None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         if commits:
-            return reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in commits))
+            folders = (f"{self.path}/{commit.folder_name}" for commit in commits)
+            return reader.option("basePath", self.path).parquet(*folders)
         if schema and not self.exists():
             return empty_frame(self.spark, schema)
         return reader.parquet(self.path)
-
-
-def _time_of(commit: str) -> int:
-    return int(commit.removeprefix(_COMMIT_PREFIX)[:_TIME_DIGITS])
-
-
-def _label_of(commit: str) -> str:
-    return commit.partition("_")[2]
-
-
-class KeyedTable:
-    """One current row per key, kept as a log of changes so that a write costs only what it changes.
-
-    Reading picks each key's newest change. Every `compact_every` writes, the current rows are stored
-    as a full copy, which keeps reads short.
-    """
-
-    def __init__(self, log: ParquetTable, keys: Sequence[str], schema: str, compact_every: int = 100) -> None:
-        self._log = ParquetTable(log.spark, log.path, f"{schema}, is_deleted boolean")
-        self._keys = list(keys)
-        self._compact_every = compact_every
-
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with rows of distinct keys, unless it exists."""
-        self._log.create(derive(rows, is_deleted="false"))
-
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files."""
-        commits = self._log.live_commits()
-        rows = self._log.read_commits(commits[:1])
-        if commits[1:]:
-            changes = self._log.read_commits(commits[1:])
-            newest = last_rows(changes, self._keys, ["committed_at"]) if commits[2:] else changes
-            rows = without_key_in(rows, changes, self._keys).unionByName(newest)
-        return rows.where("NOT is_deleted").drop("is_deleted", "committed_at")
-
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert or update rows of distinct keys, once per label."""
-        self._write(derive(rows, is_deleted="false"), label)
-
-    def revise(self, before: DataFrame, after: DataFrame, label: str) -> None:
-        """Put `after` in the place of the stored rows `before`, writing only what differs."""
-        old = before.selectExpr("struct(*) AS _old")
-        new = after.select(F.struct(*before.columns).alias("_new"))
-        same_key = " AND ".join(f"_old.{key} <=> _new.{key}" for key in self._keys)
-        changed = new.join(old, F.expr(same_key), "full").where("NOT (_old <=> _new)")
-        self._write(changed.selectExpr("inline(array(coalesce(_new, _old)))", "_new IS NULL AS is_deleted"), label)
-
-    def _write(self, changes: DataFrame, label: str) -> None:
-        self._log.append(changes, label)
-        if len(self._log.live_commits()) > self._compact_every:
-            self._log.replace(derive(self.read(), is_deleted="false"))

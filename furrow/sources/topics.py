@@ -9,39 +9,44 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.functions.sql import literal
-from furrow.operators.columns import derive
 from furrow.schemas import POSITION, RECORD_ID
-from furrow.sources.files import Folder
 from furrow.sources.tables import ParquetTable
 
-RECORD_COLUMNS = ("partition_id", "record_offset", "arrived_at", "record_key", "payload")
-
 _HEADERS = "array<struct<key: string, value: binary>>"
+
+# `monotonically_increasing_id` counts a task's rows in its low 33 bits.
 _OFFSETS_PER_WRITE = 2**33
 
+# Spark does not split a file of a few megabytes, but that is a lot of compressed payloads to decode.
+_SMALL_FILE_BYTES = 8 * 2**20
+_BYTES_PER_DECODING_TASK = 2**19
+
 
-def make_headers(**values: str) -> str:
-    """An expression for `headers` that carries the given values as text."""
-    entries = (f"struct({literal(key)} AS key, binary(string({sql})) AS value)" for key, sql in values.items())
-    return f"array({', '.join(entries)})"
+def make_headers(**values: Column) -> Column:
+    """A value for `headers` that carries the given values as text."""
+    entries = (
+        F.struct(F.lit(key).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for key, value in values.items()
+    )
+    return F.array(*entries)
 
 
-def header(key: str) -> str:
-    """An expression for the text of one header."""
-    return f"string(try_element_at(map_from_entries(headers), {literal(key)}))"
+def header(key: str) -> Column:
+    """The text of one header; null if a record does not have it."""
+    return F.try_element_at(F.map_from_entries("headers"), F.lit(key)).cast("string")
 
 
 def with_source_headers(records: DataFrame) -> DataFrame:
     """Note each record's position in its headers, before it gets a new one in another topic."""
-    return derive(records, headers=make_headers(**{f"source_{name}": name for name in RECORD_ID}))
+    return records.withColumn("headers", make_headers(**{f"source_{name}": F.col(name) for name in RECORD_ID}))
 
 
 def with_source_position(records: DataFrame) -> DataFrame:
     """Give records back the position that `with_source_headers` noted."""
-    return derive(records, **{name: f"bigint({header(f'source_{name}')})" for name in RECORD_ID})
+    return records.withColumns({name: header(f"source_{name}").cast("long") for name in RECORD_ID})
 
 
 class Topic(Protocol):
@@ -70,13 +75,13 @@ class FolderTopic:
         self._payload_type = payload_type
 
     def create(self) -> None:
-        Folder(self._table.spark, self._table.path).create()
+        self._table.folder.create()
 
     def read(self) -> DataFrame:
-        return derive(self._table.read(), topic=literal(self._name))
+        return self._as_records(self._table.read())
 
     def read_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
-        return derive(self._table.read_stream(options), topic=literal(self._name))
+        return self._as_records(self._table.read_stream(options))
 
     def append(self, records: DataFrame, label: str) -> None:
         """Publish without a shuffle: each task is a shard, with offsets above those of earlier writes.
@@ -84,16 +89,24 @@ class FolderTopic:
         Records that have an `arrived_at` keep it; the others get the time of the write.
         """
         first_offset = len(self._table.commits()) * _OFFSETS_PER_WRITE
-        placed = records.selectExpr(
-            "bigint(spark_partition_id()) AS partition_id",
-            f"{first_offset}L + (monotonically_increasing_id() & {_OFFSETS_PER_WRITE - 1}) AS record_offset",
-            "arrived_at" if "arrived_at" in records.columns else "current_timestamp() AS arrived_at",
-            "string(record_key) AS record_key",
-            f"CAST(payload AS {self._payload_type}) AS payload",
-            "headers" if "headers" in records.columns else f"CAST(NULL AS {_HEADERS}) AS headers",
+        defaults = {"arrived_at": F.current_timestamp(), "headers": F.lit(None).cast(_HEADERS)}
+        complete = records.withColumns({name: value for name, value in defaults.items() if name not in records.columns})
+        placed = complete.select(
+            F.spark_partition_id().cast("long").alias("partition_id"),
+            (F.monotonically_increasing_id() % _OFFSETS_PER_WRITE + first_offset).alias("record_offset"),
+            "arrived_at",
+            F.col("record_key").cast("string"),
+            F.col("payload").cast(self._payload_type),
+            "headers",
         )
         self._table.append(placed, label)
 
+    def _as_records(self, rows: DataFrame) -> DataFrame:
+        size = self._table.folder.file_size()
+        if size is not None and 2 * _BYTES_PER_DECODING_TASK <= size < _SMALL_FILE_BYTES:
+            rows = rows.repartition(size // _BYTES_PER_DECODING_TASK + 1)
+        return rows.withColumn("topic", F.lit(self._name))
+
 
 class KafkaTopic:
     """A topic on Kafka; the session needs the spark-sql-kafka package. Delivery is at least once."""
@@ -123,17 +136,17 @@ class KafkaTopic:
         return from_kafka(reader.load(), self._payload_type)
 
     def append(self, records: DataFrame, label: str) -> None:
-        to_kafka(records).write.format("kafka").options(**self._writing).save()
+        to_kafka(records).write.format("kafka").options(**self._writing).mode("append").save()
 
 
 def from_kafka(rows: DataFrame, payload_type: str) -> DataFrame:
     """Records from the rows of Spark's Kafka source."""
-    return rows.selectExpr(
-        "bigint(partition) AS partition_id",
-        "offset AS record_offset",
-        "timestamp AS arrived_at",
-        "string(key) AS record_key",
-        f"CAST(value AS {payload_type}) AS payload",
+    return rows.select(
+        F.col("partition").cast("long").alias("partition_id"),
+        F.col("offset").alias("record_offset"),
+        F.col("timestamp").alias("arrived_at"),
+        F.col("key").cast("string").alias("record_key"),
+        F.col("value").cast(payload_type).alias("payload"),
         "headers",
         "topic",
     )
@@ -141,5 +154,8 @@ def from_kafka(rows: DataFrame, payload_type: str) -> DataFrame:
 
 def to_kafka(records: DataFrame) -> DataFrame:
     """Rows for Spark's Kafka sink from records."""
-    headers = ["headers"] if "headers" in records.columns else []
-    return records.selectExpr("binary(string(record_key)) AS key", "binary(payload) AS value", *headers)
+    return records.select(
+        F.col("record_key").cast("string").cast("binary").alias("key"),
+        F.col("payload").cast("binary").alias("value"),
+        *(["headers"] if "headers" in records.columns else []),
+    )

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.functions.sql import first_label
-from furrow.functions.times import MINUTE, instant, micros, period_start
-from furrow.operators.columns import derive, summarize
-from furrow.operators.revenue import line_revenue, revenue_per_window
-from furrow.operators.sales_records import strict_json_sales
+from furrow.functions.conditions import first_label
+from furrow.functions.times import instant, micros, period_start
+from furrow.operators.sales.records import strict_json_sales
+from furrow.operators.sales.revenue import line_revenue, merge_totals, revenue_per_window
 from furrow.operators.time_ranges import time_range
 from furrow.schemas import ARRIVAL_ORDER, MONEY
 from furrow.session import cached
@@ -32,21 +32,18 @@ class ClosedWindows:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        totals: Table,
-        set_aside: Table,
-        launch: Launch,
-        size: timedelta = MINUTE,
-        grace: timedelta = 2 * MINUTE,
+        self, spark: SparkSession, totals: Table, set_aside: Table, launch: Launch, size: timedelta, grace: timedelta
     ) -> None:
-        self._totals, self._set_aside, self._launch = totals, set_aside, launch
-        self._size, self._grace = size, grace
+        self._totals = totals
+        self._set_aside = set_aside
+        self._launch = launch
+        self._size = size
+        self._grace = grace
         self._partial_totals = launch.state(spark, "partial-totals", WINDOW_TOTALS)
         self._published = Cursor(spark, f"{launch.checkpoint}/published-windows")
 
     def start(self, records: DataFrame) -> Job:
-        """Follow a stream of JSON sales records."""
+        """Follow a stream of JSON sales records. Those that are not complete, sound sales are skipped."""
         sales = line_revenue(strict_json_sales(records)).select(*ARRIVAL_ORDER, "category", "ts", "revenue")
         return Job([self._launch.start("closed-windows", sales.dropna(), self._add_batch)], self._totals.read)
 
@@ -55,28 +52,23 @@ class ClosedWindows:
         self._publish_windows_ending_before(None)
 
     def _add_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(derive(batch, reason=self._reason_to_set_aside())) as sales:
-            self._set_aside.append(sales.where("reason IS NOT NULL"), label)
-            self._partial_totals.append(revenue_per_window(sales.where("reason IS NULL"), self._size), label)
+        with cached(batch.withColumn("reason", self._reason_to_set_aside())) as sales:
+            self._set_aside.append(sales.where(F.isnotnull("reason")), label)
+            self._partial_totals.append(revenue_per_window(sales.where(F.isnull("reason")), self._size), label)
             _, clock = time_range(sales, "arrived_at")
         if clock is not None:
             self._publish_windows_ending_before(clock - self._grace + timedelta.resolution)
 
-    def _reason_to_set_aside(self) -> str:
-        start = f"unix_micros({period_start('ts', self._size)})"
-        reasons = {
-            "too_early": f"unix_micros(arrived_at) < {start}",
-            "too_late": f"unix_micros(arrived_at) >= {start} + {micros(self._size + self._grace)}",
-        }
+    def _reason_to_set_aside(self) -> Column:
+        since_start = F.unix_micros("arrived_at") - F.unix_micros(period_start("ts", self._size))
+        reasons = {"too_early": since_start < 0, "too_late": since_start >= micros(self._size + self._grace)}
         # This happens only if records are read in another order than they arrived in.
         if closed_upto := self._published.unfinished or self._published.saved:
-            reasons["window_closed"] = f"ts < {instant(closed_upto)}"
+            reasons["window_closed"] = F.col("ts") < instant(closed_upto)
         return first_label(reasons)
 
     def _publish_windows_ending_before(self, bound: datetime | None) -> None:
         def publish(parts: DataFrame, label: str) -> None:
-            keys = ["window_start", "window_end", "category"]
-            sums = summarize(parts, keys, sale_count="sum(sale_count)", total_revenue="sum(total_revenue)")
-            self._totals.append(sums, label)
+            self._totals.append(merge_totals(parts, "window_start", "window_end", "category"), label)
 
         poll(self._partial_totals.read(), "window_end", self._published, bound, publish)

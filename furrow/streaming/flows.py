@@ -5,63 +5,75 @@ from __future__ import annotations
 from time import sleep
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from furrow.functions.readings import MAX_TEMPERATURE, MIN_HUMIDITY
-from furrow.operators.alerts import sensor_alerts
+from furrow.functions.times import micros
 from furrow.operators.columns import empty_frame
 from furrow.operators.records import drop_null_records
-from furrow.operators.sales_records import json_revenue, sales_as_json_records
-from furrow.operators.sensor_records import avro_readings, readings_as_json_records
+from furrow.operators.sales.records import json_revenue, sales_as_json_records
+from furrow.operators.sensors.alerts import sensor_alerts
+from furrow.operators.sensors.records import avro_readings, readings_as_json_records
 from furrow.schemas import READING_RULES, READINGS, RECORD_ID, SALES
 from furrow.session import cached
 from furrow.sources.cursors import Cursor, poll
 from furrow.sources.tables import ParquetTable, Table
 from furrow.sources.topics import Topic, with_source_headers, with_source_position
-from furrow.streaming.loading import check_records, insert_new_rows, require_table, start_sales_load
+from furrow.streaming.loading import Inserter, check_records, start_sales_load
 from furrow.streaming.runner import Job, Launch
 from furrow.streaming.summaries import start_revenue_totals
 
 TRACED_READINGS = f"{READINGS}, partition_id bigint, record_offset bigint"
 
 
+def _publish_new_commits(table: ParquetTable, topic: Topic, cursor: Cursor) -> None:
+    """Poll by commit time, not by the time of sale, so that a row which is stored late is still published."""
+
+    def publish(sales: DataFrame, label: str) -> None:
+        topic.append(sales_as_json_records(sales), label)
+
+    unpublished = [commit for commit in table.commits() if cursor.saved is None or commit.time > micros(cursor.saved)]
+    if unpublished:
+        poll(table.read_commits(unpublished), "committed_at", cursor, None, publish)
+
+
 def run_sales_flow(
     transactions: DataFrame, table: ParquetTable, quarantine: Table, sales: Topic, summary: Topic, launch: Launch
 ) -> DataFrame:
     """Load transactions into the table, publish its rows as JSON, and total those; return the totals.
 
-    Each stage keeps its own progress. The table is polled by commit time, not by the time of sale, so
-    a row that is stored late is still published. With `launch.every`, this runs until it is interrupted.
+    Each stage keeps its own progress. With `launch.every`, this runs until it is interrupted.
     """
     table.create(empty_frame(table.spark, SALES))
+    sales.create()
     cursor = Cursor(table.spark, f"{launch.checkpoint}/published-commits")
 
-    def publish(rows: DataFrame, label: str) -> None:
-        sales.append(sales_as_json_records(rows), label)
-
-    def publish_new_rows() -> None:
-        poll(table.read_commits(), "committed_at", cursor, None, publish)
-
-    def start_totals() -> Job:
-        return start_revenue_totals(json_revenue(sales.read_stream(), price_mode="base64"), summary, launch)
-
-    sales.create()
     loading = start_sales_load(transactions, table, quarantine, launch)
+    revenue = json_revenue(sales.read_stream(), price_mode="base64")
     if launch.every is None:
         loading.wait()
-        publish_new_rows()
-        return start_totals().result()
+        _publish_new_commits(table, sales, cursor)
+        return start_revenue_totals(revenue, summary, launch).result()
 
-    totals = start_totals()
-    flow = Job([*loading.queries, *totals.queries], totals.output)
+    flow = start_revenue_totals(revenue, summary, launch).together_with(loading)
     try:
         while all(query.isActive for query in flow.queries):
-            publish_new_rows()
+            _publish_new_commits(table, sales, cursor)
             sleep(launch.every.total_seconds())
     finally:
         flow.stop()
     return flow.result()
 
 
+def _deliveries(archive: Table, alerts: Topic, quarantine: Table) -> DataFrame:
+    """For each readable record, whether it is `archived` and whether it was `alerted`."""
+    identity = [*RECORD_ID, *READING_RULES.primary_key]
+    stored = archive.read().select(*identity, F.lit(True).alias("archived"))
+    refused = quarantine.read().where(F.isnotnull("sensor_id")).select(*identity, F.lit(False).alias("archived"))
+    raised = with_source_position(alerts.read()).select(*RECORD_ID, F.lit(True).alias("alerted"))
+    return stored.unionByName(refused).join(raised, list(RECORD_ID), "left").fillna({"alerted": False})
+
+
 def start_sensor_flow(
     records: DataFrame,
     archive: Table,
@@ -77,19 +89,13 @@ def start_sensor_flow(
     readable record whether it reached either.
     """
     archive.create(empty_frame(records.sparkSession, TRACED_READINGS))
-    columns = require_table(archive, READING_RULES)
+    inserter = Inserter(archive, quarantine, READING_RULES)
 
     def fan_out(batch: DataFrame, label: str) -> None:
         with cached(batch) as readings:
             alerting = sensor_alerts(readings, max_temperature, min_humidity)
             alerts.append(with_source_headers(readings_as_json_records(alerting)), label)
-            insert_new_rows(check_records(readings, READING_RULES), label, archive, quarantine, READING_RULES, columns)
-
-    def deliveries() -> DataFrame:
-        identity = [*RECORD_ID, *READING_RULES.primary_key]
-        stored = archive.read().selectExpr(*identity, "true AS archived")
-        refused = quarantine.read().where("sensor_id IS NOT NULL").selectExpr(*identity, "false AS archived")
-        raised = with_source_position(alerts.read()).selectExpr(*RECORD_ID, "true AS alerted")
-        return stored.union(refused).join(raised, list(RECORD_ID), "left").fillna({"alerted": False})
+            inserter.insert(check_records(readings, READING_RULES), label)
 
-    return Job([launch.start("sensor-flow", avro_readings(drop_null_records(records)), fan_out)], deliveries)
+    query = launch.start("sensor-flow", avro_readings(drop_null_records(records)), fan_out)
+    return Job([query], lambda: _deliveries(archive, alerts, quarantine))

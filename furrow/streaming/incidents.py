@@ -7,19 +7,21 @@ depend on how the input is batched or ordered.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from furrow.functions.readings import is_valid_reading
-from furrow.functions.times import HOUR, MINUTE, instant, is_plausible_ms, micros, millis
-from furrow.operators import incidents
-from furrow.operators.alerts import sensor_alerts
-from furrow.operators.columns import derive, summarize
+from furrow.functions.times import instant, is_plausible_ms, micros, millis
 from furrow.operators.joins import join_lookup, with_key_in
+from furrow.operators.sensors import incidents
+from furrow.operators.sensors.alerts import sensor_alerts
+from furrow.operators.sensors.throttling import throttle
 from furrow.operators.time_ranges import time_range
 from furrow.session import cached
-from furrow.sources.tables import KeyedTable, ParquetTable
+from furrow.sources.keyed_tables import KeyedTable
+from furrow.sources.tables import ParquetTable
 from furrow.streaming.runner import Job, Launch
 
 SESSIONS = "sensor_id string, start_ms bigint, end_ms bigint, alerts bigint"
@@ -27,11 +29,14 @@ SILENCES = "sensor_id string, last_seen timestamp, resumed_at timestamp"
 CONFIRMATIONS = "sensor_id string, ts_ms bigint, confirmed_ms bigint"
 NOTIFICATIONS = "sensor_id string, notified_at timestamp, alerts bigint"
 
+_ALERT_TIMES = "sensor_id string, arrived_at timestamp, events bigint"
 
-def start_alert_sessions(
-    telemetry: DataFrame, output: ParquetTable, launch: Launch, gap: timedelta = 30 * MINUTE
-) -> Job:
-    """Group each sensor's alerts into sessions, which end when more than `gap` passes without one."""
+
+def start_alert_sessions(telemetry: DataFrame, output: ParquetTable, launch: Launch, gap: timedelta) -> Job:
+    """Group each sensor's alerts into sessions, which end when more than `gap` passes without one.
+
+    `session_window` is not used: without a watermark it can only rewrite all sessions in every batch.
+    """
     sessions = KeyedTable(output, ["sensor_id", "start_ms"], SESSIONS)
 
     def extend(alerts: DataFrame, label: str) -> None:
@@ -40,34 +45,33 @@ def start_alert_sessions(
             merged = incidents.merge_spans(new.union(before), millis(gap))
             sessions.revise(before, merged.toDF(*before.columns), label)
 
-    timed = sensor_alerts(telemetry).where(f"sensor_id IS NOT NULL AND {is_plausible_ms('ts_ms')}")
+    timed = sensor_alerts(telemetry).where(F.isnotnull("sensor_id") & is_plausible_ms(F.col("ts_ms")))
     return Job([launch.start("alert-sessions", timed.select("sensor_id", "ts_ms"), extend)], sessions.read)
 
 
-def start_silence_notices(
-    telemetry: DataFrame, output: ParquetTable, launch: Launch, silence: timedelta = 2 * HOUR
-) -> Job:
+def start_silence_notices(telemetry: DataFrame, output: ParquetTable, launch: Launch, silence: timedelta) -> Job:
     """Note whenever no valid reading of a sensor arrives for longer than `silence`, and when one does again."""
     gap = micros(silence)
     activity = KeyedTable(launch.state(telemetry.sparkSession, "activity"), ["sensor_id", "first"], incidents.SPANS)
     notices = KeyedTable(output, ["sensor_id", "last_seen"], SILENCES)
 
     def update(arrivals: DataFrame, label: str) -> None:
-        before = activity.read()
-        activity.revise(before, incidents.merge_spans(incidents.event_spans(arrivals, "time", gap).union(before), gap), label)
+        before, new = activity.read(), incidents.event_spans(arrivals, "time", gap)
+        activity.revise(before, incidents.merge_spans(new.unionByName(before), gap), label)
         notices.revise(notices.read(), incidents.silences(activity.read(), gap), label)
 
     # An invalid reading counts for no sensor, but it still moves the clock.
-    heard = telemetry.selectExpr(
-        f"IF({is_valid_reading()}, sensor_id, NULL) AS sensor_id", "unix_micros(arrived_at) AS time"
+    heard = telemetry.select(
+        F.when(is_valid_reading(), F.col("sensor_id")).alias("sensor_id"), F.unix_micros("arrived_at").alias("time")
     )
     return Job([launch.start("silence-notices", heard, update)], notices.read)
 
 
-def start_alert_confirmation(
-    telemetry: DataFrame, output: ParquetTable, launch: Launch, within: timedelta = 30 * MINUTE
-) -> Job:
-    """Match each alert with the sensor's own next critical status, if that comes `within` the given time."""
+def start_alert_confirmation(telemetry: DataFrame, output: ParquetTable, launch: Launch, within: timedelta) -> Job:
+    """Match each alert with the sensor's own next critical status, if that comes `within` the given time.
+
+    A stream-stream join would pair every alert of a busy sensor with every critical status near it.
+    """
     confirmations = KeyedTable(output, ["sensor_id", "ts_ms"], CONFIRMATIONS)
 
     def judge_again(changed: DataFrame, label: str) -> None:
@@ -77,33 +81,39 @@ def start_alert_confirmation(
     return Job([launch.start("alert-confirmation", evidence, judge_again, "update")], confirmations.read)
 
 
-def start_alert_cooldown(telemetry: DataFrame, output: ParquetTable, launch: Launch, cooldown: timedelta = HOUR) -> Job:
+def _unsettled_alerts(alert_log: DataFrame, settled: DataFrame, after: datetime, cooldown: timedelta) -> DataFrame:
+    """The logged alerts from `after` on, per sensor and `time`, that no settled notification stands for."""
+    waits = settled.select("sensor_id", (F.unix_micros("notified_at") + micros(cooldown)).alias("_free_at"))
+    recent = alert_log.where(F.col("arrived_at") > instant(after)).withColumn("time", F.unix_micros("arrived_at"))
+    return (
+        join_lookup(recent, waits, ["sensor_id"], "left")
+        .where(F.isnull("_free_at") | (F.col("time") >= F.col("_free_at")))
+        .groupBy("sensor_id", "time")
+        .agg(F.sum("events").alias("events"))
+    )
+
+
+def start_alert_cooldown(telemetry: DataFrame, output: ParquetTable, launch: Launch, cooldown: timedelta) -> Job:
     """Raise at most one notification per sensor and `cooldown` of arrival time, counting the alerts in each.
 
     A batch cannot change the periods that ended before its first alert. Only the time after them is
     worked out again, from a log of alert times that is read from that point on.
     """
-    wait = micros(cooldown)
-    alert_log = launch.state(telemetry.sparkSession, "alert-times", "sensor_id string, time bigint, events bigint")
+    alert_log = launch.state(telemetry.sparkSession, "alert-times", _ALERT_TIMES)
     notifications = KeyedTable(output, ["sensor_id", "notified_at"], NOTIFICATIONS)
 
     def notify(batch: DataFrame, label: str) -> None:
-        with cached(summarize(batch, ["sensor_id", "arrived_at"], events="count(*)")) as alerts:
-            alert_log.append(derive(alerts, time="unix_micros(arrived_at)").drop("arrived_at"), label)
+        with cached(batch.groupBy("sensor_id", "arrived_at").agg(F.count("*").alias("events"))) as alerts:
+            alert_log.append(alerts, label)
             earliest, _ = time_range(alerts, "arrived_at")
         if earliest is None:
             return
         settled_upto = earliest - cooldown
-        recent = notifications.read().where(f"notified_at > {instant(settled_upto - cooldown)}")
-        is_settled = f"notified_at <= {instant(settled_upto)}"
-        waits = recent.where(is_settled).selectExpr("sensor_id", f"unix_micros(notified_at) + {wait} AS _free_at")
-        logged = join_lookup(alert_log.read().where(f"time > {micros(settled_upto)}"), waits, ["sensor_id"], "left")
-        unsettled = logged.where("_free_at IS NULL OR time >= _free_at")
-        with cached(summarize(unsettled, ["sensor_id", "time"], events="sum(events)")) as events:
-            raised = incidents.throttle(events, wait).selectExpr(
-                "sensor_id", "timestamp_micros(time) AS notified_at", "events AS alerts"
-            )
-            notifications.revise(recent.where(f"NOT {is_settled}"), raised, label)
-
-    named = sensor_alerts(telemetry).where("sensor_id IS NOT NULL").select("sensor_id", "arrived_at")
+        recent = notifications.read().where(F.col("notified_at") > instant(settled_upto - cooldown))
+        is_settled = F.col("notified_at") <= instant(settled_upto)
+        with cached(_unsettled_alerts(alert_log.read(), recent.where(is_settled), settled_upto, cooldown)) as events:
+            raised = throttle(events, micros(cooldown)).select("sensor_id", F.timestamp_micros("time"), "events")
+            notifications.revise(recent.where(~is_settled), raised.toDF(*recent.columns), label)
+
+    named = sensor_alerts(telemetry).where(F.isnotnull("sensor_id")).select("sensor_id", "arrived_at")
     return Job([launch.start("alert-cooldown", named, notify)], notifications.read)

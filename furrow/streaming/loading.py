@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from furrow.operators.avro_records import decode_avro_records
-from furrow.operators.columns import derive, empty_frame
-from furrow.operators.constraints import conform_to_table, rejection_reason, table_fields
+from furrow.operators.avro_records import decode_avro_records, is_readable
+from furrow.operators.columns import empty_frame
+from furrow.operators.constraints import conform_to_table, rejection_reason
 from furrow.operators.ranking import first_rows, last_rows
 from furrow.operators.records import drop_null_records
-from furrow.operators.sales_records import avro_sales
-from furrow.operators.sensor_records import avro_readings
+from furrow.operators.sales.records import avro_sales
+from furrow.operators.sensors.records import avro_readings
 from furrow.operators.versions import newer_versions, unseen_rows
 from furrow.schemas import (
     ARRIVAL_ORDER,
     POSITION,
     READING_RULES,
+    RECORD_COLUMNS,
     RECORD_ID,
     SALES,
     SALES_RULES,
@@ -25,40 +25,24 @@ from furrow.schemas import (
     TableRules,
 )
 from furrow.session import cached
-from furrow.sources.tables import KeyedTable, ParquetTable, Table
-from furrow.sources.topics import RECORD_COLUMNS
+from furrow.sources.keyed_tables import KeyedTable
+from furrow.sources.tables import ParquetTable, Table
 from furrow.streaming.runner import Job, Launch
 
 
-def require_table(target: Table, rules: TableRules) -> list[str]:
-    """The target's columns. Fails unless it exists with the columns of `rules`.
-
-    Besides those, a target may have `partition_id` and `record_offset` to trace rows to their records.
-    """
-    if not target.exists():
-        raise LookupError("the target table does not exist")
-    stored = target.stored_schema()
-    found = {field.name: field.dataType.simpleString() for field in stored if field.name not in RECORD_ID}
-    expected = {field.name: field.dataType.simpleString() for field in table_fields(rules)}
-    if found != expected:
-        raise ValueError(f"the target table has the columns {found} instead of {expected}")
-    return stored.names
-
-
 def check_records(decoded: DataFrame, rules: TableRules) -> DataFrame:
     """Conform decoded records to a table, and give those that it cannot hold a `reason`.
 
     A record without a time is stamped with its arrival, which unlike the clock is the same on a replay.
     """
+    reason = F.when(is_readable(), rejection_reason(rules)).otherwise(F.col("outcome"))
     conformed = conform_to_table(decoded, rules, load_time="arrived_at")
-    checked = derive(conformed, reason=f"IF(outcome = 'ok', {rejection_reason(rules)}, outcome)")
-    return checked.select(*RECORD_COLUMNS, *(field.name for field in table_fields(rules)), "reason")
+    return conformed.select(*RECORD_COLUMNS, *rules.column_types, reason.alias("reason"))
 
 
 def quarantine_schema(rules: TableRules) -> str:
     """The columns of a quarantine: the record as it came, its key if that was readable, and the reason."""
-    types = {field.name: field.dataType.simpleString() for field in table_fields(rules)}
-    key = ", ".join(f"{name} {types[name]}" for name in rules.primary_key)
+    key = ", ".join(f"{name} {rules.column_types[name].simpleString()}" for name in rules.primary_key)
     return f"{POSITION}, record_key string, payload binary, {key}, reason string"
 
 
@@ -67,44 +51,58 @@ def _for_quarantine(rejected: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def _acceptable(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NULL").drop("record_key", "payload", "reason")
+    return checked.where(F.isnull("reason")).drop("record_key", "payload", "reason")
 
 
-def insert_new_rows(
-    batch: DataFrame, label: str, target: Table, quarantine: Table, rules: TableRules, columns: list[str]
-) -> None:
-    """Insert the first checked record of each new primary key, and quarantine all others.
+class Inserter:
+    """Adds checked records to an existing table. It never updates, deletes, creates or alters.
 
-    Batches are expected in arrival order, since a row that is stored is never replaced.
+    The table must have exactly the columns of `rules`, and may have `partition_id` and `record_offset`
+    besides, to trace rows to their records.
     """
-    key = rules.primary_key
-    with (
-        cached(batch) as checked,
-        cached(first_rows(_acceptable(checked), key, ARRIVAL_ORDER)) as firsts,
-        cached(unseen_rows(firsts, target.read(), key, rules.time_column)) as new_rows,
-    ):
-        refused = derive(checked.join(new_rows, list(RECORD_ID), "left_anti"), reason="coalesce(reason, 'duplicate_key')")
-        # The target comes last: once it has the rows, a replay would take them for duplicates.
-        quarantine.append(_for_quarantine(refused, rules), label)
-        target.append(new_rows.select(*columns), label)
-
 
-def start_keyed_load(decoded: DataFrame, rules: TableRules, target: Table, quarantine: Table, launch: Launch) -> Job:
-    """Load decoded records into an existing table. It never updates, deletes, creates or alters."""
-    columns = require_table(target, rules)
-    insert = partial(insert_new_rows, target=target, quarantine=quarantine, rules=rules, columns=columns)
-    return Job([launch.start("load", check_records(decoded, rules), insert)], target.read)
+    def __init__(self, target: Table, quarantine: Table, rules: TableRules) -> None:
+        if not target.exists():
+            raise LookupError("the target table does not exist")
+        stored = target.stored_schema()
+        found = {field.name: field.dataType.simpleString() for field in stored if field.name not in RECORD_ID}
+        expected = {name: data_type.simpleString() for name, data_type in rules.column_types.items()}
+        if found != expected:
+            raise ValueError(f"the target table has the columns {found} instead of {expected}")
+        self._target = target
+        self._columns = stored.names
+        self._quarantine = quarantine
+        self._rules = rules
+
+    def start(self, decoded: DataFrame, launch: Launch) -> Job:
+        """Check and insert a stream of decoded records."""
+        return Job([launch.start("load", check_records(decoded, self._rules), self.insert)], self._target.read)
+
+    def insert(self, batch: DataFrame, label: str) -> None:
+        """Insert the first checked record of each new primary key, and quarantine all others.
+
+        Batches are expected in arrival order, since a row that is stored is never replaced.
+        """
+        with (
+            cached(batch) as checked,
+            cached(first_rows(_acceptable(checked), self._rules.primary_key, ARRIVAL_ORDER)) as firsts,
+            cached(unseen_rows(firsts, self._target.read(), self._rules)) as new_rows,
+        ):
+            refused = checked.join(new_rows, list(RECORD_ID), "left_anti").fillna({"reason": "duplicate_key"})
+            # The target comes last: once it has the rows, a replay would take them for duplicates.
+            self._quarantine.append(_for_quarantine(refused, self._rules), label)
+            self._target.append(new_rows.select(*self._columns), label)
 
 
 def start_sales_load(records: DataFrame, target: Table, quarantine: Table, launch: Launch) -> Job:
     """Load the Avro transaction topic into the sales table."""
     decoded = decode_avro_records(drop_null_records(records), TRANSACTION_LAYOUTS)
-    return start_keyed_load(decoded, SALES_RULES, target, quarantine, launch)
+    return Inserter(target, quarantine, SALES_RULES).start(decoded, launch)
 
 
 def start_reading_load(records: DataFrame, target: Table, quarantine: Table, launch: Launch) -> Job:
     """Load the Avro sensor topic into the archive of readings."""
-    return start_keyed_load(avro_readings(drop_null_records(records)), READING_RULES, target, quarantine, launch)
+    return Inserter(target, quarantine, READING_RULES).start(avro_readings(drop_null_records(records)), launch)
 
 
 def correctable_sales(log: ParquetTable, initial: DataFrame | None = None) -> KeyedTable:
@@ -117,12 +115,14 @@ def correctable_sales(log: ParquetTable, initial: DataFrame | None = None) -> Ke
 
 def start_sales_upsert(records: DataFrame, target: KeyedTable, quarantine: Table, launch: Launch) -> Job:
     """Merge the Avro sales topic into `correctable_sales`. The last version to arrive wins, whenever it is read."""
-    key = SALES_RULES.primary_key
 
     def merge(batch: DataFrame, label: str) -> None:
-        with cached(batch) as checked, cached(last_rows(_acceptable(checked), key, ARRIVAL_ORDER)) as latest:
-            quarantine.append(_for_quarantine(checked.where("reason IS NOT NULL"), SALES_RULES), label)
-            target.upsert(newer_versions(latest, target.read(), key, "ts").drop("replaced"), label)
+        with (
+            cached(batch) as checked,
+            cached(last_rows(_acceptable(checked), SALES_RULES.primary_key, ARRIVAL_ORDER)) as latest,
+        ):
+            quarantine.append(_for_quarantine(checked.where(F.isnotnull("reason")), SALES_RULES), label)
+            target.upsert(newer_versions(latest, target.read(), SALES_RULES).drop("replaced"), label)
 
     query = launch.start("upsert", check_records(avro_sales(drop_null_records(records)), SALES_RULES), merge)
     return Job([query], lambda: target.read().drop(*ARRIVAL_ORDER))

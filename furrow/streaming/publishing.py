@@ -6,31 +6,28 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation
-
-from furrow.functions.sql import literal
-from furrow.functions.times import SECOND
-from furrow.operators.columns import derive, summarize
-from furrow.operators.json_records import parse_json_records
-from furrow.operators.records import observe_records
-from furrow.operators.sales_records import rekey_by_transaction
-from furrow.operators.sensor_records import READING_COLUMNS, readings_as_avro_records
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from furrow.functions.conditions import all_of
+from furrow.functions.times import SECOND, utc_date
+from furrow.operators.sales.records import rekey_by_transaction
+from furrow.operators.sensors.records import readings_as_avro_records
 from furrow.operators.time_ranges import time_range
+from furrow.schemas import READING_COLUMNS
 from furrow.sources.cursors import Cursor, poll
-from furrow.sources.tables import Table
-from furrow.sources.topics import Topic, make_headers, with_source_headers
+from furrow.sources.tables import ParquetTable, Table
+from furrow.sources.topics import Topic, header, make_headers, with_source_headers
 from furrow.streaming.runner import Job, Launch
-from furrow.streaming.sinks import topic_append_sink
+from furrow.streaming.sinks import append_sink
+
 
-_FLOW_MEASURES = {
-    "records": "count(*)",
-    "null_keys": "count_if(record_key IS NULL)",
-    "null_payloads": "count_if(payload IS NULL)",
-    "malformed": "count_if(payload_kind = 'malformed')",
-    "without_price": "count_if(payload_kind = 'object' AND price_kind IN ('missing', 'null'))",
-    "payload_bytes": "coalesce(sum(octet_length(payload)), 0)",
-}
-FLOW_METRICS = ", ".join(["batch string", *(f"{name} bigint" for name in _FLOW_MEASURES)])
+def take_snapshot(sales: DataFrame, snapshot: ParquetTable, cursor: Cursor) -> None:
+    """Replace `snapshot` by the sales with their `sale_date`, and set the cursor to the newest one copied."""
+    snapshot.replace(sales.withColumn("sale_date", utc_date("ts")))
+    _, newest = time_range(snapshot.read(), "ts")
+    if newest is not None:
+        cursor.save(newest)
 
 
 def clock_cutoffs(every: timedelta, delay: timedelta = SECOND) -> Iterator[datetime]:
@@ -40,7 +37,7 @@ def clock_cutoffs(every: timedelta, delay: timedelta = SECOND) -> Iterator[datet
         time.sleep(every.total_seconds())
 
 
-def backlog_cutoffs(sales: DataFrame, polls: int = 2) -> list[datetime]:
+def backlog_cutoffs(sales: DataFrame, polls: int) -> list[datetime]:
     """Evenly spaced cut-offs, the last of which lies just after the newest stored sale."""
     first, last = time_range(sales, "ts")
     if first is None:
@@ -52,38 +49,28 @@ def publish_sales(
     table: Table, topic: Topic, cursor: Cursor, encode: Callable[[DataFrame], DataFrame], cutoffs: Iterable[datetime]
 ) -> None:
     """Poll the sales table once per cut-off and publish the new rows. Headers carry each row's primary key."""
+    headers = make_headers(transaction_id=F.col("transaction_id"), ts_micros=F.unix_micros("ts"))
 
     def publish(sales: DataFrame, label: str) -> None:
-        headers = make_headers(transaction_id="transaction_id", ts_micros="unix_micros(ts)")
-        topic.append(derive(encode(sales), headers=headers), label)
+        topic.append(encode(sales).withColumn("headers", headers), label)
 
     for cutoff in cutoffs:
         poll(table.read(), "ts", cursor, cutoff, publish)
 
 
+def with_sale_key(records: DataFrame) -> DataFrame:
+    """Add the `transaction_id` and `ts` of the row that `publish_sales` made each record from."""
+    ts = F.timestamp_micros(header("ts_micros").cast("long"))
+    return records.withColumns({"transaction_id": header("transaction_id"), "ts": ts})
+
+
 def publish_readings(readings: DataFrame, topic: Topic, rejects: Table, label: str) -> None:
     """Publish readings as Avro frames. The schema has no nulls, so readings with one go to `rejects`."""
-    has_null = " OR ".join(f"{name} IS NULL" for name in READING_COLUMNS)
-    rejects.append(readings.where(has_null), label)
-    topic.append(readings_as_avro_records(readings.where(f"NOT ({has_null})")), label)
+    is_complete = all_of(map(F.isnotnull, READING_COLUMNS))
+    rejects.append(readings.where(~is_complete), label)
+    topic.append(readings_as_avro_records(readings.where(is_complete)), label)
 
 
 def start_rekey(records: DataFrame, topic: Topic, launch: Launch) -> Job:
     """Republish JSON sales keyed by transaction. Headers tell where each record came from."""
-    return topic_append_sink(with_source_headers(rekey_by_transaction(records)), topic, launch, "rekey")
-
-
-def start_flow_metrics(records: DataFrame, output: Table, metrics: Table, launch: Launch) -> Job:
-    """Pass JSON sales on unchanged, and add a row of FLOW_METRICS per batch. The job's output is their sum."""
-
-    def deliver(batch: DataFrame, label: str) -> None:
-        observation = Observation()
-        watched = observe_records(parse_json_records(batch, ["price"]), observation, **_FLOW_MEASURES)
-        output.append(watched.select(*batch.columns), label)
-        measured = (f"{value}L AS {name}" for name, value in observation.get.items())
-        metrics.append(batch.sparkSession.sql(f"SELECT {literal(label)} AS batch, {', '.join(measured)}"), label)
-
-    def totals() -> DataFrame:
-        return summarize(metrics.read(), [], **{name: f"coalesce(sum({name}), 0)" for name in _FLOW_MEASURES})
-
-    return Job([launch.start("flow-metrics", records, deliver)], totals)
+    return append_sink(with_source_headers(rekey_by_transaction(records)), topic, launch, "rekey")

@@ -2,124 +2,103 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from furrow.functions.sql import literal
-from furrow.functions.times import HOUR, MINUTE, instant, period_start
-from furrow.operators.columns import derive, schema_of, summarize
+from furrow.functions.times import HOUR, period_start
+from furrow.operators.columns import schema_of
 from furrow.operators.joins import with_key_in
 from furrow.operators.ranking import last_rows
-from furrow.operators.revenue import best_products, line_revenue, reduce_by_key, revenue_per_window
-from furrow.operators.sales_records import strict_json_sales
+from furrow.operators.sales import fields
+from furrow.operators.sales.records import strict_json_sales
+from furrow.operators.sales.reports import best_products
+from furrow.operators.sales.revenue import line_revenue, merge_totals, reduce_by_key, revenue_per_window
 from furrow.operators.time_ranges import within_range_of
 from furrow.operators.versions import newer_versions
 from furrow.schemas import ARRIVAL_ORDER, MONEY, SALES_RULES
 from furrow.session import cached
-from furrow.sources.tables import KeyedTable, ParquetTable
+from furrow.sources.keyed_tables import KeyedTable
+from furrow.sources.tables import ParquetTable
 from furrow.streaming.runner import Job, Launch
 from furrow.streaming.sinks import upsert_sink
 
+CATEGORY_TOTALS = f"category string, sale_count bigint, total_revenue {MONEY}"
+TOP_PRODUCTS = f"hour_start timestamp, rank_no int, product_id string, revenue {MONEY}"
+
 
 def start_category_totals(sales: DataFrame, output: ParquetTable, launch: Launch) -> Job:
     """Keep the count and exact revenue of each category of a stream of typed sales."""
-    totals = reduce_by_key(line_revenue(sales), category="category")
-    return upsert_sink(totals, ["category"], output, launch, "category-totals")
+    return upsert_sink(reduce_by_key(line_revenue(sales), "category"), ["category"], output, launch, "category-totals")
 
 
 def start_revenue_windows(
     sales: DataFrame,
     output: ParquetTable,
     launch: Launch,
-    size: timedelta = 5 * MINUTE,
-    slide: timedelta = MINUTE,
+    size: timedelta,
+    slide: timedelta | None = None,
     watermark: timedelta | None = None,
 ) -> Job:
-    """Keep each category's revenue per sliding window. A `watermark` bounds the state, and drops later sales."""
+    """Keep each category's revenue per window. A `watermark` bounds the state, and drops later sales."""
     totals = revenue_per_window(line_revenue(sales), size, slide, watermark)
     return upsert_sink(totals, ["window_start", "category"], output, launch, "revenue-windows")
 
 
-def start_top_products(sales: DataFrame, output: ParquetTable, launch: Launch, count: int = 5) -> Job:
-    """Keep each hour's list of best-selling products.
+def start_top_products(sales: DataFrame, output: ParquetTable, launch: Launch, count: int) -> Job:
+    """Keep each hour's list of the `count` best-selling products.
 
     A refund can push a product off a list, so all product totals are kept, and the hours that a batch
     touches are ranked again from them.
     """
-    keys = ["hour_start", "product_id"]
-    sums = summarize(derive(line_revenue(sales), hour_start=period_start("ts", HOUR)), keys, revenue="sum(revenue)")
-    totals = KeyedTable(launch.state(sales.sparkSession, "product-totals"), keys, schema_of(sums))
-    list_schema = f"hour_start timestamp, rank_no int, product_id string, revenue {MONEY}"
-    lists = KeyedTable(output, ["hour_start", "rank_no"], list_schema)
+    sums = (
+        line_revenue(sales)
+        .groupBy(period_start("ts", HOUR).alias("hour_start"), "product_id")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    totals_log = launch.state(sales.sparkSession, "product-totals")
+    totals = KeyedTable(totals_log, ["hour_start", "product_id"], schema_of(sums))
+    lists = KeyedTable(output, ["hour_start", "rank_no"], TOP_PRODUCTS)
 
     def rank_again(batch: DataFrame, label: str) -> None:
         with cached(batch) as changed:
             totals.upsert(changed, label)
-            nearby = within_range_of(totals.read(), changed, "hour_start")
-            ranked = best_products(nearby, "hour_start", count)
+            ranked = best_products(within_range_of(totals.read(), changed, "hour_start"), "hour_start", count)
             lists.upsert(with_key_in(ranked, changed.select("hour_start").distinct(), ["hour_start"]), label)
 
     return Job([launch.start("top-products", sums, rank_again, "update")], lists.read)
 
 
+def _revenue_moves(versions: DataFrame) -> DataFrame:
+    """What `newer_versions` add to CATEGORY_TOTALS, and what the versions that they replace take back."""
+    added = versions.select("category", F.lit(1), "revenue")
+    taken_back = versions.where(F.isnotnull("replaced")).select(
+        "replaced.category", F.lit(-1), -F.col("replaced.revenue")
+    )
+    return added.union(taken_back).toDF("category", "sale_count", "total_revenue")
+
+
 def start_corrected_totals(records: DataFrame, output: ParquetTable, launch: Launch) -> Job:
     """Keep revenue per category in which each JSON sale counts once, as its last version.
 
     Every batch adds its new versions to the totals and takes back the versions that they replace.
     """
     key = SALES_RULES.primary_key
-    sales = line_revenue(strict_json_sales(records, ("transaction_id", "category")))
-    sound = sales.select(*key, *ARRIVAL_ORDER, "category", "revenue").dropna()
-    counted = KeyedTable(launch.state(records.sparkSession, "counted-versions"), key, schema_of(sound))
-    totals = KeyedTable(output, ["category"], f"category string, sale_count bigint, total_revenue {MONEY}")
+    sales = line_revenue(strict_json_sales(records, [fields.TRANSACTION_ID, fields.CATEGORY]))
+    versions = sales.select(*key, *ARRIVAL_ORDER, "category", "revenue").dropna()
+    counted = KeyedTable(launch.state(records.sparkSession, "counted-versions"), key, schema_of(versions))
+    totals = KeyedTable(output, ["category"], CATEGORY_TOTALS)
 
     def correct(batch: DataFrame, label: str) -> None:
         with (
             cached(last_rows(batch, key, ARRIVAL_ORDER)) as latest,
-            cached(newer_versions(latest, counted.read(), key, "ts")) as newer,
+            cached(newer_versions(latest, counted.read(), SALES_RULES)) as newer,
         ):
-            added = "struct(category, 1L AS sale_count, revenue)"
-            taken_back = "struct(replaced.category AS category, -1L AS sale_count, -replaced.revenue AS revenue)"
-            moves = newer.selectExpr(f"inline(array({added}, {taken_back}))").dropna()
             before = totals.read()
-            after = summarize(
-                before.union(moves), ["category"], sale_count="sum(sale_count)", total_revenue="sum(total_revenue)"
-            )
-            totals.revise(before, after.where("sale_count > 0"), label)
+            after = merge_totals(before.unionByName(_revenue_moves(newer)), "category")
+            totals.revise(before, after.where(F.col("sale_count") > 0), label)
             # Written last, so that a replay still finds the versions which it has to take back.
             counted.upsert(newer.drop("replaced"), label)
 
-    return Job([launch.start("corrected-totals", sound, correct)], totals.read)
-
-
-def rehearse_backfill(sales: DataFrame, checkpoint: str, stop_at: datetime) -> DataFrame:
-    """Show that resuming the totals and rebuilding them agree, before either is relied on.
-
-    Launch 'first' sees the sales before `stop_at`. After the rest has arrived, 'resumed'
-    goes on under the same identity and 'fresh' starts over under a new one. The result has each
-    launch's totals and the number of records that it read.
-    """
-    standing = Launch(checkpoint).anew()
-    inbox = standing.state(sales.sparkSession, "inbox")
-
-    def start(launch: Launch) -> Job:
-        return start_category_totals(inbox.read_stream(), launch.state(inbox.spark, "totals"), launch)
-
-    def report(name: str, totals: DataFrame, records_read: str = "sale_count") -> DataFrame:
-        return totals.selectExpr(
-            f"{literal(name)} AS launch", "category", f"{records_read} AS records_read", "total_revenue"
-        )
-
-    inbox.append(sales.where(f"ts < {instant(stop_at)}"), "early")
-    first = start(standing).result()
-    inbox.append(sales.where(f"ts >= {instant(stop_at)}"), "late")
-    resuming, rebuilding = start(standing), start(standing.anew())
-    Job([*resuming.queries, *rebuilding.queries], resuming.output).wait()
-
-    resumed = resuming.output().join(first.selectExpr("category", "sale_count AS _earlier"), "category", "left")
-    return (
-        report("first", first)
-        .union(report("resumed", resumed, "sale_count - coalesce(_earlier, 0)"))
-        .union(report("fresh", rebuilding.output()))
-    )
+    return Job([launch.start("corrected-totals", versions, correct)], totals.read)

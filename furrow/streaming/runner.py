@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.functions.times import interval
-from furrow.session import set_defaults
+from furrow.session import preferring
 from furrow.sources.tables import ParquetTable
 
 # Late records always count, so state never expires and must not have to fit into an executor's heap.
@@ -44,19 +45,24 @@ class Launch:
         return ParquetTable(spark, f"{self.checkpoint}/tables/{name}", schema)
 
     def start(
-        self, name: str, stream: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append"
+        self,
+        name: str,
+        stream: DataFrame,
+        write: Callable[[DataFrame, str], None],
+        mode: Literal["append", "update"] = "append",
     ) -> StreamingQuery:
         """Pass each micro-batch to `write` with a label that only a replay of that batch will have again."""
-        set_defaults(stream.sparkSession, _STATE_SETTINGS)
+        # The query's id is kept in its checkpoint, and is known only once the query has started.
         query_id: Future[str] = Future()
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
-        query = (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, batch_id: write(batch, f"{query_id.result()}-{batch_id}"))
-            .option("checkpointLocation", f"{self.checkpoint}/{name}")
-            .trigger(**trigger)
-            .start()
-        )
+        with preferring(stream.sparkSession, _STATE_SETTINGS):
+            query = (
+                stream.writeStream.outputMode(mode)
+                .foreachBatch(lambda batch, batch_id: write(batch, f"{query_id.result()}-{batch_id}"))
+                .option("checkpointLocation", f"{self.checkpoint}/{name}")
+                .trigger(**trigger)
+                .start()
+            )
         query_id.set_result(query.id)
         return query
 
@@ -68,22 +74,21 @@ class Job:
     queries: Sequence[StreamingQuery]
     output: Callable[[], DataFrame]
 
-    def check(self) -> None:
-        """Raise the error of a query that has failed."""
-        for query in self.queries:
-            if not query.isActive:
-                query.awaitTermination()
+    def together_with(self, other: Job) -> Job:
+        """One job that has this one's output and ends, or fails, with both."""
+        return replace(self, queries=[*self.queries, *other.queries])
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:
             for query in self.queries:
                 while not query.awaitTermination(1):
-                    self.check()
+                    self._raise_any_failure()
         finally:
             self.stop()
 
     def stop(self) -> None:
+        """Stop all queries. A batch that is cut short is repeated at the next start."""
         for query in self.queries:
             query.stop()
 
@@ -91,3 +96,8 @@ class Job:
         """Wait for the end and return the output."""
         self.wait()
         return self.output()
+
+    def _raise_any_failure(self) -> None:
+        for query in self.queries:
+            if not query.isActive:
+                query.awaitTermination()

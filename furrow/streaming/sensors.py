@@ -5,17 +5,18 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from furrow.functions.readings import MAX_TEMPERATURE, MIN_HUMIDITY, is_alert, is_valid_reading
-from furrow.operators.alerts import sensor_alerts
-from furrow.operators.columns import derive, summarize
 from furrow.operators.ranking import last_rows
-from furrow.operators.sensor_records import READING_COLUMNS, json_readings, readings_as_json_records
-from furrow.operators.sensor_rollups import baseline_deviations, temperature_baselines
+from furrow.operators.sensors.alerts import sensor_alerts
+from furrow.operators.sensors.records import json_readings, readings_as_json_records
+from furrow.operators.sensors.rollups import MEASURES, baseline_deviations, temperature_baselines
+from furrow.schemas import READING_COLUMNS
 from furrow.sources.tables import ParquetTable, Table
 from furrow.sources.topics import Topic
 from furrow.streaming.runner import Job, Launch
-from furrow.streaming.sinks import topic_append_sink, upsert_sink
+from furrow.streaming.sinks import append_sink, upsert_sink
 
 ALERT_TOPIC = "sensor-alerts"
 DEVIATIONS = "sensor_id string, ts_ms bigint, temperature float, z_score double"
@@ -30,7 +31,7 @@ def start_alerts(
 ) -> Job:
     """Publish every reading that is too hot or too dry, keyed by sensor. Empty records are neither."""
     records = readings_as_json_records(sensor_alerts(telemetry, max_temperature, min_humidity))
-    return replace(topic_append_sink(records, alerts, launch, "alerts"), output=lambda: json_readings(alerts.read()))
+    return replace(append_sink(records, alerts, launch, "alerts"), output=lambda: json_readings(alerts.read()))
 
 
 def start_dedup(telemetry: DataFrame, output: Table, launch: Launch) -> Job:
@@ -39,43 +40,44 @@ def start_dedup(telemetry: DataFrame, output: Table, launch: Launch) -> Job:
     `dropDuplicates` would shuffle all copies of a reading to one task. An aggregation merges them on
     the map side first; a reading is new if the batch that saw it first is the one that saw it last.
     """
-    stamped = derive(telemetry.dropna(subset=["sensor_id", "ts_ms"]), _batch_time="current_timestamp()")
-    sightings = summarize(
-        stamped,
-        READING_COLUMNS,
-        _is_new="min(_batch_time) = max(_batch_time)",
-        # Grouping turns -0.0 into 0.0, so the values are taken from a copy.
-        _temperature="min(temperature)",
-        _humidity="min(humidity)",
+    sightings = (
+        telemetry.dropna(subset=["sensor_id", "ts_ms"])
+        .withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*READING_COLUMNS)
+        .agg(
+            (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
+            # Grouping turns -0.0 into 0.0, so the values are taken from one of the copies.
+            *(F.min(measure).alias(f"_sent_{measure}") for measure in MEASURES),
+        )
+        .withColumns({measure: F.col(f"_sent_{measure}") for measure in MEASURES})
     )
 
     def append_new(seen: DataFrame, label: str) -> None:
-        new = derive(seen.where("_is_new"), temperature="_temperature", humidity="_humidity")
-        output.append(new.select(*READING_COLUMNS), label)
+        output.append(seen.where("_is_new").select(*READING_COLUMNS), label)
 
     return Job([launch.start("dedup", sightings, append_new, "update")], output.read)
 
 
 def start_latest_state(telemetry: DataFrame, output: ParquetTable, launch: Launch) -> Job:
     """Keep each sensor's valid reading with the greatest `ts_ms`, and whether it is an alert."""
-    order = ["ts_ms", "arrived_at", "temperature", "humidity"]
+    order = ["ts_ms", "arrived_at", *MEASURES]
     newest = last_rows(telemetry.where(is_valid_reading()).select("sensor_id", *order), ["sensor_id"], order)
-    state = derive(newest.drop("arrived_at"), in_alert=is_alert())
+    state = newest.drop("arrived_at").withColumn("in_alert", is_alert())
     return upsert_sink(state, ["sensor_id"], output, launch, "latest-state")
 
 
 def start_baseline_deviations(
-    telemetry: DataFrame, archive: DataFrame, output: Table, launch: Launch, max_z: float = 4.0
+    telemetry: DataFrame, archive: DataFrame, output: Table, launch: Launch, max_z: float
 ) -> Job:
     """Append the readings that are unusual for their sensor and hour of the day.
 
     The baselines are taken from `archive` at the first launch and stored, so a restart judges alike.
     """
-    baselines = launch.state(telemetry.sparkSession, "baselines")
-    baselines.create(temperature_baselines(archive))
-    lookup = baselines.read()
+    stored = launch.state(telemetry.sparkSession, "baselines")
+    stored.create(temperature_baselines(archive))
+    baselines = stored.read()
 
     def append_unusual(batch: DataFrame, label: str) -> None:
-        output.append(baseline_deviations(batch, lookup, max_z), label)
+        output.append(baseline_deviations(batch, baselines, max_z), label)
 
     return Job([launch.start("deviations", telemetry.where(is_valid_reading()), append_unusual)], output.read)

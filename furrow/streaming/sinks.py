@@ -1,25 +1,25 @@
-"""The three ways in which a stream's results are kept: appended, upserted, or published as a changelog."""
+"""The ways in which a stream's results are kept: appended, upserted, or published as a changelog."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow.functions.binary import bits_from_bytes, bits_to_bytes, double_from_bits, double_to_bits
-from furrow.functions.sql import literal
-from furrow.operators.columns import derive, schema_of
-from furrow.operators.ranking import last_rows
+from furrow.functions.binary import bits_from_bytes, double_from_bits, double_to_bytes
+from furrow.operators.columns import schema_of
 from furrow.operators.records import key_by_field
-from furrow.sources.tables import KeyedTable, ParquetTable
+from furrow.sources.keyed_tables import KeyedTable
+from furrow.sources.tables import ParquetTable, Table
 from furrow.sources.topics import Topic
 from furrow.streaming.runner import Job, Launch
 
 
-def topic_append_sink(records: DataFrame, topic: Topic, launch: Launch, name: str) -> Job:
-    """Publish every record of a stream."""
-    return Job([launch.start(name, records, topic.append)], topic.read)
+def append_sink(stream: DataFrame, target: Table | Topic, launch: Launch, name: str) -> Job:
+    """Append every row of a stream to a table or a topic."""
+    return Job([launch.start(name, stream, target.append)], target.read)
 
 
 def upsert_sink(aggregate: DataFrame, keys: Sequence[str], output: ParquetTable, launch: Launch, name: str) -> Job:
@@ -32,7 +32,7 @@ def changelog_sink(totals: DataFrame, keys: Sequence[str], value: str, topic: To
     """Publish each changed total of a streaming aggregate under its key, as an 8-byte big-endian double."""
 
     def publish(changed: DataFrame, label: str) -> None:
-        topic.append(derive(key_by_field(changed, keys), payload=bits_to_bytes(double_to_bits(value), 8)), label)
+        topic.append(key_by_field(changed, keys).withColumn("payload", double_to_bytes(F.col(value))), label)
 
     key_schema = schema_of(totals.select(*keys))
     return Job([launch.start(name, totals, publish, "update")], lambda: read_changelog(topic, key_schema, value))
@@ -40,11 +40,12 @@ def changelog_sink(totals: DataFrame, keys: Sequence[str], value: str, topic: To
 
 def read_changelog(topic: Topic, key_schema: str, value: str) -> DataFrame:
     """The last value that `changelog_sink` published for each key."""
-    key_fields = StructType.fromDDL(key_schema).fields
-    if len(key_fields) == 1:
-        key = f"CAST(struct(record_key) AS struct<{key_schema}>)"
-    else:
-        key = f"from_json(record_key, {literal(key_schema)})"
-    records = topic.read().selectExpr("record_key", "record_offset", f"{bits_from_bytes('payload')} AS _bits")
-    latest = last_rows(records, ["record_key"], ["record_offset"])
-    return latest.selectExpr(f"inline(array({key}))", f"{double_from_bits('_bits')} AS {value}")
+    key_type = StructType.fromDDL(key_schema)
+    key = F.struct("record_key").cast(key_type) if len(key_type) == 1 else F.from_json("record_key", key_type)
+    return (
+        topic.read()
+        .groupBy("record_key")
+        .agg(F.max_by(bits_from_bytes(F.col("payload")), "record_offset").alias("_bits"))
+        .withColumn("_key", key)
+        .select("_key.*", double_from_bits(F.col("_bits")).alias(value))
+    )

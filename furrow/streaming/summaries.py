@@ -7,20 +7,17 @@ row per category and task is shuffled.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from furrow.functions.times import MINUTE
 from furrow.operators.json_records import corrupt_records
-from furrow.operators.prices import CONSTANT_PRICE
-from furrow.operators.revenue import revenue_by_category, revenue_per_window
-from furrow.operators.sales_records import avro_revenue, csv_revenue, json_revenue
+from furrow.operators.sales.records import PriceMode, json_revenue
+from furrow.operators.sales.revenue import revenue_by_category, revenue_per_window
 from furrow.sources.tables import Table
 from furrow.sources.topics import Topic
 from furrow.streaming.runner import Job, Launch
-from furrow.streaming.sinks import changelog_sink
+from furrow.streaming.sinks import append_sink, changelog_sink
 
 SUMMARY_TOPIC = "sales-summary"
 
@@ -30,26 +27,16 @@ def start_revenue_totals(sales: DataFrame, summary: Topic, launch: Launch) -> Jo
     return changelog_sink(revenue_by_category(sales), ["category"], "total_revenue", summary, launch, "totals")
 
 
+def start_window_totals(sales: DataFrame, summary: Topic, launch: Launch, size: timedelta) -> Job:
+    """Keep the sum of `revenue` per category and window of `ts`, and publish each total that changes."""
+    totals = revenue_per_window(sales, size).drop("sale_count")
+    keys = ["window_start", "window_end", "category"]
+    return changelog_sink(totals, keys, "total_revenue", summary, launch, "window-totals")
+
+
 def start_json_summary(
-    records: DataFrame, summary: Topic, rejects: Table, launch: Launch, price_mode: str = "exact"
+    records: DataFrame, summary: Topic, rejects: Table, launch: Launch, price_mode: PriceMode = "exact"
 ) -> Job:
     """Total the JSON sales topic by category. Null and malformed payloads also go to `rejects` as they are."""
     totals = start_revenue_totals(json_revenue(records, price_mode), summary, launch)
-    reporting = launch.start("rejects", corrupt_records(records), rejects.append)
-    return replace(totals, queries=[*totals.queries, reporting])
-
-
-def start_csv_summary(
-    records: DataFrame, summary: Topic, launch: Launch, category_at: int = 2, price_at: int = 3, quantity_at: int = 4
-) -> Job:
-    """Total a topic of comma-separated sales by category; the positions of the fields count from 0."""
-    return start_revenue_totals(csv_revenue(records, category_at, price_at, quantity_at), summary, launch)
-
-
-def start_windowed_summary(
-    records: DataFrame, summary: Topic, launch: Launch, size: timedelta = MINUTE, default_price: float = CONSTANT_PRICE
-) -> Job:
-    """Total the Avro sales topic by category and window, with `default_price` for non-numeric prices."""
-    totals = revenue_per_window(avro_revenue(records, default_price), size).drop("sale_count")
-    keys = ["window_start", "window_end", "category"]
-    return changelog_sink(totals, keys, "total_revenue", summary, launch, "window-totals")
+    return totals.together_with(append_sink(corrupt_records(records), rejects, launch, "rejects"))

@@ -8,7 +8,8 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from furrow.operators import incidents, joins, sequences
+from furrow.operators import joins, slicing
+from furrow.operators.sensors import throttling
 from furrow.session import build_session
 from tests.support.awkward import write_awkward_tables
 from tests.support.tables import write_tables
@@ -30,6 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # Hundreds of tiny jobs are over before the JVM's optimizing compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # Not UTC, and not a whole hour away from it, so that any use of local time shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
@@ -74,6 +77,6 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
     """Lower the size limits, so that small tables take the paths that exist for very large ones."""
-    monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(slicing, "MIN_SLICE_ROWS", 1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(incidents, "MAX_WALKED_EVENTS", 40)
+    monkeypatch.setattr(throttling, "MAX_WALKED_EVENTS", 40)

@@ -51,8 +51,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide the order before floats do, so that rounding noise cannot misalign two results."""
-    exact = [str(value.normalize() if isinstance(value, Decimal) else value) for value in row if type(value) is not float]
-    return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if type(value) is float]
+    exact = [value.normalize() if isinstance(value, Decimal) else value for value in row if type(value) is not float]
+    floats = [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if type(value) is float]
+    return list(map(str, exact)), floats
 
 
 def _same(left: object, right: object) -> bool:

@@ -39,7 +39,8 @@ def test_run_passes_on_settings_and_locations(spark, awkward, tmp_path):
     places = ["--data", awkward, "--work", f"{tmp_path}/work", "--at", f"sensor-alerts={tmp_path}/alerts"]
     settings = ["--set", "max_temperature=45", "--set", "min_humidity=0"]
     cli.main(["run", "sensor_alert_stream", *places, *settings, "--output", f"{tmp_path}/result"])
-    expected = sum((row.temperature or 0) > 45 or (row.humidity or 0) < 0 for row in rows_of(awkward, "sensor_telemetry"))
+    readings = rows_of(awkward, "sensor_telemetry")
+    expected = sum((reading.temperature or 0) > 45 or (reading.humidity or 0) < 0 for reading in readings)
     assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("alerts", "result")] == [expected] * 2
 
 

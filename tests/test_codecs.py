@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import math
 import struct
+from collections.abc import Callable
 from decimal import Decimal
 
 import pyarrow as pa
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import Column
 
 from furrow.functions import binary, numbers
-from furrow.functions.sql import literal
+from furrow.functions.json_fields import JsonField
 from furrow.operators.avro_records import decode_avro_records, encode_avro_records, layout_from_schema
 from furrow.operators.json_records import encode_json_records, parse_json_records
-from furrow.operators.sensor_records import avro_readings, readings_as_avro_records
+from furrow.operators.sensors.records import avro_readings, readings_as_avro_records
 from furrow.schemas import RAW_READINGS
 from tests.support import formats
 from tests.support.compare import assert_same_rows, frame_of, tuples
@@ -29,18 +31,19 @@ def many(values: st.SearchStrategy) -> st.SearchStrategy:
     return st.lists(values, min_size=40, max_size=80)
 
 
-def evaluate(spark, expression: str, values: list, value_type: pa.DataType) -> list:
-    """The expression's result for each of the values, which it calls `x`."""
+def evaluate(spark, function: Callable[[Column], Column], values: list, value_type: pa.DataType) -> list:
+    """The function's result for each of the values."""
     rows = spark.createDataFrame(pa.table({"x": pa.array(values, value_type)}))
-    return [row[0] for row in tuples(rows.selectExpr(expression))]
+    return [row[0] for row in tuples(rows.select(function(rows.x)))]
 
 
 @given(many(st.floats(width=32)))
 @example([0.0, -0.0, 1e-45, 3.4028234663852886e38, math.inf, -math.inf, math.nan])
 def test_floats_and_their_bits(spark, values):
     packed = [struct.pack(">f", math.nan if math.isnan(value) else value) for value in values]
-    assert evaluate(spark, binary.bits_to_bytes(binary.float_to_bits("x"), 4), values, pa.float32()) == packed
-    decoded = evaluate(spark, binary.float_from_bits(binary.bits_from_bytes("x")), packed, pa.binary())
+    frames = encode_avro_records(frame_of(spark, "x float", zip(values)), {"x": "float"}, schema_id=1)
+    assert [payload[5:][::-1] for _, payload in tuples(frames)] == packed
+    decoded = evaluate(spark, lambda x: binary.float_from_bits(binary.bits_from_bytes(x)), packed, pa.binary())
     assert list(map(repr, decoded)) == [repr(*struct.unpack(">f", data)) for data in packed]
 
 
@@ -48,8 +51,8 @@ def test_floats_and_their_bits(spark, values):
 @example([0.0, -0.0, 5e-324, 2.2250738585072014e-308, 1.7976931348623157e308, math.inf, -math.inf, math.nan])
 def test_doubles_and_their_bits(spark, values):
     packed = [struct.pack(">d", math.nan if math.isnan(value) else value) for value in values]
-    assert evaluate(spark, binary.bits_to_bytes(binary.double_to_bits("x"), 8), values, pa.float64()) == packed
-    decoded = evaluate(spark, binary.double_from_bits(binary.bits_from_bytes("x")), packed, pa.binary())
+    assert evaluate(spark, binary.double_to_bytes, values, pa.float64()) == packed
+    decoded = evaluate(spark, lambda x: binary.double_from_bits(binary.bits_from_bytes(x)), packed, pa.binary())
     assert list(map(repr, decoded)) == list(map(repr, values))
 
 
@@ -57,26 +60,28 @@ def test_doubles_and_their_bits(spark, values):
 @example([sign * 2**bits + step for sign in (1, -1) for bits in (0, 7, 15, 23, 31) for step in (-1, 0, 1)])
 def test_prices_take_the_fewest_bytes_and_come_back(spark, cents):
     prices = [Decimal(value).scaleb(-2) for value in cents]
-    encoded = evaluate(spark, binary.decimal_to_bytes("x", 2), prices, pa.decimal128(10, 2))
+    encoded = evaluate(spark, lambda x: binary.decimal_to_bytes(x, 2), prices, pa.decimal128(10, 2))
     assert encoded == list(map(formats.cents_bytes, prices))
-    assert evaluate(spark, binary.decimal_from_bytes("x", 10, 2), encoded, pa.binary()) == prices
+    assert evaluate(spark, lambda x: binary.decimal_from_bytes(x, 10, 2), encoded, pa.binary()) == prices
 
 
 @given(many(st.text("Az9+/= \n", max_size=9)))
 def test_base64_is_strict_except_about_padding(spark, texts):
-    assert evaluate(spark, binary.from_base64("x"), texts, pa.string()) == list(map(formats.from_base64, texts))
+    assert evaluate(spark, binary.from_base64, texts, pa.string()) == list(map(formats.from_base64, texts))
 
 
 @given(many(st.text("019.+-eEdf \n", max_size=6)))
 @example(["NaN", "nan", "+Infinity", "inf", "0x1p3", "0x1", "1" * 20_000 + "x"])
 def test_java_doubles(spark, texts):
-    parsed = evaluate(spark, numbers.java_double("x"), texts, pa.string())
+    parsed = evaluate(spark, numbers.java_double, texts, pa.string())
     assert list(map(repr, parsed)) == [repr(formats.java_double(text)) for text in texts]
 
 
-@pytest.mark.parametrize("value", ["", "it's", "back\\slash\\", "${spark.app.name}", -3, 1e-7, math.inf, Decimal("1.50")])
-def test_literals_come_back_unchanged(spark, value):
-    assert spark.range(1).selectExpr(literal(value)).first()[0] == value
+@given(many(st.integers(-(2**62), 2**62)), st.sampled_from([1, 7, 86_400_000_000]))
+@example([-8, -7, -1, 0, 6, 7], 7)
+def test_division_is_exact_and_rounds_down(spark, values, divisor):
+    quotients = evaluate(spark, lambda x: numbers.floor_div(x, divisor), values, pa.int64())
+    assert quotients == [value // divisor for value in values]
 
 
 def test_a_reading_has_the_known_frame(spark):
@@ -132,5 +137,6 @@ def test_json_encoding_of_decimals_times_and_nulls(spark, decimal_format, price)
 @given(many(st.text()))
 def test_json_strings_come_back(spark, texts):
     encoded = encode_json_records(frame_of(spark, "x string", [(text,) for text in texts]), {"note": "x"})
-    parsed = parse_json_records(encoded, ["note"]).select("payload_kind", "note_kind", "note_text")
+    note = JsonField("note")
+    parsed = parse_json_records(encoded, [note]).select("payload_kind", note.kind_among("string"), note.text)
     assert_same_rows(parsed, [("object", "string", text) for text in texts])

@@ -13,11 +13,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from furrow.catalog import read_input
 from furrow.models.climate import climate_clusters
-from furrow.operators.sketches import sample_by_category
+from furrow.operators.sales.sketches import sample_by_category
 from furrow.schemas import CATEGORIES, STATUSES
 from furrow.sources import synthetic
-from furrow.sources.catalog import read_input
 from tests.support.brute_force import STAND_INS, valid_readings
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.expected import PLANS, WITH_BRUTE_FORCE, WITH_SQL
@@ -95,9 +95,9 @@ def test_sample_takes_unchanged_sales_from_every_category(spark, typical, size):
 
 def test_sample_depends_on_the_seed_and_not_on_the_layout(spark, typical):
     sales = read_input(spark, typical, "sales_transactions")
-    drawn = set(tuples(sample_by_category(sales, seed=1)))
-    assert set(tuples(sample_by_category(sales.repartition(5, "price"), seed=1))) == drawn
-    assert set(tuples(sample_by_category(sales, seed=2))) != drawn
+    drawn = set(tuples(sample_by_category(sales, size=100, seed=1)))
+    assert set(tuples(sample_by_category(sales.repartition(5, "price"), size=100, seed=1))) == drawn
+    assert set(tuples(sample_by_category(sales, size=100, seed=2))) != drawn
 
 
 def assert_uniform_and_independent(columns: dict[str, pd.Series]) -> None:
@@ -116,7 +116,8 @@ def test_generated_sales_follow_the_rules(spark, typical):
     assert (set(sales.category), set(sales.quantity)) == (set(CATEGORIES), set(range(1, 10)))
     assert set(sales.price // 10) == set(range(1, 20))
     digits = {f"digit {index}": (sales.transaction_id + sales.product_id).str[index] for index in (2, 6, 12, 14)}
-    assert_uniform_and_independent(digits | {"kind": sales.category, "units": sales.quantity, "tens": sales.price // 10})
+    values = {"kind": sales.category, "units": sales.quantity, "tens": sales.price // 10}
+    assert_uniform_and_independent(digits | values)
 
 
 def test_generated_readings_follow_the_rules(spark, typical):
@@ -176,13 +177,14 @@ def test_climate_clusters_have_settled(spark, request, tables):
 
 def test_climate_clusters_do_not_depend_on_the_layout(spark, typical):
     readings = read_input(spark, typical, "sensor_readings")
-    assert_same_rows(climate_clusters(readings.repartition(7, "ts_ms")), tuples(climate_clusters(readings)))
+    zones = tuples(climate_clusters(readings, clusters=5, seed=0))
+    assert_same_rows(climate_clusters(readings.repartition(7, "ts_ms"), clusters=5, seed=0), zones)
 
 
 def test_there_are_no_more_clusters_than_distinct_climates(spark, tmp_path):
     readings = [(f"sensor_{number}", 20.1 + number % 2, 50, "OK", to_ms(at())) for number in range(9)]
     result = run(spark, "sensor_climate_clusters", write_tables(tmp_path, sensor_readings=readings))
-    assert sorted(result.cluster_no.value_counts().items(), key=lambda item: item[1]) in ([(1, 4), (2, 5)], [(2, 4), (1, 5)])
+    assert dict(result.cluster_no.value_counts()) in ({1: 4, 2: 5}, {1: 5, 2: 4})
 
 
 def test_no_nearby_line_fits_the_drift_better(spark, filled):
@@ -300,7 +302,8 @@ def test_price_model_falls_back_for_what_it_has_not_seen(spark, tmp_path):
     later = [("spade", "tools"), ("rake", "tools"), ("peat", "soil"), ("hat", "clothes")]
     sales = earlier + [(product, product, category, 1, Decimal(777), SALES_SPLIT) for product, category in later]
     result = run(spark, "price_imputation_model", write_tables(tmp_path, sales_transactions=sales))
-    assert dict(zip(result.transaction_id, result.predicted_price)) == {"spade": 12, "rake": 9, "peat": 19.99, "hat": 50}
+    predicted = dict(zip(result.transaction_id, result.predicted_price))
+    assert predicted == {"spade": 12, "rake": 9, "peat": 19.99, "hat": 50}
 
 
 def test_forecast_covers_every_hour_and_shows_the_actual_revenue(spark, filled):

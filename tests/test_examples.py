@@ -8,13 +8,15 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from furrow.operators import prices, revenue, sales_records
-from furrow.operators.alerts import sensor_alerts, threshold_sweep
+from furrow.catalog import read_input
 from furrow.operators.constraints import conform_to_table, rejection_reason
 from furrow.operators.records import compact_records, key_by_field, route_topic
+from furrow.operators.sales import prices, revenue
+from furrow.operators.sales import records as sales_records
+from furrow.operators.sensors.alerts import sensor_alerts, threshold_sweep
 from furrow.schemas import SALES_RULES
-from furrow.sources.catalog import read_input
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, frame_of, tuples
 from tests.support.expected import PLANS
@@ -107,7 +109,7 @@ def test_csv_positions_decide_what_is_price_and_what_quantity(spark):
 
 def test_totals_under_a_computed_key(spark):
     sales = frame_of(spark, "price decimal(10,2), quantity int", [(Decimal("2.50"), units) for units in (-1, 1, 4)])
-    totals = revenue.reduce_by_key(revenue.line_revenue(sales), is_refund="revenue < 0")
+    totals = revenue.reduce_by_key(revenue.line_revenue(sales), (F.col("revenue") < 0).alias("is_refund"))
     assert_same_rows(totals, [(True, 1, Decimal("-2.50")), (False, 2, Decimal("12.50"))])
 
 
@@ -130,7 +132,7 @@ def test_conforming_starts_from_the_exact_float_and_stamps_whole_seconds(spark):
     rows = [("t", "p", "c", 1, price, at(seconds=1.9)) for price in (0.125, -0.125, 1.005, math.nan, 1e8)]
     schema = "transaction_id string, product_id string, category string, quantity int, price float, now timestamp"
     conformed = conform_to_table(frame_of(spark, schema, rows), SALES_RULES, load_time="now")
-    assert tuples(conformed.selectExpr("string(price)", rejection_reason(SALES_RULES))) == [
+    assert tuples(conformed.select(F.col("price").cast("string"), rejection_reason(SALES_RULES))) == [
         ("0.13", None),
         ("-0.13", None),
         ("1.00", None),

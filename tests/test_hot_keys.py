@@ -8,10 +8,11 @@ from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from furrow.operators import joins
-from furrow.operators.incidents import throttle
 from furrow.operators.nearest import nearest_neighbours
+from furrow.operators.sensors.throttling import throttle
 from furrow.operators.sequences import Sequences, lower_median
 from tests.support.compare import assert_same_rows, frame_of, tuples
 
@@ -50,7 +51,7 @@ def largest_task_share(result) -> float:
 
 @pytest.mark.usefixtures("fixed_partitions")
 def test_running_totals_are_exact_and_spread_over_tasks(rows, sequences):
-    result = Sequences.of(rows, ["key"], ["time", "tie"]).running("total", "sum", "value").rows
+    result = Sequences.of(rows, ["key"], ["time", "tie"]).running_sum("total", "value").rows
     expected = [
         (*row, total)
         for sequence in sequences.values()
@@ -76,7 +77,7 @@ def test_a_run_may_span_many_cuts(rows, sequences):
         runs = [list(run) for _, run in groupby(sequence, key=lambda row: row[3])]
         starts = [run[0][2] for run in runs] + [None]
         expected += [(key, number, run[0][3], len(run), starts[number]) for number, run in enumerate(runs, 1)]
-    assert_same_rows(Sequences.of(rows, ["key"], ["tie"]).runs("value", length="count(*)"), expected)
+    assert_same_rows(Sequences.of(rows, ["key"], ["tie"]).runs("value", length=F.count("*")), expected)
 
 
 @pytest.mark.parametrize(("column", "index"), [("time", 1), ("tie", 2)])

@@ -8,9 +8,9 @@ from decimal import Decimal
 
 import pytest
 
+from furrow.catalog import Deployment
+from furrow.operators.time_ranges import incremental_scan
 from furrow.schemas import SALES
-from furrow.sources.catalog import Deployment
-from furrow.sources.cursors import incremental_scan
 from furrow.sources.jdbc import JdbcTable
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, frame_of, physical_plan, tuples

@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from furrow.operators.sales_records import avro_revenue, strict_json_sales
-from furrow.sources.catalog import read_input
+from furrow.catalog import read_input
+from furrow.operators.sales.records import avro_revenue, strict_json_sales
 from tests.support.compare import physical_plan
 from tests.support.expected import PLANS
 

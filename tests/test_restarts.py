@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from furrow.sources.catalog import Deployment
+from furrow.catalog import Deployment
 from furrow.sources.files import Folder
 from tests.support.compare import assert_same_rows
 from tests.support.expected import PLANS, expected_rows

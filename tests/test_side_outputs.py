@@ -12,8 +12,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from furrow.catalog import Catalog, Deployment
 from furrow.schemas import RAW_READINGS, SALES
-from furrow.sources.catalog import Catalog, Deployment
 from furrow.sources.tables import ParquetTable
 from furrow.streaming import flows
 from furrow.streaming.loading import start_reading_load
@@ -64,8 +64,9 @@ def json_sale(offset: int, revenue: int, sold: float, arrived: float) -> tuple:
 
 def test_summary_publishes_doubles_and_reports_corrupt_payloads(site, awkward):
     site.run("sales_summary_stream", awkward)
-    published = [(key, *struct.unpack(">d", value)) for key, value in site.output("sales-summary", "record_key", "payload")]
-    corrupt = [row for row in rows_of(awkward, "sales_json_records") if formats.parse_json(row.payload) is formats.MALFORMED]
+    summary, records = site.output("sales-summary", "record_key", "payload"), rows_of(awkward, "sales_json_records")
+    published = [(key, *struct.unpack(">d", value)) for key, value in summary]
+    corrupt = [record for record in records if formats.parse_json(record.payload) is formats.MALFORMED]
     assert_same_rows(published, expected_rows("sales_summary_stream", awkward))
     assert_same_rows(site.output("rejects", *corrupt[0]._fields), corrupt)
 
@@ -104,7 +105,8 @@ def test_a_load_needs_an_existing_target_of_the_right_shape(spark, awkward, tmp_
 
 def test_unreadable_sales_frames_are_set_aside_with_their_position(site, awkward):
     site.run("sales_avro_decode", awkward)
-    outcomes = [(*row[:2], formats.unframe(row.payload, (4, 5, 6))[0]) for row in rows_of(awkward, "sales_avro_records")]
+    records = rows_of(awkward, "sales_avro_records")
+    outcomes = [(*record[:2], formats.unframe(record.payload, (4, 5, 6))[0]) for record in records]
     assert_same_rows(site.output("decoded-sales", "partition_id", "record_offset", "outcome"), outcomes)
 
 
@@ -130,7 +132,8 @@ def test_a_second_run_replaces_the_first(site, typical, awkward, name):
 def test_polling_goes_on_where_the_snapshot_ended(site):
     add_file(site.inputs, "sales_transactions", [sale(1, days=0), sale(2, days=1)])
     site.run("sales_table_snapshot")
-    assert {path.name for path in site.work.glob("snapshot/*/sale_date=*")} == {f"sale_date=2026-06-0{day}" for day in "12"}
+    folders = {path.name for path in site.work.glob("snapshot/*/sale_date=*")}
+    assert folders == {"sale_date=2026-06-01", "sale_date=2026-06-02"}
     add_file(site.inputs, "sales_transactions", [sale(3, days=2)])
     assert tuples(site.run("sales_table_to_json_topic").select("transaction_id")) == [("tx3",)]
 
@@ -154,7 +157,8 @@ def test_windows_close_by_the_arrival_clock_and_nothing_vanishes(site):
     assert deliver(json_sale(2, 4, sold=0, arrived=2.95), json_sale(3, 8, sold=0, arrived=3)) == [(at(), 5)]
     stragglers = json_sale(4, 16, sold=0, arrived=1), json_sale(5, 32, sold=3, arrived=3)
     assert deliver(*stragglers, end_of_input=True) == [(at(), 5), (at(minutes=3), 32)]
-    assert sorted(site.output("set-aside", "revenue", "reason")) == [(2, "too_early"), (8, "too_late"), (16, "window_closed")]
+    set_aside = sorted(site.output("set-aside", "revenue", "reason"))
+    assert set_aside == [(2, "too_early"), (8, "too_late"), (16, "window_closed")]
 
 
 def test_a_watermark_forgets_old_windows(site):

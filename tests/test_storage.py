@@ -7,12 +7,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from furrow.catalog import Catalog, Deployment
 from furrow.session import materialize, new_work_dir, shared_folder
-from furrow.sources.catalog import Catalog, Deployment
 from furrow.sources.cursors import Cursor, poll
 from furrow.sources.jdbc import JdbcTable
-from furrow.sources.tables import KeyedTable, ParquetTable
+from furrow.sources.keyed_tables import KeyedTable
+from furrow.sources.tables import ParquetTable
 from furrow.sources.topics import FolderTopic, KafkaTopic, from_kafka, header, make_headers, to_kafka
 from furrow.streaming.sinks import read_changelog
 from tests.support.compare import assert_same_rows, frame_of, tuples
@@ -43,7 +45,8 @@ def test_a_label_is_written_once(table, pairs):
 
 def test_a_failed_write_shows_nothing_and_can_be_retried(spark, table, pairs):
     table.create(pairs())
-    failing = spark.range(0, 8, numPartitions=8).selectExpr("'x' AS key", "int(IF(id = 7, raise_error('no'), id)) AS value")
+    tasks = spark.range(0, 8, numPartitions=8)
+    failing = tasks.selectExpr("'x' AS key", "int(IF(id = 7, raise_error('no'), id)) AS value")
     with pytest.raises(Exception, match="no"):
         table.append(failing, "retried")
     assert tuples(table.read()) == []
@@ -92,10 +95,10 @@ def test_the_last_published_value_wins(spark, tmp_path):
 
 def test_records_survive_the_kafka_column_layout(spark):
     records = frame_of(spark, "record_key string, payload string", [("é", "{}"), (None, None)])
-    sent = to_kafka(records.selectExpr("*", f"{make_headers(origin='7')} AS headers"))
+    sent = to_kafka(records.withColumn("headers", make_headers(origin=F.lit(7))))
     assert sent.dtypes[:2] == [("key", "binary"), ("value", "binary")]
     stored = sent.selectExpr("*", "'t' AS topic", "2 AS partition", "5L AS offset", "now() AS timestamp")
-    received = from_kafka(stored, "string").selectExpr("record_key", "payload", header("origin"), "record_offset")
+    received = from_kafka(stored, "string").select("record_key", "payload", header("origin"), "record_offset")
     assert tuples(received) == [("é", "{}", "7", 5), (None, None, "7", 5)]
 
 
