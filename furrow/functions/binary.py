@@ -28,13 +28,9 @@ def from_base64(text: Column) -> Column:
     return F.when(is_base64(text), F.unbase64(text))
 
 
-def _long_from_hex(digits: Column) -> Column:
-    return F.conv(digits, 16, -10).cast("long")
-
-
 def bits_from_bytes(data: Column) -> Column:
     """The bit pattern of at most eight big-endian bytes, as a long."""
-    return _long_from_hex(F.hex(data))
+    return F.conv(F.hex(data), 16, -10).cast("long")
 
 
 def _long_to_bytes(number: Column) -> Column:
@@ -44,8 +40,8 @@ def _long_to_bytes(number: Column) -> Column:
 def signed_big_endian(data: Column) -> Column:
     """Two's-complement bytes of any length as a long; null if they are empty or need more than 64 bits."""
     fits = F.length(data).between(1, 8) | matches(F.hex(data), _SIGN_EXTENDED_LONG)
-    sign_digit = F.when(data >= b"\x80", "F").otherwise("0")
-    return F.when(fits, _long_from_hex(F.lpad(F.hex(F.substring(data, -8, 8)), 16, sign_digit)))
+    sign_extended = F.when(data >= b"\x80", F.concat(F.lit(b"\xff" * 7), data)).otherwise(data)
+    return F.when(fits, bits_from_bytes(F.substring(sign_extended, -8, 8)))
 
 
 def unsigned_little_endian(data: Column) -> Column:

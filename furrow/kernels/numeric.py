@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 _MAX_REWEIGHTINGS = 10_000
-_QUERIES_PER_BLOCK = 256
+_QUERIES_PER_BLOCK = 128
 
 
 def smooth_batches(batches: Iterable[pd.DataFrame], columns: Sequence[str], weight: float) -> Iterator[pd.DataFrame]:
@@ -50,12 +50,13 @@ def nearest_in_cell(queries: pd.DataFrame, members: pd.DataFrame, count: int) ->
     """For each query point, the `count` nearest members other than itself. Both have `id` and `vector`."""
     if queries.empty or members.empty:
         return pd.DataFrame()
-    member_ids, vectors = pd.Index(members["id"]), np.stack(members["vector"].tolist())
+    member_ids, member_axes = pd.Index(members["id"]), np.stack(members["vector"].tolist(), axis=1)
     kept = min(count, len(members))
-    found = []
+    blocks = []
     for start in range(0, len(queries), _QUERIES_PER_BLOCK):
         block = queries.iloc[start : start + _QUERIES_PER_BLOCK]
-        distances = np.linalg.norm(np.stack(block["vector"].tolist())[:, None] - vectors, axis=2)
+        axes = zip(np.stack(block["vector"].tolist(), axis=1), member_axes)
+        distances = np.sqrt(sum(np.subtract.outer(asked, found) ** 2 for asked, found in axes))
         itself = member_ids.get_indexer(block["id"])
         distances[itself >= 0, itself[itself >= 0]] = np.inf
         nearest = distances.argpartition(kept - 1, axis=1)[:, :kept]
@@ -64,5 +65,5 @@ def nearest_in_cell(queries: pd.DataFrame, members: pd.DataFrame, count: int) ->
             "neighbour_id": member_ids[nearest.ravel()],
             "distance": np.take_along_axis(distances, nearest, axis=1).ravel(),
         }
-        found.append(pd.DataFrame(pairs)[pairs["distance"] < np.inf])
-    return pd.concat(found)
+        blocks.append(pd.DataFrame(pairs)[pairs["distance"] < np.inf])
+    return pd.concat(blocks)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -85,17 +84,17 @@ def _calm_hours(readings: DataFrame) -> DataFrame:
 
 
 def _warning_signs() -> list[Column]:
-    """How near a limit a calm hour came, is at its end and is heading, how it was yesterday, and the time of day."""
+    """How near a limit a calm hour came, ended and is heading, and how near the next hour came yesterday.
+
+    The number of readings counts too, since each is a chance for a spike.
+    """
     temperature, humidity = F.col("temperature"), F.col("humidity")
-    clock_angle = F.col("hour_no") * (2 * math.pi / 24)
     return [
         F.col("peak"),
         _nearness(temperature, humidity),
         _nearness(temperature + F.col("warming"), humidity + F.col("dampening")),
         F.coalesce("next_peak_yesterday", "peak"),
         F.ln("readings"),
-        F.sin(clock_angle),
-        F.cos(clock_angle),
     ]
 
 

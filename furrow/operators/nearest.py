@@ -11,16 +11,16 @@ import math
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import floor_div
 from furrow.kernels.numeric import nearest_in_cell
 from furrow.operators.joins import join_lookup
 from furrow.operators.ranking import top_rows
-from furrow.session import materialize
+from furrow.session import materialize, shuffle_tasks
 
-_MAX_FAN_OUT = 8
+_MAX_FAN_OUT = 16
 _CUT_ACCURACY = 200
 
 
@@ -44,7 +44,7 @@ class _Grid:
         return floor_div(F.col("_cell"), self.fan_out**levels_up)
 
 
-def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_size: int = 256) -> DataFrame:
+def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_size: int = 1024) -> DataFrame:
     """For each point (`id`, `vector`), its `count` nearest others: `rank_no`, `neighbour_id`, `distance`."""
     points = materialize(points.select("id", "vector", F.lit(0).cast("long").alias("_cell")))
     grid = _Grid.with_cells(points.count() / cell_size, dimensions)
@@ -108,5 +108,10 @@ def _search(queries: DataFrame, members: DataFrame, count: int) -> DataFrame:
 
     id_type = members.schema["id"].dataType.simpleString()
     # `toDF` gives the members columns of their own where both sides are the same DataFrame.
-    by_cell = queries.groupBy("_cell").cogroup(members.toDF(*members.columns).groupBy("_cell"))
-    return by_cell.applyInPandas(search_cell, f"id {id_type}, neighbour_id {id_type}, distance double")
+    cells = _by_cell(queries).cogroup(_by_cell(members.toDF(*members.columns)))
+    return cells.applyInPandas(search_cell, f"id {id_type}, neighbour_id {id_type}, distance double")
+
+
+def _by_cell(points: DataFrame) -> GroupedData:
+    # Cells are small but slow to search, so Spark must not merge their tasks by size.
+    return points.repartition(shuffle_tasks(points.sparkSession), "_cell").groupBy("_cell")

@@ -1,8 +1,8 @@
-"""The first, last or best rows of each group, reduced before the shuffle."""
+"""The last or best rows of each group, reduced before the shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,22 +27,11 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     return keep_first(rows, *keys)
 
 
-def _extreme_rows(
-    extreme: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(extreme(F.struct(*order, *rest)).alias("_row"))
-    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
-
-
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row that is least in `order`. Also works on a stream."""
-    return _extreme_rows(F.min, rows, keys, order)
-
-
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is greatest in `order`. Also works on a stream."""
-    return _extreme_rows(F.max, rows, keys, order)
+    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    picked = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_row"))
+    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
 def preview_table(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:

@@ -14,6 +14,7 @@ from furrow.functions.numbers import floor_div
 from furrow.functions.times import micros
 from furrow.operators.avro_records import is_readable
 from furrow.operators.constraints import rejection_reason
+from furrow.operators.joins import join_lookup
 from furrow.operators.json_records import is_object, parse_json_records
 from furrow.operators.records import drop_null_records
 from furrow.operators.sales import fields
@@ -75,23 +76,22 @@ def sales_lost_to_cursor(records: DataFrame, poll_every: timedelta) -> DataFrame
 
     A sale has one chance: the first poll at or after its arrival and after its time. A missed sale is
     not above the cursor anyway, so the cursor at any poll is the greatest time among all sales whose
-    chance came earlier. That is a running maximum, and no poll has to be played through.
+    chance came earlier. That is a running maximum over the polls, so the sales need no sorting.
     """
     poll_no = floor_div(F.greatest(F.unix_micros("arrived_at") - 1, F.unix_micros("ts")), micros(poll_every))
     sales = materialize(
         parse_json_records(records, [fields.TIMESTAMP])
         .withColumn("ts", fields.sale_time())
         .where(F.isnotnull("ts"))
-        .select(*RECORD_ID, "ts", poll_no.alias("_poll_no"), F.lit(0).alias("_cursor_no"))
+        .select(*RECORD_ID, "ts", poll_no.alias("_poll_no"))
     )
+    polls = materialize(sales.groupBy("_poll_no").agg(F.min("ts").alias("_oldest"), F.max("ts").alias("_newest")))
     # One cursor serves all shards, so there is a single sequence, which is sliced like any large one.
-    polled = Sequences.of(sales, ["_cursor_no"], ["_poll_no", "ts", *RECORD_ID])
-
-    # Among equal times the earliest poll ranks highest, so a tie with an earlier poll counts as a loss.
-    earliness = -F.col("_poll_no")
-    judged = polled.running_max("_newest", F.struct("ts", earliness.alias("earliness"))).rows
-    lost = judged.where(F.col("_newest.earliness") > earliness)
-    return lost.select(*RECORD_ID, "ts", F.col("_newest.ts").alias("cursor_ts"))
+    in_order = Sequences.of(polls.withColumn("_cursor_no", F.lit(0)), ["_cursor_no"], ["_poll_no"])
+    cursors, cursor = in_order.running_max("cursor_ts", "_newest", upto=-1).rows, F.col("cursor_ts")
+    lossy_polls = materialize(cursors.where(F.col("_oldest") <= cursor).select("_poll_no", "cursor_ts"))
+    lost = join_lookup(sales, lossy_polls, ["_poll_no"]).where(F.col("ts") <= cursor)
+    return lost.select(*RECORD_ID, "ts", "cursor_ts")
 
 
 def check_sales_of_all_formats(json_records: DataFrame, avro_records: DataFrame, csv_records: DataFrame) -> DataFrame:

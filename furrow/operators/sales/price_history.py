@@ -12,7 +12,7 @@ from furrow.operators.joins import join_lookup
 from furrow.operators.json_records import parse_json_records
 from furrow.operators.sales import fields
 from furrow.operators.sales.prices import CONSTANT_PRICE, guess_price_from_bytes
-from furrow.operators.sales.revenue import ROUNDED_MONEY, line_revenue
+from furrow.operators.sales.revenue import ROUNDED_MONEY
 from furrow.operators.sequences import Sequences, lower_median
 from furrow.schemas import MONEY, RECORD_ID
 from furrow.session import materialize
@@ -75,15 +75,17 @@ def with_last_known_price(unpriced: DataFrame, sales: DataFrame) -> DataFrame:
 
 def compare_price_modes(sales: DataFrame) -> DataFrame:
     """Per category, true revenue beside what the constant and heuristic readings make of the same sales."""
-    price, guess = F.col("price"), F.col("guess")
+    price, quantity, guess, copies = map(F.col, ("price", "quantity", "guess", "count"))
+    is_misread = F.abs(guess - price.cast("double")) > _HALF_A_CENT
     return (
-        guess_price_from_bytes(line_revenue(sales), decimal_to_bytes(price, 2))
+        # The same few amounts recur all the time, so each is decoded once.
+        guess_price_from_bytes(sales.groupBy("category", "price", "quantity").count(), decimal_to_bytes(price, 2))
         .groupBy("category")
         .agg(
-            F.count("*").alias("sale_count"),
-            F.count_if(F.abs(guess - price.cast("double")) > _HALF_A_CENT).alias("misread_count"),
-            F.sum("revenue").alias("exact_revenue"),
-            (F.sum("quantity") * Decimal(CONSTANT_PRICE)).cast(MONEY).alias("constant_revenue"),
-            F.sum((guess * F.col("quantity")).cast(ROUNDED_MONEY)).cast("double").alias("heuristic_revenue"),
+            F.sum(copies).alias("sale_count"),
+            F.sum(F.when(is_misread, copies).otherwise(0)).alias("misread_count"),
+            F.sum(price * quantity * copies).cast(MONEY).alias("exact_revenue"),
+            F.sum(quantity * Decimal(CONSTANT_PRICE) * copies).cast(MONEY).alias("constant_revenue"),
+            F.sum((guess * quantity).cast(ROUNDED_MONEY) * copies).cast("double").alias("heuristic_revenue"),
         )
     )

@@ -13,6 +13,11 @@ from furrow.schemas import RAW_READINGS, READING_COLUMNS, READING_LAYOUTS
 _FLOAT_HUMIDITY_SCHEMA = 1
 
 
+def drop_empty_readings(readings: DataFrame) -> DataFrame:
+    """Leave out the rows that hold nothing but a sensor's id."""
+    return readings.dropna(how="all", subset=[name for name in READING_COLUMNS if name != "sensor_id"])
+
+
 def avro_readings(records: DataFrame) -> DataFrame:
     """Decode Avro readings of both versions. Humidity becomes a double, which holds either type exactly."""
     humidity = F.coalesce(F.col("humidity_float").cast("double"), F.col("humidity_int").cast("double"))

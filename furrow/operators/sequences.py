@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from furrow.operators.columns import named
-from furrow.operators.slicing import SAMPLES_PER_SLICE, SLICE, with_slices
+from furrow.operators.slicing import AT_CUT, SAMPLES_PER_SLICE, SLICE, with_slices
 from furrow.session import materialize
 
 Aggregate = Callable[[Column | str], Column]
@@ -37,7 +38,7 @@ class Sequences:
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.sliced_rows.drop(SLICE)
+        return self.sliced_rows.drop(SLICE, AT_CUT)
 
     @property
     def is_sliced(self) -> bool:
@@ -66,20 +67,18 @@ class Sequences:
         if not self.is_sliced:
             return replace(self, sliced_rows=self.sliced_rows.withColumns(values))
 
-        rows = self.sliced_rows.withColumn("_is_own", F.lit(True))
-        if min(offsets) < 0:
-            rows = rows.unionByName(self._edge_rows(-min(offsets), to_next=True))
-        if max(offsets) > 0:
-            rows = rows.unionByName(self._edge_rows(max(offsets), to_next=False))
-        return replace(self, sliced_rows=rows.withColumns(values).where("_is_own").drop("_is_own"))
+        lent_by = F.col("_lent_by")
+        rows = self._with_edge_copies(behind=-min(0, *offsets), ahead=max(0, *offsets))
+        completed = rows.withColumn(SLICE, F.col(SLICE) - lent_by).withColumns(values)
+        return replace(self, sliced_rows=completed.where(lent_by == 0).drop("_lent_by"))
 
     def running_sum(self, name: str, value: Column | str) -> Sequences:
         """Add the sum of a non-null value up to and including each row."""
         return self._running(name, F.sum, value, with_carry=F.col(name) + F.coalesce("_carry", F.lit(0)))
 
-    def running_max(self, name: str, value: Column | str) -> Sequences:
-        """Add the greatest non-null value up to and including each row."""
-        return self._running(name, F.max, value, with_carry=F.greatest(name, "_carry"))
+    def running_max(self, name: str, value: Column | str, upto: Literal[0, -1] = 0) -> Sequences:
+        """Add the greatest non-null value up to and including each row, or with `upto=-1` the row before."""
+        return self._running(name, F.max, value, with_carry=F.greatest(name, "_carry"), upto=upto)
 
     def running_min(self, name: str, value: Column | str) -> Sequences:
         """Add the least non-null value up to and including each row."""
@@ -107,8 +106,10 @@ class Sequences:
             *named(aggregates), F.max(F.when(ends_run, F.col("_next_start"))).alias("next_start")
         )
 
-    def _running(self, name: str, aggregate: Aggregate, value: Column | str, with_carry: Column) -> Sequences:
-        so_far = self.along_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def _running(
+        self, name: str, aggregate: Aggregate, value: Column | str, with_carry: Column, upto: Literal[0, -1] = 0
+    ) -> Sequences:
+        so_far = self.along_slice().rowsBetween(Window.unboundedPreceding, upto)
         rows = self.sliced_rows.withColumn(name, aggregate(value).over(so_far))
         if self.is_sliced:
             earlier_slices = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -119,16 +120,24 @@ class Sequences:
         """Add `_carry`, the aggregate over a frame of slices. What is broadcast has one row per slice."""
         subtotals = self.rows_of_cut_keys.groupBy(*self.slice_id).agg(aggregate(value).alias("_carry"))
         carries = subtotals.withColumn("_carry", aggregate("_carry").over(slices))
-        return rows.join(F.broadcast(carries), self.slice_id, "left")
-
-    def _edge_rows(self, count: int, to_next: bool) -> DataFrame:
-        """Copies of each slice's outermost rows, addressed to the slice beside them."""
-        return (
-            self.rows_of_cut_keys.withColumn("_depth", F.row_number().over(self.along_slice(backwards=to_next)))
-            .where(F.col("_depth") <= count)
-            .drop("_depth")
-            .withColumns({SLICE: F.col(SLICE) + (1 if to_next else -1), "_is_own": F.lit(False)})
-        )
+        return rows.join(F.broadcast(carries), self.slice_id, "left").select(*rows.columns, "_carry")
+
+    def _with_edge_copies(self, behind: int, ahead: int) -> DataFrame:
+        """The rows, and copies of those that a slice needs to see so far behind and ahead.
+
+        `_lent_by` is 0 for an original, 1 for a copy from the next slice and -1 from the previous one.
+        """
+        if (behind, ahead) == (0, 1):
+            # The rows at the cuts are known, so they take no further pass to find.
+            lenders = F.when(F.col(AT_CUT), F.lit([0, 1])).otherwise(F.lit([0]))
+            return self.sliced_rows.withColumn("_lent_by", F.explode(lenders))
+        rows = self.sliced_rows.withColumn("_lent_by", F.lit(0))
+        for lender, count in ((-1, behind), (1, ahead)):
+            if count:
+                depth = F.row_number().over(self.along_slice(backwards=lender < 0))
+                edge = self.rows_of_cut_keys.withColumn("_depth", depth).where(F.col("_depth") <= count)
+                rows = rows.unionByName(edge.drop("_depth").withColumn("_lent_by", F.lit(lender)))
+        return rows
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:

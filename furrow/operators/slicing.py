@@ -13,6 +13,9 @@ from furrow.session import shuffle_tasks
 # The column with the number of a row's slice, from 0. It is null for a key that is not cut.
 SLICE = "_slice"
 
+# The column that is true for the first row after each cut.
+AT_CUT = "_at_cut"
+
 MIN_SLICE_ROWS = 30_000
 SLICES_PER_TASK = 4
 
@@ -24,7 +27,7 @@ SAMPLES_PER_SLICE = 16
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add SLICE if any key needs cutting; otherwise return the rows as they are.
+    """Add SLICE and AT_CUT if any key needs cutting; otherwise return the rows as they are.
 
     The rows are counted and sampled first, so they are read more than once.
     """
@@ -41,7 +44,8 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     if pinned.num_rows == 0:
         return rows
     with_cuts = rows.join(F.broadcast(spark.createDataFrame(pinned, cuts.schema)), list(keys), "left")
-    return _count_cuts_upto(with_cuts, position, most=max(map(len, pinned["_cuts"])))
+    placed = _place_among_cuts(with_cuts, position, most=max(map(len, pinned["_cuts"])))
+    return placed.select(*rows.columns, SLICE, AT_CUT)
 
 
 def _choose_cuts(positions: DataFrame, keys: Sequence[str], slice_rows: float) -> DataFrame:
@@ -56,12 +60,13 @@ def _choose_cuts(positions: DataFrame, keys: Sequence[str], slice_rows: float) -
     )
 
 
-def _count_cuts_upto(rows: DataFrame, position: Column, most: int) -> DataFrame:
-    """Replace `_cuts` by SLICE, the number of cuts at or before each row, found by a binary search."""
+def _place_among_cuts(rows: DataFrame, position: Column, most: int) -> DataFrame:
+    """Find each row's slice among up to `most` cuts by a binary search, one projection per step."""
     passed = F.col(SLICE)
     rows = rows.withColumn(SLICE, F.when(F.isnotnull("_cuts"), 0))
     for bit in reversed(range(most.bit_length())):
         further = passed + 2**bit
         is_reached = F.try_element_at("_cuts", further) <= position
         rows = rows.withColumn(SLICE, F.when(is_reached, further).otherwise(passed))
-    return with_columns_once(rows.drop("_cuts"), {SLICE: passed})
+    is_at_cut = F.equal_null(F.get("_cuts", passed - 1), position)
+    return with_columns_once(rows, {SLICE: passed, AT_CUT: is_at_cut})

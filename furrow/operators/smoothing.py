@@ -24,10 +24,11 @@ def smoothed(sequences: Sequences, columns: Sequence[str], weight: float) -> Dat
     if sequences.is_sliced:
         entries = _averages_on_entry(sequences, columns, weight)
         rows = rows.join(F.broadcast(entries), sequences.slice_id, "left")
-        rows = rows.withColumns({name: _continued(name, weight) for name in columns}).drop("_entry")
+        rows = rows.withColumns({name: _continued(name, weight) for name in columns})
     in_order = rows.sortWithinPartitions(*sequences.slice_id, *sequences.order)
-    smooth = in_order.mapInPandas(partial(smooth_batches, columns=columns, weight=weight), rows.schema)
-    return smooth.drop(SLICE, "_restarts")
+    needed = in_order.select(*sequences.rows.columns, "_restarts")
+    smooth = needed.mapInPandas(partial(smooth_batches, columns=columns, weight=weight), needed.schema)
+    return smooth.drop("_restarts")
 
 
 def _continued(name: str, weight: float) -> Column:

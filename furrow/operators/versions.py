@@ -19,9 +19,22 @@ def _possible_matches(stored: DataFrame, batch: DataFrame, rules: TableRules) ->
     return nearby
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, rules: TableRules) -> DataFrame:
-    """The rows of a cached batch whose primary key is not stored."""
-    return batch.join(_possible_matches(stored, batch, rules), rules.primary_key, "left_anti")
+def contested_keys(batch: DataFrame, stored: DataFrame, rules: TableRules) -> DataFrame:
+    """The primary keys that a cached batch has more than once, or that are already stored.
+
+    `holder` is the position of the key's first record; its fields are null if a stored row has the key.
+    Only keys and positions are shuffled, and the result is usually small enough to broadcast.
+    """
+    key = rules.primary_key
+    stored_keys = _possible_matches(stored, batch, rules).select(*key)
+    return (
+        batch.select(*key, *ARRIVAL_ORDER)
+        .unionByName(stored_keys, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("holder"), F.count("*").alias("_claims"))
+        .where(F.col("_claims") > 1)
+        .drop("_claims")
+    )
 
 
 def newer_versions(batch: DataFrame, stored: DataFrame, rules: TableRules) -> DataFrame:

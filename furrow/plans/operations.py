@@ -2,17 +2,60 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.catalog import INPUT_TOPICS, read_input
-from furrow.operators.records import offset_summary
+from furrow.functions.conditions import first_label
+from furrow.functions.times import MINUTE
+from furrow.operators import topic_reports
+from furrow.operators.avro_records import decode_avro_records
+from furrow.operators.json_records import is_object, parse_json_records
+from furrow.operators.sales.records import csv_sales
+from furrow.schemas import READING_LAYOUTS, SALE_LAYOUTS, TRANSACTION_LAYOUTS
 from furrow.sources import synthetic
 
 
+def _topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_input(spark, data_dir, name) for name in INPUT_TOPICS}
+
+
 def topic_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, offsets, holes and missing keys of every shard of every input topic."""
-    return offset_summary({name: read_input(spark, data_dir, name) for name in INPUT_TOPICS})
+    return topic_reports.offset_summary(_topics(spark, data_dir))
+
+
+def topic_hot_keys(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+    """The keys with the most records in each topic, which would overload a consumer that is divided by key.
+
+    A key that is spread over several shards has no reliable order either.
+    """
+    return topic_reports.hot_keys(_topics(spark, data_dir), count)
+
+
+def topic_peak_load(spark: SparkSession, data_dir: str, *, period: timedelta = MINUTE) -> DataFrame:
+    """Each topic's daily volume and its busiest minute, from which to size the batches of a stream."""
+    return topic_reports.peak_load(_topics(spark, data_dir), period)
+
+
+def topic_decoding_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and day, how many records can be read, why the others cannot, and which schemas are in use.
+
+    It shows a producer that has broken, and how far the move to a new schema version has come.
+    """
+    topics = _topics(spark, data_dir)
+    json_outcome = F.when(is_object(), "ok").otherwise(F.concat("payload_kind", F.lit("_payload")))
+    csv_outcome = first_label({"null_payload": F.isnull("payload"), "bad_line": F.col("layout") == "bad"}, "ok")
+    decoded = {
+        "transaction_records": decode_avro_records(topics["transaction_records"], TRANSACTION_LAYOUTS),
+        "sales_avro_records": decode_avro_records(topics["sales_avro_records"], SALE_LAYOUTS),
+        "sensor_records": decode_avro_records(topics["sensor_records"], READING_LAYOUTS),
+        "sales_json_records": parse_json_records(topics["sales_json_records"]).withColumn("outcome", json_outcome),
+        "sales_csv_records": csv_sales(topics["sales_csv_records"]).withColumn("outcome", csv_outcome),
+    }
+    return topic_reports.outcomes_per_day(decoded)
 
 
 def bulk_sales_from_rules(spark: SparkSession, data_dir: str, *, count: int | None = None, seed: int = 0) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from furrow.operators.time_ranges import incremental_scan
+
 _DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
 
 # What databases answer when a table is missing: the standard and MySQL, PostgreSQL, Derby.
@@ -52,7 +55,17 @@ class JdbcTable:
         self._writer(rows).mode("ignore").save()
 
     def read(self) -> DataFrame:
-        return _lower_case(self._load(dbtable=self._name, **self._ranges()))
+        ranges = {} if self._split_by is None else self._ranges(self._split_by)
+        return _lower_case(self._load(dbtable=self._name, **ranges))
+
+    def read_after(self, column: str, after: datetime | None) -> DataFrame:
+        """Read the newer rows, with the connections sharing their period instead of the table's whole history."""
+        ranges = self._ranges(column)
+        if ranges and after is not None:
+            # JDBC takes a database's timestamps to be in the local time zone.
+            start = after.astimezone().replace(tzinfo=None)
+            ranges["lowerBound"] = str(min(start, datetime.fromisoformat(ranges["upperBound"])))
+        return incremental_scan(_lower_case(self._load(dbtable=self._name, **ranges)), column, after, None)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Insert into the existing table. The database fills omitted columns and refuses duplicate keys.
@@ -64,19 +77,17 @@ class JdbcTable:
             raise LookupError(f"cannot write {label}: the table {self._name} does not exist")
         self._writer(rows).mode("append").save()
 
-    def _ranges(self) -> dict[str, str]:
-        if self._split_by is None:
-            return {}
+    def _ranges(self, split_by: str) -> dict[str, str]:
         names = {name.lower(): name for name in self._load(dbtable=self._name).columns}
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
-        column = dialect.quoteIdentifier(names[self._split_by.lower()])
+        column = dialect.quoteIdentifier(names[split_by.lower()])
         query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self._name}"
         # The bounds go back to the database as text, so they must stay in its own time zone.
         bounds = self._load(query=query, preferTimestampNTZ="true")
         lowest, highest = bounds.selectExpr("string(lowest)", "string(highest)").first()
         if lowest is None:
             return {}
-        return {"partitionColumn": self._split_by, "lowerBound": lowest, "upperBound": highest}
+        return {"partitionColumn": split_by, "lowerBound": lowest, "upperBound": highest}
 
     def _load(self, **options: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options, **options).load()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow.operators.columns import empty_frame, schema_of
+from furrow.operators.time_ranges import incremental_scan
 from furrow.session import preferring
 from furrow.sources.files import Folder
 
@@ -37,6 +39,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """All rows."""
 
+    def read_after(self, column: str, after: datetime | None) -> DataFrame:
+        """The rows whose timestamp `column` is later than `after`; all rows if that is None."""
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows. A retry of the same write passes the same `label`."""
 
@@ -99,6 +104,9 @@ class ParquetTable:
         """The rows as of this call; later writes do not show up in the DataFrame."""
         return self._scan(self.live_commits(), self._schema).drop(_COMMIT_COLUMN)
 
+    def read_after(self, column: str, after: datetime | None) -> DataFrame:
+        return incremental_scan(self.read(), column, after, None)
+
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of the given commits with `committed_at`, which rises with every write."""
         if not commits:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from furrow.operators.avro_records import decode_avro_records, is_readable
 from furrow.operators.columns import empty_frame
 from furrow.operators.constraints import conform_to_table, rejection_reason
-from furrow.operators.ranking import first_rows, last_rows
+from furrow.operators.joins import join_lookup
+from furrow.operators.ranking import last_rows
 from furrow.operators.records import drop_null_records
 from furrow.operators.sales.records import avro_sales
 from furrow.operators.sensors.records import avro_readings
-from furrow.operators.versions import newer_versions, unseen_rows
+from furrow.operators.versions import contested_keys, newer_versions
 from furrow.schemas import (
     ARRIVAL_ORDER,
     POSITION,
@@ -24,7 +25,7 @@ from furrow.schemas import (
     TRANSACTION_LAYOUTS,
     TableRules,
 )
-from furrow.session import cached
+from furrow.session import cached, materialize
 from furrow.sources.keyed_tables import KeyedTable
 from furrow.sources.tables import ParquetTable, Table
 from furrow.streaming.runner import Job, Launch
@@ -46,8 +47,8 @@ def quarantine_schema(rules: TableRules) -> str:
     return f"{POSITION}, record_key string, payload binary, {key}, reason string"
 
 
-def _for_quarantine(rejected: DataFrame, rules: TableRules) -> DataFrame:
-    return rejected.select(*RECORD_COLUMNS, *rules.primary_key, "reason")
+def _refused(checked: DataFrame, rules: TableRules) -> DataFrame:
+    return checked.where(F.isnotnull("reason")).select(*RECORD_COLUMNS, *rules.primary_key, "reason")
 
 
 def _acceptable(checked: DataFrame) -> DataFrame:
@@ -83,15 +84,14 @@ class Inserter:
 
         Batches are expected in arrival order, since a row that is stored is never replaced.
         """
-        with (
-            cached(batch) as checked,
-            cached(first_rows(_acceptable(checked), self._rules.primary_key, ARRIVAL_ORDER)) as firsts,
-            cached(unseen_rows(firsts, self._target.read(), self._rules)) as new_rows,
-        ):
-            refused = checked.join(new_rows, list(RECORD_ID), "left_anti").fillna({"reason": "duplicate_key"})
+        is_duplicate = F.col("holder") != F.struct(*ARRIVAL_ORDER)
+        reason = F.coalesce("reason", F.when(is_duplicate, "duplicate_key"))
+        with cached(batch) as checked:
+            contested = materialize(contested_keys(_acceptable(checked), self._target.read(), self._rules))
+            judged = join_lookup(checked, contested, self._rules.primary_key, "left").withColumn("reason", reason)
             # The target comes last: once it has the rows, a replay would take them for duplicates.
-            self._quarantine.append(_for_quarantine(refused, self._rules), label)
-            self._target.append(new_rows.select(*self._columns), label)
+            self._quarantine.append(_refused(judged, self._rules), label)
+            self._target.append(_acceptable(judged).select(*self._columns), label)
 
 
 def start_sales_load(records: DataFrame, target: Table, quarantine: Table, launch: Launch) -> Job:
@@ -121,7 +121,7 @@ def start_sales_upsert(records: DataFrame, target: KeyedTable, quarantine: Table
             cached(batch) as checked,
             cached(last_rows(_acceptable(checked), SALES_RULES.primary_key, ARRIVAL_ORDER)) as latest,
         ):
-            quarantine.append(_for_quarantine(checked.where(F.isnotnull("reason")), SALES_RULES), label)
+            quarantine.append(_refused(checked, SALES_RULES), label)
             target.upsert(newer_versions(latest, target.read(), SALES_RULES).drop("replaced"), label)
 
     query = launch.start("upsert", check_records(avro_sales(drop_null_records(records)), SALES_RULES), merge)

@@ -55,7 +55,7 @@ def publish_sales(
         topic.append(encode(sales).withColumn("headers", headers), label)
 
     for cutoff in cutoffs:
-        poll(table.read(), "ts", cursor, cutoff, publish)
+        poll(table.read_after("ts", cursor.saved), "ts", cursor, cutoff, publish)
 
 
 def with_sale_key(records: DataFrame) -> DataFrame:

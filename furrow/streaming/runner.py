@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Literal
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.functions.times import interval
-from furrow.session import preferring
+from furrow.session import SHUFFLE_PARTITIONS, overriding, preferring, shuffle_tasks
 from furrow.sources.tables import ParquetTable
 
 # Late records always count, so state never expires and must not have to fit into an executor's heap.
@@ -22,9 +24,20 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+def few_state_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give the queries started in this block few state partitions, for aggregates with few keys.
+
+    Every partition writes a checkpoint in every batch, even if it is empty. The square root of the
+    usual number still grows with the cluster.
+    """
+    return overriding(spark, {SHUFFLE_PARTITIONS: str(math.isqrt(shuffle_tasks(spark)))})
+
+
 @dataclass(frozen=True)
 class Launch:
     """A job's identity, which is its checkpoint folder, and its pace.

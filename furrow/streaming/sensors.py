@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from furrow.functions.readings import MAX_TEMPERATURE, MIN_HUMIDITY, is_alert, is_valid_reading
 from furrow.operators.ranking import last_rows
 from furrow.operators.sensors.alerts import sensor_alerts
-from furrow.operators.sensors.records import json_readings, readings_as_json_records
+from furrow.operators.sensors.records import drop_empty_readings, json_readings, readings_as_json_records
 from furrow.operators.sensors.rollups import MEASURES, baseline_deviations, temperature_baselines
 from furrow.schemas import READING_COLUMNS
 from furrow.sources.tables import ParquetTable, Table
@@ -29,8 +29,8 @@ def start_alerts(
     max_temperature: float = MAX_TEMPERATURE,
     min_humidity: float = MIN_HUMIDITY,
 ) -> Job:
-    """Publish every reading that is too hot or too dry, keyed by sensor. Empty records are neither."""
-    records = readings_as_json_records(sensor_alerts(telemetry, max_temperature, min_humidity))
+    """Publish every reading that is too hot or too dry, keyed by sensor."""
+    records = readings_as_json_records(sensor_alerts(drop_empty_readings(telemetry), max_temperature, min_humidity))
     return replace(append_sink(records, alerts, launch, "alerts"), output=lambda: json_readings(alerts.read()))
 
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from decimal import Context, Decimal
+from functools import partial
 from itertools import groupby
 
 from tests.support import formats
@@ -446,6 +447,38 @@ def sensor_archive_and_alerts(data_dir):
         yield *record[:2], sensor_id, ts_ms, archived, temperature > 35 or humidity < 20
 
 
+def topic_decoding_health(data_dir):
+    def json_outcome(payload):
+        document = formats.parse_json(payload)
+        if isinstance(document, dict):
+            return "ok", None
+        broken = "null" if payload is None else "malformed"
+        return f"{'blank' if document is MISSING else broken if document is MALFORMED else 'other'}_payload", None
+
+    def csv_outcome(payload):
+        if payload is None:
+            return "null_payload", None
+        return "bad_line" if _csv_sale(payload.split(",") + [None] * 6)[0] == "bad" else "ok", None
+
+    def avro_outcome(known_ids, payload):
+        outcome, schema_id, _ = formats.unframe(payload, known_ids)
+        return outcome, schema_id if outcome == "ok" else None
+
+    judges = {
+        "sales_json_records": json_outcome,
+        "sales_csv_records": csv_outcome,
+        "sensor_records": partial(avro_outcome, (1, 2)),
+        "transaction_records": partial(avro_outcome, (3,)),
+        "sales_avro_records": partial(avro_outcome, (4, 5, 6)),
+    }
+    counts = Counter(
+        (topic, record.arrived_at.date(), *judge(record.payload))
+        for topic, judge in judges.items()
+        for record in rows_of(data_dir, topic)
+    )
+    return [(*group, count) for group, count in counts.items()]
+
+
 def valid_readings(data_dir, name="sensor_readings"):
     """The usable readings of a table, by sensor and time."""
     complete = (row for row in rows_of(data_dir, name) if None not in row[:3] and plausible_time(row.ts_ms))

@@ -35,6 +35,11 @@ def test_list_describes_every_plan(capsys):
     assert dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()).keys() == PLANS.keys()
 
 
+def test_describe_shows_the_settings_with_their_defaults(capsys):
+    cli.main(["describe", "sensor_stuck_probes"])
+    assert capsys.readouterr().out.splitlines()[-2:] == ["  min_readings = 4", "  min_duration = 1:00:00"]
+
+
 def test_run_passes_on_settings_and_locations(spark, awkward, tmp_path):
     places = ["--data", awkward, "--work", f"{tmp_path}/work", "--at", f"sensor-alerts={tmp_path}/alerts"]
     settings = ["--set", "max_temperature=45", "--set", "min_humidity=0"]
@@ -49,6 +54,10 @@ def test_run_shows_the_result(awkward, capsys):
     assert "total_revenue" in capsys.readouterr().out
 
 
-def test_a_plan_that_writes_nothing_refuses_a_work_folder(awkward):
+@pytest.mark.parametrize(
+    ("option", "complaint"), [(["--work", "anywhere"], "only reads"), (["--set", "colour=red"], "no setting colour")]
+)
+def test_options_that_do_not_apply_to_a_plan_are_refused(awkward, capsys, option, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["run", "revenue_by_category", "--data", awkward, "--work", "anywhere"])
+        cli.main(["run", "revenue_by_category", "--data", awkward, *option])
+    assert complaint in capsys.readouterr().err

@@ -316,9 +316,9 @@ def test_forecast_covers_every_hour_and_shows_the_actual_revenue(spark, filled):
     assert all(math.isfinite(row[3]) for row in result)
 
 
-def test_forecast_beats_a_flat_one_on_sales_of_believable_size(spark, typical, tmp_path):
-    # One mis-scaled price in the forecast period would outweigh every difference between two forecasts.
-    sales = [sale for sale in rows_of(typical, "sales_transactions") if abs(sale.price * sale.quantity) < 100_000]
+@pytest.mark.parametrize("largest", [math.inf, 100_000], ids=["all sales", "no outlier to spoil the flat one"])
+def test_forecast_beats_a_flat_one(spark, typical, tmp_path, largest):
+    sales = [sale for sale in rows_of(typical, "sales_transactions") if abs(sale.price * sale.quantity) < largest]
     flat = Counter()
     for sale in sales:
         flat[sale.category] += (sale.ts < SALES_SPLIT) * float(sale.price * sale.quantity) / (11 * 24)

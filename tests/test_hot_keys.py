@@ -61,14 +61,29 @@ def test_running_totals_are_exact_and_spread_over_tasks(rows, sequences):
     assert largest_task_share(result) < 1 / 3
 
 
-def test_neighbours_are_found_across_cuts(rows, sequences):
-    result = Sequences.of(rows, ["key"], ["time", "tie"]).shifted(back=("tie", -3), ahead=("tie", 2)).rows
+def test_cutting_keeps_the_order_of_the_columns(rows):
+    sequences = Sequences.of(rows.select("value", "tie", "key"), ["key"], ["tie"])
+    assert sequences.running_sum("total", "value").rows.columns == ["value", "tie", "key", "total"]
+
+
+def test_a_running_maximum_can_leave_out_the_row_itself(rows, sequences):
+    result = Sequences.of(rows, ["key"], ["time", "tie"]).running_max("before", "tie", upto=-1).rows
+    expected = [(*row, row[2] - 1 if row[2] else None) for sequence in sequences.values() for row in sequence]
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.usefixtures("fixed_partitions")
+@pytest.mark.parametrize("offsets", [(-3, 2), (1,), (-1,), (0, 16)])
+def test_neighbours_are_found_across_cuts(rows, sequences, offsets):
+    columns = {f"shift_{index}": ("tie", offset) for index, offset in enumerate(offsets)}
+    result = Sequences.of(rows, ["key"], ["time", "tie"]).shifted(**columns).rows
     expected = [
-        (*row, row[2] - 3 if row[2] >= 3 else None, row[2] + 2 if row[2] + 2 < len(sequence) else None)
+        (*row, *(row[2] + offset if 0 <= row[2] + offset < len(sequence) else None for offset in offsets))
         for sequence in sequences.values()
         for row in sequence
     ]
     assert_same_rows(result, expected)
+    assert largest_task_share(result) < 1 / 3
 
 
 def test_a_run_may_span_many_cuts(rows, sequences):

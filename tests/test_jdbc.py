@@ -52,6 +52,14 @@ def test_an_incremental_scan_is_filtered_by_the_database(spark, url):
     assert "*GreaterThan(ts" in physical_plan(rows) and "*LessThan(ts" in physical_plan(rows)
 
 
+def test_the_connections_share_the_new_rows_and_not_the_whole_history(spark, url):
+    table = JdbcTable(spark, url, "sales", connections=3)
+    newest = table.read_after("ts", at(hours=7.5))
+    assert_same_rows(newest, STORED[8:])
+    assert len(set(tuples(newest.selectExpr("spark_partition_id()")))) == 3
+    assert tuples(table.read_after("ts", at(days=1))) == []
+
+
 def test_the_database_fills_omitted_columns_and_refuses_duplicates(spark, url):
     table = JdbcTable(spark, url, "sales")
     table.append(frame_of(spark, SALES, STORED[:1]).drop("ts"), "unstamped")

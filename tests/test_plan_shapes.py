@@ -28,6 +28,21 @@ def test_filters_on_decoded_fields_do_not_repeat_the_decoding(spark, typical):
     assert (json_plan.count("parseJson"), steps(avro_plan, "ArrowEvalPython")) == (1, 1)
 
 
+def test_profiling_fields_parses_each_payload_once(spark, typical):
+    assert physical_plan(PLANS["sales_json_field_profile"](spark, typical)).count("parseJson") == 1
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_looking_at_the_next_reading_of_a_cut_sensor_takes_one_scan_and_one_shuffle(spark, typical):
+    plan = physical_plan(PLANS["sensor_resample"](spark, typical))
+    assert "_slice" in plan and (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (1, 1)
+
+
+def test_a_topic_in_one_small_file_is_decoded_by_several_tasks(spark, large):
+    records = read_input(spark, large, "sales_json_records")
+    assert records.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_the_validity_filter_reaches_the_scan(spark, typical):
     plan = physical_plan(PLANS["sensor_spikes"](spark, typical))
     pushed = re.search("PushedFilters: .*", plan)[0]

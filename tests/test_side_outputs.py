@@ -103,6 +103,12 @@ def test_a_load_needs_an_existing_target_of_the_right_shape(spark, awkward, tmp_
         start_reading_load(*arguments)
 
 
+def test_a_target_at_a_given_location_is_not_created(site, awkward, tmp_path):
+    with pytest.raises(LookupError, match="does not exist"):
+        site.run("sensor_topic_to_table", awkward, {"locations": {"archive": str(tmp_path / "misspelt")}})
+    assert not (tmp_path / "misspelt").exists()
+
+
 def test_unreadable_sales_frames_are_set_aside_with_their_position(site, awkward):
     site.run("sales_avro_decode", awkward)
     records = rows_of(awkward, "sales_avro_records")
@@ -181,6 +187,16 @@ def test_a_running_job_picks_up_new_files(spark, site):
     assert tuples(job.result()) == [("soil", 2, 3)]
 
 
+def test_state_settings_apply_to_the_query_and_leave_the_session_as_it_was(spark, awkward, tmp_path):
+    before = spark.conf.getAll
+    catalog = Catalog(spark, awkward, Deployment(str(tmp_path)))
+    job = start_category_totals(catalog.stream("sales_transactions"), catalog.folder("totals"), catalog.launch)
+    job.wait()
+    (state,) = job.queries[0].lastProgress.stateOperators
+    assert state.numShufflePartitions == 2 and "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_one_failing_query_stops_the_whole_job(spark, awkward, tmp_path):
     stream = ParquetTable(spark, f"{awkward}/sales_transactions.parquet", SALES).read_stream()
     launch = Launch(str(tmp_path), OFTEN)
