@@ -21,7 +21,7 @@ from furrow.schemas import ARRIVAL_ORDER, MONEY, SALES_RULES
 from furrow.session import cached
 from furrow.sources.keyed_tables import KeyedTable
 from furrow.sources.tables import ParquetTable
-from furrow.streaming.runner import Job, Launch, few_state_partitions
+from furrow.streaming.runner import Job, Launch
 from furrow.streaming.sinks import upsert_sink
 
 CATEGORY_TOTALS = f"category string, sale_count bigint, total_revenue {MONEY}"
@@ -31,8 +31,7 @@ TOP_PRODUCTS = f"hour_start timestamp, rank_no int, product_id string, revenue {
 def start_category_totals(sales: DataFrame, output: ParquetTable, launch: Launch) -> Job:
     """Keep the count and exact revenue of each category of a stream of typed sales."""
     totals = reduce_by_key(line_revenue(sales), "category")
-    with few_state_partitions(sales.sparkSession):
-        return upsert_sink(totals, ["category"], output, launch, "category-totals")
+    return upsert_sink(totals, ["category"], output, launch.for_few_keys(), "category-totals")
 
 
 def start_revenue_windows(

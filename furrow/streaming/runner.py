@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
-from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Literal
@@ -28,14 +28,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-
-def few_state_partitions(spark: SparkSession) -> AbstractContextManager[None]:
-    """Give the queries started in this block few state partitions, for aggregates with few keys.
-
-    Every partition writes a checkpoint in every batch, even if it is empty. The square root of the
-    usual number still grows with the cluster.
-    """
-    return overriding(spark, {SHUFFLE_PARTITIONS: str(math.isqrt(shuffle_tasks(spark)))})
+# A query copies the session's settings when it starts, so those must not change under another start.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -48,6 +42,14 @@ class Launch:
 
     checkpoint: str
     every: timedelta | None = None
+    has_few_keys: bool = False
+
+    def for_few_keys(self) -> Launch:
+        """The same launch with fewer state partitions, for an aggregate that has only a few keys.
+
+        Every partition writes a checkpoint in every batch, even if it is empty.
+        """
+        return replace(self, has_few_keys=True)
 
     def anew(self) -> Launch:
         """A new identity, under which a job reads its input from the start."""
@@ -68,7 +70,8 @@ class Launch:
         # The query's id is kept in its checkpoint, and is known only once the query has started.
         query_id: Future[str] = Future()
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
-        with preferring(stream.sparkSession, _STATE_SETTINGS):
+        spark = stream.sparkSession
+        with _STARTING, preferring(spark, _STATE_SETTINGS), overriding(spark, self._partitioning(spark)):
             query = (
                 stream.writeStream.outputMode(mode)
                 .foreachBatch(lambda batch, batch_id: write(batch, f"{query_id.result()}-{batch_id}"))
@@ -79,6 +82,10 @@ class Launch:
         query_id.set_result(query.id)
         return query
 
+    def _partitioning(self, spark: SparkSession) -> dict[str, str]:
+        # The square root of the usual number still grows with the cluster.
+        return {SHUFFLE_PARTITIONS: str(math.isqrt(shuffle_tasks(spark)))} if self.has_few_keys else {}
+
 
 @dataclass(frozen=True)
 class Job:

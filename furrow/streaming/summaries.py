@@ -16,7 +16,7 @@ from furrow.operators.sales.records import PriceMode, json_revenue
 from furrow.operators.sales.revenue import revenue_by_category, revenue_per_window
 from furrow.sources.tables import Table
 from furrow.sources.topics import Topic
-from furrow.streaming.runner import Job, Launch, few_state_partitions
+from furrow.streaming.runner import Job, Launch
 from furrow.streaming.sinks import append_sink, changelog_sink
 
 SUMMARY_TOPIC = "sales-summary"
@@ -24,8 +24,8 @@ SUMMARY_TOPIC = "sales-summary"
 
 def start_revenue_totals(sales: DataFrame, summary: Topic, launch: Launch) -> Job:
     """Keep the all-time sum of `revenue` per category, and publish each total that changes."""
-    with few_state_partitions(sales.sparkSession):
-        return changelog_sink(revenue_by_category(sales), ["category"], "total_revenue", summary, launch, "totals")
+    totals = revenue_by_category(sales)
+    return changelog_sink(totals, ["category"], "total_revenue", summary, launch.for_few_keys(), "totals")
 
 
 def start_window_totals(sales: DataFrame, summary: Topic, launch: Launch, size: timedelta) -> Job:

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -19,6 +21,40 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# These only shorten the fixed cost of starting hundreds of tiny jobs on one machine.
+_QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+_CASES_AT_A_TIME = 6
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run the selected cases of a `side_by_side` test in threads, since one tiny job leaves most cores idle.
+
+    They share the fixtures of the first case. Each still passes or fails by itself.
+    """
+    marker = pyfuncitem.get_closest_marker("side_by_side")
+    if marker is None:
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        (varying,), test = marker.args, pyfuncitem.function
+        arguments = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        others = pyfuncitem.callspec.params | {varying: None}
+        with ThreadPoolExecutor(_CASES_AT_A_TIME) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test and case.callspec.params | {varying: None} == others:
+                    case.stash[_OUTCOME] = pool.submit(test, **arguments | {varying: case.callspec.params[varying]})
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -31,10 +67,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Hundreds of tiny jobs are over before the JVM's optimizing compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # Not UTC, and not a whole hour away from it, so that any use of local time shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            **_QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("OFF")

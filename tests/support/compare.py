@@ -29,17 +29,20 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def _columns_in_utc(table: pa.Table) -> list[pa.ChunkedArray]:
+    return [
+        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+        for column in table.columns
+    ]
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """Rows as tuples, with timestamps as UTC instants."""
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     if not isinstance(rows, pa.Table):
         return [tuple(row) for row in rows]
-    columns = (
-        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
-        for column in rows.columns
-    )
-    return list(zip(*(column.to_pylist() for column in columns)))
+    return list(zip(*(column.to_pylist() for column in _columns_in_utc(rows))))
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -62,7 +65,16 @@ def _same(left: object, right: object) -> bool:
     return type(left) is type(right) and left == right
 
 
+def _sorted_columns(table: pa.Table) -> list[pa.ChunkedArray]:
+    """Equal for identical bags of rows, which spares large results the comparison row by row."""
+    return _columns_in_utc(table.sort_by([(name, "ascending") for name in table.column_names]))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: pa.Table | Iterable[tuple]) -> None:
+    if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
+        actual = actual.toArrow()
+        if _sorted_columns(actual) == _sorted_columns(expected):
+            return
     got, wanted = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
     for got_row, wanted_row in zip(got, wanted):
         is_same = len(got_row) == len(wanted_row) and all(map(_same, got_row, wanted_row))

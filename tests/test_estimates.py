@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -34,11 +35,13 @@ def filled(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@cache
 def run(spark, name: str, data_dir: str, **settings) -> pd.DataFrame:
     result = PLANS[name](spark, data_dir, **settings)
     return pd.DataFrame(tuples(result), columns=result.columns)
 
 
+@pytest.mark.side_by_side("name")
 @pytest.mark.parametrize("name", OPEN_PLANS)
 def test_empty_tables_give_an_empty_or_zero_result(spark, empty, name):
     rows = tuples(PLANS[name](spark, empty))

@@ -73,6 +73,7 @@ def test_a_running_maximum_can_leave_out_the_row_itself(rows, sequences):
 
 
 @pytest.mark.usefixtures("fixed_partitions")
+@pytest.mark.side_by_side("offsets")
 @pytest.mark.parametrize("offsets", [(-3, 2), (1,), (-1,), (0, 16)])
 def test_neighbours_are_found_across_cuts(rows, sequences, offsets):
     columns = {f"shift_{index}": ("tie", offset) for index, offset in enumerate(offsets)}
@@ -121,6 +122,7 @@ def test_the_size_check_counts_the_bytes_of_text(spark, monkeypatch):
     assert not joins.fits_broadcast(frame_of(spark, "text string", [("é" * 500,)]))
 
 
+@pytest.mark.side_by_side("cooldown")
 @pytest.mark.parametrize("cooldown", [25, 10_000])
 def test_small_and_large_sensors_are_throttled_alike(spark, cooldown):
     draw = random.Random(cooldown)

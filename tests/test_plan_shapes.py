@@ -65,6 +65,7 @@ def test_reconciling_takes_one_shuffle_and_no_join(spark, typical):
     assert steps(plan, "Exchange") == 1 and "Join" not in plan
 
 
+@pytest.mark.side_by_side("name")
 @pytest.mark.parametrize(
     "name",
     [

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import shutil
 from collections.abc import Callable
-from pathlib import Path
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -46,65 +46,85 @@ ARRIVAL_ORDER = {
     "sensor_archive_and_alerts": "sensor_records",
 }
 
-CRASH = "the test cut the power"
+FOLLOWED_INPUT = ANY_ORDER | ARRIVAL_ORDER
 
 
-def run_with_crashes(run: Callable[[], object]) -> None:
-    """Kill the job right after each of its durable writes, and start it again until it gets through."""
+class PowerCuts:
+    """Kills the jobs of chosen work folders right after each of their durable writes."""
 
-    def then_crash(step: Callable) -> Callable:
-        def crashing(*args: object) -> None:
-            step(*args)
-            raise OSError(CRASH)
+    MESSAGE = "the test cut the power"
+
+    def __init__(self) -> None:
+        self._unlucky_folders: set[str] = set()
+
+    def after(self, step: Callable) -> Callable:
+        def crashing(folder: Folder, *names: str) -> None:
+            step(folder, *names)
+            if folder.path.startswith(tuple(self._unlucky_folders)):
+                raise OSError(self.MESSAGE)
 
         return crashing
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "rename", then_crash(Folder.rename))
-        patch.setattr(Folder, "touch", then_crash(Folder.touch))
+    def run_until_through(self, work_dir: str, run: Callable[[], object]) -> None:
+        """Start the job again and again until it has no write left to die after."""
+        self._unlucky_folders.add(work_dir)
         for crashes in range(12):
             try:
                 run()
             except (OSError, StreamingQueryException) as error:
-                assert CRASH in str(error)
+                assert self.MESSAGE in str(error)
             else:
                 assert crashes > 0
+                self._unlucky_folders.remove(work_dir)
                 return
-    pytest.fail("the job repeats writes that it has already made")
+        pytest.fail("the job repeats writes that it has already made")
 
 
-def thirds(rows: list) -> list[list]:
-    return [rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3] for part in range(3)]
+@pytest.fixture
+def check_interrupted_run(spark, awkward, tmp_path, monkeypatch) -> Callable:
+    """Feeds a plan its input in three parts, with crashes during the second, and checks the final result."""
+    cuts = PowerCuts()
+    monkeypatch.setattr(Folder, "rename", cuts.after(Folder.rename))
+    monkeypatch.setattr(Folder, "touch", cuts.after(Folder.touch))
 
+    def check(name: str, source: str, parts: list[list]) -> None:
+        data = shutil.copytree(awkward, tmp_path / name / "data", ignore=shutil.ignore_patterns(f"{source}.parquet"))
+        work_dir = str(tmp_path / name / "work")
+        run = partial(PLANS[name], spark, str(data), Deployment(work_dir))
+        more_to_come = {"end_of_input": False} if name == "stream_revenue_closed_windows" else {}
 
-def check_interrupted_run(spark, awkward: str, folder: Path, name: str, source: str, parts: list[list]) -> None:
-    data = shutil.copytree(awkward, folder / "data", ignore=shutil.ignore_patterns(f"{source}.parquet"))
-    deployment = Deployment(work_dir=str(folder / "work"))
-    more_to_come = {"end_of_input": False} if name == "stream_revenue_closed_windows" else {}
+        add_file(data, source, parts[0])
+        run(**more_to_come)
+        add_file(data, source, parts[1])
+        cuts.run_until_through(work_dir, partial(run, **more_to_come))
+        add_file(data, source, parts[2])
+        assert_same_rows(run(), expected_rows(name, awkward))
 
-    add_file(data, source, parts[0])
-    PLANS[name](spark, str(data), deployment, **more_to_come)
-    add_file(data, source, parts[1])
-    run_with_crashes(lambda: PLANS[name](spark, str(data), deployment, **more_to_come))
-    add_file(data, source, parts[2])
-    assert_same_rows(PLANS[name](spark, str(data), deployment), expected_rows(name, awkward))
+    return check
+
+
+def thirds(rows: list) -> list[list]:
+    return [rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3] for part in range(3)]
 
 
+@pytest.mark.side_by_side("name")
 @pytest.mark.parametrize("name", ANY_ORDER)
-def test_shuffled_batches_and_crashes_change_nothing(spark, awkward, tmp_path, name):
-    rows = rows_of(awkward, ANY_ORDER[name])
+def test_shuffled_batches_and_crashes_change_nothing(check_interrupted_run, awkward, name):
+    rows = rows_of(awkward, FOLLOWED_INPUT[name])
     random.Random(1).shuffle(rows)
-    check_interrupted_run(spark, awkward, tmp_path, name, ANY_ORDER[name], thirds(rows))
+    check_interrupted_run(name, FOLLOWED_INPUT[name], thirds(rows))
 
 
-@pytest.mark.parametrize(("name", "source"), [*ARRIVAL_ORDER.items(), ("stream_alert_cooldown", "sensor_telemetry")])
-def test_ordered_batches_and_crashes_change_nothing(spark, awkward, tmp_path, name, source):
-    rows = sorted(rows_of(awkward, source), key=lambda row: row.arrived_at)
-    check_interrupted_run(spark, awkward, tmp_path, name, source, thirds(rows))
+@pytest.mark.side_by_side("name")
+@pytest.mark.parametrize("name", [*ARRIVAL_ORDER, "stream_alert_cooldown"])
+def test_ordered_batches_and_crashes_change_nothing(check_interrupted_run, awkward, name):
+    rows = sorted(rows_of(awkward, FOLLOWED_INPUT[name]), key=lambda row: row.arrived_at)
+    check_interrupted_run(name, FOLLOWED_INPUT[name], thirds(rows))
 
 
+@pytest.mark.side_by_side("name")
 @pytest.mark.parametrize("name", ["sales_table_to_json_topic", "sales_table_to_avro_topic"])
-def test_polling_a_growing_table_through_crashes_publishes_each_row_once(spark, awkward, tmp_path, name):
+def test_polling_a_growing_table_through_crashes_publishes_each_row_once(check_interrupted_run, awkward, name):
     sales = rows_of(awkward, "sales_transactions")
     parts = [[sale for sale in sales if sale.ts.day in days] for days in (range(1, 7), range(7, 9), range(9, 31))]
-    check_interrupted_run(spark, awkward, tmp_path, name, "sales_transactions", parts)
+    check_interrupted_run(name, "sales_transactions", parts)

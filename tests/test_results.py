@@ -31,6 +31,7 @@ PLANS_WITH_A_PATH_FOR_HUGE_KEYS = [
 ]
 
 
+@pytest.mark.side_by_side("name")
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_plan_matches_its_sql(spark, data_dir, name):
     expected = run_sql(equivalent_sql(PLANS[name]), data_dir)
@@ -39,12 +40,14 @@ def test_plan_matches_its_sql(spark, data_dir, name):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.side_by_side("name")
 @pytest.mark.parametrize("name", WITH_BRUTE_FORCE)
 def test_plan_matches_brute_force(spark, data_dir, name):
     assert_same_rows(PLANS[name](spark, data_dir), expected_rows(name, data_dir))
 
 
 @pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.side_by_side("name")
 @pytest.mark.parametrize("name", PLANS_WITH_A_PATH_FOR_HUGE_KEYS)
 def test_splitting_hot_keys_does_not_change_the_result(spark, awkward, name):
     assert expected_rows(name, awkward)
