@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import cached_property
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +33,8 @@ INPUT_TOPICS = {
     "sensor_records": "binary",
 }
 
-# The column by which a database table of each schema is read in parallel.
-_SPLIT_COLUMNS = {rules.schema: rules.time_column for rules in (schemas.SALES_RULES, schemas.READING_RULES)}
+# The time column of each schema. A database table is read in parallel by it, and may call it 'timestamp'.
+_TIME_COLUMNS = {rules.schema: rules.time_column for rules in (schemas.SALES_RULES, schemas.READING_RULES)}
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,8 @@ class Deployment:
 
     work_dir: holds outputs and checkpoints. Passing the same one again resumes the job; by default,
         each run gets a new one under `spark.checkpoint.dir`.
-    locations: other places for named inputs and outputs: a path, `kafka://servers/topic` or
-        `jdbc:...#table`.
+    locations: other places for named inputs and outputs: a path, `jdbc:...#table`, or
+        `kafka://servers/topic` with any options of Spark's Kafka connector as a query string.
     every: keep a streaming job running and look for input this often. By default it processes what is
         there and stops.
     stream_options: options for the streaming source, such as `maxFilesPerTrigger`.
@@ -69,6 +69,11 @@ class Catalog:
         """The folder of the outputs and checkpoints. A run that writes nothing never asks for it."""
         return self._deployment.work_dir or new_work_dir(self._spark)
 
+    @property
+    def is_resumable(self) -> bool:
+        """Whether a later run can find this one's checkpoints."""
+        return self._deployment.work_dir is not None or "checkpoints" in self._deployment.locations
+
     @property
     def launch(self) -> Launch:
         """The identity and pace of the run's streaming queries."""
@@ -92,7 +97,8 @@ class Catalog:
         location = self._location(name)
         if location.startswith("kafka://"):
             address = urlsplit(location)
-            return KafkaTopic(self._spark, address.netloc, address.path.lstrip("/") or name, payload_type)
+            topic, options = address.path.lstrip("/") or name, dict(parse_qsl(address.query))
+            return KafkaTopic(self._spark, address.netloc, topic, payload_type, options)
         return FolderTopic(self._spark, location, name, payload_type)
 
     def table(self, name: str, schema: str | None = None) -> Table:
@@ -100,7 +106,9 @@ class Catalog:
         location = self._location(name)
         if location.startswith("jdbc:"):
             url, _, table = location.rpartition("#") if "#" in location else (location, "", name)
-            return JdbcTable(self._spark, url, table, _SPLIT_COLUMNS.get(schema))
+            time_column = _TIME_COLUMNS.get(schema)
+            aliases = {"timestamp": time_column} if time_column else {}
+            return JdbcTable(self._spark, url, table, split_by=time_column, aliases=aliases)
         return self.folder(name, schema)
 
     def folder(self, name: str, schema: str | None = None, partition_by: Sequence[str] = ()) -> ParquetTable:

@@ -11,7 +11,7 @@ from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from furrow.catalog import Deployment
-from furrow.plans import Plan, all_plans, default_settings, writes_output
+from furrow.plans import Plan, all_plans, default_settings, takes_deployment
 from furrow.session import build_session
 
 _DURATION = re.compile(r"(\d+(?:\.\d+)?)(ms|s|m|h|d)")
@@ -81,7 +81,7 @@ def _arguments_for(plan: Plan, args: argparse.Namespace) -> dict[str, Any]:
     if unknown := settings.keys() - default_settings(plan).keys():
         raise ValueError(f"{args.plan} has no setting {', '.join(sorted(unknown))}")
     deployment = Deployment(args.work, dict(args.locations), args.every, dict(args.options))
-    if writes_output(plan):
+    if takes_deployment(plan):
         return {"deployment": deployment, **settings}
     if deployment != Deployment():
         raise ValueError(f"{args.plan} only reads --data; it takes no --work, --at, --every or --option")

@@ -33,16 +33,20 @@ def predict_status(readings: DataFrame, train_before: datetime, seed: int) -> Da
     nothing to learn from, every reading is taken to be 'OK'.
     """
     statuses, status = F.lit(list(STATUSES)), F.col("status")
-    valid = _with_features(readings.where(is_valid_reading()), [F.col(measure) for measure in MEASURES])
-    is_earlier = F.col("ts_ms") < millis(train_before)
-    earlier, later = valid.where(is_earlier & status.isin(*STATUSES)), valid.where(~is_earlier)
-
-    label = (F.array_position(statuses, status) - 1).cast("double")
-    with cached(earlier.select("features", label.alias("label"))) as training:
+    valid, is_earlier = readings.where(is_valid_reading()), F.col("ts_ms") < millis(train_before)
+    features = [F.col(measure) for measure in MEASURES]
+    later = _with_features(valid.where(~is_earlier), features)
+
+    # Probes have a coarse resolution, so the tree learns from counted combinations instead of single readings.
+    label = (F.array_position(statuses, status) - 1).cast("double").alias("label")
+    combinations = valid.where(is_earlier & status.isin(*STATUSES)).groupBy(*MEASURES, label).count()
+    with cached(_with_features(combinations, features)) as training:
         if training.isEmpty():
             scored = later.withColumn("prediction", F.lit(STATUSES.index("OK")))
         else:
-            tree = DecisionTreeClassifier(maxDepth=6, maxBins=256, seed=seed, probabilityCol="", rawPredictionCol="")
+            tree = DecisionTreeClassifier(
+                maxDepth=6, maxBins=256, seed=seed, weightCol="count", probabilityCol="", rawPredictionCol=""
+            )
             scored = tree.fit(training).transform(later)
     predicted = F.get(statuses, F.col("prediction").cast("int"))
     return scored.select("sensor_id", "ts_ms", "status", predicted.alias("predicted_status"))

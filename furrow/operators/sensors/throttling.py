@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import join_lookup, with_key_in
+from furrow.functions.numbers import floor_div
+from furrow.operators.joins import join_lookup
 from furrow.operators.sequences import Sequences
 from furrow.session import materialize
 
 # The most event times of one sensor that a single task may walk through.
-MAX_WALKED_EVENTS = 200_000
+MAX_WALKED_EVENTS = 1_000_000
 
 _EVENT = ["sensor_id", "time"]
 
@@ -31,7 +32,7 @@ def throttle(events: DataFrame, cooldown: int) -> DataFrame:
         return _throttle_by_walking(events, cooldown)
     marked = join_lookup(events, large, ["sensor_id"], "left")
     walked = _throttle_by_walking(marked.where(F.isnull("_is_large")), cooldown)
-    return walked.unionByName(_throttle_by_doubling(marked.where("_is_large").drop("_is_large"), cooldown))
+    return walked.unionByName(_throttle_by_joins(marked.where("_is_large").drop("_is_large"), cooldown))
 
 
 def _throttle_by_walking(events: DataFrame, cooldown: int) -> DataFrame:
@@ -64,20 +65,58 @@ def _links(events: DataFrame, cooldown: int) -> DataFrame:
     return answered.where(F.col("_is_probe") & F.isnotnull("_to")).select(*_EVENT, "_to")
 
 
-def _throttle_by_doubling(events: DataFrame, cooldown: int) -> DataFrame:
-    """Link each event to the first one after its cool-down, and follow the links from the first event.
+def _merge_blocks(links: DataFrame, origin: int, length: int) -> DataFrame:
+    """From the links between blocks of `length`, those between blocks twice as long. They are half as many."""
 
-    Every pass doubles both the length of the links and the part of the chain that is known, so a
-    chain of n notifications takes log2(n) distributed passes and no task sees a whole sensor.
+    def block(column: str, size: int) -> Column:
+        return floor_div(F.col(column) - origin, size)
+
+    # From outside, the second half of a merged block can be reached only at its first event.
+    entries = links.where((block("time", length) % 2 == 0) | F.col("_opens_block"))
+    leaves = block("_to", 2 * length) > block("time", 2 * length)
+    exits = links.where(leaves).select(*_EVENT, "_to").toDF("sensor_id", "_to", "_beyond")
+    extended = join_lookup(entries.where(~leaves), exits, ["sensor_id", "_to"]).withColumn("_to", F.col("_beyond"))
+    # Without rebalancing, every level would have twice the partitions for half the rows.
+    return entries.where(leaves).unionByName(extended.drop("_beyond")).hint("rebalance")
+
+
+def _passed_events(events: DataFrame, cooldown: int) -> DataFrame:
+    """The events that are reached by following the links from each sensor's first event.
+
+    Time is divided into blocks of one cool-down, which are merged in pairs until one is left. Each
+    level links the events at which the chain could enter a block to where it would enter a later one.
+    Going down the levels again then fills in the chain, from its longest steps to its shortest.
     """
-    links = materialize(_links(events, cooldown))
-    passed = events.groupBy("sensor_id").agg(F.min("time").alias("time"))
+    (origin,) = events.agg(F.min("time")).first()
+    first_of_blocks = events.groupBy("sensor_id", floor_div(F.col("time") - origin, cooldown)).agg(
+        F.min("time").alias("time")
+    )
+    openers = materialize(first_of_blocks.select(*_EVENT, F.lit(True).alias("_opens_block")))
+
+    levels, links = [], materialize(join_lookup(_links(events, cooldown), openers, _EVENT, "left"))
     while not links.isEmpty():
-        passed = materialize(passed.union(with_key_in(links, passed, _EVENT).select("sensor_id", "_to")))
-        onward = links.select(*_EVENT, "_to").toDF("sensor_id", "_to", "_beyond")
-        doubled = join_lookup(links, onward, ["sensor_id", "_to"])
-        links = materialize(doubled.select(*_EVENT, F.col("_beyond").alias("_to")))
-
-    marked = materialize(events.join(passed.withColumn("_passed_at", F.col("time")), _EVENT, "left"))
-    periods = Sequences.of(marked, ["sensor_id"], ["time"]).running_max("_period", "_passed_at").rows
-    return periods.groupBy("sensor_id", F.col("_period").alias("time")).agg(F.sum("events").alias("events"))
+        length = cooldown * 2 ** len(levels)
+        levels.append(links)
+        links = materialize(_merge_blocks(links, origin, length))
+
+    passed = openers.groupBy("sensor_id").agg(F.min("time").alias("time"))
+    both_ends = F.explode(F.array_compact(F.array("time", "_to"))).alias("time")
+    for links in reversed(levels):
+        passed = passed.join(links, _EVENT, "left").select("sensor_id", both_ends).distinct()
+    return passed
+
+
+def _throttle_by_joins(events: DataFrame, cooldown: int) -> DataFrame:
+    """Find the events that pass without any task seeing a whole sensor, and count the others toward them."""
+    time, passed_at = F.col("time"), F.col("_passed_at")
+    block = floor_div(time, cooldown)
+    # A cool-down overlaps two blocks, and a block at most two cool-downs.
+    periods = _passed_events(events, cooldown).select(
+        "sensor_id", time.alias("_passed_at"), F.explode(F.array(block, block + 1)).alias("_block")
+    )
+    return (
+        join_lookup(events.withColumn("_block", block), materialize(periods), ["sensor_id", "_block"])
+        .where((time >= passed_at) & (time < passed_at + cooldown))
+        .groupBy("sensor_id", passed_at.alias("time"))
+        .agg(F.sum("events").alias("events"))
+    )

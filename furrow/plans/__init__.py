@@ -37,8 +37,8 @@ def default_settings(plan: Plan) -> dict[str, Any]:
     return {parameter.name: parameter.default for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
 
 
-def writes_output(plan: Plan) -> bool:
-    """Whether a plan writes tables or topics, and so takes a `Deployment`."""
+def takes_deployment(plan: Plan) -> bool:
+    """Whether a plan can be told where its inputs and outputs are."""
     return "deployment" in inspect.signature(plan).parameters
 
 

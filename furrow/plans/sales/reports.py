@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.catalog import read_input
+from furrow.catalog import Catalog, Deployment, read_input
 from furrow.functions.times import MINUTE
 from furrow.operators.ranking import preview_table
 from furrow.operators.sales import audits, reports, revenue
@@ -66,6 +66,9 @@ def transaction_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reused_transaction_ids(_sales(spark, data_dir))
 
 
-def sales_table_preview(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def sales_table_preview(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, count: int = 10
+) -> DataFrame:
     """The first rows of the sales table in primary-key order, for a look after a load."""
-    return preview_table(read_input(spark, data_dir, "sales_transactions"), SALES_RULES.primary_key, count)
+    sales = Catalog(spark, data_dir, deployment).read("sales_transactions")
+    return preview_table(sales, SALES_RULES.primary_key, count)

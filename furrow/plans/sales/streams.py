@@ -97,18 +97,18 @@ def stream_revenue_closed_windows(
     *,
     size: timedelta = MINUTE,
     grace: timedelta = 2 * MINUTE,
-    end_of_input: bool = True,
+    end_of_input: bool = False,
 ) -> DataFrame:
     """Append each minute's final revenue to 'window-totals' once; untimely sales go to 'set-aside'.
 
-    This is for consumers that cannot take corrections. Pass `end_of_input=False` if more input will
-    follow, so that the last windows stay open.
+    This is for consumers that cannot take corrections. A run that can be resumed leaves the last windows
+    open for the next one, unless `end_of_input` says that nothing more will come.
     """
     catalog = Catalog(spark, data_dir, deployment)
     totals = catalog.table("window-totals", WINDOW_TOTALS)
     windows = ClosedWindows(spark, totals, catalog.table("set-aside"), catalog.launch, size, grace)
     windows.start(catalog.stream("sales_json_records")).wait()
-    if end_of_input:
+    if end_of_input or not catalog.is_resumable:
         windows.close_all()
     return totals.read()
 

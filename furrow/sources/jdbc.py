@@ -21,8 +21,10 @@ _MISSING_TABLE_STATES = ("42S02", "42P01", "42X05")
 class JdbcTable:
     """A table behind a JDBC URL. Filters and column selections are sent to the database.
 
-    With `split_by`, a numeric or timestamp column, a read is divided into `connections` ranges of
-    it; the same number caps the connections of a write. `options` go to Spark's JDBC source.
+    split_by: a numeric or timestamp column, by ranges of which a full read is divided.
+    connections: the number of those ranges, and the most connections that a write opens.
+    aliases: other names under which to show columns of the table. All names are taken in lower case.
+    options: further options of Spark's JDBC source.
     """
 
     def __init__(
@@ -32,11 +34,13 @@ class JdbcTable:
         name: str,
         split_by: str | None = None,
         connections: int = 8,
+        aliases: Mapping[str, str] | None = None,
         options: Mapping[str, str] | None = None,
     ) -> None:
-        self.spark = spark
+        self._spark = spark
         self._name = name
         self._split_by = split_by
+        self._aliases = aliases or {}
         self._options = {**_DEFAULT_OPTIONS, "url": url, "numPartitions": str(connections), **(options or {})}
 
     def exists(self) -> bool:
@@ -49,14 +53,13 @@ class JdbcTable:
         return True
 
     def stored_schema(self) -> StructType:
-        return _lower_case(self._load(dbtable=self._name)).schema
+        return self._scan().schema
 
     def create(self, rows: DataFrame) -> None:
         self._writer(rows).mode("ignore").save()
 
     def read(self) -> DataFrame:
-        ranges = {} if self._split_by is None else self._ranges(self._split_by)
-        return _lower_case(self._load(dbtable=self._name, **ranges))
+        return self._scan() if self._split_by is None else self._scan(**self._ranges(self._split_by))
 
     def read_after(self, column: str, after: datetime | None) -> DataFrame:
         """Read the newer rows, with the connections sharing their period instead of the table's whole history."""
@@ -65,41 +68,47 @@ class JdbcTable:
             # JDBC takes a database's timestamps to be in the local time zone.
             start = after.astimezone().replace(tzinfo=None)
             ranges["lowerBound"] = str(min(start, datetime.fromisoformat(ranges["upperBound"])))
-        return incremental_scan(_lower_case(self._load(dbtable=self._name, **ranges)), column, after, None)
+        return incremental_scan(self._scan(**ranges), column, after, None)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Insert into the existing table. The database fills omitted columns and refuses duplicate keys.
 
         Each task commits on its own and the label is not recorded. A replay is safe if the caller
-        leaves out the keys that are already stored, as `insert_new_rows` does.
+        leaves out the keys that are already stored, as the loads do.
         """
         if not self.exists():
             raise LookupError(f"cannot write {label}: the table {self._name} does not exist")
-        self._writer(rows).mode("append").save()
+        self._writer(rows.withColumnsRenamed(self._stored_names())).mode("append").save()
+
+    def _shown_name(self, stored_name: str) -> str:
+        return self._aliases.get(stored_name.lower(), stored_name.lower())
+
+    def _stored_names(self) -> dict[str, str]:
+        return {self._shown_name(name): name for name in self._load(dbtable=self._name).columns}
+
+    def _scan(self, **ranges: str) -> DataFrame:
+        rows = self._load(dbtable=self._name, **ranges)
+        return rows.toDF(*map(self._shown_name, rows.columns))
 
     def _ranges(self, split_by: str) -> dict[str, str]:
-        names = {name.lower(): name for name in self._load(dbtable=self._name).columns}
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
-        column = dialect.quoteIdentifier(names[split_by.lower()])
-        query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self._name}"
+        column = self._stored_names()[split_by]
+        dialect = self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+        quoted = dialect.quoteIdentifier(column)
+        query = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {self._name}"
         # The bounds go back to the database as text, so they must stay in its own time zone.
         bounds = self._load(query=query, preferTimestampNTZ="true")
         lowest, highest = bounds.selectExpr("string(lowest)", "string(highest)").first()
         if lowest is None:
             return {}
-        return {"partitionColumn": split_by, "lowerBound": lowest, "upperBound": highest}
+        return {"partitionColumn": column, "lowerBound": lowest, "upperBound": highest}
 
     def _load(self, **options: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options, **options).load()
+        return self._spark.read.format("jdbc").options(**{**self._options, **options}).load()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("jdbc").options(**self._options, dbtable=self._name)
 
 
-def _lower_case(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(name.lower() for name in rows.columns))
-
-
 def _is_missing_table(error: Exception) -> bool:
     cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
     while cause is not None:

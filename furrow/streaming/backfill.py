@@ -31,11 +31,14 @@ def rehearse_backfill(sales: DataFrame, checkpoint: str, stop_at: datetime) -> D
     def start(launch: Launch) -> Job:
         return start_category_totals(inbox.read_stream(), launch.state(inbox.spark, "totals"), launch)
 
+    def deliver(label: str, which: Column) -> None:
+        inbox.append(sales.where(which).select("category", "price", "quantity"), label)
+
     is_early = F.col("ts") < instant(stop_at)
-    inbox.append(sales.where(is_early), "early")
+    deliver("early", is_early)
     first = start(standing).result()
 
-    inbox.append(sales.where(~is_early), "late")
+    deliver("late", ~is_early)
     resuming, rebuilding = start(standing), start(standing.anew())
     resuming.together_with(rebuilding).wait()
 

@@ -22,6 +22,9 @@ WINDOW_TOTALS = (
     f"window_start timestamp, window_end timestamp, category string, sale_count bigint, total_revenue {MONEY}"
 )
 
+# After this many batches, the partial totals of published windows are dropped from the state.
+BATCHES_PER_CLEANUP = 100
+
 
 class ClosedWindows:
     """Appends a window's totals when the arrival clock is `grace` past its end, and never revises them.
@@ -58,6 +61,8 @@ class ClosedWindows:
             _, clock = time_range(sales, "arrived_at")
         if clock is not None:
             self._publish_windows_ending_before(clock - self._grace + timedelta.resolution)
+        if len(self._partial_totals.live_commits()) > BATCHES_PER_CLEANUP:
+            self._partial_totals.replace(self._partial_totals.read_after("window_end", self._published.saved))
 
     def _reason_to_set_aside(self) -> Column:
         since_start = F.unix_micros("arrived_at") - F.unix_micros(period_start("ts", self._size))

@@ -123,7 +123,7 @@ def test_the_size_check_counts_the_bytes_of_text(spark, monkeypatch):
 
 
 @pytest.mark.side_by_side("cooldown")
-@pytest.mark.parametrize("cooldown", [25, 10_000])
+@pytest.mark.parametrize("cooldown", [7, 25, 10_000])
 def test_small_and_large_sensors_are_throttled_alike(spark, cooldown):
     draw = random.Random(cooldown)
     events = [

@@ -90,6 +90,18 @@ def test_replaying_a_topic_into_a_database_inserts_each_sale_once(spark, url, tm
         assert_same_rows(loaded, [*STORED, ("new", "prod_2", "seeds", 1, Decimal("10.13"), at(seconds=1))])
 
 
+def test_a_database_may_call_the_time_column_timestamp(spark, url, tmp_path):
+    with_other_name = frame_of(spark, SALES, []).withColumnRenamed("ts", "timestamp")
+    text_types = "transaction_id VARCHAR(50), product_id VARCHAR(50), category VARCHAR(100)"
+    JdbcTable(spark, url, "legacy", options={"createTableColumnTypes": text_types}).create(with_other_name)
+    data_dir = write_tables(tmp_path, transaction_records=as_records([frame(3, "tx1", "prod_2", "seeds", 1, 10.5)]))
+
+    PLANS["transactions_topic_to_table"](spark, data_dir, Deployment(locations={"sales": f"{url}#legacy"}))
+    shown = PLANS["sales_table_preview"](spark, data_dir, Deployment(locations={"sales_transactions": f"{url}#legacy"}))
+    assert shown.columns[-1] == "ts"
+    assert_same_rows(shown, [(1, "tx1", "prod_2", "seeds", 1, Decimal("10.50"), at())])
+
+
 def test_polling_a_database_publishes_its_rows(spark, url, empty, tmp_path):
     deployment = Deployment(locations={"sales_transactions": f"{url}#sales"})
     expected = brute_force.sales_table_to_json_topic(write_tables(tmp_path, sales_transactions=STORED))

@@ -6,6 +6,7 @@ import random
 import shutil
 from collections.abc import Callable
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -47,6 +48,21 @@ ARRIVAL_ORDER = {
 }
 
 FOLLOWED_INPUT = ANY_ORDER | ARRIVAL_ORDER
+LAST_RUN_SETTINGS = {"stream_revenue_closed_windows": {"end_of_input": True}}
+
+# These use a cached batch for several writes.
+CACHING_PLANS = [
+    "sales_upsert_from_topic",
+    "sensor_archive_and_alerts",
+    "stream_alert_cooldown",
+    "stream_revenue_closed_windows",
+    "stream_revenue_corrected",
+    "stream_top_products_hourly",
+]
+
+
+def copy_without(data_dir: str, source: str, copy: Path) -> Path:
+    return shutil.copytree(data_dir, copy, ignore=shutil.ignore_patterns(f"{source}.parquet"))
 
 
 class PowerCuts:
@@ -88,17 +104,16 @@ def check_interrupted_run(spark, awkward, tmp_path, monkeypatch) -> Callable:
     monkeypatch.setattr(Folder, "touch", cuts.after(Folder.touch))
 
     def check(name: str, source: str, parts: list[list]) -> None:
-        data = shutil.copytree(awkward, tmp_path / name / "data", ignore=shutil.ignore_patterns(f"{source}.parquet"))
+        data = copy_without(awkward, source, tmp_path / name / "data")
         work_dir = str(tmp_path / name / "work")
         run = partial(PLANS[name], spark, str(data), Deployment(work_dir))
-        more_to_come = {"end_of_input": False} if name == "stream_revenue_closed_windows" else {}
 
         add_file(data, source, parts[0])
-        run(**more_to_come)
+        run()
         add_file(data, source, parts[1])
-        cuts.run_until_through(work_dir, partial(run, **more_to_come))
+        cuts.run_until_through(work_dir, run)
         add_file(data, source, parts[2])
-        assert_same_rows(run(), expected_rows(name, awkward))
+        assert_same_rows(run(**LAST_RUN_SETTINGS.get(name, {})), expected_rows(name, awkward))
 
     return check
 
@@ -122,6 +137,26 @@ def test_ordered_batches_and_crashes_change_nothing(check_interrupted_run, awkwa
     check_interrupted_run(name, FOLLOWED_INPUT[name], thirds(rows))
 
 
+@pytest.fixture
+def lost_caches(spark, monkeypatch) -> None:
+    """Every use of a cached DataFrame computes it again, after whatever was written in between."""
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+
+
+@pytest.mark.usefixtures("lost_caches")
+@pytest.mark.side_by_side("name")
+@pytest.mark.parametrize("name", CACHING_PLANS)
+def test_losing_all_cached_rows_with_their_executors_changes_nothing(spark, awkward, tmp_path, name):
+    source = FOLLOWED_INPUT[name]
+    data = copy_without(awkward, source, tmp_path / name / "data")
+    rows = sorted(rows_of(awkward, source), key=lambda row: getattr(row, "arrived_at", 0))
+    run = partial(PLANS[name], spark, str(data), Deployment(str(tmp_path / name / "work")))
+    add_file(data, source, rows[: len(rows) // 2])
+    run()
+    add_file(data, source, rows[len(rows) // 2 :])
+    assert_same_rows(run(**LAST_RUN_SETTINGS.get(name, {})), expected_rows(name, awkward))
+
+
 @pytest.mark.side_by_side("name")
 @pytest.mark.parametrize("name", ["sales_table_to_json_topic", "sales_table_to_avro_topic"])
 def test_polling_a_growing_table_through_crashes_publishes_each_row_once(check_interrupted_run, awkward, name):

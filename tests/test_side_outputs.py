@@ -15,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 from furrow.catalog import Catalog, Deployment
 from furrow.schemas import RAW_READINGS, SALES
 from furrow.sources.tables import ParquetTable
-from furrow.streaming import flows
+from furrow.streaming import closed_windows, flows
 from furrow.streaming.loading import start_reading_load
 from furrow.streaming.revenue_views import start_category_totals
 from furrow.streaming.runner import Job, Launch
@@ -153,7 +153,12 @@ def test_flow_metrics_deliver_everything_and_report_each_batch(site, awkward):
     assert sorted(site.output("metrics", "records")) == [(100,), (len(records) - 100,)]
 
 
-def test_windows_close_by_the_arrival_clock_and_nothing_vanishes(site):
+@pytest.mark.parametrize(("batches_per_cleanup", "partial_totals_left"), [(100, 3), (1, 1)])
+def test_windows_close_by_the_arrival_clock_and_nothing_vanishes(
+    site, monkeypatch, batches_per_cleanup, partial_totals_left
+):
+    monkeypatch.setattr(closed_windows, "BATCHES_PER_CLEANUP", batches_per_cleanup)
+
     def deliver(*records: tuple, end_of_input: bool = False) -> list[tuple]:
         add_file(site.inputs, "sales_json_records", records)
         totals = site.run("stream_revenue_closed_windows", end_of_input=end_of_input)
@@ -165,6 +170,7 @@ def test_windows_close_by_the_arrival_clock_and_nothing_vanishes(site):
     assert deliver(*stragglers, end_of_input=True) == [(at(), 5), (at(minutes=3), 32)]
     set_aside = sorted(site.output("set-aside", "revenue", "reason"))
     assert set_aside == [(2, "too_early"), (8, "too_late"), (16, "window_closed")]
+    assert len(site.output("checkpoints/tables/partial-totals", "window_end")) == partial_totals_left
 
 
 def test_a_watermark_forgets_old_windows(site):
