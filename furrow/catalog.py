@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow import schemas
 from furrow.session import new_work_dir
 from furrow.sources.cursors import Cursor
+from furrow.sources.files import Folder
 from furrow.sources.jdbc import JdbcTable
 from furrow.sources.tables import ParquetTable, Table
 from furrow.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -33,6 +34,8 @@ INPUT_TOPICS = {
     "sensor_records": "binary",
 }
 
+_JDBC, _KAFKA = "jdbc:", "kafka://"
+
 # The time column of each schema. A database table is read in parallel by it, and may call it 'timestamp'.
 _TIME_COLUMNS = {rules.schema: rules.time_column for rules in (schemas.SALES_RULES, schemas.READING_RULES)}
 
@@ -95,7 +98,7 @@ class Catalog:
     def topic(self, name: str, payload_type: str = "binary") -> Topic:
         """A topic in a folder or on Kafka."""
         location = self._location(name)
-        if location.startswith("kafka://"):
+        if location.startswith(_KAFKA):
             address = urlsplit(location)
             topic, options = address.path.lstrip("/") or name, dict(parse_qsl(address.query))
             return KafkaTopic(self._spark, address.netloc, topic, payload_type, options)
@@ -104,7 +107,7 @@ class Catalog:
     def table(self, name: str, schema: str | None = None) -> Table:
         """A table in a folder or in a database."""
         location = self._location(name)
-        if location.startswith("jdbc:"):
+        if location.startswith(_JDBC):
             url, _, table = location.rpartition("#") if "#" in location else (location, "", name)
             time_column = _TIME_COLUMNS.get(schema)
             aliases = {"timestamp": time_column} if time_column else {}
@@ -114,7 +117,7 @@ class Catalog:
     def folder(self, name: str, schema: str | None = None, partition_by: Sequence[str] = ()) -> ParquetTable:
         """A table that has to be kept in files."""
         location = self._location(name)
-        if location.startswith(("jdbc:", "kafka://")):
+        if not _is_path(location):
             raise ValueError(f"the location of {name} must be a folder")
         return ParquetTable(self._spark, location, schema, partition_by)
 
@@ -130,11 +133,18 @@ class Catalog:
         return Cursor(self._spark, self._location("cursor"))
 
     def _location(self, name: str) -> str:
-        if name in self._deployment.locations:
-            return self._deployment.locations[name]
-        if name in INPUT_TABLES or name in INPUT_TOPICS:
-            return f"{self._data_dir}/{name}.parquet"
-        return f"{self.work_dir}/{name}"
+        given = self._deployment.locations.get(name)
+        if name not in INPUT_TABLES and name not in INPUT_TOPICS:
+            return given or f"{self.work_dir}/{name}"
+        location = given or f"{self._data_dir}/{name}.parquet"
+        # An output that is not there yet reads as empty, but a missing input is a mistake.
+        if _is_path(location) and not Folder(self._spark, location).exists():
+            raise FileNotFoundError(f"the input {name} is not at {location}")
+        return location
+
+
+def _is_path(location: str) -> bool:
+    return not location.startswith((_JDBC, _KAFKA))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

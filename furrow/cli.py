@@ -41,6 +41,17 @@ def parse_setting(text: str) -> Any:
     return text
 
 
+def format_setting(value: Any) -> str:
+    """The text that `parse_setting` takes for a value."""
+    if isinstance(value, timedelta):
+        lengths = {suffix: value / timedelta(**{unit: 1}) for suffix, unit in _UNITS.items()}
+        suffix = next((suffix for suffix in reversed(lengths) if lengths[suffix].is_integer()), "ms")
+        return f"{lengths[suffix]:.15g}{suffix}"
+    if isinstance(value, datetime):
+        return value.isoformat()
+    return value if isinstance(value, str) else json.dumps(value, default=list)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -71,15 +82,16 @@ def _parser(plan_names: Sequence[str]) -> argparse.ArgumentParser:
 
 
 def _describe(plan: Plan) -> str:
-    settings = [f"  {name} = {value}" for name, value in default_settings(plan).items()]
+    settings = [f"  {name}={format_setting(value)}" for name, value in default_settings(plan).items()]
     return "\n".join([inspect.getdoc(plan), "", "Settings:", *(settings or ["  none"])])
 
 
 def _arguments_for(plan: Plan, args: argparse.Namespace) -> dict[str, Any]:
     """The plan's keyword arguments. Raises ValueError for an option that does not apply to it."""
-    settings = {name: parse_setting(value) for name, value in args.settings}
-    if unknown := settings.keys() - default_settings(plan).keys():
+    defaults, given = default_settings(plan), dict(args.settings)
+    if unknown := given.keys() - defaults.keys():
         raise ValueError(f"{args.plan} has no setting {', '.join(sorted(unknown))}")
+    settings = {name: text if isinstance(defaults[name], str) else parse_setting(text) for name, text in given.items()}
     deployment = Deployment(args.work, dict(args.locations), args.every, dict(args.options))
     if takes_deployment(plan):
         return {"deployment": deployment, **settings}

@@ -29,36 +29,38 @@ def status_vs_alerts(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def _severity_histogram(telemetry: DataFrame, temperatures: Sequence[float], humidities: Sequence[float]) -> DataFrame:
+    """Count readings by how many limits of each kind they break, `heat` and `drought`, and sensors by their worst."""
+    graded = telemetry.select(
+        "sensor_id",
+        sum(is_hot(limit).cast("int") for limit in temperatures).alias("_heat"),
+        sum(is_dry(limit).cast("int") for limit in humidities).alias("_drought"),
+    )
+    # One pass makes both a row per severity and a row per sensor.
+    tallies = graded.groupingSets([["_heat", "_drought"], ["sensor_id"]], *graded.columns).agg(
+        F.max("_heat").alias("heat"), F.max("_drought").alias("drought"), F.count("*").alias("_readings")
+    )
+    return tallies.groupBy("heat", "drought").agg(
+        F.sum(F.when(F.isnotnull("_heat"), F.col("_readings"))).alias("alerts"), F.count("sensor_id").alias("sensors")
+    )
+
+
 def threshold_sweep(
     telemetry: DataFrame, max_temperatures: Sequence[float], min_humidities: Sequence[float]
 ) -> DataFrame:
     """The alerts and affected sensors that every pair of limits would give.
 
-    Readings are not tried against each pair. A reading is reduced to how many limits of each kind it
-    breaks, a sensor to the most that any of its readings breaks, and the pairs are then read off a
-    histogram whose size depends only on the number of limits.
+    Readings are not tried against each pair. The pairs are read off a histogram whose size depends
+    only on the number of limits.
     """
     temperatures, humidities = sorted(set(max_temperatures)), sorted(set(min_humidities), reverse=True)
-    graded = telemetry.select(
-        "sensor_id",
-        sum(is_hot(limit).cast("int") for limit in temperatures).alias("heat"),
-        sum(is_dry(limit).cast("int") for limit in humidities).alias("drought"),
-    )
-    readings = graded.groupBy("heat", "drought").agg(F.count("*").alias("alerts"))
-    sensors = (
-        graded.where(F.isnotnull("sensor_id"))
-        .groupBy("sensor_id")
-        .agg(F.max("heat").alias("heat"), F.max("drought").alias("drought"))
-        .groupBy("heat", "drought")
-        .agg(F.count("*").alias("sensors"))
-    )
     # One empty bin makes every pair show up even if there are no readings.
     empty_bin = telemetry.sparkSession.range(1).select()
-    histogram = readings.unionByName(sensors, allowMissingColumns=True).unionByName(empty_bin, allowMissingColumns=True)
-
     breaks_pair = (F.col("heat") > F.col("_heat_allowed")) | (F.col("drought") > F.col("_drought_allowed"))
     return (
-        histogram.select("*", F.posexplode(F.lit(temperatures)).alias("_heat_allowed", "max_temperature"))
+        _severity_histogram(telemetry, temperatures, humidities)
+        .unionByName(empty_bin, allowMissingColumns=True)
+        .select("*", F.posexplode(F.lit(temperatures)).alias("_heat_allowed", "max_temperature"))
         .select("*", F.posexplode(F.lit(humidities)).alias("_drought_allowed", "min_humidity"))
         .groupBy("max_temperature", "min_humidity")
         .agg(*(F.sum(F.when(breaks_pair, F.col(name))).alias(name) for name in ("alerts", "sensors")))

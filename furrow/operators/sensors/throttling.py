@@ -36,7 +36,7 @@ def throttle(events: DataFrame, cooldown: int) -> DataFrame:
 
 
 def _throttle_by_walking(events: DataFrame, cooldown: int) -> DataFrame:
-    """Fold each sensor's sorted events into the closed periods and the one still open."""
+    """Fold each sensor's sorted events, at most MAX_WALKED_EVENTS, into closed periods and one still open."""
 
     def periods(so_far: Column) -> Column:
         return F.concat(so_far["closed"], F.array(so_far["open"]))

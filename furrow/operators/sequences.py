@@ -24,7 +24,7 @@ Aggregate = Callable[[Column | str], Column]
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows seen as one sequence per key. The `order` columns must not tie within a key."""
+    """Rows seen as one sequence per key. Keys must not be null, and `order` must not tie within a key."""
 
     sliced_rows: DataFrame
     keys: Sequence[str]

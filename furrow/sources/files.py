@@ -15,13 +15,17 @@ class Folder:
         self._root = self._new_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        """Whether there is anything at the location, even an empty folder."""
+        return self._files.exists(self._root)
+
     def file_size(self) -> int | None:
         """The size in bytes if the location turns out to be a single file, else None."""
         return self._files.getFileStatus(self._root).getLen() if self._files.isFile(self._root) else None
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without those that Spark treats as hidden."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         # Joining the paths in the JVM saves several calls from Python for every entry.
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._root))

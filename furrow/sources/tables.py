@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple, Protocol
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,13 +56,13 @@ class Commit(NamedTuple):
     @property
     def folder_name(self) -> str:
         """The name has the form of a partition folder, so any Parquet reader can read the table."""
-        return f"{_COMMIT_COLUMN}={self.time}_{self.label}"
+        return f"{_COMMIT_COLUMN}={self.time}_{quote(self.label, safe='')}"
 
     @classmethod
     def from_folder_name(cls, name: str) -> Commit | None:
         column, _, value = name.partition("=")
         micros, _, label = value.partition("_")
-        return cls(int(micros), label) if column == _COMMIT_COLUMN else None
+        return cls(int(micros), unquote(label)) if column == _COMMIT_COLUMN else None
 
 
 class ParquetTable:

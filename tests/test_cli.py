@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from furrow import cli
+from furrow.plans import default_settings
 from tests.support.expected import PLANS
 from tests.support.tables import at, rows_of
 
@@ -30,6 +31,19 @@ def test_settings_are_typed_by_their_form(text, value):
     assert cli.parse_setting(text) == value
 
 
+def test_every_default_can_be_typed_as_it_is_shown():
+    for value in (value for plan in PLANS.values() for value in default_settings(plan).values()):
+        expected = list(value) if isinstance(value, range | tuple) else value
+        assert cli.parse_setting(cli.format_setting(value)) == expected
+
+
+def test_a_text_setting_stays_text_even_if_it_looks_like_a_time(spark, awkward, tmp_path):
+    arguments = ["--data", awkward, "--work", f"{tmp_path}/work", "--set", "delivery=2026-06-01T10:00"]
+    for attempt in ("first", "again"):
+        cli.main(["run", "sensor_avro_publish", *arguments, "--output", f"{tmp_path}/{attempt}"])
+    assert spark.read.parquet(f"{tmp_path}/again").count() == spark.read.parquet(f"{tmp_path}/first").count() > 0
+
+
 def test_list_describes_every_plan(capsys):
     cli.main(["list"])
     assert dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()).keys() == PLANS.keys()
@@ -37,7 +51,7 @@ def test_list_describes_every_plan(capsys):
 
 def test_describe_shows_the_settings_with_their_defaults(capsys):
     cli.main(["describe", "sensor_stuck_probes"])
-    assert capsys.readouterr().out.splitlines()[-2:] == ["  min_readings = 4", "  min_duration = 1:00:00"]
+    assert capsys.readouterr().out.splitlines()[-2:] == ["  min_readings=4", "  min_duration=1h"]
 
 
 def test_run_passes_on_settings_and_locations(spark, awkward, tmp_path):

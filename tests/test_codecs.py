@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from furrow.functions import binary, numbers
 from furrow.functions.json_fields import JsonField
 from furrow.operators.avro_records import decode_avro_records, encode_avro_records, layout_from_schema
-from furrow.operators.json_records import encode_json_records, parse_json_records
+from furrow.operators.json_records import corrupt_records, encode_json_records, parse_json_records
 from furrow.operators.sensors.records import avro_readings, readings_as_avro_records
 from furrow.schemas import RAW_READINGS
 from tests.support import formats
@@ -134,6 +134,15 @@ def test_json_encoding_of_decimals_times_and_nulls(spark, decimal_format, price)
     assert encoded.first().payload == f'{{"price":{price},"at":1780272000000,"note":null}}'
 
 
+@given(many(st.tuples(st.integers(0, 22), st.integers(0, 2), st.text('{}[]":,\\01-. \t\né', max_size=2))))
+def test_damaged_json_is_judged_like_the_standard_library_does(spark, edits):
+    # The payloads are made up and deliberately corrupted.
+    sound = '{"a":"xy","b":10,"":0}'
+    payloads = [sound[:start] + patch + sound[start + removed :] for start, removed, patch in edits]
+    corrupt = corrupt_records(frame_of(spark, "payload string", zip(payloads))).select("payload")
+    assert_same_rows(corrupt, [(text,) for text in payloads if formats.parse_json(text) is formats.MALFORMED])
+
+
 @given(many(st.text()))
 def test_json_strings_come_back(spark, texts):
     encoded = encode_json_records(frame_of(spark, "x string", [(text,) for text in texts]), {"note": "x"})

@@ -113,17 +113,25 @@ def test_polls_have_strict_bounds_and_an_empty_one_changes_nothing(spark, tmp_pa
     assert cursors == [None, at(hours=1), at(hours=2), at(hours=2)]
 
 
-def test_locations_choose_the_kind_of_storage(spark, tmp_path):
+def test_locations_choose_the_kind_of_storage(spark, empty, tmp_path):
     locations = {"alerts": "kafka://one:9092,two:9092/alerts-v2", "sales": "jdbc:example://host/shop#sales_2026"}
-    catalog = Catalog(spark, "inputs", Deployment(str(tmp_path), locations))
+    catalog = Catalog(spark, empty, Deployment(str(tmp_path), locations))
     assert isinstance(catalog.topic("alerts"), KafkaTopic)
     assert isinstance(catalog.table("sales"), JdbcTable)
     assert catalog.folder("other").path == f"{tmp_path}/other"
-    assert catalog.folder("sensor_readings").path == "inputs/sensor_readings.parquet"
+    assert catalog.folder("sensor_readings").path == f"{empty}/sensor_readings.parquet"
     with pytest.raises(ValueError, match="must be a folder"):
         catalog.folder("sales")
 
 
+def test_a_missing_input_is_an_error_but_an_empty_folder_is_not(spark, tmp_path):
+    catalog = Catalog(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="sales_transactions"):
+        catalog.read("sales_transactions")
+    (tmp_path / "sales_transactions.parquet").mkdir()
+    assert tuples(catalog.read("sales_transactions")) == []
+
+
 def test_work_is_kept_in_the_configured_folder(spark):
     configured = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(configured.glob("*/rdd-*"))
