@@ -20,7 +20,7 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     would decode a payload again for every field that the filter mentions. A filter on the output of
     a generator stays where it is, so the columns are produced by a generator of exactly one row.
     """
-    kept = [name for name in rows.columns if name not in columns]
+    kept = [f"`{name}`" for name in rows.columns if name not in columns]
     return rows.select(*kept, F.inline(F.array(F.struct(*named(columns)))))
 
 

@@ -36,22 +36,33 @@ def throttle(events: DataFrame, cooldown: int) -> DataFrame:
 
 
 def _throttle_by_walking(events: DataFrame, cooldown: int) -> DataFrame:
-    """Fold each sensor's sorted events, at most MAX_WALKED_EVENTS, into closed periods and one still open."""
+    """Walk through each sensor's events, at most MAX_WALKED_EVENTS, in blocks of one cool-down.
 
-    def periods(so_far: Column) -> Column:
-        return F.concat(so_far["closed"], F.array(so_far["open"]))
+    No more than one event of a block can pass. `_passed` lists the latest one to have passed, before
+    the first block and after each.
+    """
 
-    def advance(so_far: Column, event: Column) -> Column:
-        held_back = so_far.withField("open.events", so_far["open"]["events"] + event["events"])
-        let_through = F.struct(periods(so_far).alias("closed"), event.alias("open"))
-        return F.when(event["time"] < so_far["open"]["time"] + cooldown, held_back).otherwise(let_through)
+    def advance(passed: Column, block: Column) -> Column:
+        latest = F.element_at(passed, -1)
+        free = F.filter(block["_events"]["time"], lambda time: latest.isNull() | (time >= latest + cooldown))
+        return F.concat(passed, F.array(F.coalesce(F.array_min(free), latest)))
 
-    start = F.struct(F.slice("_events", 1, 0).alias("closed"), F.get("_events", 0).alias("open"))
-    walk = F.aggregate(F.slice("_events", 2, F.size("_events")), start, advance, periods)
+    blocks_between = F.arrays_zip(
+        F.col("_blocks._events").alias("_events"),
+        F.col("_passed").alias("_before"),
+        F.slice("_passed", 2, F.size("_blocks")).alias("_after"),
+    )
+    period = F.when(F.col("time") >= F.col("_after"), F.col("_after")).otherwise(F.col("_before"))
     return (
-        events.groupBy("sensor_id")
-        .agg(F.sort_array(F.collect_list(F.struct("time", "events"))).alias("_events"))
-        .select("sensor_id", F.inline(walk))
+        events.groupBy("sensor_id", floor_div(F.col("time"), cooldown).alias("_block"))
+        .agg(F.collect_list(F.struct("time", "events")).alias("_events"))
+        .groupBy("sensor_id")
+        .agg(F.sort_array(F.collect_list(F.struct("_block", "_events"))).alias("_blocks"))
+        .withColumn("_passed", F.aggregate("_blocks", F.array(F.lit(None).cast("long")), advance))
+        .select("sensor_id", F.inline(blocks_between))
+        .select("sensor_id", "_before", "_after", F.inline("_events"))
+        .groupBy("sensor_id", period.alias("time"))
+        .agg(F.sum("events").alias("events"))
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import struct
 from collections.abc import Callable
@@ -120,6 +121,19 @@ def test_damaged_frames_are_judged_one_by_one(spark, edits):
     assert tuples(decoded.select("outcome", "schema_id")) == [formats.unframe(data, (1, 2))[:2] for data in payloads]
 
 
+def test_the_java_avro_library_reads_the_encoded_records(spark):
+    row = ("é" * 70, b"\0\xff", -(2**31), 2**63 - 1, 1.5, -2.25)
+    (frame,) = encode_avro_records(frame_of(spark, ALL_TYPES_SCHEMA, [row]), ALL_TYPES, 1).select("payload").first()
+
+    avro = spark._jvm.org.apache.avro
+    fields = [{"name": name, "type": avro_type} for name, avro_type in ALL_TYPES.items()]
+    schema = avro.Schema.Parser().parse(json.dumps({"type": "record", "name": "Sample", "fields": fields}))
+    decoder = avro.io.DecoderFactory.get().binaryDecoder(frame[5:], None)
+    record = avro.generic.GenericDatumReader(schema).read(None, decoder)
+    assert tuple(json.loads(record.toString()).values()) == (row[0], row[1].decode("latin-1"), *row[2:])
+    assert decoder.isEnd()
+
+
 def test_layouts_come_from_flat_schemas_only():
     fields = '{"name": "id", "type": "string"}, {"name": "at", "type": {"type": "long", "logicalType": "time-micros"}}'
     assert layout_from_schema(f'{{"type": "record", "fields": [{fields}]}}') == {"id": "string", "at": "long"}

@@ -158,8 +158,10 @@ def test_losing_all_cached_rows_with_their_executors_changes_nothing(spark, awkw
 
 
 @pytest.mark.side_by_side("name")
-@pytest.mark.parametrize("name", ["sales_table_to_json_topic", "sales_table_to_avro_topic"])
-def test_polling_a_growing_table_through_crashes_publishes_each_row_once(check_interrupted_run, awkward, name):
+@pytest.mark.parametrize(
+    "name", ["sales_table_to_json_topic", "sales_table_to_avro_topic", "stream_revenue_watermarked"]
+)
+def test_following_a_growing_table_through_crashes_takes_each_row_once(check_interrupted_run, awkward, name):
     sales = rows_of(awkward, "sales_transactions")
     parts = [[sale for sale in sales if sale.ts.day in days] for days in (range(1, 7), range(7, 9), range(9, 31))]
     check_interrupted_run(name, "sales_transactions", parts)
