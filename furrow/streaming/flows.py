@@ -48,14 +48,15 @@ def run_sales_flow(
     sales.create()
     cursor = Cursor(table.spark, f"{launch.checkpoint}/published-commits")
 
-    loading = start_sales_load(transactions, table, quarantine, launch)
     revenue = json_revenue(sales.read_stream(), price_mode="base64")
+    loading = start_sales_load(transactions, table, quarantine, launch)
     if launch.every is None:
         loading.wait()
         _publish_new_commits(table, sales, cursor)
         return start_revenue_totals(revenue, summary, launch).result()
 
-    flow = start_revenue_totals(revenue, summary, launch).together_with(loading)
+    with loading.stopped_on_error():
+        flow = start_revenue_totals(revenue, summary, launch).together_with(loading)
     try:
         while all(query.isActive for query in flow.queries):
             _publish_new_commits(table, sales, cursor)

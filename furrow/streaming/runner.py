@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Literal
@@ -98,6 +99,15 @@ class Job:
         """One job that has this one's output and ends, or fails, with both."""
         return replace(self, queries=[*self.queries, *other.queries])
 
+    @contextmanager
+    def stopped_on_error(self) -> Iterator[None]:
+        """Keep this job from running on alone if a block that starts the rest of the work fails."""
+        try:
+            yield
+        except BaseException:
+            self.stop()
+            raise
+
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:

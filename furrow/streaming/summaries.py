@@ -40,4 +40,5 @@ def start_json_summary(
 ) -> Job:
     """Total the JSON sales topic by category. Null and malformed payloads also go to `rejects` as they are."""
     totals = start_revenue_totals(json_revenue(records, price_mode), summary, launch)
-    return totals.together_with(append_sink(corrupt_records(records), rejects, launch, "rejects"))
+    with totals.stopped_on_error():
+        return totals.together_with(append_sink(corrupt_records(records), rejects, launch, "rejects"))

@@ -212,6 +212,14 @@ def test_one_failing_query_stops_the_whole_job(spark, awkward, tmp_path):
     assert not queries[0].isActive
 
 
+def test_a_query_that_cannot_start_leaves_no_other_running(spark, site, awkward):
+    (site.work / "checkpoints").mkdir(parents=True)
+    (site.work / "checkpoints" / "rejects").touch()
+    with pytest.raises(Exception, match="rejects"):
+        site.run("sales_summary_stream", awkward, {"every": OFTEN})
+    assert not spark.streams.active
+
+
 def test_the_running_sales_flow_delivers_a_sale_stored_behind_newer_ones(spark, site, monkeypatch):
     newer, older = (
         (0, offset, at(hours=-offset), None, formats.frame(3, "tx1", "prod_1", "soil", 1, price))
