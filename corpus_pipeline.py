@@ -9,7 +9,6 @@ Nulls, empty texts, repeated rows and extra columns are treated as each stage's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from furrow.llm.exact_dedup import drop_exact_copies
 from furrow.llm.packing import pack_documents

@@ -65,7 +65,8 @@ def _typical_windows(examples: DataFrame, size: int) -> tuple[list[bytes], list[
             contexts, at = np.zeros_like(context_bit), np.flatnonzero(is_toxic[windows.rows])
             at = at[(at > 0) & (windows.rows[at - 1] == windows.rows[at])]
             np.bitwise_or.at(contexts, windows.codes[at], context_bit[windows.codes[at - 1]])
-            yield pa.record_batch({"window": windows.distinct, **windows.texts_by_class(is_toxic), "contexts": contexts})
+            uses = windows.texts_by_class(is_toxic)
+            yield pa.record_batch({"window": windows.distinct, **uses, "contexts": contexts})
 
     sums = F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")
     counts = examples.mapInArrow(count, "window binary, toxic long, ordinary long, contexts long")

@@ -41,7 +41,8 @@ def test_the_query_equals_the_library(spark, typical):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_and_random_texts_equal_the_library(spark, name):
     rng = random.Random(0)
-    parts = [*"aeinst AZ  \n\t'.!09", "'s", "'LL", "</w>", "<|startoftext|>", "<|endoftext|>", "<|ENDOFTEXT|>", "\u0301"]
+    parts = [*"aeinst AZ  \n\t'.!09", "'s", "'LL", "</w>", "<|startoftext|>", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts += ["\N{COMBINING ACUTE ACCENT}"]
 
     def character():
         return chr(rng.choice([rng.randrange(0x250), rng.randrange(0xD800), rng.randrange(0x10000, 0x20000)]))
