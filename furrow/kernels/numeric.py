@@ -41,9 +41,9 @@ def huber_line(x: np.ndarray, y: np.ndarray, tolerance: float = 1e-6) -> tuple[f
         dual /= max(1.0, np.abs(dual).max())
         bound = dual @ (residuals - dual / 2)
         if loss - bound <= tolerance * bound + 1e-9:
-            break
+            return mean_y - slope * mean_x, slope
         weights = 1 / np.maximum(np.abs(residuals), 1)
-    return mean_y - slope * mean_x, slope
+    raise ArithmeticError(f"the line did not converge in {_MAX_REWEIGHTINGS} steps")
 
 
 def nearest_in_cell(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:

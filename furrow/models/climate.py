@@ -58,7 +58,9 @@ def climate_clusters(readings: DataFrame, clusters: int, seed: int) -> DataFrame
 def _settle(points: DataFrame, clusters: int, seed: int) -> tuple[list[Centre], list[Centre]]:
     """The centres that define a settled division, and the means of its clusters."""
     earlier, centres = [], _add_centres(points, [], clusters, seed)
-    for _ in range(_MAX_PASSES if centres else 0):
+    if not centres:
+        return [], []
+    for _ in range(_MAX_PASSES):
         zones = sorted(
             points.withColumns({"now": _nearest(centres), "before": _nearest(earlier or centres)})
             .groupBy("now")
@@ -71,10 +73,10 @@ def _settle(points: DataFrame, clusters: int, seed: int) -> tuple[list[Centre],
         )
         # The centres are the means of the earlier division, so that one has settled if few would leave it.
         if earlier and sum(zone.moved for zone in zones) <= _SETTLED_SHARE * sum(zone.sensors for zone in zones):
-            break
+            return earlier, centres
         earlier = centres if len(zones) == len(centres) else []
         centres = _add_centres(points, [tuple(zone.mean) for zone in zones], len(centres), seed)
-    return earlier or centres, centres
+    raise ArithmeticError(f"the zones did not converge in {_MAX_PASSES} passes")
 
 
 def _distances(centres: list[Centre]) -> Column:

@@ -21,6 +21,8 @@ from furrow.session import cached, materialize
 _TEMPERATURE_SCALE = 3
 _HUMIDITY_SCALE = 6
 
+_MAX_STEPS = 200
+
 
 def _with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*(feature.cast("double") for feature in features))))
@@ -115,6 +117,8 @@ def alert_risk(readings: DataFrame, train_before: datetime) -> DataFrame:
         if training.select("label").distinct().count() < 2:
             scored = later.withColumn("risk", F.col("peak"))
         else:
-            model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-3).fit(training)
+            model = LogisticRegression(regParam=1e-3, maxIter=_MAX_STEPS, tol=1e-3).fit(training)
+            if model.summary.totalIterations >= _MAX_STEPS:
+                raise ArithmeticError(f"the regression did not converge in {_MAX_STEPS} steps")
             scored = model.transform(later).withColumn("risk", vector_to_array("probability")[1])
     return scored.select("sensor_id", "hour_start", "alert_next", "risk")

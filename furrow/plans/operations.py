@@ -72,10 +72,3 @@ def bulk_readings_from_rules(
     telemetry, arrival_ms = read_input(spark, data_dir, "sensor_telemetry"), F.unix_millis("arrived_at")
     received, first_ms, last_ms = telemetry.agg(F.count("*"), F.min(arrival_ms), F.max(arrival_ms)).first()
     return synthetic.synth_sensors(spark, received if count is None else count, first_ms or 0, last_ms or 0, seed)
-
-
-def bulk_junk_readings(spark: SparkSession, data_dir: str, *, count: int | None = None, seed: int = 0) -> DataFrame:
-    """Generated readings that obey no value rules, to test how jobs stand up to a broken producer."""
-    if count is None:
-        count = read_input(spark, data_dir, "sensor_telemetry").count()
-    return synthetic.synth_junk_sensors(spark, count, seed)

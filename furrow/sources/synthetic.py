@@ -46,11 +46,6 @@ class _Draws:
         base_nine = F.conv(self.whole(name, 0, 9**digits, "string"), 10, 9).cast("long")
         return F.concat(F.lit(prefix), (base_nine + int("1" * digits)).cast("string")).alias(name)
 
-    def ascii_text(self, name: str, max_length: int) -> Column:
-        """Up to `max_length` ASCII characters, control characters included."""
-        characters = (F.chr(self.whole(f"{name} {index}", 0, 128)) for index in range(max_length))
-        return F.left(F.concat(*characters), self.whole(name, 0, max_length + 1, "int")).alias(name)
-
 
 def _row_numbers(spark: SparkSession, count: int) -> DataFrame:
     tasks = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
@@ -81,16 +76,3 @@ def synth_sensors(spark: SparkSession, count: int, first_ms: int, last_ms: int,
         draw.choice("status", STATUSES),
         draw.whole("ts_ms", first_ms, last_ms + 1),
     )
-
-
-def synth_junk_sensors(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
-    """Readings that have the right types and nothing else, as a producer without value rules sends them."""
-    draw = _Draws(seed)
-    return _row_numbers(spark, count).select(
-        "row_no",
-        draw.ascii_text("sensor_id", max_length=16),
-        draw.fractional("temperature", 0, 1),
-        draw.whole("humidity", -(2**31), 2**31, "float"),
-        draw.ascii_text("status", max_length=16),
-        draw.bits("ts_ms"),
-    )

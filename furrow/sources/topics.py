@@ -20,10 +20,6 @@ _HEADERS = "array<struct<key: string, value: binary>>"
 # `monotonically_increasing_id` counts a task's rows in its low 33 bits.
 _OFFSETS_PER_WRITE = 2**33
 
-# Spark does not split a file of a few megabytes, but that is a lot of compressed payloads to decode.
-_SMALL_FILE_BYTES = 8 * 2**20
-_BYTES_PER_DECODING_TASK = 2**19
-
 
 def make_headers(**values: Column) -> Column:
     """A value for `headers` that carries the given values as text."""
@@ -102,9 +98,6 @@ class FolderTopic:
         self._table.append(placed, label)
 
     def _as_records(self, rows: DataFrame) -> DataFrame:
-        size = self._table.folder.file_size()
-        if size is not None and 2 * _BYTES_PER_DECODING_TASK <= size < _SMALL_FILE_BYTES:
-            rows = rows.repartition(size // _BYTES_PER_DECODING_TASK + 1)
         return rows.withColumn("topic", F.lit(self._name))
 
 

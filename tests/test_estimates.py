@@ -142,13 +142,6 @@ def test_generated_rows_depend_on_the_seed_and_not_on_the_tasks(spark, monkeypat
     assert not set(tuples(synthetic.synth_sales(spark, 200, seed=-4))) & set(rows)
 
 
-def test_junk_readings_are_complete_but_break_the_rules(spark, typical):
-    junk = run(spark, "bulk_junk_readings", typical, count=500)
-    assert len(junk.dropna()) == 500
-    assert not junk.status.isin(STATUSES).any() and not junk.humidity.between(10, 90).any()
-    assert junk.ts_ms.min() < -(2**62) and any(re.search("[\x00-\x1f]", name) for name in junk.sensor_id)
-
-
 @pytest.mark.parametrize("tables", ["large", "awkward"])
 def test_similar_sensors_are_the_true_nearest(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

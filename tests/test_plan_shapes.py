@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 
 import pytest
 
@@ -16,8 +17,9 @@ def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-def test_the_summary_parses_once_in_the_jvm_and_shuffles_only_partial_sums(spark, typical):
-    plan = physical_plan(PLANS["sales_summary_batch"](spark, typical))
+@pytest.mark.parametrize("size", ["typical", "large"])
+def test_the_summary_parses_once_in_the_jvm_and_shuffles_only_partial_sums(spark, request, size):
+    plan = physical_plan(PLANS["sales_summary_batch"](spark, request.getfixturevalue(size)))
     assert (steps(plan, "Scan"), steps(plan, "Exchange"), plan.count("parseJson")) == (1, 1, 1)
     assert "ReadSchema: struct<payload:string>" in plan and "partial_sum" in plan and "Python" not in plan
 
@@ -38,9 +40,11 @@ def test_looking_at_the_next_reading_of_a_cut_sensor_takes_one_scan_and_one_shuf
     assert "_slice" in plan and (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (1, 1)
 
 
-def test_a_topic_in_one_small_file_is_decoded_by_several_tasks(spark, large):
-    records = read_input(spark, large, "sales_json_records")
-    assert records.selectExpr("spark_partition_id()").distinct().count() > 1
+def test_a_topic_is_read_without_a_shuffle_from_a_file_and_from_a_folder(spark, large, tmp_path):
+    (tmp_path / "sales_json_records.parquet").mkdir()
+    shutil.copy(f"{large}/sales_json_records.parquet", tmp_path / "sales_json_records.parquet")
+    for data_dir in (large, str(tmp_path)):
+        assert steps(physical_plan(read_input(spark, data_dir, "sales_json_records")), "Exchange") == 0
 
 
 def test_the_validity_filter_reaches_the_scan(spark, typical):
