@@ -37,9 +37,9 @@ def strict_int(text: Column) -> Column:
 def truncated_int(text: Column) -> Column:
     """Numeric text, with optional exponent and outer spaces, cut toward zero; null beyond 32 bits."""
     # Cutting the text keeps 2.99999999999999999999 from rounding up on its way through a double.
-    whole_part = F.substring_index(text, ".", 1).try_cast("int")
+    whole_part = F.substring_index(F.trim(text), ".", 1).try_cast("int")
     scaled = text.try_cast("double").try_cast("int")
-    return F.when(is_plain_decimal(text), whole_part).when(matches(text, _NUMERIC), scaled)
+    return F.when(is_plain_decimal(F.trim(text)), whole_part).when(matches(text, _NUMERIC), scaled)
 
 
 def java_double(text: Column) -> Column:

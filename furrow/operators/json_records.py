@@ -6,6 +6,7 @@ nor a number from a quoted number.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
@@ -18,8 +19,8 @@ from furrow.functions.conditions import first_label, matches
 from furrow.functions.json_fields import JsonField
 from furrow.operators.columns import with_columns_once
 
-_END_MARK = '{"end of payload":{}}'
-_END_MARK_PATH = "$[1]['end of payload']"
+# Drawn anew in every process, so that no payload can hold it.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 
 
 def _with_object(records: DataFrame, object_type: str) -> DataFrame:
@@ -29,8 +30,8 @@ def _with_object(records: DataFrame, object_type: str) -> DataFrame:
     two array elements, and is well-formed only if the second one is found right behind it.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    pair = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f",{_END_MARK}]")))
-    is_well_formed = F.isnotnull(F.try_variant_get("_pair", _END_MARK_PATH, "struct<>"))
+    pair = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',{{"{_END_MARK}":{{}}}}]')))
+    is_well_formed = F.isnotnull(F.try_variant_get("_pair", f"$[1].{_END_MARK}", "struct<>"))
     kinds = {
         "object": F.isnotnull("_object"),
         "other": is_well_formed,

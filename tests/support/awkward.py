@@ -37,6 +37,8 @@ BROKEN_JSON = [
     *[None, "", " \t\r\n", "null", "42", '"ping"', '[{"price":1}]', "{}", "{bad", "{'price':1}", '{"price":NaN}'],
     *['{"price":1,}', '{"price":01}', '{"price":1} x', '{"price":1}]', '{"price":1},{"price":2}', '{"a":"\t"}'],
     *['\n {"pr\\u0069ce" : "CcQ=", "Category":"soil", "":0, "a.b":1}\n', '{"price":"CcQ="'],
+    '{"category":"soil","quantity":1,"price":5},{"end of payload":{}}] junk',
+    '{"category":"soil","quantity":" 2.99999999999999999999 ","price":5}',
 ]
 
 
