@@ -147,6 +147,6 @@ def _is_path(location: str) -> bool:
     return not location.startswith((_JDBC, _KAFKA))
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables or topics in `data_dir`."""
-    return Catalog(spark, data_dir).read(name)
+def read_input(spark: SparkSession, data_dir: str, name: str, deployment: Deployment | None = None) -> DataFrame:
+    """One of the input tables or topics, in `data_dir` or where the deployment has it."""
+    return Catalog(spark, data_dir, deployment).read(name)

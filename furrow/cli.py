@@ -11,7 +11,7 @@ from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from furrow.catalog import Deployment
-from furrow.plans import Plan, all_plans, default_settings, takes_deployment
+from furrow.plans import Plan, all_plans, default_settings
 from furrow.session import build_session
 
 _DURATION = re.compile(r"(\d+(?:\.\d+)?)(ms|s|m|h|d)")
@@ -87,17 +87,13 @@ def _describe(plan: Plan) -> str:
 
 
 def _arguments_for(plan: Plan, args: argparse.Namespace) -> dict[str, Any]:
-    """The plan's keyword arguments. Raises ValueError for an option that does not apply to it."""
+    """The plan's keyword arguments. Raises ValueError for a setting that it does not have."""
     defaults, given = default_settings(plan), dict(args.settings)
     if unknown := given.keys() - defaults.keys():
         raise ValueError(f"{args.plan} has no setting {', '.join(sorted(unknown))}")
     settings = {name: text if isinstance(defaults[name], str) else parse_setting(text) for name, text in given.items()}
     deployment = Deployment(args.work, dict(args.locations), args.every, dict(args.options))
-    if takes_deployment(plan):
-        return {"deployment": deployment, **settings}
-    if deployment != Deployment():
-        raise ValueError(f"{args.plan} only reads --data; it takes no --work, --at, --every or --option")
-    return settings
+    return {"deployment": deployment, **settings}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

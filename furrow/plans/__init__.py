@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of input tables.
 
 A plan is a function of a session and that folder which returns a DataFrame. Its keyword-only
-parameters are its settings. Plans that write also take a `Deployment`, which says where to, and they
-return what is read back from their output. Names in quotes are outputs in the work folder.
+parameters are its settings. Its `Deployment` can put any input or output in another place. Plans that
+write return what is read back from their output. Names in quotes are outputs in the work folder.
 """
 
 from __future__ import annotations
@@ -37,11 +37,6 @@ def default_settings(plan: Plan) -> dict[str, Any]:
     return {parameter.name: parameter.default for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
 
 
-def takes_deployment(plan: Plan) -> bool:
-    """Whether a plan can be told where its inputs and outputs are."""
-    return "deployment" in inspect.signature(plan).parameters
-
-
 def equivalent_sql(plan: Plan) -> str | None:
     """The DuckDB query, kept beside the plan, that states its result under default settings, if there is one."""
     file = resources.files(plan.__module__.rpartition(".")[0]) / f"{plan.__name__}.sql"

@@ -18,34 +18,38 @@ from furrow.schemas import READING_LAYOUTS, SALE_LAYOUTS, TRANSACTION_LAYOUTS
 from furrow.sources import synthetic
 
 
-def _topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_input(spark, data_dir, name) for name in INPUT_TOPICS}
+def _topics(spark: SparkSession, data_dir: str, deployment: Deployment | None) -> dict[str, DataFrame]:
+    return {name: read_input(spark, data_dir, name, deployment) for name in INPUT_TOPICS}
 
 
-def topic_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offset_summary(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Volume, offsets, holes and missing keys of every shard of every input topic."""
-    return topic_reports.offset_summary(_topics(spark, data_dir))
+    return topic_reports.offset_summary(_topics(spark, data_dir, deployment))
 
 
-def topic_hot_keys(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def topic_hot_keys(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, count: int = 10
+) -> DataFrame:
     """The keys with the most records in each topic, which would overload a consumer that is divided by key.
 
     A key that is spread over several shards has no reliable order either.
     """
-    return topic_reports.hot_keys(_topics(spark, data_dir), count)
+    return topic_reports.hot_keys(_topics(spark, data_dir, deployment), count)
 
 
-def topic_peak_load(spark: SparkSession, data_dir: str, *, period: timedelta = MINUTE) -> DataFrame:
+def topic_peak_load(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, period: timedelta = MINUTE
+) -> DataFrame:
     """Each topic's daily volume and its busiest minute, from which to size the batches of a stream."""
-    return topic_reports.peak_load(_topics(spark, data_dir), period)
+    return topic_reports.peak_load(_topics(spark, data_dir, deployment), period)
 
 
-def topic_decoding_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_decoding_health(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Per topic and day, how many records can be read, why the others cannot, and which schemas are in use.
 
     It shows a producer that has broken, and how far the move to a new schema version has come.
     """
-    topics = _topics(spark, data_dir)
+    topics = _topics(spark, data_dir, deployment)
     json_outcome = F.when(is_object(), "ok").otherwise(F.concat("payload_kind", F.lit("_payload")))
     csv_outcome = first_label({"null_payload": F.isnull("payload"), "bad_line": F.col("layout") == "bad"}, "ok")
     decoded = {
@@ -58,17 +62,19 @@ def topic_decoding_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_reports.outcomes_per_day(decoded)
 
 
-def bulk_sales_from_rules(spark: SparkSession, data_dir: str, *, count: int | None = None, seed: int = 0) -> DataFrame:
+def bulk_sales_from_rules(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, count: int | None = None, seed: int = 0
+) -> DataFrame:
     """Generated sales for a load test; by default as many as the sales table has."""
     if count is None:
-        count = read_input(spark, data_dir, "sales_transactions").count()
+        count = read_input(spark, data_dir, "sales_transactions", deployment).count()
     return synthetic.synth_sales(spark, count, seed)
 
 
 def bulk_readings_from_rules(
-    spark: SparkSession, data_dir: str, *, count: int | None = None, seed: int = 0
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, count: int | None = None, seed: int = 0
 ) -> DataFrame:
     """Generated readings for a load test, over the telemetry's period; by default as many as it has."""
-    telemetry, arrival_ms = read_input(spark, data_dir, "sensor_telemetry"), F.unix_millis("arrived_at")
+    telemetry, arrival_ms = read_input(spark, data_dir, "sensor_telemetry", deployment), F.unix_millis("arrived_at")
     received, first_ms, last_ms = telemetry.agg(F.count("*"), F.min(arrival_ms), F.max(arrival_ms)).first()
     return synthetic.synth_sensors(spark, received if count is None else count, first_ms or 0, last_ms or 0, seed)

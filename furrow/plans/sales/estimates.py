@@ -6,25 +6,26 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.catalog import read_input
+from furrow.catalog import Deployment, read_input
 from furrow.models import sales_estimates
 from furrow.operators.sales import sketches
 
 TRAIN_BEFORE = datetime(2026, 6, 12, tzinfo=UTC)
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "sales_transactions")
+def _sales(spark: SparkSession, data_dir: str, deployment: Deployment | None) -> DataFrame:
+    return read_input(spark, data_dir, "sales_transactions", deployment)
 
 
-def approx_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_sales(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """About how many transaction ids and products each category saw per day, and products per week."""
-    return sketches.distinct_sales(_sales(spark, data_dir))
+    return sketches.distinct_sales(_sales(spark, data_dir, deployment))
 
 
 def approx_frequent_products(
     spark: SparkSession,
     data_dir: str,
+    deployment: Deployment | None = None,
     *,
     report_share: float = 0.005,
     ignore_share: float = 0.004,
@@ -35,21 +36,30 @@ def approx_frequent_products(
     A product with `report_share` of the sales is sure to be listed, and one below `ignore_share` is
     sure not to be. `max_error` bounds the error of a count, as a share of all sales.
     """
-    return sketches.frequent_products(_sales(spark, data_dir), report_share, ignore_share, max_error)
+    return sketches.frequent_products(_sales(spark, data_dir, deployment), report_share, ignore_share, max_error)
 
 
-def sales_sample_by_category(spark: SparkSession, data_dir: str, *, size: int = 100, seed: int = 0) -> DataFrame:
+def sales_sample_by_category(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, size: int = 100, seed: int = 0
+) -> DataFrame:
     """A repeatable sample of every category, so that a check by hand reaches the rare ones too."""
-    return sketches.sample_by_category(_sales(spark, data_dir), size, seed)
+    return sketches.sample_by_category(_sales(spark, data_dir, deployment), size, seed)
 
 
-def price_imputation_model(spark: SparkSession, data_dir: str, *, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def price_imputation_model(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, train_before: datetime = TRAIN_BEFORE
+) -> DataFrame:
     """Learned stand-ins for unreadable prices, shown beside the true prices of a held-out period."""
-    return sales_estimates.impute_prices(_sales(spark, data_dir), train_before)
+    return sales_estimates.impute_prices(_sales(spark, data_dir, deployment), train_before)
 
 
 def revenue_forecast_hourly(
-    spark: SparkSession, data_dir: str, *, train_before: datetime = TRAIN_BEFORE, hours: int = 72
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    train_before: datetime = TRAIN_BEFORE,
+    hours: int = 72,
 ) -> DataFrame:
     """A three-day forecast of each main category's hourly revenue, shown beside the actual figures."""
-    return sales_estimates.forecast_revenue(_sales(spark, data_dir), train_before, hours)
+    return sales_estimates.forecast_revenue(_sales(spark, data_dir, deployment), train_before, hours)

@@ -5,59 +5,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.catalog import read_input
+from furrow.catalog import Deployment, read_input
 from furrow.operators.json_records import is_object, parse_json_records
 from furrow.operators.sales import fields, price_history, prices
 from furrow.schemas import RECORD_ID
 
 
-def _categorised_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = parse_json_records(read_input(spark, data_dir, "sales_json_records"), [fields.PRICE, fields.CATEGORY])
+def _categorised_prices(spark: SparkSession, data_dir: str, deployment: Deployment | None) -> DataFrame:
+    topic = read_input(spark, data_dir, "sales_json_records", deployment)
+    parsed = parse_json_records(topic, [fields.PRICE, fields.CATEGORY])
     return parsed.where(is_object()).withColumn("category", fields.CATEGORY.string)
 
 
-def price_decode_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_decode_exact(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """The exact price of each JSON sale that states one, and the encoding that it came in.
 
     Nothing is guessed: a price that cannot be read, or that the sales table could not hold, is null.
     """
-    parsed = parse_json_records(read_input(spark, data_dir, "sales_json_records"), [fields.PRICE])
+    parsed = parse_json_records(read_input(spark, data_dir, "sales_json_records", deployment), [fields.PRICE])
     decoded = prices.decode_json_price(parsed.where(~fields.PRICE.is_kind("missing")))
     return decoded.select(*RECORD_ID, prices.price_encoding().alias("encoding"), "price")
 
 
-def price_repair_heuristic(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_repair_heuristic(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """The price that the old guessing rules give each JSON sale, and the rule that decided.
 
     Those rules read cents in the wrong byte order. Use this to explain old totals, not to bill anyone.
     """
-    return prices.repair_price_heuristic(_categorised_prices(spark, data_dir)).select(*RECORD_ID, "price_rule", "price")
+    categorised_prices = _categorised_prices(spark, data_dir, deployment)
+    return prices.repair_price_heuristic(categorised_prices).select(*RECORD_ID, "price_rule", "price")
 
 
-def price_fill_from_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_fill_from_lookups(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """A usable value for every stated JSON price: decoded, from the token table, or the category's stand-in."""
-    stated = _categorised_prices(spark, data_dir).where(~fields.PRICE.is_kind("missing"))
+    stated = _categorised_prices(spark, data_dir, deployment).where(~fields.PRICE.is_kind("missing"))
     decoded = prices.decode_json_price(stated).withColumn("price_source", F.lit("decoded"))
-    overridden = prices.apply_price_overrides(decoded, read_input(spark, data_dir, "price_overrides"))
+    overridden = prices.apply_price_overrides(decoded, read_input(spark, data_dir, "price_overrides", deployment))
     return prices.impute_category_price(overridden).select(*RECORD_ID, "price_source", "price")
 
 
-def price_fill_last_known(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_fill_last_known(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """For JSON sales without a price, what the product had last been sold for at the time."""
-    unpriced = price_history.unpriced_json_sales(read_input(spark, data_dir, "sales_json_records"))
-    return price_history.with_last_known_price(unpriced, read_input(spark, data_dir, "sales_transactions"))
+    unpriced = price_history.unpriced_json_sales(read_input(spark, data_dir, "sales_json_records", deployment))
+    return price_history.with_last_known_price(unpriced, read_input(spark, data_dir, "sales_transactions", deployment))
 
 
-def price_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_mode_comparison(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """How far the constant and heuristic price readings put each category's revenue from the truth."""
-    return price_history.compare_price_modes(read_input(spark, data_dir, "sales_transactions"))
+    return price_history.compare_price_modes(read_input(spark, data_dir, "sales_transactions", deployment))
 
 
-def price_outliers(spark: SparkSession, data_dir: str, *, factor: float = 3, min_sales: int = 5) -> DataFrame:
+def price_outliers(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, factor: float = 3, min_sales: int = 5
+) -> DataFrame:
     """Stored sales priced far from their product's median, the mark of a scaling or decoding fault."""
-    return price_history.price_outliers(read_input(spark, data_dir, "sales_transactions"), factor, min_sales)
+    sales = read_input(spark, data_dir, "sales_transactions", deployment)
+    return price_history.price_outliers(sales, factor, min_sales)
 
 
-def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_history(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Each product's successive prices with the period in which each applied."""
-    return price_history.price_versions(read_input(spark, data_dir, "sales_transactions"))
+    return price_history.price_versions(read_input(spark, data_dir, "sales_transactions", deployment))

@@ -17,10 +17,15 @@ from furrow.session import cached
 
 
 def sales_summary_batch(
-    spark: SparkSession, data_dir: str, *, price_mode: records.PriceMode = "exact", window: timedelta | None = None
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    price_mode: records.PriceMode = "exact",
+    window: timedelta | None = None,
 ) -> DataFrame:
     """The summary of the JSON topic in one pass and without state, optionally per `window` of arrival."""
-    sales = records.json_revenue(read_input(spark, data_dir, "sales_json_records"), price_mode)
+    sales = records.json_revenue(read_input(spark, data_dir, "sales_json_records", deployment), price_mode)
     if window is None:
         totals = revenue.revenue_by_category(sales)
     else:
@@ -28,19 +33,19 @@ def sales_summary_batch(
     return totals.withColumn("total_revenue", F.col("total_revenue").cast("double"))
 
 
-def sales_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_json_parse(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """The JSON topic as typed columns with defaults; records that cannot be parsed keep their text."""
-    return records.describe_json_sales(read_input(spark, data_dir, "sales_json_records"))
+    return records.describe_json_sales(read_input(spark, data_dir, "sales_json_records", deployment))
 
 
-def sales_json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_json_field_profile(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Which fields and types the JSON topic holds and since when, to spot a producer's changes."""
-    return field_profile(read_input(spark, data_dir, "sales_json_records"))
+    return field_profile(read_input(spark, data_dir, "sales_json_records", deployment))
 
 
-def sales_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_csv_parse(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """The CSV topic as typed columns, including the lines that have quantity and price the other way around."""
-    sales = revenue.line_revenue(records.csv_sales(read_input(spark, data_dir, "sales_csv_records")))
+    sales = revenue.line_revenue(records.csv_sales(read_input(spark, data_dir, "sales_csv_records", deployment)))
     revenue_or_zero = F.coalesce("revenue", F.lit(0)).alias("revenue")
     return sales.select(*RECORD_ID, "layout", *SALE_COLUMNS, revenue_or_zero).drop("ts")
 
@@ -74,15 +79,17 @@ def sales_formats_unify(spark: SparkSession, data_dir: str, deployment: Deployme
     return unified.read()
 
 
-def sales_topic_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_topic_table_reconcile(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """For every sale in the table or the JSON topic, whether it was lost, repeated or altered between them."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog(spark, data_dir, deployment)
     return audits.reconcile(catalog.read("sales_json_records"), catalog.read("sales_transactions"))
 
 
-def cursor_loss_audit(spark: SparkSession, data_dir: str, *, poll_every: timedelta = SECOND) -> DataFrame:
+def cursor_loss_audit(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, poll_every: timedelta = SECOND
+) -> DataFrame:
     """The late sales that a poller with a timestamp cursor would never see.
 
     Their number tells whether publishing by the time of sale is safe, or needs a longer delay.
     """
-    return audits.sales_lost_to_cursor(read_input(spark, data_dir, "sales_json_records"), poll_every)
+    return audits.sales_lost_to_cursor(read_input(spark, data_dir, "sales_json_records", deployment), poll_every)

@@ -14,56 +14,62 @@ from furrow.operators.sales import audits, reports, revenue
 from furrow.schemas import SALES_RULES
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.line_revenue(read_input(spark, data_dir, "sales_transactions"))
+def _sales(spark: SparkSession, data_dir: str, deployment: Deployment | None) -> DataFrame:
+    return revenue.line_revenue(read_input(spark, data_dir, "sales_transactions", deployment))
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Exact all-time revenue of each category: the figure to hold the streaming summary against."""
-    return revenue.revenue_by_category(_sales(spark, data_dir))
+    return revenue.revenue_by_category(_sales(spark, data_dir, deployment))
 
 
-def revenue_by_amount(spark: SparkSession, data_dir: str, *, amount: str = "revenue") -> DataFrame:
+def revenue_by_amount(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, amount: str = "revenue"
+) -> DataFrame:
     """Sales and revenue per size of sale.
 
     `amount` is the SQL expression to group by, for example 'round(revenue, -2)' for steps of 100.
     """
-    return revenue.reduce_by_key(_sales(spark, data_dir), F.expr(amount).alias("amount"))
+    return revenue.reduce_by_key(_sales(spark, data_dir, deployment), F.expr(amount).alias("amount"))
 
 
-def revenue_per_minute(spark: SparkSession, data_dir: str, *, size: timedelta = MINUTE) -> DataFrame:
+def revenue_per_minute(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, size: timedelta = MINUTE
+) -> DataFrame:
     """Revenue of each category in every minute in which it sold something."""
-    return revenue.revenue_per_window(_sales(spark, data_dir), size).drop("sale_count")
+    return revenue.revenue_per_window(_sales(spark, data_dir, deployment), size).drop("sale_count")
 
 
-def running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_revenue(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Each sale with its category's total so far, which is every value that the summary can show."""
-    return reports.running_revenue(_sales(spark, data_dir))
+    return reports.running_revenue(_sales(spark, data_dir, deployment))
 
 
-def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_subtotals(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Sales, units, products and revenue by day and category, with subtotals and a grand total."""
-    return reports.revenue_subtotals(_sales(spark, data_dir))
+    return reports.revenue_subtotals(_sales(spark, data_dir, deployment))
 
 
-def revenue_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_minute_series(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """A minute series without holes for dashboards, with the revenue of the trailing hour."""
-    return reports.revenue_minute_series(_sales(spark, data_dir))
+    return reports.revenue_minute_series(_sales(spark, data_dir, deployment))
 
 
-def category_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_daily_trend(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Each category's part of a day's revenue, and how it moved since the day before."""
-    return reports.category_daily_trend(_sales(spark, data_dir))
+    return reports.category_daily_trend(_sales(spark, data_dir, deployment))
 
 
-def top_products_by_category(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def top_products_by_category(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, count: int = 10
+) -> DataFrame:
     """The best-earning products of each category."""
-    return reports.top_products_by_category(_sales(spark, data_dir), count)
+    return reports.top_products_by_category(_sales(spark, data_dir, deployment), count)
 
 
-def transaction_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_id_reuse(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Transaction ids shared by several sales, which a topic keyed by id alone would collapse."""
-    return audits.reused_transaction_ids(_sales(spark, data_dir))
+    return audits.reused_transaction_ids(_sales(spark, data_dir, deployment))
 
 
 def sales_table_preview(

@@ -12,8 +12,8 @@ from furrow.operators.sales.revenue import line_revenue
 from furrow.operators.sensors import rollups, series
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "sensor_readings")
+def _readings(spark: SparkSession, data_dir: str, deployment: Deployment | None) -> DataFrame:
+    return read_input(spark, data_dir, "sensor_readings", deployment)
 
 
 def sensor_hourly_rollup(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
@@ -24,57 +24,78 @@ def sensor_hourly_rollup(spark: SparkSession, data_dir: str, deployment: Deploym
     return table.read()
 
 
-def alerts_and_sales_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_and_sales_hourly(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Hot and dry sensors beside the shop's sales, hour by hour, to see whether weather moves trade."""
-    sales = line_revenue(read_input(spark, data_dir, "sales_transactions"))
-    return rollups.alerts_beside_sales(_readings(spark, data_dir), sales)
+    sales = line_revenue(read_input(spark, data_dir, "sales_transactions", deployment))
+    return rollups.alerts_beside_sales(_readings(spark, data_dir, deployment), sales)
 
 
-def sensor_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_alert_episodes(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Each stretch of consecutive alerts, with its extremes and the time of recovery.
 
     Only a calm reading ends an episode; a pause in reporting does not.
     """
-    return series.alert_episodes(_readings(spark, data_dir))
+    return series.alert_episodes(_readings(spark, data_dir, deployment))
 
 
-def sensor_daily_exposure(spark: SparkSession, data_dir: str, *, max_hold: timedelta = HOUR) -> DataFrame:
+def sensor_daily_exposure(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, max_hold: timedelta = HOUR
+) -> DataFrame:
     """For how long each field was too hot or too dry on each day.
 
     Time is measured instead of readings being counted, so sensors that report at different rates compare.
     """
-    return series.daily_exposure(_readings(spark, data_dir), max_hold)
+    return series.daily_exposure(_readings(spark, data_dir, deployment), max_hold)
 
 
 def sensor_reporting_gaps(
-    spark: SparkSession, data_dir: str, *, factor: float = 3, min_gap: timedelta = 10 * MINUTE
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    factor: float = 3,
+    min_gap: timedelta = 10 * MINUTE,
 ) -> DataFrame:
     """Outages, judged against each sensor's own reporting rhythm."""
-    return series.reporting_gaps(_readings(spark, data_dir), factor, min_gap)
+    return series.reporting_gaps(_readings(spark, data_dir, deployment), factor, min_gap)
 
 
 def sensor_stuck_probes(
-    spark: SparkSession, data_dir: str, *, min_readings: int = 4, min_duration: timedelta = HOUR
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    min_readings: int = 4,
+    min_duration: timedelta = HOUR,
 ) -> DataFrame:
     """Periods in which a probe's temperature did not move at all, so that it could not have alerted."""
-    return series.stuck_probes(_readings(spark, data_dir), min_readings, min_duration)
+    return series.stuck_probes(_readings(spark, data_dir, deployment), min_readings, min_duration)
 
 
-def sensor_spikes(spark: SparkSession, data_dir: str, *, min_jump: float = 5.0) -> DataFrame:
+def sensor_spikes(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, min_jump: float = 5.0
+) -> DataFrame:
     """Isolated jumps in temperature, and which of them raised a false heat alert."""
-    return series.spikes(_readings(spark, data_dir), min_jump)
+    return series.spikes(_readings(spark, data_dir, deployment), min_jump)
 
 
 def sensor_resample(
-    spark: SparkSession, data_dir: str, *, step: timedelta = 15 * MINUTE, max_gap: timedelta = 2 * HOUR
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    step: timedelta = 15 * MINUTE,
+    max_gap: timedelta = 2 * HOUR,
 ) -> DataFrame:
     """All sensors on one regular time grid, so that they can be compared.
 
     Pauses of up to `max_gap` are bridged by a straight line; longer ones stay empty.
     """
-    return series.resample(_readings(spark, data_dir), step, max_gap)
+    return series.resample(_readings(spark, data_dir, deployment), step, max_gap)
 
 
-def sensor_smoothed_alerts(spark: SparkSession, data_dir: str, *, weight: float = 0.25) -> DataFrame:
+def sensor_smoothed_alerts(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, weight: float = 0.25
+) -> DataFrame:
     """The alert rule on exponentially smoothed measures, which noise sets off less often."""
-    return series.smoothed_alerts(_readings(spark, data_dir), weight)
+    return series.smoothed_alerts(_readings(spark, data_dir, deployment), weight)

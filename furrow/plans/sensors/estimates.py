@@ -6,47 +6,62 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.catalog import read_input
+from furrow.catalog import Deployment, read_input
 from furrow.models import climate, probe_health, sensor_classifiers
 
 TRAIN_BEFORE = datetime(2026, 6, 6, tzinfo=UTC)
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "sensor_readings")
+def _readings(spark: SparkSession, data_dir: str, deployment: Deployment | None) -> DataFrame:
+    return read_input(spark, data_dir, "sensor_readings", deployment)
 
 
-def approx_similar_sensors(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+def approx_similar_sensors(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, count: int = 5
+) -> DataFrame:
     """The sensors whose daily cycle is most like each sensor's own, to stand in for it when it fails."""
-    return climate.similar_sensors(_readings(spark, data_dir), count)
+    return climate.similar_sensors(_readings(spark, data_dir, deployment), count)
 
 
-def sensor_climate_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 5, seed: int = 0) -> DataFrame:
+def sensor_climate_clusters(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, clusters: int = 5, seed: int = 0
+) -> DataFrame:
     """The fleet divided into climate zones, for each of which alert limits can be set."""
-    return climate.climate_clusters(_readings(spark, data_dir), clusters, seed)
+    return climate.climate_clusters(_readings(spark, data_dir, deployment), clusters, seed)
 
 
-def sensor_drift_fit(spark: SparkSession, data_dir: str, *, min_hours: int = 48) -> DataFrame:
+def sensor_drift_fit(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, min_hours: int = 48
+) -> DataFrame:
     """How many degrees a day each probe drifts from the fleet, estimated so that spikes do not count."""
-    return probe_health.drift_fit(_readings(spark, data_dir), min_hours)
+    return probe_health.drift_fit(_readings(spark, data_dir, deployment), min_hours)
 
 
-def sensor_anomaly_model(spark: SparkSession, data_dir: str, *, false_alarm_rate: float = 1e-4) -> DataFrame:
+def sensor_anomaly_model(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, false_alarm_rate: float = 1e-4
+) -> DataFrame:
     """An anomaly score for every valid new reading, which also catches what stays within the alert limits.
 
     `false_alarm_rate` is the share of readings that would be flagged if all behaved as in the archive.
     """
-    telemetry = read_input(spark, data_dir, "sensor_telemetry")
-    return probe_health.anomaly_scores(_readings(spark, data_dir), telemetry, false_alarm_rate)
+    telemetry = read_input(spark, data_dir, "sensor_telemetry", deployment)
+    return probe_health.anomaly_scores(_readings(spark, data_dir, deployment), telemetry, false_alarm_rate)
 
 
-def alert_early_warning(spark: SparkSession, data_dir: str, *, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def alert_early_warning(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, train_before: datetime = TRAIN_BEFORE
+) -> DataFrame:
     """The risk that a calm sensor alerts within the next hour, shown beside what happened."""
-    return sensor_classifiers.alert_risk(_readings(spark, data_dir), train_before)
+    return sensor_classifiers.alert_risk(_readings(spark, data_dir, deployment), train_before)
 
 
 def sensor_status_model(
-    spark: SparkSession, data_dir: str, *, train_before: datetime = TRAIN_BEFORE, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    train_before: datetime = TRAIN_BEFORE,
+    seed: int = 0,
 ) -> DataFrame:
     """The status that a reading's measures suggest, to fill in garbled statuses and question odd ones."""
-    return sensor_classifiers.predict_status(_readings(spark, data_dir), train_before, seed)
+    return sensor_classifiers.predict_status(_readings(spark, data_dir, deployment), train_before, seed)

@@ -6,47 +6,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.catalog import read_input
+from furrow.catalog import Deployment, read_input
 from furrow.operators.constraints import check_constraints
 from furrow.operators.sensors import alerts, quality, rollups
 from furrow.schemas import READING_RULES
 
 
-def _telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "sensor_telemetry")
+def _telemetry(spark: SparkSession, data_dir: str, deployment: Deployment | None) -> DataFrame:
+    return read_input(spark, data_dir, "sensor_telemetry", deployment)
 
 
-def sensor_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_constraint_check(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Each reading in the archive's types, flagged with the table rules that a load would trip over."""
-    return check_constraints(_telemetry(spark, data_dir), READING_RULES)
+    return check_constraints(_telemetry(spark, data_dir, deployment), READING_RULES)
 
 
-def sensor_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_quality_profile(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Daily counts of missing and impossible values per field, to notice a producer going wrong."""
-    return quality.quality_profile(_telemetry(spark, data_dir))
+    return quality.quality_profile(_telemetry(spark, data_dir, deployment))
 
 
-def telemetry_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def telemetry_lateness_profile(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """How late and how far out of order readings arrive, as a basis for choosing a watermark."""
-    return quality.lateness_profile(_telemetry(spark, data_dir))
+    return quality.lateness_profile(_telemetry(spark, data_dir, deployment))
 
 
-def sensor_status_vs_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_status_vs_alerts(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Where the devices' own status and the alert rule agree, and where one misses what the other sees."""
-    return alerts.status_vs_alerts(_telemetry(spark, data_dir))
+    return alerts.status_vs_alerts(_telemetry(spark, data_dir, deployment))
 
 
 def alert_threshold_sweep(
     spark: SparkSession,
     data_dir: str,
+    deployment: Deployment | None = None,
     *,
     max_temperatures: Sequence[float] = range(30, 41),
     min_humidities: Sequence[float] = (10, 15, 20, 25, 30),
 ) -> DataFrame:
     """How many alerts and sensors a grid of other limits would give, for tuning the alert rule."""
-    return alerts.threshold_sweep(_telemetry(spark, data_dir), max_temperatures, min_humidities)
+    return alerts.threshold_sweep(_telemetry(spark, data_dir, deployment), max_temperatures, min_humidities)
 
 
-def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sensor_quantiles(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Each sensor's low, middle and high values, from which limits of its own can be set."""
-    return rollups.sensor_quantiles(_telemetry(spark, data_dir))
+    return rollups.sensor_quantiles(_telemetry(spark, data_dir, deployment))

@@ -16,9 +16,9 @@ from furrow.streaming.publishing import publish_readings
 from furrow.streaming.sensors import ALERT_TOPIC
 
 
-def sensor_avro_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_avro_decode(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """The sensor topic as one typed table, with the reason why any frame could not be read."""
-    decoded = avro_readings(read_input(spark, data_dir, "sensor_records"))
+    decoded = avro_readings(read_input(spark, data_dir, "sensor_records", deployment))
     return decoded.select(*RECORD_ID, "outcome", "schema_id", *READING_COLUMNS)
 
 

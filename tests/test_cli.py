@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from furrow import cli
+from furrow.catalog import INPUT_TABLES, INPUT_TOPICS
 from furrow.plans import default_settings
 from tests.support.expected import PLANS
 from tests.support.tables import at, rows_of
@@ -68,10 +69,14 @@ def test_run_shows_the_result(awkward, capsys):
     assert "total_revenue" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(
-    ("option", "complaint"), [(["--work", "anywhere"], "only reads"), (["--set", "colour=red"], "no setting colour")]
-)
-def test_options_that_do_not_apply_to_a_plan_are_refused(awkward, capsys, option, complaint):
+def test_an_unknown_setting_is_refused(awkward, capsys):
     with pytest.raises(SystemExit):
-        cli.main(["run", "revenue_by_category", "--data", awkward, *option])
-    assert complaint in capsys.readouterr().err
+        cli.main(["run", "revenue_by_category", "--data", awkward, "--set", "colour=red"])
+    assert "no setting colour" in capsys.readouterr().err
+
+
+def test_every_plan_looks_for_its_inputs_where_it_is_told(awkward, tmp_path):
+    places = [f"--at={name}={tmp_path}/elsewhere" for name in (*INPUT_TABLES, *INPUT_TOPICS)]
+    for name in PLANS:
+        with pytest.raises(FileNotFoundError, match="elsewhere"):
+            cli.main(["run", name, "--data", awkward, *places])
