@@ -11,13 +11,15 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow import schemas
+from furrow.operators.avro_records import layout_from_schema
 from furrow.session import new_work_dir
 from furrow.sources.cursors import Cursor
 from furrow.sources.files import Folder
 from furrow.sources.jdbc import JdbcTable
+from furrow.sources.plain_tables import PlainTable
 from furrow.sources.tables import ParquetTable, Table
 from furrow.sources.topics import FolderTopic, KafkaTopic, Topic
-from furrow.streaming.runner import Launch
+from furrow.streaming.runner import MAX_SHARD_LAG, Launch
 
 # The input tables with their schemas, and the input topics with the type of their payloads.
 INPUT_TABLES = {
@@ -33,6 +35,11 @@ INPUT_TOPICS = {
     "sales_csv_records": "string",
     "sensor_records": "binary",
 }
+_USUAL_LAYOUTS = {
+    "transaction_records": schemas.TRANSACTION_LAYOUTS,
+    "sales_avro_records": schemas.SALE_LAYOUTS,
+    "sensor_records": schemas.READING_LAYOUTS,
+}
 
 _JDBC, _KAFKA = "jdbc:", "kafka://"
 
@@ -51,12 +58,16 @@ class Deployment:
     every: keep a streaming job running and look for input this often. By default it processes what is
         there and stops.
     stream_options: options for the streaming source, such as `maxFilesPerTrigger`.
+    schemas: for an Avro input topic, the text of its schemas by id, in place of the usual ones.
+    max_shard_lag: a job that waits for all shards of a topic takes one this far behind to be idle.
     """
 
     work_dir: str | None = None
     locations: Mapping[str, str] = field(default_factory=dict)
     every: timedelta | None = None
     stream_options: Mapping[str, str] = field(default_factory=dict)
+    schemas: Mapping[str, Mapping[int, str]] = field(default_factory=dict)
+    max_shard_lag: timedelta = MAX_SHARD_LAG
 
 
 class Catalog:
@@ -74,13 +85,13 @@ class Catalog:
 
     @property
     def is_resumable(self) -> bool:
-        """Whether a later run can find this one's checkpoints."""
-        return self._deployment.work_dir is not None or "checkpoints" in self._deployment.locations
+        """Whether a later run can find this one's checkpoints or cursor."""
+        return self._deployment.work_dir is not None or bool({"checkpoints", "cursor"} & {*self._deployment.locations})
 
     @property
     def launch(self) -> Launch:
         """The identity and pace of the run's streaming queries."""
-        return Launch(self._location("checkpoints"), self._deployment.every)
+        return Launch(self._location("checkpoints"), self._deployment.every, self._deployment.max_shard_lag)
 
     def read(self, name: str) -> DataFrame:
         """An input as it is now."""
@@ -95,6 +106,11 @@ class Catalog:
             return self.topic(name, INPUT_TOPICS[name]).read_stream(options).select(*schemas.RECORD_COLUMNS)
         return self.folder(name, INPUT_TABLES[name]).read_stream(options)
 
+    def layouts(self, topic: str) -> schemas.AvroLayouts:
+        """The layouts of an Avro input topic by schema id."""
+        given = self._deployment.schemas.get(topic, {})
+        return {schema_id: layout_from_schema(text) for schema_id, text in given.items()} or _USUAL_LAYOUTS[topic]
+
     def topic(self, name: str, payload_type: str = "binary") -> Topic:
         """A topic in a folder or on Kafka."""
         location = self._location(name)
@@ -121,10 +137,14 @@ class Catalog:
             raise ValueError(f"the location of {name} must be a folder")
         return ParquetTable(self._spark, location, schema, partition_by)
 
-    def load_target(self, name: str, copy_of: str) -> Table:
-        """The table that a load adds to: the one at the location given for it, or else a copy of an input."""
-        target = self.table(name, INPUT_TABLES[copy_of])
-        if name not in self._deployment.locations:
+    def load_target(
+        self, name: str, rules: schemas.TableRules, copy_of: str | None = None, divide_if_new: bool = True
+    ) -> Table:
+        """The table that a load adds to. Unless a location is given for it, it starts as a copy of `copy_of`."""
+        target = self.table(name, rules.schema)
+        if isinstance(target, ParquetTable) and not target.commits():
+            target = PlainTable(self._spark, target.path, rules, divide_if_new)
+        if copy_of and name not in self._deployment.locations:
             target.create(self.read(copy_of))
         return target
 

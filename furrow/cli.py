@@ -8,6 +8,7 @@ import json
 import re
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from typing import Any
 
 from furrow.catalog import Deployment
@@ -59,6 +60,12 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _schema(text: str) -> tuple[str, int, str]:
+    name, path = _assignment(text)
+    topic, _, schema_id = name.partition(":")
+    return topic, int(schema_id), Path(path).read_text(encoding="utf-8")
+
+
 def _parser(plan_names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="furrow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -76,6 +83,10 @@ def _parser(plan_names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--set", dest="settings", help="a setting of the plan", **repeatable)
     run.add_argument("--at", dest="locations", help="another location for an input or output", **repeatable)
     run.add_argument("--option", dest="options", help="an option of the streaming source", **repeatable)
+    per_schema = repeatable | {"type": _schema, "metavar": "TOPIC:ID=FILE"}
+    run.add_argument("--schema", dest="schemas", help="an .avsc file of an input topic, with its id", **per_schema)
+    lag = {"type": parse_duration, "default": Deployment.max_shard_lag}
+    run.add_argument("--max-shard-lag", help="stop waiting for a shard that is this far behind", **lag)
     run.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     run.add_argument("--master", help="Spark master, if spark-submit does not set it")
     return parser
@@ -92,7 +103,11 @@ def _arguments_for(plan: Plan, args: argparse.Namespace) -> dict[str, Any]:
     if unknown := given.keys() - defaults.keys():
         raise ValueError(f"{args.plan} has no setting {', '.join(sorted(unknown))}")
     settings = {name: text if isinstance(defaults[name], str) else parse_setting(text) for name, text in given.items()}
-    deployment = Deployment(args.work, dict(args.locations), args.every, dict(args.options))
+    schemas: dict[str, dict[int, str]] = {}
+    for topic, schema_id, text in args.schemas:
+        schemas.setdefault(topic, {})[schema_id] = text
+    locations, options = dict(args.locations), dict(args.options)
+    deployment = Deployment(args.work, locations, args.every, options, schemas, args.max_shard_lag)
     return {"deployment": deployment, **settings}
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +18,7 @@ from furrow.functions.binary import signed_big_endian
 from furrow.functions.conditions import all_of, first_label
 from furrow.kernels.avro import decode_bodies, encode_records
 from furrow.operators.columns import with_columns_once
-from furrow.schemas import AvroLayout
+from furrow.schemas import AvroLayout, AvroLayouts
 
 _MAGIC = b"\0"
 _SCHEMA_ID_BYTES = 4
@@ -59,7 +58,7 @@ def encode_avro_records(rows: DataFrame, layout: AvroLayout, schema_id: int) ->
     return rows.withColumn("payload", F.when(is_complete, encode_avro(F.struct(*layout))))
 
 
-def decode_avro_records(records: DataFrame, layouts: Mapping[int, AvroLayout]) -> DataFrame:
+def decode_avro_records(records: DataFrame, layouts: AvroLayouts) -> DataFrame:
     """Add `outcome`, `schema_id` and one column per field of the binary `payload`.
 
     The outcome is 'null_payload', 'bad_header', 'unknown_schema', 'bad_body' or 'ok'; fields are null
@@ -92,6 +91,20 @@ def decode_avro_records(records: DataFrame, layouts: Mapping[int, AvroLayout]) -
     return with_columns_once(judged, columns).drop("_record")
 
 
+def field_versions(layouts: AvroLayouts, name: str) -> dict[str, Column]:
+    """By Avro type, the columns in which `decode_avro_records` gives a field. At most one is set in a row."""
+    types = sorted({layout[name] for layout in layouts.values() if name in layout})
+    return {avro_type: F.col(name if len(types) == 1 else f"{name}_{avro_type}") for avro_type in types}
+
+
+def field_as(layouts: AvroLayouts, name: str, sql_type: str) -> Column:
+    """A decoded field as one type whatever its version; null where it does not fit or its version lacks it."""
+    versions = field_versions(layouts, name).values()
+    if not versions:
+        raise ValueError(f"no schema has the field {name!r}")
+    return F.coalesce(*(version.try_cast(sql_type) for version in versions))
+
+
 def is_readable() -> Column:
     """Whether `decode_avro_records` found a payload to be one whole record of a known schema."""
     return F.col("outcome") == "ok"
@@ -102,7 +115,7 @@ def _schema_id(payload: Column) -> Column:
     return F.when(has_header, signed_big_endian(F.substring(payload, 2, _SCHEMA_ID_BYTES)).cast("int"))
 
 
-def _with_one_type_per_name(layouts: Mapping[int, AvroLayout]) -> dict[int, AvroLayout]:
+def _with_one_type_per_name(layouts: AvroLayouts) -> dict[int, AvroLayout]:
     typed_fields = {field for layout in layouts.values() for field in layout.items()}
     type_counts = Counter(name for name, _ in typed_fields)
     return {

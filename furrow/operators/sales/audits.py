@@ -20,7 +20,7 @@ from furrow.operators.records import drop_null_records
 from furrow.operators.sales import fields
 from furrow.operators.sales.records import avro_sales, csv_sales, strict_json_sales
 from furrow.operators.sequences import Sequences
-from furrow.schemas import ARRIVAL_ORDER, RECORD_ID, SALE_COLUMNS, SALES_RULES
+from furrow.schemas import ARRIVAL_ORDER, RECORD_ID, SALE_COLUMNS, SALE_LAYOUTS, SALES_RULES, AvroLayouts
 from furrow.session import materialize
 
 _TEXT_FIELDS = (fields.TRANSACTION_ID, fields.PRODUCT_ID, fields.CATEGORY)
@@ -94,11 +94,13 @@ def sales_lost_to_cursor(records: DataFrame, poll_every: timedelta) -> DataFrame
     return lost.select(*RECORD_ID, "ts", "cursor_ts")
 
 
-def check_sales_of_all_formats(json_records: DataFrame, avro_records: DataFrame, csv_records: DataFrame) -> DataFrame:
+def check_sales_of_all_formats(
+    json_records: DataFrame, avro_records: DataFrame, csv_records: DataFrame, layouts: AvroLayouts = SALE_LAYOUTS
+) -> DataFrame:
     """The records of the three sales topics in one shape. Unusable ones have a `reason` and their payload."""
     typed = {
         "json": (strict_json_sales(json_records, _TEXT_FIELDS), is_object()),
-        "avro": (avro_sales(avro_records), is_readable()),
+        "avro": (avro_sales(avro_records, layouts), is_readable()),
         "csv": (csv_sales(csv_records), F.col("layout") != "bad"),
     }
     alike = (

@@ -12,31 +12,31 @@ from furrow.functions.binary import decimal_from_bytes, decimal_to_bytes
 from furrow.functions.json_fields import JsonField
 from furrow.functions.numbers import java_double, plain_decimal, strict_int, truncated_int
 from furrow.functions.times import plausible_time
-from furrow.operators.avro_records import decode_avro_records, encode_avro_records
+from furrow.operators.avro_records import decode_avro_records, encode_avro_records, field_as, field_versions
 from furrow.operators.columns import with_columns_once
 from furrow.operators.json_records import encode_json_records, is_corrupt, parse_json_records
 from furrow.operators.records import key_by_field, parse_csv_records
 from furrow.operators.sales import fields, prices
 from furrow.operators.sales.revenue import error_bucket, line_revenue, rounded_revenue
-from furrow.schemas import PRICE, RECORD_ID, SALE_LAYOUTS
+from furrow.schemas import PRICE, RECORD_ID, SALE_LAYOUTS, TRANSACTION_LAYOUTS, AvroLayouts
 
 # 'base64' is 'exact' for a producer that is known to send no decimal text. It matters for the few
 # negative prices whose base64, such as '1234', looks like a number.
 PriceMode = Literal["exact", "base64", "heuristic", "constant"]
 
-_BYTES_PRICE_SCHEMA = 4
+BYTES_PRICE_SCHEMA = 4
 
 
-def sales_as_json_records(sales: DataFrame) -> DataFrame:
-    """Add a null `record_key` and the JSON `payload` to rows of the sales table."""
-    columns = {field.name: column for field, column in fields.TABLE_COLUMNS.items()}
-    return encode_json_records(sales, columns).withColumn("record_key", F.lit(None).cast("string"))
+def sales_as_json_records(sales: DataFrame, key_field: str | None = None) -> DataFrame:
+    """Add the JSON `payload` to rows of the sales table, and a `record_key` that is `key_field` or null."""
+    records = encode_json_records(sales, {field.name: column for field, column in fields.TABLE_COLUMNS.items()})
+    return records.withColumn("record_key", (F.col(key_field) if key_field else F.lit(None)).cast("string"))
 
 
-def sales_as_avro_records(sales: DataFrame) -> DataFrame:
+def sales_as_avro_records(sales: DataFrame, schema_id: int = BYTES_PRICE_SCHEMA) -> DataFrame:
     """Turn rows of the sales table into Avro frames keyed by transaction."""
     wire_values = sales.withColumns({"price": decimal_to_bytes(F.col("price"), 2), "timestamp": F.unix_millis("ts")})
-    framed = encode_avro_records(wire_values, SALE_LAYOUTS[_BYTES_PRICE_SCHEMA], _BYTES_PRICE_SCHEMA)
+    framed = encode_avro_records(wire_values, SALE_LAYOUTS[BYTES_PRICE_SCHEMA], schema_id)
     return key_by_field(framed.drop("price", "timestamp"), ["transaction_id"])
 
 
@@ -112,21 +112,41 @@ def rekey_by_transaction(records: DataFrame) -> DataFrame:
     return keyed.select(*records.columns)
 
 
-def avro_sales(records: DataFrame) -> DataFrame:
-    """Decode Avro sales of all versions; `price` and `ts` are null where no sound value can be had."""
-    price = F.coalesce(
-        decimal_from_bytes(F.col("price_bytes"), 10, 2),
-        F.col("price_double").try_cast(PRICE),
-        plain_decimal(F.col("price_string"), PRICE),
+def _avro_sale_fields(layouts: AvroLayouts) -> dict[str, Column]:
+    """The columns of a sale but its time, from decoded fields of whatever version."""
+    as_price = {"bytes": lambda raw: decimal_from_bytes(raw, 10, 2), "string": lambda text: plain_decimal(text, PRICE)}
+    versions = (
+        as_price[kind](value) if kind in as_price else value.cast("double").try_cast(PRICE)
+        for kind, value in field_versions(layouts, "price").items()
     )
-    decoded = decode_avro_records(records, SALE_LAYOUTS)
-    return decoded.withColumns({"price": price, "ts": plausible_time(F.col("timestamp"))})
+    texts = {name: field_as(layouts, name, "string") for name in ("transaction_id", "product_id", "category")}
+    return {**texts, "quantity": field_as(layouts, "quantity", "int"), "price": F.coalesce(*versions)}
+
+
+def avro_transactions(records: DataFrame, layouts: AvroLayouts = TRANSACTION_LAYOUTS) -> DataFrame:
+    """Decode Avro transactions, which have no time; `price` is null where it does not fit the sales table."""
+    return decode_avro_records(records, layouts).withColumns(_avro_sale_fields(layouts))
+
+
+def _timed_avro_sales(records: DataFrame, layouts: AvroLayouts, **instead: Column) -> DataFrame:
+    ts = plausible_time(field_as(layouts, "timestamp", "bigint"))
+    return decode_avro_records(records, layouts).withColumns({**_avro_sale_fields(layouts), "ts": ts, **instead})
+
+
+def avro_sales(records: DataFrame, layouts: AvroLayouts = SALE_LAYOUTS) -> DataFrame:
+    """Decode Avro sales of all versions; `price` and `ts` are null where no sound value can be had."""
+    return _timed_avro_sales(records, layouts)
 
 
-def avro_revenue(records: DataFrame, default_price: float = prices.CONSTANT_PRICE) -> DataFrame:
+def avro_revenue(
+    records: DataFrame, default_price: float = prices.CONSTANT_PRICE, layouts: AvroLayouts = SALE_LAYOUTS
+) -> DataFrame:
     """The `revenue` of each readable, plausibly timed Avro sale under the constant price reading."""
-    price = prices.price_or_constant(F.col("price_string"), F.col("price_double"), default_price)
-    return error_bucket(rounded_revenue(avro_sales(records).where(F.isnotnull("ts")).withColumn("price", price)))
+    versions, nothing = field_versions(layouts, "price"), F.lit(None)
+    numbers = (value for kind, value in versions.items() if kind not in ("bytes", "string"))
+    text, number = versions.get("string", nothing.cast("string")), F.coalesce(*numbers, nothing.cast("double"))
+    sales = _timed_avro_sales(records, layouts, price=prices.price_or_constant(text, number, default_price))
+    return error_bucket(rounded_revenue(sales.where(F.isnotnull("ts"))))
 
 
 def _csv_amounts(layout: str, price_text: Column, quantity_text: Column) -> Column:

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from furrow.functions.numbers import floor_to
 from furrow.functions.readings import is_alert, is_valid_reading
+from furrow.operators.sequences import Sequences
 
 # A span covers the events from `first` to `last`, both numbers in the events' own unit of time.
 SPANS = "sensor_id string, first bigint, last bigint, events bigint"
 
+# A mark is an alert, or else a critical status, of a sensor at a time.
+MARKS = "sensor_id string, ts_ms bigint, is_alert boolean"
+
 
 def _unite(spans: DataFrame, group: Column) -> DataFrame:
     """Make one span of those of a sensor that are in the same group."""
@@ -40,61 +44,36 @@ def merge_spans(spans: DataFrame, gap: int) -> DataFrame:
     return _unite(marked, F.count_if("_is_apart").over(in_order))
 
 
+def with_next_start(spans: DataFrame) -> DataFrame:
+    """Add `next`, the start of the sensor's following span, or null."""
+    return spans.withColumn("next", F.lead("first").over(Window.partitionBy("sensor_id").orderBy("first")))
+
+
 def silences(spans: DataFrame, gap: int) -> DataFrame:
-    """The pauses after merged spans of epoch microseconds, as `last_seen` and `resumed_at`.
+    """The pauses after merged spans of epoch microseconds with their `next`, as `last_seen` and `resumed_at`.
 
     A sensor's last span counts once the clock, the end of the latest span of all, is over `gap` on.
     Spans without a sensor only move the clock.
     """
     clock = spans.agg(F.max("last")).scalar()
-    return (
-        spans.where(F.isnotnull("sensor_id"))
-        .withColumn("_next", F.lead("first").over(Window.partitionBy("sensor_id").orderBy("first")))
-        .where(F.isnotnull("_next") | (F.col("last") + gap < clock))
-        .select(
-            "sensor_id", F.timestamp_micros("last").alias("last_seen"), F.timestamp_micros("_next").alias("resumed_at")
-        )
-    )
+    pauses = spans.where(F.isnotnull("sensor_id") & (F.isnotnull("next") | (F.col("last") + gap < clock)))
+    times = F.timestamp_micros("last").alias("last_seen"), F.timestamp_micros("next").alias("resumed_at")
+    return pauses.select("sensor_id", *times)
 
 
-def confirmation_evidence(telemetry: DataFrame, within_ms: int) -> DataFrame:
-    """Per sensor and stretch of time, all that decides which of its alerts are confirmed.
+def confirmation_marks(telemetry: DataFrame) -> DataFrame:
+    """The MARKS of valid readings: one for each alert and one for each critical status. Also works on a stream."""
+    kinds = F.array(F.when(is_alert(), True), F.when(F.col("status") == "CRITICAL", False))
+    marks = F.explode(F.array_compact(kinds)).alias("is_alert")
+    return telemetry.where(is_valid_reading()).select("sensor_id", "ts_ms", marks)
 
-    That is the distinct times of its alerts and critical statuses, at most one of each per millisecond,
-    and the first critical status of the next stretch. Also works on a stream.
-    """
-    length = within_ms + 1
-    time, alerts, is_critical = F.col("ts_ms"), is_alert(), F.col("status").eqNullSafe("CRITICAL")
-    own_stretch = floor_to(time, length)
-    stretches = F.when(is_critical, F.array(own_stretch, own_stretch - length)).otherwise(F.array(own_stretch))
-    is_own = F.col("_stretch") == own_stretch
-    return (
-        telemetry.where(is_valid_reading() & (alerts | is_critical))
-        .withColumn("_stretch", F.explode(stretches))
-        .groupBy("sensor_id", "_stretch")
-        .agg(
-            F.collect_set(F.when(is_own & alerts, time)).alias("alert_times"),
-            F.collect_set(F.when(is_own & is_critical, time)).alias("critical_times"),
-            F.min(F.when(~is_own, time)).alias("next_critical"),
-        )
-    )
 
+def confirm_alerts(marks: DataFrame, within_ms: int) -> DataFrame:
+    """Each alert among distinct MARKS with the first critical status up to `within_ms` later, or null.
 
-def confirm_alerts(evidence: DataFrame, within_ms: int) -> DataFrame:
-    """Each alert in `confirmation_evidence` with the first critical status up to `within_ms` later, or null."""
+    A row holds one mark, and a busy sensor's marks are sliced over tasks.
+    """
     time, upcoming = F.col("ts_ms"), F.col("_upcoming")
-    marks = evidence.where(F.size("alert_times") > 0).select(
-        "sensor_id",
-        "_stretch",
-        "next_critical",
-        F.size("alert_times").alias("_alert_count"),
-        F.posexplode(F.concat("alert_times", "critical_times")).alias("_index", "ts_ms"),
-    )
-    is_alert_mark = F.col("_index") < F.col("_alert_count")
-    critical_time = F.when(is_alert_mark, F.col("next_critical")).otherwise(time)
-    from_now_on = Window.partitionBy("sensor_id", "_stretch").orderBy(F.desc("ts_ms"))
-    return (
-        marks.withColumn("_upcoming", F.min(critical_time).over(from_now_on))
-        .where(is_alert_mark)
-        .select("sensor_id", "ts_ms", F.when(upcoming - time <= within_ms, upcoming).alias("confirmed_ms"))
-    )
+    backwards = Sequences.of(marks.withColumn("_backwards", -time), ["sensor_id"], ["_backwards", "is_alert"])
+    alerts = backwards.running_min("_upcoming", F.when(~F.col("is_alert"), time)).rows.where("is_alert")
+    return alerts.select("sensor_id", "ts_ms", F.when(upcoming - time <= within_ms, upcoming).alias("confirmed_ms"))

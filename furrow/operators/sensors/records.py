@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.avro_records import decode_avro_records, encode_avro_records
+from furrow.operators.avro_records import decode_avro_records, encode_avro_records, field_as
 from furrow.operators.json_records import encode_json_records
 from furrow.operators.records import key_by_field
-from furrow.schemas import RAW_READINGS, READING_COLUMNS, READING_LAYOUTS
+from furrow.schemas import RAW_READINGS, READING_COLUMNS, READING_LAYOUTS, AvroLayouts
 
-_FLOAT_HUMIDITY_SCHEMA = 1
+FLOAT_HUMIDITY_SCHEMA = 1
 
 
 def drop_empty_readings(readings: DataFrame) -> DataFrame:
@@ -18,20 +18,18 @@ def drop_empty_readings(readings: DataFrame) -> DataFrame:
     return readings.dropna(how="all", subset=[name for name in READING_COLUMNS if name != "sensor_id"])
 
 
-def avro_readings(records: DataFrame) -> DataFrame:
-    """Decode Avro readings of both versions. Humidity becomes a double, which holds either type exactly."""
-    humidity = F.coalesce(F.col("humidity_float").cast("double"), F.col("humidity_int").cast("double"))
-    return (
-        decode_avro_records(records, READING_LAYOUTS)
-        .withColumns({"humidity": humidity, "ts_ms": F.col("timestamp")})
-        .select(*records.columns, "outcome", "schema_id", *READING_COLUMNS)
-    )
+def avro_readings(records: DataFrame, layouts: AvroLayouts = READING_LAYOUTS) -> DataFrame:
+    """Decode Avro readings of all versions. Humidity becomes a double, which holds a float or an int exactly."""
+    types = {"sensor_id": "string", "temperature": "float", "humidity": "double", "status": "string"}
+    fields = [field_as(layouts, name, sql_type).alias(name) for name, sql_type in types.items()]
+    ts_ms = field_as(layouts, "timestamp", "bigint").alias("ts_ms")
+    return decode_avro_records(records, layouts).select(*records.columns, "outcome", "schema_id", *fields, ts_ms)
 
 
-def readings_as_avro_records(readings: DataFrame) -> DataFrame:
+def readings_as_avro_records(readings: DataFrame, schema_id: int = FLOAT_HUMIDITY_SCHEMA) -> DataFrame:
     """Add the sensor as `record_key` and the Avro `payload`, which is null for a reading with a null."""
     wire_values = readings.withColumn("timestamp", F.col("ts_ms"))
-    framed = encode_avro_records(wire_values, READING_LAYOUTS[_FLOAT_HUMIDITY_SCHEMA], _FLOAT_HUMIDITY_SCHEMA)
+    framed = encode_avro_records(wire_values, READING_LAYOUTS[FLOAT_HUMIDITY_SCHEMA], schema_id)
     return key_by_field(framed.drop("timestamp"), ["sensor_id"])
 
 

@@ -14,8 +14,8 @@ from furrow.operators.joins import join_lookup
 from furrow.operators.sequences import Sequences
 from furrow.session import materialize
 
-# The most event times of one sensor that a single task may walk through.
-MAX_WALKED_EVENTS = 1_000_000
+# The most event times of one sensor that are gathered in one row, of about 250 kB, to be walked through.
+MAX_WALKED_EVENTS = 4096
 
 _EVENT = ["sensor_id", "time"]
 

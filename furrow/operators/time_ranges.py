@@ -2,38 +2,85 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from furrow.functions.times import from_micros, instant
+from furrow.functions.conditions import any_of
+from furrow.functions.times import PLAUSIBLE_FROM, from_micros, instant, millis, plausible_time, utc_date
 
+IMPLAUSIBLE_DAY = "implausible"
 
-def _bounds(rows: DataFrame, number: Column) -> tuple[int, int] | None:
-    least, greatest = rows.agg(F.min(number), F.max(number)).first()
-    return None if least is None else (least, greatest)
+# A filter names at most this many ranges; the closest ones are joined to get there.
+_MAX_RANGES = 16
 
 
 def time_range(rows: DataFrame, column: str) -> tuple[datetime, datetime] | tuple[None, None]:
     """The least and greatest value of a timestamp column, in UTC; None for both if there are no rows."""
-    bounds = _bounds(rows, F.unix_micros(column))
-    return (None, None) if bounds is None else (from_micros(bounds[0]), from_micros(bounds[1]))
+    least, greatest = rows.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
+    return (None, None) if least is None else (from_micros(least), from_micros(greatest))
+
+
+def _is_timestamp(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, TimestampType)
+
+
+def _epoch_ms(rows: DataFrame, column: str) -> Column:
+    return F.unix_millis(column) if _is_timestamp(rows, column) else F.col(column)
+
+
+def day_name(rows: DataFrame, column: str) -> Column:
+    """The UTC date of a timestamp or of epoch milliseconds as text, with one name for all broken clocks."""
+    return F.coalesce(utc_date(plausible_time(_epoch_ms(rows, column))).cast("string"), F.lit(IMPLAUSIBLE_DAY))
+
+
+@dataclass(frozen=True)
+class Coverage:
+    """The `days` that some rows touch, inclusive `ranges` that hold all their times, and their total `weight`."""
+
+    days: list[str]
+    ranges: list[tuple[int, int]]
+    weight: int
+    is_timestamp: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str, weight: Column | int = 1) -> Coverage:
+        """Measure a column of timestamps or epoch milliseconds in one pass. At most a row per day is fetched."""
+        is_timestamp = _is_timestamp(rows, column)
+        number = F.unix_micros(column) if is_timestamp else F.col(column)
+        by_day = rows.where(F.isnotnull(column)).groupBy(
+            day_name(rows, column).alias("day"), _epoch_ms(rows, column) < millis(PLAUSIBLE_FROM)
+        )
+        measures = F.min(number).alias("first"), F.max(number).alias("last"), F.sum(F.lit(weight)).alias("weight")
+        days = sorted(by_day.agg(*measures).collect(), key=lambda day: day.first)
+        by_gap = sorted(range(1, len(days)), key=lambda at: days[at - 1].last - days[at].first)
+        cuts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(days)] if days else []
+        ranges = [(days[start].first, days[end - 1].last) for start, end in zip(cuts, cuts[1:])]
+        return cls([day.day for day in days], ranges, sum(day.weight for day in days), is_timestamp)
+
+    def reaches(self, first: str, last: str | None = None, before: int = 0, after: int = 0) -> Column:
+        """Whether a time, or the span from `first` to `last`, meets a range that is widened as given.
+
+        The ranges are constants, so Parquet statistics and database indexes can skip the rest.
+        """
+
+        def bound(number: int) -> Column:
+            return F.timestamp_micros(F.lit(number)) if self.is_timestamp else F.lit(number)
+
+        if not self.ranges:
+            return F.lit(False)
+        return any_of(
+            (F.col(last or first) >= bound(low - before)) & (F.col(first) <= bound(high + after))
+            for low, high in self.ranges
+        )
 
 
 def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The rows whose timestamp or integer `column` lies in the range that it has in `others`.
-
-    The range is fetched first and applied as constants, so Parquet statistics and database indexes
-    can skip the rest.
-    """
-    is_timestamp = isinstance(others.schema[column].dataType, TimestampType)
-    bounds = _bounds(others, F.unix_micros(column) if is_timestamp else F.col(column))
-    if bounds is None:
-        return rows.limit(0)
-    first, last = (F.timestamp_micros(F.lit(bound)) if is_timestamp else bound for bound in bounds)
-    return rows.where(F.col(column).between(first, last))
+    """The rows whose `column` lies in one of the stretches of time that it covers in `others`."""
+    return rows.where(Coverage.of(others, column).reaches(column))
 
 
 def incremental_scan(rows: DataFrame, column: str, after: datetime | None, before: datetime | None) -> DataFrame:

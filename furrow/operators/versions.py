@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import fits_broadcast
-from furrow.operators.time_ranges import within_range_of
+from furrow.operators import joins
+from furrow.operators.time_ranges import Coverage
 from furrow.schemas import ARRIVAL_ORDER, TableRules
 
+# Gives at least the stored rows of some days, such as `Table.read_days`.
+ReadDays = Callable[[Sequence[str]], DataFrame]
+
+_KEY_OVERHEAD_BYTES = 48
+
 
-def _possible_matches(stored: DataFrame, batch: DataFrame, rules: TableRules) -> DataFrame:
-    """Narrow `stored` before it is shuffled: to the batch's time range, and to its keys if they are few."""
-    nearby = within_range_of(stored, batch, rules.time_column)
-    batch_keys = batch.select(*rules.primary_key)
-    if fits_broadcast(batch_keys):
-        return nearby.join(F.broadcast(batch_keys), rules.primary_key, "left_semi")
+def _possible_matches(stored: ReadDays, batch: DataFrame, rules: TableRules) -> DataFrame:
+    """Narrow the stored rows before a shuffle: to the batch's days and times, and to its keys if they are few."""
+    touched = Coverage.of(batch, rules.time_column, F.octet_length(rules.id_column) + _KEY_OVERHEAD_BYTES)
+    nearby = stored(touched.days).where(touched.reaches(rules.time_column))
+    if touched.weight <= joins.MAX_BROADCAST_BYTES:
+        return nearby.join(F.broadcast(batch.select(*rules.primary_key)), rules.primary_key, "left_semi")
     return nearby
 
 
-def contested_keys(batch: DataFrame, stored: DataFrame, rules: TableRules) -> DataFrame:
-    """The primary keys that a cached batch has more than once, or that are already stored.
+def contested_keys(batch: DataFrame, stored: ReadDays, rules: TableRules) -> DataFrame:
+    """The primary keys that a batch has more than once, or that are already stored.
 
     `holder` is the position of the key's first record; its fields are null if a stored row has the key.
     Only keys and positions are shuffled, and the result is usually small enough to broadcast.
@@ -43,6 +50,7 @@ def newer_versions(batch: DataFrame, stored: DataFrame, rules: TableRules) -> Da
     Keys are distinct on both sides. The stored row is added as the struct `replaced`; one without a
     position is older than any record.
     """
-    earlier = _possible_matches(stored, batch, rules).select(*rules.primary_key, F.struct("*").alias("replaced"))
+    matches = _possible_matches(lambda _: stored, batch, rules)
+    earlier = matches.select(*rules.primary_key, F.struct("*").alias("replaced"))
     stored_position = F.struct(*(f"replaced.{name}" for name in ARRIVAL_ORDER))
     return batch.join(earlier, rules.primary_key, "left").where(F.struct(*ARRIVAL_ORDER) > stored_position)

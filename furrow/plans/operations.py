@@ -7,14 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.catalog import INPUT_TOPICS, read_input
+from furrow.catalog import INPUT_TOPICS, Catalog, Deployment, read_input
 from furrow.functions.conditions import first_label
 from furrow.functions.times import MINUTE
 from furrow.operators import topic_reports
 from furrow.operators.avro_records import decode_avro_records
 from furrow.operators.json_records import is_object, parse_json_records
 from furrow.operators.sales.records import csv_sales
-from furrow.schemas import READING_LAYOUTS, SALE_LAYOUTS, TRANSACTION_LAYOUTS
 from furrow.sources import synthetic
 
 
@@ -49,13 +48,12 @@ def topic_decoding_health(spark: SparkSession, data_dir: str, deployment: Deploy
 
     It shows a producer that has broken, and how far the move to a new schema version has come.
     """
-    topics = _topics(spark, data_dir, deployment)
+    catalog, topics = Catalog(spark, data_dir, deployment), _topics(spark, data_dir, deployment)
+    avro_topics = [name for name, payload_type in INPUT_TOPICS.items() if payload_type == "binary"]
     json_outcome = F.when(is_object(), "ok").otherwise(F.concat("payload_kind", F.lit("_payload")))
     csv_outcome = first_label({"null_payload": F.isnull("payload"), "bad_line": F.col("layout") == "bad"}, "ok")
     decoded = {
-        "transaction_records": decode_avro_records(topics["transaction_records"], TRANSACTION_LAYOUTS),
-        "sales_avro_records": decode_avro_records(topics["sales_avro_records"], SALE_LAYOUTS),
-        "sensor_records": decode_avro_records(topics["sensor_records"], READING_LAYOUTS),
+        **{name: decode_avro_records(topics[name], catalog.layouts(name)) for name in avro_topics},
         "sales_json_records": parse_json_records(topics["sales_json_records"]).withColumn("outcome", json_outcome),
         "sales_csv_records": csv_sales(topics["sales_csv_records"]).withColumn("outcome", csv_outcome),
     }

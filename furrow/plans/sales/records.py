@@ -58,7 +58,7 @@ def sales_avro_decode(spark: SparkSession, data_dir: str, deployment: Deployment
     catalog = Catalog(spark, data_dir, deployment)
     columns = (*RECORD_ID, "schema_id", *SALE_COLUMNS)
     unreadable_payload = F.when(~is_readable(), F.col("payload")).alias("payload")
-    decoded = records.avro_sales(catalog.read("sales_avro_records"))
+    decoded = records.avro_sales(catalog.read("sales_avro_records"), catalog.layouts("sales_avro_records"))
     table = catalog.folder("decoded-sales", partition_by=["outcome"])
     table.replace(decoded.select(*columns, unreadable_payload, "outcome"))
     return table.read().where(is_readable()).select(*columns)
@@ -72,7 +72,7 @@ def sales_formats_unify(spark: SparkSession, data_dir: str, deployment: Deployme
     catalog = Catalog(spark, data_dir, deployment)
     topics = map(catalog.read, ("sales_json_records", "sales_avro_records", "sales_csv_records"))
     unified = catalog.folder("unified-sales")
-    with cached(audits.check_sales_of_all_formats(*topics)) as checked:
+    with cached(audits.check_sales_of_all_formats(*topics, catalog.layouts("sales_avro_records"))) as checked:
         unusable = checked.where(F.isnotnull("reason"))
         catalog.folder("quarantine").replace(unusable.select("source_format", *ARRIVAL_ORDER, "reason", "payload"))
         unified.replace(audits.one_row_per_sale(checked))

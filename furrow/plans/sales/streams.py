@@ -34,11 +34,14 @@ def sales_summary_stream(
 def sales_summary_heuristic_stream(
     spark: SparkSession, data_dir: str, deployment: Deployment | None = None
 ) -> DataFrame:
-    """The summary as older consumers know it: guessed prices, and a count from the start at every launch."""
+    """The summary as older consumers know it: guessed prices, and a count from the start at every launch.
+
+    Each launch keeps its rejects beside its own checkpoint.
+    """
     catalog = Catalog(spark, data_dir, deployment)
     records, summary = catalog.stream("sales_json_records"), catalog.topic(SUMMARY_TOPIC)
-    job = summaries.start_json_summary(records, summary, catalog.table("rejects"), catalog.launch.anew(), "heuristic")
-    return job.result()
+    launch = catalog.launch.anew()
+    return summaries.start_json_summary(records, summary, launch.state(spark, "rejects"), launch, "heuristic").result()
 
 
 def sales_summary_minute_stream(
@@ -55,8 +58,9 @@ def sales_summary_minute_stream(
     includes all prices sent as bytes. A window's total is published again whenever a late sale changes it.
     """
     catalog = Catalog(spark, data_dir, deployment)
-    sales = avro_revenue(catalog.stream("sales_avro_records"), default_price)
-    return summaries.start_window_totals(sales, catalog.topic(SUMMARY_TOPIC), catalog.launch, size).result()
+    sales = avro_revenue(catalog.stream("sales_avro_records"), default_price, catalog.layouts("sales_avro_records"))
+    summary = catalog.topic(SUMMARY_TOPIC)
+    return summaries.start_window_totals(sales, summary, "avro-windows", catalog.launch, size).result()
 
 
 def sales_summary_csv_stream(
@@ -75,7 +79,7 @@ def sales_summary_csv_stream(
     """
     catalog = Catalog(spark, data_dir, deployment)
     sales = csv_revenue(catalog.stream("sales_csv_records"), category_at, price_at, quantity_at)
-    return summaries.start_revenue_totals(sales, catalog.topic(SUMMARY_TOPIC), catalog.launch).result()
+    return summaries.start_revenue_totals(sales, catalog.topic(SUMMARY_TOPIC), "csv", catalog.launch).result()
 
 
 def sales_summary_backfill(
@@ -144,11 +148,12 @@ def stream_revenue_watermarked(
 ) -> DataFrame:
     """Keep revenue per minute with bounded state: a window is forgotten once the watermark has passed it.
 
-    Sales for such a window are dropped, so this suits a job that runs for months on punctual input.
+    Sales for such a window go to 'set-aside', so this suits a job that runs for months on punctual input.
     """
     catalog = Catalog(spark, data_dir, deployment)
     sales, totals = catalog.stream("sales_transactions"), catalog.folder("window-totals")
-    return revenue_views.start_revenue_windows(sales, totals, catalog.launch, size, watermark=watermark).result()
+    set_aside = catalog.table("set-aside")
+    return revenue_views.start_watermarked_windows(sales, totals, set_aside, catalog.launch, size, watermark).result()
 
 
 def stream_top_products_hourly(

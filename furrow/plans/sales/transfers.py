@@ -3,23 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.catalog import Catalog, Deployment
-from furrow.operators.records import route_topic
-from furrow.operators.sales.records import sales_as_avro_records, sales_as_json_records
-from furrow.schemas import RECORD_ID, SALES
+from furrow.functions.times import MINUTE, SECOND
+from furrow.operators.columns import empty_frame
+from furrow.operators.records import drop_null_records, route_topic
+from furrow.operators.sales import records as sales_records
+from furrow.schemas import RECORD_ID, SALES, SALES_RULES
+from furrow.sources.tables import Table
 from furrow.sources.topics import Topic, with_source_position
-from furrow.streaming import loading, monitoring, publishing
-from furrow.streaming.flows import run_sales_flow
+from furrow.streaming import loading, monitoring, publishing, summaries
+from furrow.streaming.flows import start_sales_flow
+from furrow.streaming.runner import Job
 from furrow.streaming.summaries import SUMMARY_TOPIC
 
 _TABLE = "sales_transactions"
 _JSON_PREFIX = "sales-json-"
 
 
+def _transactions(catalog: Catalog) -> DataFrame:
+    records = drop_null_records(catalog.stream("transaction_records"))
+    return sales_records.avro_transactions(records, catalog.layouts("transaction_records"))
+
+
 def transactions_topic_to_table(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Insert the transaction topic into 'sales', a copy of the sales table; refused records go to 'quarantine'.
 
@@ -27,8 +38,8 @@ def transactions_topic_to_table(spark: SparkSession, data_dir: str, deployment:
     table that already exists instead of a copy, give its location as that of 'sales'.
     """
     catalog = Catalog(spark, data_dir, deployment)
-    records, target = catalog.stream("transaction_records"), catalog.load_target("sales", copy_of=_TABLE)
-    return loading.start_sales_load(records, target, catalog.table("quarantine"), catalog.launch).result()
+    decoded, target = _transactions(catalog), catalog.load_target("sales", SALES_RULES, copy_of=_TABLE)
+    return loading.Inserter(target, catalog.table("quarantine"), SALES_RULES).start(decoded, catalog.launch).result()
 
 
 def sales_upsert_from_topic(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
@@ -38,8 +49,9 @@ def sales_upsert_from_topic(spark: SparkSession, data_dir: str, deployment: Depl
     """
     catalog = Catalog(spark, data_dir, deployment)
     target = loading.correctable_sales(catalog.folder("sales"), initial=catalog.read(_TABLE))
-    records = catalog.stream("sales_avro_records")
-    return loading.start_sales_upsert(records, target, catalog.table("quarantine"), catalog.launch).result()
+    records = drop_null_records(catalog.stream("sales_avro_records"))
+    decoded = sales_records.avro_sales(records, catalog.layouts("sales_avro_records"))
+    return loading.start_sales_upsert(decoded, target, catalog.table("quarantine"), catalog.launch).result()
 
 
 def sales_table_snapshot(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
@@ -50,10 +62,18 @@ def sales_table_snapshot(spark: SparkSession, data_dir: str, deployment: Deploym
     return snapshot.read()
 
 
-def _publish(catalog: Catalog, topic: Topic, encode: Callable[[DataFrame], DataFrame], polls: int) -> DataFrame:
-    table, every = catalog.table(_TABLE, SALES), catalog.launch.every
-    cutoffs = publishing.backlog_cutoffs(table.read(), polls) if every is None else publishing.clock_cutoffs(every)
-    publishing.publish_sales(table, topic, catalog.cursor(), encode, cutoffs)
+def _publish(
+    catalog: Catalog, topic: Topic, encode: Callable[[DataFrame], DataFrame], polls: int, delay: timedelta
+) -> DataFrame:
+    table, cursor, every = catalog.table(_TABLE, SALES), catalog.cursor(), catalog.launch.every
+    if every is None:
+        before = publishing.clock_cutoff(delay) if catalog.is_resumable else None
+        cutoffs = publishing.backlog_cutoffs(table.read(), polls, before)
+    else:
+        cutoffs = publishing.clock_cutoffs(every, delay)
+    publisher = publishing.SalesPublisher(table, topic, cursor, encode)
+    for cutoff in cutoffs:
+        publisher.poll(cutoff)
     return publishing.with_sale_key(topic.read())
 
 
@@ -63,15 +83,20 @@ def sales_table_to_json_topic(
     deployment: Deployment | None = None,
     *,
     prefix: str = _JSON_PREFIX,
+    key_field: str | None = None,
     polls: int = 2,
+    delay: timedelta = SECOND,
 ) -> DataFrame:
     """Poll the sales table and publish its new rows as JSON, to the topic named by `prefix` and the table.
 
     The rows beyond the saved 'cursor' are sent in `polls` portions, or without end if the deployment
-    says how often to look. Records have no key, and prices travel as base64 cents.
+    says how often to look. A run that can be resumed stops `delay` before the clock, so that neither a
+    row dated in the future nor a slow commit hides anything from the next run. Records have no key
+    unless `key_field` names a column, and prices travel as base64 cents.
     """
     catalog = Catalog(spark, data_dir, deployment)
-    published = _publish(catalog, catalog.topic(route_topic(prefix, _TABLE), "string"), sales_as_json_records, polls)
+    encode = partial(sales_records.sales_as_json_records, key_field=key_field)
+    published = _publish(catalog, catalog.topic(route_topic(prefix, _TABLE), "string"), encode, polls, delay)
     return published.select("transaction_id", "ts", "topic", "record_key", "payload")
 
 
@@ -82,14 +107,17 @@ def sales_table_to_avro_topic(
     *,
     prefix: str = "sales-",
     topic: str | None = "sales-transactions",
+    schema_id: int = sales_records.BYTES_PRICE_SCHEMA,
     polls: int = 2,
+    delay: timedelta = SECOND,
 ) -> DataFrame:
     """Poll the sales table and publish its new rows as Avro frames keyed by transaction.
 
     Polling works as for the JSON topic. Without `topic`, the name is made of `prefix` and the table.
     """
     catalog = Catalog(spark, data_dir, deployment)
-    published = _publish(catalog, catalog.topic(route_topic(prefix, _TABLE, topic)), sales_as_avro_records, polls)
+    encode = partial(sales_records.sales_as_avro_records, schema_id=schema_id)
+    published = _publish(catalog, catalog.topic(route_topic(prefix, _TABLE, topic)), encode, polls, delay)
     return published.select("record_key", "ts", "topic", F.hex("payload").alias("payload_hex"))
 
 
@@ -116,18 +144,62 @@ def sales_flow_metrics(spark: SparkSession, data_dir: str, deployment: Deploymen
     return monitoring.start_flow_metrics(records, delivered, metrics, catalog.launch).result()
 
 
-def sales_end_to_end(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
+def _run_flow(
+    catalog: Catalog, table: Table, key_field: str | None, delay: timedelta, summarise: Callable[[DataFrame], Job]
+) -> DataFrame:
+    topic = catalog.topic(route_topic(_JSON_PREFIX, _TABLE), "string")
+    encode = partial(sales_records.sales_as_json_records, key_field=key_field)
+    publisher = publishing.SalesPublisher(table, topic, catalog.cursor(), encode)
+    quarantine, wait = catalog.table("quarantine"), delay if catalog.is_resumable or catalog.launch.every else None
+    return start_sales_flow(_transactions(catalog), publisher, quarantine, summarise, catalog.launch, wait).result()
+
+
+def sales_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    key_field: str | None = None,
+    delay: timedelta = SECOND,
+) -> DataFrame:
     """The whole sales flow: transaction topic, 'sales' table, JSON topic, published revenue per category.
 
     The table is created if it is absent, and records that it refuses go to 'quarantine'. The published
-    totals equal those of the table, wherever the flow was interrupted.
+    totals equal those of the table, wherever the flow was interrupted. The settings are those of
+    `sales_table_to_json_topic`.
     """
     catalog = Catalog(spark, data_dir, deployment)
-    return run_sales_flow(
-        transactions=catalog.stream("transaction_records"),
-        table=catalog.folder("sales", SALES),
-        quarantine=catalog.table("quarantine"),
-        sales=catalog.topic(route_topic(_JSON_PREFIX, _TABLE), "string"),
-        summary=catalog.topic(SUMMARY_TOPIC),
-        launch=catalog.launch,
-    )
+
+    def summarise(records: DataFrame) -> Job:
+        sales = sales_records.json_revenue(records, price_mode="base64")
+        return summaries.start_revenue_totals(sales, catalog.topic(SUMMARY_TOPIC), "table", catalog.launch)
+
+    table = catalog.load_target("sales", SALES_RULES)
+    table.create(empty_frame(spark, SALES))
+    return _run_flow(catalog, table, key_field, delay, summarise)
+
+
+def sales_existing_table_flow(
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    key_field: str | None = "transaction_id",
+    size: timedelta = MINUTE,
+    delay: timedelta = SECOND,
+) -> DataFrame:
+    """The sales flow on the shop's own table: load transactions, publish old and new rows, total per minute.
+
+    'sales' is any Parquet folder or database table with the six columns; by default, a flat copy of the
+    sales table. Each of its rows counts once, even if it is inserted after newer ones. Refused records go
+    to 'quarantine', and counts with exact totals to 'sales-summary'.
+    """
+    catalog = Catalog(spark, data_dir, deployment)
+
+    def summarise(records: DataFrame) -> Job:
+        sales = sales_records.json_revenue(publishing.with_sale_key(records), price_mode="base64")
+        summary = catalog.topic(SUMMARY_TOPIC)
+        return summaries.start_exact_window_totals(sales, summary, "table-windows", catalog.launch, size)
+
+    table = catalog.load_target("sales", SALES_RULES, copy_of=_TABLE, divide_if_new=False)
+    return _run_flow(catalog, table, key_field, delay, summarise)

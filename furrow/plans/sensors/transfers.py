@@ -2,23 +2,53 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.catalog import Catalog, Deployment, read_input
-from furrow.functions.readings import MAX_TEMPERATURE, MIN_HUMIDITY
-from furrow.operators.records import compact_records
-from furrow.operators.sensors.records import avro_readings
+from furrow.catalog import Catalog, Deployment
+from furrow.functions.readings import MAX_TEMPERATURE, MIN_HUMIDITY, is_alert
+from furrow.operators.avro_migration import migrate_avro_records
+from furrow.operators.records import compact_records, drop_null_records
+from furrow.operators.sensors.records import FLOAT_HUMIDITY_SCHEMA, avro_readings
 from furrow.schemas import READING_COLUMNS, READING_RULES, RECORD_ID
-from furrow.streaming.flows import TRACED_READINGS, start_sensor_flow
-from furrow.streaming.loading import quarantine_schema, start_reading_load
-from furrow.streaming.publishing import publish_readings
+from furrow.streaming.flows import start_sensor_flow
+from furrow.streaming.loading import Inserter, quarantine_schema
+from furrow.streaming.publishing import start_frame_relay, start_reading_publisher
+from furrow.streaming.recovery import load_and_recover
 from furrow.streaming.sensors import ALERT_TOPIC
 
+_TOPIC = "sensor_records"
+
+# The schema to which the sensor topic is migrated by default: double measures, and a site.
+SITED_READING_SCHEMA = {
+    "type": "record",
+    "name": "SitedReading",
+    "fields": [
+        {"name": "timestamp", "type": "long"},
+        {"name": "sensor_id", "type": "string"},
+        {"name": "temperature", "type": "double"},
+        {"name": "humidity", "type": "double"},
+        {"name": "status", "type": "string"},
+        {"name": "site", "type": "string", "default": "unknown"},
+    ],
+}
+
+
+def _decoded_stream(catalog: Catalog) -> DataFrame:
+    return avro_readings(drop_null_records(catalog.stream(_TOPIC)), catalog.layouts(_TOPIC))
+
+
+def _frames(records: DataFrame) -> DataFrame:
+    return records.select(*RECORD_ID, "record_key", F.hex("payload").alias("payload_hex"))
+
 
 def sensor_avro_decode(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """The sensor topic as one typed table, with the reason why any frame could not be read."""
-    decoded = avro_readings(read_input(spark, data_dir, "sensor_records", deployment))
+    catalog = Catalog(spark, data_dir, deployment)
+    decoded = avro_readings(catalog.read(_TOPIC), catalog.layouts(_TOPIC))
     return decoded.select(*RECORD_ID, "outcome", "schema_id", *READING_COLUMNS)
 
 
@@ -28,23 +58,78 @@ def sensor_avro_publish(
     deployment: Deployment | None = None,
     *,
     topic: str = "sensor-telemetry",
-    delivery: str = "telemetry",
+    schema_id: int = FLOAT_HUMIDITY_SCHEMA,
 ) -> DataFrame:
     """Publish the telemetry as keyed Avro frames; incomplete readings go to 'rejects'.
 
-    `delivery` names this set of readings. Running the job again with the same name publishes nothing twice.
+    A later run in the same work folder publishes just the files that have arrived since.
+    """
+    catalog = Catalog(spark, data_dir, deployment)
+    readings, rejects = catalog.stream("sensor_telemetry"), catalog.table("rejects")
+    published = start_reading_publisher(readings, catalog.topic(topic), rejects, catalog.launch, schema_id).result()
+    return published.select("topic", "record_key", "arrived_at", F.hex("payload").alias("payload_hex"))
+
+
+def sensor_alerts_topic_to_topic(
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    max_temperature: float = MAX_TEMPERATURE,
+    min_humidity: float = MIN_HUMIDITY,
+) -> DataFrame:
+    """Forward each Avro record that is too hot or too dry to 'sensor-alerts', with its key and frame unchanged.
+
+    Nothing is archived. Unreadable frames go to 'set-aside'.
+    """
+    catalog = Catalog(spark, data_dir, deployment)
+    decoded, is_wanted = _decoded_stream(catalog), is_alert(max_temperature, min_humidity)
+    job = start_frame_relay(decoded, is_wanted, catalog.topic(ALERT_TOPIC), catalog.table("set-aside"), catalog.launch)
+    return _frames(job.result())
+
+
+def sensor_schema_migration(
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment | None = None,
+    *,
+    topic: str = "sensor-readings-migrated",
+    schema: str | dict = SITED_READING_SCHEMA,
+    schema_id: int = 101,
+) -> DataFrame:
+    """Republish the sensor topic under one new Avro schema, so that its consumers need to know only that one.
+
+    Keys and deletion markers are kept, and unreadable frames go to 'set-aside'. `schema` is Avro schema
+    text, or the same as a JSON object. One that the input cannot fill is refused before anything is written.
+    """
+    catalog = Catalog(spark, data_dir, deployment)
+    text = schema if isinstance(schema, str) else json.dumps(schema)
+    migrated = migrate_avro_records(catalog.stream(_TOPIC), catalog.layouts(_TOPIC), text, schema_id)
+    job = start_frame_relay(migrated, F.lit(True), catalog.topic(topic), catalog.table("set-aside"), catalog.launch)
+    return _frames(job.result())
+
+
+def sensor_quarantine_replay(
+    spark: SparkSession, data_dir: str, deployment: Deployment | None = None, *, first_schema_ids: Sequence[int] = (1,)
+) -> DataFrame:
+    """Load the 'archive' knowing only some schemas, then retry the 'quarantine' alone with all of them.
+
+    Each record with a payload ends as 'loaded', 'recovered', 'unreadable', 'unstorable' or 'duplicate'.
+    Only the last three stay in the quarantine.
     """
     catalog = Catalog(spark, data_dir, deployment)
-    target = catalog.topic(topic)
-    publish_readings(catalog.read("sensor_telemetry"), target, catalog.table("rejects"), delivery)
-    return target.read().select("topic", "record_key", "arrived_at", F.hex("payload").alias("payload_hex"))
+    records, layouts = catalog.stream(_TOPIC), catalog.layouts(_TOPIC)
+    archive = catalog.load_target("archive", READING_RULES, copy_of="sensor_readings")
+    quarantine = catalog.folder("quarantine", quarantine_schema(READING_RULES))
+    first = {schema_id: layouts[schema_id] for schema_id in first_schema_ids}
+    return load_and_recover(records, archive, quarantine, first, layouts, catalog.launch)
 
 
 def sensor_topic_compaction(spark: SparkSession, data_dir: str, deployment: Deployment | None = None) -> DataFrame:
     """Write 'compacted', the sensor topic reduced to the current record of every key that is not deleted."""
     catalog = Catalog(spark, data_dir, deployment)
     compacted = catalog.folder("compacted")
-    compacted.replace(compact_records(catalog.read("sensor_records")))
+    compacted.replace(compact_records(catalog.read(_TOPIC)))
     return compacted.read().select("record_key", *RECORD_ID, "arrived_at", F.hex("payload").alias("payload_hex"))
 
 
@@ -55,8 +140,9 @@ def sensor_topic_to_table(spark: SparkSession, data_dir: str, deployment: Deploy
     'archive' is given a location, the table there must already exist with the right columns.
     """
     catalog = Catalog(spark, data_dir, deployment)
-    records, archive = catalog.stream("sensor_records"), catalog.load_target("archive", copy_of="sensor_readings")
-    return start_reading_load(records, archive, catalog.table("quarantine"), catalog.launch).result()
+    decoded = _decoded_stream(catalog)
+    archive = catalog.load_target("archive", READING_RULES, copy_of="sensor_readings")
+    return Inserter(archive, catalog.table("quarantine"), READING_RULES).start(decoded, catalog.launch).result()
 
 
 def sensor_archive_and_alerts(
@@ -73,8 +159,8 @@ def sensor_archive_and_alerts(
     """
     catalog = Catalog(spark, data_dir, deployment)
     job = start_sensor_flow(
-        records=catalog.stream("sensor_records"),
-        archive=catalog.table("archive", TRACED_READINGS),
+        decoded=_decoded_stream(catalog),
+        archive=catalog.load_target("archive", READING_RULES),
         alerts=catalog.topic(ALERT_TOPIC, "string"),
         quarantine=catalog.table("quarantine", quarantine_schema(READING_RULES)),
         launch=catalog.launch,

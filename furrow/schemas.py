@@ -55,16 +55,17 @@ READING_RULES = TableRules(READINGS, "sensor_id", "ts_ms", {"sensor_id": 50, "st
 
 # A layout lists the fields of a flat Avro record, in order, with their primitive types.
 AvroLayout = Mapping[str, str]
+AvroLayouts = Mapping[int, AvroLayout]
 
 _SALE_FIELDS = {"transaction_id": "string", "product_id": "string", "category": "string", "quantity": "int"}
 
-# The layouts in use on each topic, by schema id.
-READING_LAYOUTS: Mapping[int, AvroLayout] = {
+# The layouts on each topic by schema id, unless a deployment gives its own schemas.
+READING_LAYOUTS: AvroLayouts = {
     1: {"sensor_id": "string", "temperature": "float", "humidity": "float", "status": "string", "timestamp": "long"},
     2: {"sensor_id": "string", "temperature": "float", "humidity": "int", "status": "string", "timestamp": "long"},
 }
-TRANSACTION_LAYOUTS: Mapping[int, AvroLayout] = {3: {**_SALE_FIELDS, "price": "float"}}
-SALE_LAYOUTS: Mapping[int, AvroLayout] = {
+TRANSACTION_LAYOUTS: AvroLayouts = {3: {**_SALE_FIELDS, "price": "float"}}
+SALE_LAYOUTS: AvroLayouts = {
     4: {**_SALE_FIELDS, "price": "bytes", "timestamp": "long"},
     5: {**_SALE_FIELDS, "price": "double", "timestamp": "long"},
     6: {**_SALE_FIELDS, "price": "string", "timestamp": "long"},

@@ -16,37 +16,44 @@ from furrow.sources.files import Folder
 class Cursor:
     """`saved` is the greatest timestamp handled so far; `unfinished` ends a write that was not confirmed.
 
-    Each change is the name of a new empty file, which appears atomically and is never rewritten.
+    Both are kept in the name of one empty file, which is renamed atomically at each change.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
-        self._marks = 0
-        self.saved: datetime | None = None
-        self.unfinished: datetime | None = None
-        for name in self._folder.names():
-            self._apply(name)
+        self._mark = max(self._folder.names(), default=None)
+        _, saved, _, unfinished = (self._mark or "saved__begun_").split("_")
+        self.saved: datetime | None = from_micros(int(saved)) if saved else None
+        self.unfinished: datetime | None = from_micros(int(unfinished)) if unfinished else None
 
     def begin(self, upto: datetime) -> None:
         """Note the range about to be written, so that a restart repeats exactly that range."""
-        self._mark("begun", upto)
+        self._move(self.saved, upto)
 
     def save(self, upto: datetime) -> None:
         """Confirm that all rows up to and including `upto` are written."""
-        self._mark("saved", upto)
+        self._move(upto, None)
 
-    def _mark(self, kind: str, upto: datetime) -> None:
-        name = f"{self._marks:012}_{kind}_{micros(upto)}"
-        self._folder.touch(name)
-        self._apply(name)
+    def advance(self, newest: Callable[[], datetime | None], write: Callable[[datetime, str], None]) -> None:
+        """Repeat any unconfirmed write with its old end and label, then write up to `newest()` if there is one."""
 
-    def _apply(self, name: str) -> None:
-        number, kind, upto = name.split("_")
-        self._marks = int(number) + 1
-        if kind == "saved":
-            self.saved, self.unfinished = from_micros(int(upto)), None
-        else:
-            self.unfinished = from_micros(int(upto))
+        def write_upto(upto: datetime) -> None:
+            write(upto, f"upto-{micros(upto)}")
+            self.save(upto)
+
+        if self.unfinished is not None:
+            write_upto(self.unfinished)
+        if (upto := newest()) is not None:
+            self.begin(upto)
+            write_upto(upto)
+
+    def _move(self, saved: datetime | None, unfinished: datetime | None) -> None:
+        name = "saved_{}_begun_{}".format(*("" if time is None else micros(time) for time in (saved, unfinished)))
+        if self._mark is None:
+            self._folder.touch(name)
+        elif name != self._mark:
+            self._folder.rename(self._mark, name)
+        self._mark, self.saved, self.unfinished = name, saved, unfinished
 
 
 def poll(
@@ -58,14 +65,7 @@ def poll(
     the same rows and label, so a sink that knows its labels gets every row exactly once.
     """
 
-    def write_upto(upto: datetime) -> None:
-        new_rows = incremental_scan(rows, column, cursor.saved, None).where(F.col(column) <= instant(upto))
-        write(new_rows, f"upto-{micros(upto)}")
-        cursor.save(upto)
-
-    if cursor.unfinished is not None:
-        write_upto(cursor.unfinished)
-    _, newest = time_range(incremental_scan(rows, column, cursor.saved, before), column)
-    if newest is not None:
-        cursor.begin(newest)
-        write_upto(newest)
+    def write_upto(upto: datetime, label: str) -> None:
+        write(incremental_scan(rows, column, cursor.saved, None).where(F.col(column) <= instant(upto)), label)
+
+    cursor.advance(lambda: time_range(incremental_scan(rows, column, cursor.saved, before), column)[1], write_upto)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
@@ -70,6 +70,9 @@ class JdbcTable:
             ranges["lowerBound"] = str(min(start, datetime.fromisoformat(ranges["upperBound"])))
         return incremental_scan(self._scan(**ranges), column, after, None)
 
+    def read_days(self, days: Sequence[str]) -> DataFrame:
+        return self.read()
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Insert into the existing table. The database fills omitted columns and refuses duplicate keys.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,21 +12,29 @@ from pyspark.sql import functions as F
 from furrow.functions.conditions import all_of
 from furrow.operators.joins import without_key_in
 from furrow.operators.ranking import last_rows
-from furrow.sources.tables import ParquetTable
+from furrow.sources.tables import Commit, ParquetTable
+
+_MERGED = re.compile(r"merged-(?P<commits>\d+)-tier-(?P<tier>\d+)-\d+")
 
 
 def _as_present(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_deleted", F.lit(False))
 
 
+def _tier(commit: Commit) -> int:
+    merged = _MERGED.fullmatch(commit.label)
+    return int(merged["tier"]) if merged else 0
+
+
 class KeyedTable:
     """One current row per key, kept as a log of changes so that a write costs only what it changes.
 
-    Reading picks each key's newest change. Every `compact_every` writes, the current rows are stored
-    as a full copy, which keeps reads short.
+    Reading picks each key's newest change. To keep reads short, every `compact_every` writes are
+    merged into one, as many of those again into one, and so on. Only changed rows are ever written again,
+    and each of them only once per tier.
     """
 
-    def __init__(self, log: ParquetTable, keys: Sequence[str], schema: str, compact_every: int = 100) -> None:
+    def __init__(self, log: ParquetTable, keys: Sequence[str], schema: str, compact_every: int = 8) -> None:
         self._log = ParquetTable(log.spark, log.path, f"{schema}, is_deleted boolean")
         self._keys = list(keys)
         self._compact_every = compact_every
@@ -33,9 +43,18 @@ class KeyedTable:
         """Start the table with rows of distinct keys, unless it exists."""
         self._log.create(_as_present(rows))
 
+    def live_commits(self) -> list[Commit]:
+        """The commits that no merge stands for. A retention job may empty the folders of the others."""
+        live: list[Commit] = []
+        for commit in self._log.live_commits():
+            if merged := _MERGED.fullmatch(commit.label):
+                del live[-int(merged["commits"]) :]
+            live.append(commit)
+        return live
+
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the files."""
-        commits = self._log.live_commits()
+        commits = self.live_commits()
         oldest, later = commits[:1], commits[1:]
         rows = self._log.read_commits(oldest)
         if later:
@@ -62,5 +81,11 @@ class KeyedTable:
 
     def _write(self, changes: DataFrame, label: str) -> None:
         self._log.append(changes, label)
-        if len(self._log.live_commits()) > self._compact_every:
-            self._log.replace(_as_present(self.read()))
+        # The oldest commit, which may be a huge initial table, is never merged.
+        while later := self.live_commits()[1:]:
+            tier = _tier(later[-1])
+            peers = list(takewhile(lambda commit: _tier(commit) == tier, reversed(later)))
+            if len(peers) < max(self._compact_every, 2):
+                break
+            newest = last_rows(self._log.read_commits(peers), self._keys, ["committed_at"]).drop("committed_at")
+            self._log.append(newest, f"merged-{len(peers)}-tier-{tier + 1}-{later[-1].time}")

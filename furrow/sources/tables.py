@@ -20,9 +20,13 @@ from furrow.sources.files import Folder
 
 _COMMIT_COLUMN = "commit"
 _FULL_COPY = "full"
+_RETIRED = "_retired"
+
+# The partition column of the tables that are divided by `day_name`.
+DAY_COLUMN = "utc_day"
 
 # Spark's default, INT96, has no statistics, so a filter on time could skip no data.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Table(Protocol):
@@ -43,6 +47,9 @@ class Table(Protocol):
     def read_after(self, column: str, after: datetime | None) -> DataFrame:
         """The rows whose timestamp `column` is later than `after`; all rows if that is None."""
 
+    def read_days(self, days: Sequence[str]) -> DataFrame:
+        """The rows of the given `day_name`s, and any others that the table cannot cheaply leave out."""
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows. A retry of the same write passes the same `label`."""
 
@@ -65,12 +72,22 @@ class Commit(NamedTuple):
         return cls(int(micros), unquote(label)) if column == _COMMIT_COLUMN else None
 
 
+def _listed(folder: Folder) -> list[Commit]:
+    return sorted(filter(None, map(Commit.from_folder_name, folder.names())))
+
+
+def _live(commits: list[Commit]) -> list[Commit]:
+    full_copies = [index for index, commit in enumerate(commits) if commit.label == _FULL_COPY]
+    return commits[max(full_copies, default=0) :]
+
+
 class ParquetTable:
     """A folder with one subfolder per write. Plain Parquet files and folders can be read too.
 
     A write is staged under a hidden name and then renamed, so readers see all of it or none, and its
     label becomes part of the name, so a replay is recognised. As with a streaming checkpoint, there
-    is one writer at a time and renames must be atomic. Nothing is ever deleted.
+    is one writer at a time and renames must be atomic. Nothing is ever deleted: what is replaced moves
+    to a hidden subfolder. A writer lists the folder once and then remembers its own commits.
     """
 
     def __init__(
@@ -80,6 +97,8 @@ class ParquetTable:
         self.folder = Folder(spark, path)
         self._schema = schema
         self._partition_by = partition_by
+        self._written: dict[str, Commit] | None = None
+        self._retired_labels: set[str] = set()
 
     @property
     def path(self) -> str:
@@ -89,25 +108,30 @@ class ParquetTable:
         return bool(self.folder.names())
 
     def stored_schema(self) -> StructType:
-        return self._scan(self.live_commits(), schema=None).drop(_COMMIT_COLUMN).schema
+        return self._scan(self.live_commits(), schema=None).drop(_COMMIT_COLUMN, DAY_COLUMN).schema
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        return sorted(filter(None, map(Commit.from_folder_name, self.folder.names())))
+        return _listed(self.folder) if self._written is None else sorted(self._written.values())
 
     def live_commits(self) -> list[Commit]:
-        """The commits from the last full copy on. A retention job may remove the others."""
-        commits = self.commits()
-        full_copies = [index for index, commit in enumerate(commits) if commit.label == _FULL_COPY]
-        return commits[max(full_copies, default=0) :]
+        """The commits from the last full copy on. There are others only if a `replace` was cut short."""
+        return _live(self.commits())
 
     def read(self) -> DataFrame:
         """The rows as of this call; later writes do not show up in the DataFrame."""
-        return self._scan(self.live_commits(), self._schema).drop(_COMMIT_COLUMN)
+        return self._scan(_live(_listed(self.folder)), self._schema).drop(_COMMIT_COLUMN, DAY_COLUMN)
 
     def read_after(self, column: str, after: datetime | None) -> DataFrame:
         return incremental_scan(self.read(), column, after, None)
 
+    def read_days(self, days: Sequence[str]) -> DataFrame:
+        return self.read()
+
+    def read_last(self) -> DataFrame:
+        """The rows of the latest write."""
+        return self.read_commits(self.commits()[-1:]).drop("committed_at")
+
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of the given commits with `committed_at`, which rises with every write."""
         if not commits:
@@ -134,26 +158,46 @@ class ParquetTable:
         """Add rows, unless a write with this label has already finished."""
         if label == _FULL_COPY:
             raise ValueError(f"the label {label!r} is reserved")
-        if any(commit.label == label for commit in self.commits()):
+        if label in self._as_writer() or label in self._retired_labels:
             # A stateful stream saves its state only when its output has been consumed.
             rows.write.format("noop").mode("append").save()
         else:
             self._commit(rows, label)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these rows the table's whole content, in one step."""
+        """Make these rows the table's whole content, and then hide the old ones from all other readers."""
         self._commit(rows, _FULL_COPY)
+        self.retire_replaced()
+
+    def retire_replaced(self) -> None:
+        """Move the commits before the last full copy to a hidden subfolder, which a retention job may clear."""
+        commits = _listed(self.folder)
+        for commit in commits[: len(commits) - len(_live(commits))]:
+            self._retired().create()
+            self.folder.rename(commit.folder_name, f"{_RETIRED}/{commit.folder_name}")
+        self._written = None
+
+    def _retired(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/{_RETIRED}")
+
+    def _as_writer(self) -> dict[str, Commit]:
+        """The commits by label, listed only before the first write."""
+        if self._written is None:
+            commits = [Commit.from_folder_name(name) for name in self.folder.names()]
+            if None in commits:
+                raise ValueError(f"{self.path} holds other files; copy them into a new table with create()")
+            self._written = {commit.label: commit for commit in sorted(commits)}
+            self._retired_labels = {commit.label for commit in _listed(self._retired())}
+        return self._written
 
     def _commit(self, rows: DataFrame, label: str) -> None:
-        earlier = [Commit.from_folder_name(name) for name in self.folder.names()]
-        if None in earlier:
-            raise ValueError(f"{self.path} holds other files; copy them into a new table with create()")
-        staged = f"_staged-{uuid.uuid4().hex}"
-        with preferring(rows.sparkSession, _WRITE_SETTINGS):
+        written, staged = self._as_writer(), f"_staged-{uuid.uuid4().hex}"
+        with preferring(rows.sparkSession, WRITE_SETTINGS):
             rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{staged}")
         # Commits keep their order even if the clock is set back.
-        now = max([time.time_ns() // 1000, *(commit.time + 1 for commit in earlier)])
-        self.folder.rename(staged, Commit(now, label).folder_name)
+        commit = Commit(max([time.time_ns() // 1000, *(earlier.time + 1 for earlier in written.values())]), label)
+        self.folder.rename(staged, commit.folder_name)
+        written[label] = commit
         self._schema = self._schema or schema_of(rows)
 
     def _scan(self, commits: Sequence[Commit], schema: str | None) -> DataFrame:

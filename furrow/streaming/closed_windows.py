@@ -11,12 +11,12 @@ from furrow.functions.conditions import first_label
 from furrow.functions.times import instant, micros, period_start
 from furrow.operators.sales.records import strict_json_sales
 from furrow.operators.sales.revenue import line_revenue, merge_totals, revenue_per_window
-from furrow.operators.time_ranges import time_range
 from furrow.schemas import ARRIVAL_ORDER, MONEY
 from furrow.session import cached
 from furrow.sources.cursors import Cursor, poll
 from furrow.sources.tables import Table
 from furrow.streaming.runner import Job, Launch
+from furrow.streaming.staging import ShardClocks
 
 WINDOW_TOTALS = (
     f"window_start timestamp, window_end timestamp, category string, sale_count bigint, total_revenue {MONEY}"
@@ -27,7 +27,7 @@ BATCHES_PER_CLEANUP = 100
 
 
 class ClosedWindows:
-    """Appends a window's totals when the arrival clock is `grace` past its end, and never revises them.
+    """Appends a window's totals when the slowest shard is `grace` past its end, and never revises them.
 
     A sale counts if it arrives from its window's start until the grace is over; every other sale goes
     to `set_aside` with a reason. A watermark would instead drop sales silently, judge them by how the
@@ -43,12 +43,14 @@ class ClosedWindows:
         self._size = size
         self._grace = grace
         self._partial_totals = launch.state(spark, "partial-totals", WINDOW_TOTALS)
+        self._clocks = ShardClocks(spark, launch)
         self._published = Cursor(spark, f"{launch.checkpoint}/published-windows")
 
     def start(self, records: DataFrame) -> Job:
         """Follow a stream of JSON sales records. Those that are not complete, sound sales are skipped."""
         sales = line_revenue(strict_json_sales(records)).select(*ARRIVAL_ORDER, "category", "ts", "revenue")
-        return Job([self._launch.start("closed-windows", sales.dropna(), self._add_batch)], self._totals.read)
+        queries = self._launch.catch_up_and_start("closed-windows", sales.dropna(), self._add_batch, self._close_due)
+        return Job(queries, self._totals.read)
 
     def close_all(self) -> None:
         """Publish the windows that are still open. Call this at the end of the input, not at a mere stop."""
@@ -58,16 +60,18 @@ class ClosedWindows:
         with cached(batch.withColumn("reason", self._reason_to_set_aside())) as sales:
             self._set_aside.append(sales.where(F.isnotnull("reason")), label)
             self._partial_totals.append(revenue_per_window(sales.where(F.isnull("reason")), self._size), label)
-            _, clock = time_range(sales, "arrived_at")
-        if clock is not None:
-            self._publish_windows_ending_before(clock - self._grace + timedelta.resolution)
+            self._clocks.advance(sales, label)
+
+    def _close_due(self, _is_drained: bool) -> None:
+        if slowest := self._clocks.slowest():
+            self._publish_windows_ending_before(slowest.arrived_at - self._grace + timedelta.resolution)
         if len(self._partial_totals.live_commits()) > BATCHES_PER_CLEANUP:
             self._partial_totals.replace(self._partial_totals.read_after("window_end", self._published.saved))
 
     def _reason_to_set_aside(self) -> Column:
         since_start = F.unix_micros("arrived_at") - F.unix_micros(period_start("ts", self._size))
         reasons = {"too_early": since_start < 0, "too_late": since_start >= micros(self._size + self._grace)}
-        # This happens only if records are read in another order than they arrived in.
+        # This takes a record that turns up after all shards that were not idle had passed its arrival.
         if closed_upto := self._published.unfinished or self._published.saved:
             reasons["window_closed"] = F.col("ts") < instant(closed_upto)
         return first_label(reasons)

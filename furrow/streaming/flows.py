@@ -2,81 +2,63 @@
 
 from __future__ import annotations
 
-from time import sleep
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.readings import MAX_TEMPERATURE, MIN_HUMIDITY
-from furrow.functions.times import micros
 from furrow.operators.columns import empty_frame
-from furrow.operators.records import drop_null_records
-from furrow.operators.sales.records import json_revenue, sales_as_json_records
 from furrow.operators.sensors.alerts import sensor_alerts
-from furrow.operators.sensors.records import avro_readings, readings_as_json_records
-from furrow.schemas import READING_RULES, READINGS, RECORD_ID, SALES
+from furrow.operators.sensors.records import readings_as_json_records
+from furrow.schemas import READING_RULES, READINGS, RECORD_ID, SALES_RULES
 from furrow.session import cached
-from furrow.sources.cursors import Cursor, poll
-from furrow.sources.tables import ParquetTable, Table
+from furrow.sources.tables import Table
 from furrow.sources.topics import Topic, with_source_headers, with_source_position
-from furrow.streaming.loading import Inserter, check_records, start_sales_load
+from furrow.streaming.loading import Inserter, check_records
+from furrow.streaming.publishing import SalesPublisher, clock_cutoff
 from furrow.streaming.runner import Job, Launch
-from furrow.streaming.summaries import start_revenue_totals
+from furrow.streaming.staging import Staging
 
-TRACED_READINGS = f"{READINGS}, partition_id bigint, record_offset bigint"
 
+def start_sales_flow(
+    transactions: DataFrame,
+    publisher: SalesPublisher,
+    quarantine: Table,
+    summarise: Callable[[DataFrame], Job],
+    launch: Launch,
+    delay: timedelta | None,
+) -> Job:
+    """Load decoded transactions into the publisher's table, publish its rows, and `summarise` that topic.
 
-def _publish_new_commits(table: ParquetTable, topic: Topic, cursor: Cursor) -> None:
-    """Poll by commit time, not by the time of sale, so that a row which is stored late is still published."""
-
-    def publish(sales: DataFrame, label: str) -> None:
-        topic.append(sales_as_json_records(sales), label)
-
-    unpublished = [commit for commit in table.commits() if cursor.saved is None or commit.time > micros(cursor.saved)]
-    if unpublished:
-        poll(table.read_commits(unpublished), "committed_at", cursor, None, publish)
-
-
-def run_sales_flow(
-    transactions: DataFrame, table: ParquetTable, quarantine: Table, sales: Topic, summary: Topic, launch: Launch
-) -> DataFrame:
-    """Load transactions into the table, publish its rows as JSON, and total those; return the totals.
-
-    Each stage keeps its own progress. With `launch.every`, this runs until it is interrupted.
+    The table is polled after each portion of the load, up to `delay` before the clock, or to its end if that
+    is None. A sale that is inserted behind the cursor is published by the load itself, so none is missed.
+    Each stage keeps its own progress.
     """
-    table.create(empty_frame(table.spark, SALES))
-    sales.create()
-    cursor = Cursor(table.spark, f"{launch.checkpoint}/published-commits")
 
-    revenue = json_revenue(sales.read_stream(), price_mode="base64")
-    loading = start_sales_load(transactions, table, quarantine, launch)
-    if launch.every is None:
-        loading.wait()
-        _publish_new_commits(table, sales, cursor)
-        return start_revenue_totals(revenue, summary, launch).result()
+    def poll() -> None:
+        publisher.poll(None if delay is None else clock_cutoff(delay))
 
+    inserter = Inserter(publisher.table, quarantine, SALES_RULES, before_insert=publisher.publish_passed)
+    publisher.topic.create()
+    publisher.finish_poll()
+    loading = inserter.start(transactions, launch, poll)
     with loading.stopped_on_error():
-        flow = start_revenue_totals(revenue, summary, launch).together_with(loading)
-    try:
-        while all(query.isActive for query in flow.queries):
-            _publish_new_commits(table, sales, cursor)
-            sleep(launch.every.total_seconds())
-    finally:
-        flow.stop()
-    return flow.result()
-
-
-def _deliveries(archive: Table, alerts: Topic, quarantine: Table) -> DataFrame:
-    """For each readable record, whether it is `archived` and whether it was `alerted`."""
-    identity = [*RECORD_ID, *READING_RULES.primary_key]
-    stored = archive.read().select(*identity, F.lit(True).alias("archived"))
-    refused = quarantine.read().where(F.isnotnull("sensor_id")).select(*identity, F.lit(False).alias("archived"))
+        return summarise(publisher.topic.read_stream()).together_with(loading)
+
+
+def _deliveries(settled: DataFrame, alerts: Topic, quarantine: Table) -> DataFrame:
+    """For each readable record that the load has settled, whether it is `archived` and whether it was `alerted`."""
+    readable = settled.where(F.isnotnull("sensor_id")).select(*RECORD_ID, *READING_RULES.primary_key)
+    refused = quarantine.read().select(*RECORD_ID, F.lit(False).alias("archived"))
     raised = with_source_position(alerts.read()).select(*RECORD_ID, F.lit(True).alias("alerted"))
-    return stored.unionByName(refused).join(raised, list(RECORD_ID), "left").fillna({"alerted": False})
+    fates = readable.join(refused, list(RECORD_ID), "left").join(raised, list(RECORD_ID), "left")
+    return fates.fillna({"archived": True, "alerted": False})
 
 
 def start_sensor_flow(
-    records: DataFrame,
+    decoded: DataFrame,
     archive: Table,
     alerts: Topic,
     quarantine: Table,
@@ -84,19 +66,20 @@ def start_sensor_flow(
     max_temperature: float = MAX_TEMPERATURE,
     min_humidity: float = MIN_HUMIDITY,
 ) -> Job:
-    """Decode the sensor topic once, archive every storable reading and publish the anomalous ones.
+    """Archive every storable reading of the decoded sensor topic, and publish the anomalous ones.
 
     Alerts do not wait for the archive and do not depend on it. The job's output tells for each
     readable record whether it reached either.
     """
-    archive.create(empty_frame(records.sparkSession, TRACED_READINGS))
+    archive.create(empty_frame(decoded.sparkSession, READINGS))
     inserter = Inserter(archive, quarantine, READING_RULES)
+    staging = Staging(check_records(decoded, READING_RULES), launch, inserter.insert)
 
     def fan_out(batch: DataFrame, label: str) -> None:
         with cached(batch) as readings:
             alerting = sensor_alerts(readings, max_temperature, min_humidity)
             alerts.append(with_source_headers(readings_as_json_records(alerting)), label)
-            inserter.insert(check_records(readings, READING_RULES), label)
+            staging.add(check_records(readings, READING_RULES), label)
 
-    query = launch.start("sensor-flow", avro_readings(drop_null_records(records)), fan_out)
-    return Job([query], lambda: _deliveries(archive, alerts, quarantine))
+    queries = staging.start("sensor-flow", decoded, fan_out)
+    return Job(queries, lambda: _deliveries(staging.applied(), alerts, quarantine))

@@ -2,7 +2,8 @@
 
 A late reading can change what was already written: join two sessions, end a silence, confirm an
 alert. The outputs are therefore keyed tables that get revised, and their final content does not
-depend on how the input is batched or ordered.
+depend on how the input is batched or ordered. A batch reads only the stored rows that lie near it in
+time; the columns that tell so are part of the keys, which lets those filters reach the files.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.readings import is_valid_reading
-from furrow.functions.times import instant, is_plausible_ms, micros, millis
+from furrow.functions.times import from_micros, instant, is_plausible_ms, micros, millis
 from furrow.operators.joins import join_lookup, with_key_in
 from furrow.operators.sensors import incidents
 from furrow.operators.sensors.alerts import sensor_alerts
 from furrow.operators.sensors.throttling import throttle
-from furrow.operators.time_ranges import time_range
+from furrow.operators.time_ranges import Coverage, time_range
 from furrow.session import cached
 from furrow.sources.keyed_tables import KeyedTable
 from furrow.sources.tables import ParquetTable
@@ -29,7 +30,7 @@ SILENCES = "sensor_id string, last_seen timestamp, resumed_at timestamp"
 CONFIRMATIONS = "sensor_id string, ts_ms bigint, confirmed_ms bigint"
 NOTIFICATIONS = "sensor_id string, notified_at timestamp, alerts bigint"
 
-_ALERT_TIMES = "sensor_id string, arrived_at timestamp, events bigint"
+_ALERT_TIMES = "sensor_id string, arrived_at timestamp, events bigint, batch string"
 
 
 def start_alert_sessions(telemetry: DataFrame, output: ParquetTable, launch: Launch, gap: timedelta) -> Job:
@@ -37,11 +38,12 @@ def start_alert_sessions(telemetry: DataFrame, output: ParquetTable, launch: Lau
 
     `session_window` is not used: without a watermark it can only rewrite all sessions in every batch.
     """
-    sessions = KeyedTable(output, ["sensor_id", "start_ms"], SESSIONS)
+    sessions = KeyedTable(output, ["sensor_id", "start_ms", "end_ms"], SESSIONS)
 
     def extend(alerts: DataFrame, label: str) -> None:
         with cached(incidents.event_spans(alerts, "ts_ms", millis(gap))) as new:
-            before = with_key_in(sessions.read(), new, ["sensor_id"])
+            is_near = Coverage.of(new, "first").reaches("start_ms", "end_ms", millis(gap), 2 * millis(gap))
+            before = with_key_in(sessions.read().where(is_near), new, ["sensor_id"])
             merged = incidents.merge_spans(new.union(before), millis(gap))
             sessions.revise(before, merged.toDF(*before.columns), label)
 
@@ -52,13 +54,22 @@ def start_alert_sessions(telemetry: DataFrame, output: ParquetTable, launch: Lau
 def start_silence_notices(telemetry: DataFrame, output: ParquetTable, launch: Launch, silence: timedelta) -> Job:
     """Note whenever no valid reading of a sensor arrives for longer than `silence`, and when one does again."""
     gap = micros(silence)
-    activity = KeyedTable(launch.state(telemetry.sparkSession, "activity"), ["sensor_id", "first"], incidents.SPANS)
-    notices = KeyedTable(output, ["sensor_id", "last_seen"], SILENCES)
+    activity_log = launch.state(telemetry.sparkSession, "activity")
+    activity = KeyedTable(activity_log, ["sensor_id", "first", "next"], f"{incidents.SPANS}, next bigint")
+    notices = KeyedTable(output, ["sensor_id", "last_seen", "resumed_at"], SILENCES)
 
     def update(arrivals: DataFrame, label: str) -> None:
-        before, new = activity.read(), incidents.event_spans(arrivals, "time", gap)
-        activity.revise(before, incidents.merge_spans(new.unionByName(before), gap), label)
-        notices.revise(notices.read(), incidents.silences(activity.read(), gap), label)
+        with cached(incidents.event_spans(arrivals, "time", gap)) as new:
+            (earliest,) = new.agg(F.min("first")).first()
+            if earliest is None:
+                return
+            # That leaves each sensor's last span before the batch, and any after it.
+            is_open = F.isnull("next") | (F.col("next") >= earliest)
+            before = activity.read().where(is_open)
+            merged = incidents.merge_spans(new.unionByName(before.drop("next")), gap)
+            activity.revise(before, incidents.with_next_start(merged), label)
+        is_recent = F.isnull("resumed_at") | (F.col("resumed_at") >= instant(from_micros(earliest)))
+        notices.revise(notices.read().where(is_recent), incidents.silences(activity.read().where(is_open), gap), label)
 
     # An invalid reading counts for no sensor, but it still moves the clock.
     heard = telemetry.select(
@@ -72,13 +83,20 @@ def start_alert_confirmation(telemetry: DataFrame, output: ParquetTable, launch:
 
     A stream-stream join would pair every alert of a busy sensor with every critical status near it.
     """
-    confirmations = KeyedTable(output, ["sensor_id", "ts_ms"], CONFIRMATIONS)
+    confirmations, span = KeyedTable(output, ["sensor_id", "ts_ms"], CONFIRMATIONS), millis(within)
+    marks = incidents.confirmation_marks(telemetry)
+    evidence = KeyedTable(launch.state(telemetry.sparkSession, "marks"), marks.columns, incidents.MARKS)
 
-    def judge_again(changed: DataFrame, label: str) -> None:
-        confirmations.upsert(incidents.confirm_alerts(changed, millis(within)), label)
+    def judge_again(batch: DataFrame, label: str) -> None:
+        with cached(batch.distinct()) as new:
+            evidence.upsert(new, label)
+            touched, sensors = Coverage.of(new, "ts_ms"), new.select("sensor_id").distinct()
+            is_affected, is_near = (touched.reaches("ts_ms", before=span, after=after) for after in (0, span))
+            before = with_key_in(confirmations.read().where(is_affected), sensors, ["sensor_id"])
+            with cached(with_key_in(evidence.read().where(is_near), sensors, ["sensor_id"])) as near:
+                confirmations.revise(before, incidents.confirm_alerts(near, span).where(is_affected), label)
 
-    evidence = incidents.confirmation_evidence(telemetry, millis(within))
-    return Job([launch.start("alert-confirmation", evidence, judge_again, "update")], confirmations.read)
+    return Job([launch.start("alert-confirmation", marks, judge_again)], confirmations.read)
 
 
 def _unsettled_alerts(alert_log: DataFrame, settled: DataFrame, after: datetime, cooldown: timedelta) -> DataFrame:
@@ -99,12 +117,13 @@ def start_alert_cooldown(telemetry: DataFrame, output: ParquetTable, launch: Lau
     A batch cannot change the periods that ended before its first alert. Only the time after them is
     worked out again, from a log of alert times that is read from that point on.
     """
-    alert_log = launch.state(telemetry.sparkSession, "alert-times", _ALERT_TIMES)
+    log_keys = ["sensor_id", "arrived_at", "batch"]
+    alert_log = KeyedTable(launch.state(telemetry.sparkSession, "alert-times"), log_keys, _ALERT_TIMES)
     notifications = KeyedTable(output, ["sensor_id", "notified_at"], NOTIFICATIONS)
 
     def notify(batch: DataFrame, label: str) -> None:
         with cached(batch.groupBy("sensor_id", "arrived_at").agg(F.count("*").alias("events"))) as alerts:
-            alert_log.append(alerts, label)
+            alert_log.upsert(alerts.withColumn("batch", F.lit(label)), label)
             earliest, _ = time_range(alerts, "arrived_at")
         if earliest is None:
             return

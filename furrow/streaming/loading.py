@@ -2,33 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.avro_records import decode_avro_records, is_readable
+from furrow.operators.avro_records import is_readable
 from furrow.operators.columns import empty_frame
 from furrow.operators.constraints import conform_to_table, rejection_reason
 from furrow.operators.joins import join_lookup
 from furrow.operators.ranking import last_rows
-from furrow.operators.records import drop_null_records
-from furrow.operators.sales.records import avro_sales
-from furrow.operators.sensors.records import avro_readings
 from furrow.operators.versions import contested_keys, newer_versions
-from furrow.schemas import (
-    ARRIVAL_ORDER,
-    POSITION,
-    READING_RULES,
-    RECORD_COLUMNS,
-    RECORD_ID,
-    SALES,
-    SALES_RULES,
-    TRANSACTION_LAYOUTS,
-    TableRules,
-)
+from furrow.schemas import ARRIVAL_ORDER, POSITION, RECORD_COLUMNS, RECORD_ID, SALES, SALES_RULES, TableRules
 from furrow.session import cached, materialize
 from furrow.sources.keyed_tables import KeyedTable
 from furrow.sources.tables import ParquetTable, Table
 from furrow.streaming.runner import Job, Launch
+from furrow.streaming.staging import Staging
+
+DUPLICATE_KEY = "duplicate_key"
 
 
 def check_records(decoded: DataFrame, rules: TableRules) -> DataFrame:
@@ -59,10 +51,16 @@ class Inserter:
     """Adds checked records to an existing table. It never updates, deletes, creates or alters.
 
     The table must have exactly the columns of `rules`, and may have `partition_id` and `record_offset`
-    besides, to trace rows to their records.
+    besides, to trace rows to their records. `before_insert` is shown the rows about to go in, with a label.
     """
 
-    def __init__(self, target: Table, quarantine: Table, rules: TableRules) -> None:
+    def __init__(
+        self,
+        target: Table,
+        quarantine: Table,
+        rules: TableRules,
+        before_insert: Callable[[DataFrame, str], None] = lambda rows, label: None,
+    ) -> None:
         if not target.exists():
             raise LookupError("the target table does not exist")
         stored = target.stored_schema()
@@ -74,35 +72,25 @@ class Inserter:
         self._columns = stored.names
         self._quarantine = quarantine
         self._rules = rules
+        self._before_insert = before_insert
 
-    def start(self, decoded: DataFrame, launch: Launch) -> Job:
-        """Check and insert a stream of decoded records."""
-        return Job([launch.start("load", check_records(decoded, self._rules), self.insert)], self._target.read)
+    def start(self, decoded: DataFrame, launch: Launch, after_portion: Callable[[], None] = lambda: None) -> Job:
+        """Check and insert a stream of decoded records. The first of a key to arrive wins, whenever it is read."""
+        checked = check_records(decoded, self._rules)
+        queries = Staging(checked, launch, self.insert).start("load", checked, after_portion=after_portion)
+        return Job(queries, self._target.read)
 
-    def insert(self, batch: DataFrame, label: str) -> None:
-        """Insert the first checked record of each new primary key, and quarantine all others.
-
-        Batches are expected in arrival order, since a row that is stored is never replaced.
-        """
+    def insert(self, checked: DataFrame, label: str) -> None:
+        """Insert the first record of each new primary key in a staged portion, and quarantine all others."""
         is_duplicate = F.col("holder") != F.struct(*ARRIVAL_ORDER)
-        reason = F.coalesce("reason", F.when(is_duplicate, "duplicate_key"))
-        with cached(batch) as checked:
-            contested = materialize(contested_keys(_acceptable(checked), self._target.read(), self._rules))
-            judged = join_lookup(checked, contested, self._rules.primary_key, "left").withColumn("reason", reason)
-            # The target comes last: once it has the rows, a replay would take them for duplicates.
-            self._quarantine.append(_refused(judged, self._rules), label)
-            self._target.append(_acceptable(judged).select(*self._columns), label)
-
-
-def start_sales_load(records: DataFrame, target: Table, quarantine: Table, launch: Launch) -> Job:
-    """Load the Avro transaction topic into the sales table."""
-    decoded = decode_avro_records(drop_null_records(records), TRANSACTION_LAYOUTS)
-    return Inserter(target, quarantine, SALES_RULES).start(decoded, launch)
-
-
-def start_reading_load(records: DataFrame, target: Table, quarantine: Table, launch: Launch) -> Job:
-    """Load the Avro sensor topic into the archive of readings."""
-    return Inserter(target, quarantine, READING_RULES).start(avro_readings(drop_null_records(records)), launch)
+        reason = F.coalesce("reason", F.when(is_duplicate, DUPLICATE_KEY))
+        contested = materialize(contested_keys(_acceptable(checked), self._target.read_days, self._rules))
+        judged = join_lookup(checked, contested, self._rules.primary_key, "left").withColumn("reason", reason)
+        accepted = _acceptable(judged).select(*self._columns)
+        # The target comes last: once it has the rows, a replay would take them for duplicates.
+        self._quarantine.append(_refused(judged, self._rules), label)
+        self._before_insert(accepted, label)
+        self._target.append(accepted, label)
 
 
 def correctable_sales(log: ParquetTable, initial: DataFrame | None = None) -> KeyedTable:
@@ -113,8 +101,8 @@ def correctable_sales(log: ParquetTable, initial: DataFrame | None = None) -> Ke
     return table
 
 
-def start_sales_upsert(records: DataFrame, target: KeyedTable, quarantine: Table, launch: Launch) -> Job:
-    """Merge the Avro sales topic into `correctable_sales`. The last version to arrive wins, whenever it is read."""
+def start_sales_upsert(decoded: DataFrame, target: KeyedTable, quarantine: Table, launch: Launch) -> Job:
+    """Merge decoded Avro sales into `correctable_sales`. The last version to arrive wins, whenever it is read."""
 
     def merge(batch: DataFrame, label: str) -> None:
         with (
@@ -124,5 +112,5 @@ def start_sales_upsert(records: DataFrame, target: KeyedTable, quarantine: Table
             quarantine.append(_refused(checked, SALES_RULES), label)
             target.upsert(newer_versions(latest, target.read(), SALES_RULES).drop("replaced"), label)
 
-    query = launch.start("upsert", check_records(avro_sales(drop_null_records(records)), SALES_RULES), merge)
+    query = launch.start("upsert", check_records(decoded, SALES_RULES), merge)
     return Job([query], lambda: target.read().drop(*ARRIVAL_ORDER))

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.conditions import all_of
-from furrow.functions.times import SECOND, utc_date
+from furrow.functions.times import instant, utc_date
+from furrow.operators.avro_records import is_readable
 from furrow.operators.sales.records import rekey_by_transaction
 from furrow.operators.sensors.records import readings_as_avro_records
-from furrow.operators.time_ranges import time_range
-from furrow.schemas import READING_COLUMNS
+from furrow.operators.time_ranges import incremental_scan, time_range
+from furrow.schemas import READING_COLUMNS, RECORD_COLUMNS
+from furrow.session import cached
 from furrow.sources.cursors import Cursor, poll
 from furrow.sources.tables import ParquetTable, Table
-from furrow.sources.topics import Topic, header, make_headers, with_source_headers
+from furrow.sources.topics import Topic, header, make_headers, with_source_headers, with_source_position
 from furrow.streaming.runner import Job, Launch
 from furrow.streaming.sinks import append_sink
 
@@ -30,32 +33,56 @@ def take_snapshot(sales: DataFrame, snapshot: ParquetTable, cursor: Cursor) -> N
         cursor.save(newest)
 
 
-def clock_cutoffs(every: timedelta, delay: timedelta = SECOND) -> Iterator[datetime]:
-    """Cut-offs for polling without end. They trail the clock by `delay`, the time a writer may take to commit."""
+def _now() -> datetime:
+    return datetime.now(UTC)
+
+
+def clock_cutoff(delay: timedelta) -> datetime:
+    """The last whole second that trails the clock by `delay`, the time a writer may take to commit."""
+    return (_now() - delay).replace(microsecond=0)
+
+
+def clock_cutoffs(every: timedelta, delay: timedelta) -> Iterator[datetime]:
+    """Cut-offs for polling without end."""
     while True:
-        yield datetime.now(UTC).replace(microsecond=0) - delay
+        yield clock_cutoff(delay)
         time.sleep(every.total_seconds())
 
 
-def backlog_cutoffs(sales: DataFrame, polls: int) -> list[datetime]:
-    """Evenly spaced cut-offs, the last of which lies just after the newest stored sale."""
-    first, last = time_range(sales, "ts")
+def backlog_cutoffs(sales: DataFrame, polls: int, before: datetime | None) -> list[datetime]:
+    """Evenly spaced cut-offs, the last of which lies just after the newest sale that is earlier than `before`."""
+    first, last = time_range(incremental_scan(sales, "ts", None, before), "ts")
     if first is None:
         return []
     return [first + (last - first) * step // polls + timedelta.resolution for step in range(1, polls + 1)]
 
 
-def publish_sales(
-    table: Table, topic: Topic, cursor: Cursor, encode: Callable[[DataFrame], DataFrame], cutoffs: Iterable[datetime]
-) -> None:
-    """Poll the sales table once per cut-off and publish the new rows. Headers carry each row's primary key."""
-    headers = make_headers(transaction_id=F.col("transaction_id"), ts_micros=F.unix_micros("ts"))
+@dataclass(frozen=True)
+class SalesPublisher:
+    """Publishes the rows of a sales table by a saved cursor. Headers carry each row's primary key."""
+
+    table: Table
+    topic: Topic
+    cursor: Cursor
+    encode: Callable[[DataFrame], DataFrame]
+
+    def poll(self, cutoff: datetime | None) -> None:
+        """Publish the rows between the cursor and `cutoff`. None is no bound, for a table that takes no more."""
+        poll(self.table.read_after("ts", self.cursor.saved), "ts", self.cursor, cutoff, self._publish)
+
+    def finish_poll(self) -> None:
+        """Complete a poll that was cut short, and publish nothing beyond it."""
+        if self.cursor.unfinished is not None:
+            self.poll(self.cursor.unfinished)
 
-    def publish(sales: DataFrame, label: str) -> None:
-        topic.append(encode(sales).withColumn("headers", headers), label)
+    def publish_passed(self, sales: DataFrame, label: str) -> None:
+        """Of rows that are about to be inserted, publish those that the cursor has passed and no poll would see."""
+        if self.cursor.saved is not None:
+            self._publish(sales.where(F.col("ts") <= instant(self.cursor.saved)), f"passed-{label}")
 
-    for cutoff in cutoffs:
-        poll(table.read_after("ts", cursor.saved), "ts", cursor, cutoff, publish)
+    def _publish(self, sales: DataFrame, label: str) -> None:
+        headers = make_headers(transaction_id=F.col("transaction_id"), ts_micros=F.unix_micros("ts"))
+        self.topic.append(self.encode(sales).withColumn("headers", headers), label)
 
 
 def with_sale_key(records: DataFrame) -> DataFrame:
@@ -64,11 +91,31 @@ def with_sale_key(records: DataFrame) -> DataFrame:
     return records.withColumns({"transaction_id": header("transaction_id"), "ts": ts})
 
 
-def publish_readings(readings: DataFrame, topic: Topic, rejects: Table, label: str) -> None:
-    """Publish readings as Avro frames. The schema has no nulls, so readings with one go to `rejects`."""
+def start_reading_publisher(readings: DataFrame, topic: Topic, rejects: Table, launch: Launch, schema_id: int) -> Job:
+    """Publish a stream of readings as Avro frames. The schema has no nulls, so readings with one go to `rejects`."""
     is_complete = all_of(map(F.isnotnull, READING_COLUMNS))
-    rejects.append(readings.where(~is_complete), label)
-    topic.append(readings_as_avro_records(readings.where(is_complete)), label)
+
+    def publish(batch: DataFrame, label: str) -> None:
+        rejects.append(batch.where(~is_complete), label)
+        topic.append(readings_as_avro_records(batch.where(is_complete), schema_id), label)
+
+    return Job([launch.start("publish-readings", readings, publish)], topic.read)
+
+
+def start_frame_relay(decoded: DataFrame, is_wanted: Column, topic: Topic, set_aside: Table, launch: Launch) -> Job:
+    """Pass the wanted Avro records on, with their old position in headers, and set the unreadable frames aside.
+
+    `decoded` is a stream of records with their `outcome`. The job's output has the old positions.
+    """
+    is_broken = F.isnotnull("payload") & ~is_readable()
+
+    def relay(batch: DataFrame, label: str) -> None:
+        with cached(batch) as records:
+            set_aside.append(records.where(is_broken).withColumnRenamed("outcome", "reason"), label)
+            topic.append(with_source_headers(records.where(~is_broken)), label)
+
+    stream = decoded.where(is_broken | is_wanted).select(*RECORD_COLUMNS, "outcome")
+    return Job([launch.start("relay", stream, relay)], lambda: with_source_position(topic.read()))
 
 
 def start_rekey(records: DataFrame, topic: Topic, launch: Launch) -> Job:

@@ -7,7 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.times import HOUR, period_start
+from furrow.functions.conditions import is_true
+from furrow.functions.times import EPOCH, HOUR, instant, period_start
 from furrow.operators.columns import schema_of
 from furrow.operators.joins import with_key_in
 from furrow.operators.ranking import last_rows
@@ -15,12 +16,13 @@ from furrow.operators.sales import fields
 from furrow.operators.sales.records import strict_json_sales
 from furrow.operators.sales.reports import best_products
 from furrow.operators.sales.revenue import line_revenue, merge_totals, reduce_by_key, revenue_per_window
-from furrow.operators.time_ranges import within_range_of
+from furrow.operators.time_ranges import time_range, within_range_of
 from furrow.operators.versions import newer_versions
 from furrow.schemas import ARRIVAL_ORDER, MONEY, SALES_RULES
 from furrow.session import cached
 from furrow.sources.keyed_tables import KeyedTable
-from furrow.sources.tables import ParquetTable
+from furrow.sources.tables import ParquetTable, Table
+from furrow.streaming.closed_windows import WINDOW_TOTALS
 from furrow.streaming.runner import Job, Launch
 from furrow.streaming.sinks import upsert_sink
 
@@ -35,18 +37,41 @@ def start_category_totals(sales: DataFrame, output: ParquetTable, launch: Launch
 
 
 def start_revenue_windows(
-    sales: DataFrame,
-    output: ParquetTable,
-    launch: Launch,
-    size: timedelta,
-    slide: timedelta | None = None,
-    watermark: timedelta | None = None,
+    sales: DataFrame, output: ParquetTable, launch: Launch, size: timedelta, slide: timedelta | None = None
 ) -> Job:
-    """Keep each category's revenue per window. A `watermark` bounds the state, and drops later sales."""
-    totals = revenue_per_window(line_revenue(sales), size, slide, watermark)
+    """Keep each category's revenue per window. Every window stays open."""
+    totals = revenue_per_window(line_revenue(sales), size, slide)
     return upsert_sink(totals, ["window_start", "category"], output, launch, "revenue-windows")
 
 
+def start_watermarked_windows(
+    sales: DataFrame, output: ParquetTable, set_aside: Table, launch: Launch, size: timedelta, watermark: timedelta
+) -> Job:
+    """Keep each category's revenue per window, with only the open windows as state.
+
+    A window closes once an earlier batch had a sale `watermark` after its end. Sales for it then go to
+    `set_aside`, where Spark's own watermark would drop them without a trace.
+    """
+    totals = KeyedTable(output, ["window_start", "category"], WINDOW_TOTALS)
+    state = launch.state(sales.sparkSession, "open-windows", f"{WINDOW_TOTALS}, newest_sale timestamp")
+
+    def add_batch(batch: DataFrame, label: str) -> None:
+        before = state.read_last()
+        _, newest = time_range(before, "newest_sale")
+        closed_upto = F.lit(None).cast("timestamp") if newest is None else instant(newest - watermark - size)
+        is_late = is_true(period_start("ts", size) <= closed_upto)
+        set_aside.append(batch.where(is_late), label)
+        still_open = before.where(F.col("window_start") > closed_upto).drop("newest_sale")
+        added = revenue_per_window(line_revenue(batch.where(~is_late)), size)
+        newest = max(filter(None, (newest, time_range(batch, "ts")[1])), default=EPOCH)
+        with cached(merge_totals(still_open.unionByName(added), "window_start", "window_end", "category")) as after:
+            totals.revise(still_open, after, label)
+            # Written last, so that a replay judges the batch by the same watermark.
+            state.append(after.withColumn("newest_sale", instant(newest)), label)
+
+    return Job([launch.start("watermarked-windows", sales, add_batch)], totals.read)
+
+
 def start_top_products(sales: DataFrame, output: ParquetTable, launch: Launch, count: int) -> Job:
     """Keep each hour's list of the `count` best-selling products.
 

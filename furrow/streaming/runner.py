@@ -15,10 +15,12 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from furrow.functions.times import interval
+from furrow.functions.times import HOUR, interval
 from furrow.session import SHUFFLE_PARTITIONS, overriding, preferring, shuffle_tasks
 from furrow.sources.tables import ParquetTable
 
+MAX_SHARD_LAG = HOUR
+
 # Late records always count, so state never expires and must not have to fit into an executor's heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,6 +45,7 @@ class Launch:
 
     checkpoint: str
     every: timedelta | None = None
+    max_shard_lag: timedelta = MAX_SHARD_LAG
     has_few_keys: bool = False
 
     def for_few_keys(self) -> Launch:
@@ -83,6 +86,23 @@ class Launch:
         query_id.set_result(query.id)
         return query
 
+    def catch_up_and_start(
+        self, name: str, stream: DataFrame, stage: Callable[[DataFrame, str], None], settle: Callable[[bool], None]
+    ) -> list[StreamingQuery]:
+        """For outputs that cannot be taken back: `stage` every batch of the backlog before any is settled.
+
+        `settle` is told whether the input is drained. That it is when this returns. With `every`, a query
+        then goes on that settles after each batch.
+        """
+
+        def stage_and_settle(batch: DataFrame, label: str) -> None:
+            stage(batch, label)
+            settle(False)
+
+        Job([replace(self, every=None).start(name, stream, stage)], lambda: stream).wait()
+        settle(True)
+        return [] if self.every is None else [self.start(name, stream, stage_and_settle)]
+
     def _partitioning(self, spark: SparkSession) -> dict[str, str]:
         # The square root of the usual number still grows with the cluster.
         return {SHUFFLE_PARTITIONS: str(math.isqrt(shuffle_tasks(spark)))} if self.has_few_keys else {}

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from furrow.functions.binary import bits_from_bytes, double_from_bits, double_to_bytes
 from furrow.operators.columns import schema_of
 from furrow.operators.records import key_by_field
 from furrow.sources.keyed_tables import KeyedTable
 from furrow.sources.tables import ParquetTable, Table
-from furrow.sources.topics import Topic
+from furrow.sources.topics import Topic, header, make_headers
 from furrow.streaming.runner import Job, Launch
 
 
@@ -28,24 +29,42 @@ def upsert_sink(aggregate: DataFrame, keys: Sequence[str], output: ParquetTable,
     return Job([launch.start(name, aggregate, table.upsert, "update")], table.read)
 
 
-def changelog_sink(totals: DataFrame, keys: Sequence[str], value: str, topic: Topic, launch: Launch, name: str) -> Job:
-    """Publish each changed total of a streaming aggregate under its key, as an 8-byte big-endian double."""
+@dataclass(frozen=True)
+class Changelog:
+    """One series of totals on a topic, which other series may share: a header names each record's `series`.
 
-    def publish(changed: DataFrame, label: str) -> None:
-        topic.append(key_by_field(changed, keys).withColumn("payload", double_to_bytes(F.col(value))), label)
+    keys, values: the columns of a total, as schema text. A lone double is published as its 8 bytes,
+    big-endian; anything else as a JSON object.
+    """
 
-    key_schema = schema_of(totals.select(*keys))
-    return Job([launch.start(name, totals, publish, "update")], lambda: read_changelog(topic, key_schema, value))
+    topic: Topic
+    series: str
+    keys: str
+    values: str = "total_revenue double"
 
+    def publish(self, changed: DataFrame, label: str) -> None:
+        """Publish totals under their keys."""
+        values = [F.col(field.name).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(self.values)]
+        payload = double_to_bytes(values[0]) if self._is_one_double() else F.to_json(F.struct(*values))
+        records = key_by_field(changed, StructType.fromDDL(self.keys).names)
+        columns = {"payload": payload, "headers": make_headers(series=F.lit(self.series))}
+        self.topic.append(records.withColumns(columns), label)
 
-def read_changelog(topic: Topic, key_schema: str, value: str) -> DataFrame:
-    """The last value that `changelog_sink` published for each key."""
-    key_type = StructType.fromDDL(key_schema)
-    key = F.struct("record_key").cast(key_type) if len(key_type) == 1 else F.from_json("record_key", key_type)
-    return (
-        topic.read()
-        .groupBy("record_key")
-        .agg(F.max_by(bits_from_bytes(F.col("payload")), "record_offset").alias("_bits"))
-        .withColumn("_key", key)
-        .select("_key.*", double_from_bits(F.col("_bits")).alias(value))
-    )
+    def follow(self, totals: DataFrame, launch: Launch, name: str) -> Job:
+        """Publish each total of a streaming aggregate that changes."""
+        return Job([launch.start(name, totals, self.publish, "update")], self.read)
+
+    def read(self) -> DataFrame:
+        """The last total of the series that was published for each key."""
+        keys, values, payload = StructType.fromDDL(self.keys), StructType.fromDDL(self.values), F.col("payload")
+        key = F.struct("record_key").cast(keys) if len(keys) == 1 else F.from_json("record_key", keys)
+        if self._is_one_double():
+            payload, value = bits_from_bytes(payload), F.struct(double_from_bits(F.col("_last"))).cast(values)
+        else:
+            value = F.from_json(F.col("_last").cast("string"), values)
+        own = self.topic.read().where(header("series") == self.series)
+        last = own.groupBy("record_key").agg(F.max_by(payload, "record_offset").alias("_last"))
+        return last.select(key.alias("_key"), value.alias("_value")).select("_key.*", "_value.*")
+
+    def _is_one_double(self) -> bool:
+        return [field.dataType for field in StructType.fromDDL(self.values)] == [DoubleType()]

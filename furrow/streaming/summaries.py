@@ -1,6 +1,6 @@
 """The revenue summaries that consumers follow on the summary topic.
 
-Totals are exact decimals in Spark's state and become doubles only when they are published. Every
+Totals are kept as exact decimals and become doubles only when they are published. Every
 record counts, however late or repeated. The hot categories are summed on the map side, so only one
 row per category and task is shuffled.
 """
@@ -10,35 +10,67 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from furrow.operators.json_records import corrupt_records
+from furrow.operators.columns import schema_of
+from furrow.operators.json_records import is_corrupt
 from furrow.operators.sales.records import PriceMode, json_revenue
 from furrow.operators.sales.revenue import revenue_by_category, revenue_per_window
+from furrow.schemas import MONEY
+from furrow.session import cached
 from furrow.sources.tables import Table
 from furrow.sources.topics import Topic
 from furrow.streaming.runner import Job, Launch
-from furrow.streaming.sinks import append_sink, changelog_sink
+from furrow.streaming.sinks import Changelog
 
 SUMMARY_TOPIC = "sales-summary"
 
+_CATEGORY = "category string"
 
-def start_revenue_totals(sales: DataFrame, summary: Topic, launch: Launch) -> Job:
+
+def start_revenue_totals(sales: DataFrame, summary: Topic, series: str, launch: Launch) -> Job:
     """Keep the all-time sum of `revenue` per category, and publish each total that changes."""
-    totals = revenue_by_category(sales)
-    return changelog_sink(totals, ["category"], "total_revenue", summary, launch.for_few_keys(), "totals")
+    return Changelog(summary, series, _CATEGORY).follow(revenue_by_category(sales), launch.for_few_keys(), "totals")
 
 
-def start_window_totals(sales: DataFrame, summary: Topic, launch: Launch, size: timedelta) -> Job:
+def start_window_totals(sales: DataFrame, summary: Topic, series: str, launch: Launch, size: timedelta) -> Job:
     """Keep the sum of `revenue` per category and window of `ts`, and publish each total that changes."""
-    totals = revenue_per_window(sales, size).drop("sale_count")
-    keys = ["window_start", "window_end", "category"]
-    return changelog_sink(totals, keys, "total_revenue", summary, launch, "window-totals")
+    changelog = Changelog(summary, series, f"window_start timestamp, window_end timestamp, {_CATEGORY}")
+    return changelog.follow(revenue_per_window(sales, size).drop("sale_count"), launch, "window-totals")
+
+
+def start_exact_window_totals(sales: DataFrame, summary: Topic, series: str, launch: Launch, size: timedelta) -> Job:
+    """As `start_window_totals`, but publish the number of sales and their exact revenue as JSON."""
+    values = f"sale_count bigint, total_revenue {MONEY}"
+    changelog = Changelog(summary, series, f"window_start timestamp, {_CATEGORY}", values)
+    return changelog.follow(revenue_per_window(sales, size), launch, "window-totals")
+
+
+def sums_and_rejects(records: DataFrame, price_mode: PriceMode) -> DataFrame:
+    """Parse JSON sales once, into a sum per category and a row of its own for each corrupt record, the `reject`."""
+    reject = F.when(is_corrupt(), F.struct(*records.columns, F.col("payload_kind").alias("reason")))
+    sales = json_revenue(records, price_mode)
+    return sales.groupBy("category", reject.alias("reject")).agg(F.sum("revenue").alias("total_revenue"))
 
 
 def start_json_summary(
     records: DataFrame, summary: Topic, rejects: Table, launch: Launch, price_mode: PriceMode = "exact"
 ) -> Job:
-    """Total the JSON sales topic by category. Null and malformed payloads also go to `rejects` as they are."""
-    totals = start_revenue_totals(json_revenue(records, price_mode), summary, launch)
-    with totals.stopped_on_error():
-        return totals.together_with(append_sink(corrupt_records(records), rejects, launch, "rejects"))
+    """Total the JSON sales topic by category. Null and malformed payloads also go to `rejects` as they are.
+
+    A streaming aggregate has only one output, so the few totals are kept in a table of the job's own.
+    """
+    changelog = Changelog(summary, f"json-{price_mode}", _CATEGORY)
+    schema = schema_of(sums_and_rejects(records, price_mode).drop("reject"))
+    totals = launch.state(records.sparkSession, "totals", f"{schema}, is_changed boolean")
+
+    def add_batch(batch: DataFrame, label: str) -> None:
+        with cached(sums_and_rejects(batch, price_mode)) as sums:
+            rejects.append(sums.where(F.isnotnull("reject")).select("reject.*"), label)
+            before = totals.read_last().withColumn("is_changed", F.lit(False))
+            parts = before.unionByName(sums.drop("reject").withColumn("is_changed", F.lit(True)))
+            merged = F.sum("total_revenue").alias("total_revenue"), F.bool_or("is_changed").alias("is_changed")
+            totals.append(parts.groupBy("category").agg(*merged), label)
+        changelog.publish(totals.read_last().where("is_changed"), label)
+
+    return Job([launch.for_few_keys().start("totals", records, add_batch)], changelog.read)

@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 from furrow.operators import joins, slicing
 from furrow.operators.sensors import throttling
 from furrow.session import build_session
+from furrow.streaming import publishing
 from tests.support.awkward import write_awkward_tables
-from tests.support.tables import write_tables
+from tests.support.tables import at, write_tables
 
 settings.register_profile(
     "spark", max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -79,9 +80,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(autouse=True)
+def fixed_clock(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Polls stop at the clock, so it stands a while after the sample data whatever the machine's date is."""
+    monkeypatch.setattr(publishing, "_now", lambda: at(days=100))
+
+
 @pytest.fixture(scope="session")
 def typical(data_root: Path) -> str:
     """Tables of realistic content and a few thousand rows each."""

@@ -406,6 +406,13 @@ def sales_table_to_avro_topic(data_dir):
         yield sale.transaction_id, sale.ts, "sales-transactions", payload.hex().upper()
 
 
+def sales_existing_table_flow(data_dir):
+    amounts = defaultdict(list)
+    for _, _, category, units, price, ts in transactions_topic_to_table(data_dir):
+        amounts[ts.replace(second=0, microsecond=0), category].append(price * units)
+    return [(*window, len(revenues), sum(revenues)) for window, revenues in amounts.items()]
+
+
 def sensor_avro_decode(data_dir):
     for record in rows_of(data_dir, "sensor_records"):
         outcome, schema_id, values = formats.unframe(record.payload, (1, 2))
@@ -479,6 +486,33 @@ def topic_decoding_health(data_dir):
     return [(*group, count) for group, count in counts.items()]
 
 
+def sensor_alerts_topic_to_topic(data_dir):
+    for record, _, (_, temperature, humidity, *_) in _readable_frames(data_dir, "sensor_records", (1, 2)):
+        if temperature > 35 or humidity < 20:
+            yield *record[:2], record.record_key, record.payload.hex().upper()
+
+
+def sensor_schema_migration(data_dir):
+    for record in rows_of(data_dir, "sensor_records"):
+        outcome, _, values = formats.unframe(record.payload, (1, 2))
+        if outcome in ("ok", "null_payload"):
+            payload = values and formats.frame(101, values[-1], *values[:-1], "unknown").hex().upper()
+            yield *record[:2], record.record_key, payload
+
+
+def sensor_quarantine_replay(data_dir):
+    stored = set(_by_primary_key(rows_of(data_dir, "sensor_readings")))
+    records = [record for record in rows_of(data_dir, "sensor_records") if record.payload is not None]
+    fates = {record[:2]: ("unreadable", None, None) for record in records}
+    for schema_id, success in ((1, "loaded"), (2, "recovered")):
+        for record, _, values in _readable_frames(data_dir, "sensor_records", (schema_id,)):
+            key = values[0], values[-1]
+            outcome = "unstorable" if not _storable_reading(*values) else "duplicate" if key in stored else success
+            stored |= {key} if outcome == success else set()
+            fates[record[:2]] = outcome, *key
+    return [(*position, *fate) for position, fate in fates.items()]
+
+
 def valid_readings(data_dir, name="sensor_readings"):
     """The usable readings of a table, by sensor and time."""
     complete = (row for row in rows_of(data_dir, name) if None not in row[:3] and plausible_time(row.ts_ms))

@@ -14,7 +14,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Field types by schema id: s string, b bytes, i int, l long, f float, d double.
-AVRO_TYPES = {1: "sffsl", 2: "sfisl", 3: "sssif", 4: "sssibl", 5: "sssidl", 6: "sssisl"}
+AVRO_TYPES = {1: "sffsl", 2: "sfisl", 3: "sssif", 4: "sssibl", 5: "sssidl", 6: "sssisl", 101: "lsddss"}
 
 MISSING = object()
 MALFORMED = object()

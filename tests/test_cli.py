@@ -39,10 +39,11 @@ def test_every_default_can_be_typed_as_it_is_shown():
 
 
 def test_a_text_setting_stays_text_even_if_it_looks_like_a_time(spark, awkward, tmp_path):
-    arguments = ["--data", awkward, "--work", f"{tmp_path}/work", "--set", "delivery=2026-06-01T10:00"]
+    arguments = ["--data", awkward, "--work", f"{tmp_path}/work", "--set", "topic=2026-06-01"]
     for attempt in ("first", "again"):
         cli.main(["run", "sensor_avro_publish", *arguments, "--output", f"{tmp_path}/{attempt}"])
     assert spark.read.parquet(f"{tmp_path}/again").count() == spark.read.parquet(f"{tmp_path}/first").count() > 0
+    assert (tmp_path / "work" / "2026-06-01").is_dir()
 
 
 def test_list_describes_every_plan(capsys):

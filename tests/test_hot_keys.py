@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators import joins
 from furrow.operators.nearest import nearest_neighbours
+from furrow.operators.sensors.incidents import MARKS, confirm_alerts
 from furrow.operators.sensors.throttling import throttle
 from furrow.operators.sequences import Sequences, lower_median
 from tests.support.compare import assert_same_rows, frame_of, tuples
@@ -140,6 +141,15 @@ def test_small_and_large_sensors_are_throttled_alike(spark, cooldown):
     assert_same_rows(throttle(rows, cooldown), expected)
 
 
+@pytest.mark.usefixtures("fixed_partitions")
+def test_a_sensor_that_alerts_every_millisecond_is_confirmed_across_tasks(spark):
+    marks = [("busy", time, True) for time in range(6000)] + [("busy", time, False) for time in (2500, 5000)]
+    confirmed = confirm_alerts(frame_of(spark, MARKS, marks), within_ms=2000)
+    expected = [("busy", t, next((c for c in (2500, 5000) if 0 <= c - t <= 2000), None)) for t in range(6000)]
+    assert_same_rows(confirmed, expected)
+    assert largest_task_share(confirmed) < 0.5
+
+
 def test_nearest_neighbours_are_exact_with_copies_outliers_and_tiny_cells(spark):
     noise = np.random.default_rng(0)
     vectors = np.vstack([noise.normal(size=(200, 3)), np.zeros((100, 3)), [[1e6, 0, 0], [0, -1e6, 1]]])

@@ -106,3 +106,10 @@ def test_polling_a_database_publishes_its_rows(spark, url, empty, tmp_path):
     deployment = Deployment(locations={"sales_transactions": f"{url}#sales"})
     expected = brute_force.sales_table_to_json_topic(write_tables(tmp_path, sales_transactions=STORED))
     assert_same_rows(PLANS["sales_table_to_json_topic"](spark, empty, deployment), expected)
+
+
+def test_the_sales_flow_runs_on_a_database_table(spark, url, tmp_path):
+    records = as_records([frame(3, name, "prod_2", "seeds", 1, 10.125) for name in ("tx0", "new")])
+    data_dir = write_tables(tmp_path, sales_transactions=STORED, transaction_records=records)
+    totals = PLANS["sales_existing_table_flow"](spark, data_dir, Deployment(locations={"sales": url}))
+    assert_same_rows(totals, brute_force.sales_existing_table_flow(data_dir))

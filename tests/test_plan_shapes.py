@@ -9,6 +9,7 @@ import pytest
 
 from furrow.catalog import read_input
 from furrow.operators.sales.records import avro_revenue, strict_json_sales
+from furrow.streaming.summaries import sums_and_rejects
 from tests.support.compare import physical_plan
 from tests.support.expected import PLANS
 
@@ -24,6 +25,11 @@ def test_the_summary_parses_once_in_the_jvm_and_shuffles_only_partial_sums(spark
     assert "ReadSchema: struct<payload:string>" in plan and "partial_sum" in plan and "Python" not in plan
 
 
+def test_the_streaming_summary_gets_totals_and_rejects_from_one_parse(spark, typical):
+    plan = physical_plan(sums_and_rejects(read_input(spark, typical, "sales_json_records"), "exact"))
+    assert (steps(plan, "Scan"), steps(plan, "Exchange"), plan.count("parseJson")) == (1, 1, 1)
+
+
 def test_filters_on_decoded_fields_do_not_repeat_the_decoding(spark, typical):
     json_plan = physical_plan(strict_json_sales(read_input(spark, typical, "sales_json_records")).dropna())
     avro_plan = physical_plan(avro_revenue(read_input(spark, typical, "sales_avro_records")).where("quantity > 1"))

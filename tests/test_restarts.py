@@ -28,6 +28,9 @@ ANY_ORDER = {
     "sales_summary_csv_stream": "sales_csv_records",
     "stream_revenue_sliding": "sales_transactions",
     "stream_top_products_hourly": "sales_transactions",
+    "sensor_alerts_topic_to_topic": "sensor_records",
+    "sensor_schema_migration": "sensor_records",
+    "sensor_avro_publish": "sensor_telemetry",
     "sensor_alert_stream": "sensor_telemetry",
     "stream_sensor_dedup": "sensor_telemetry",
     "stream_sensor_latest_state": "sensor_telemetry",
@@ -38,11 +41,12 @@ ANY_ORDER = {
     "stream_silent_sensors": "sensor_telemetry",
 }
 
-# These never take back what they wrote, so they need their input in the order of its arrival.
+# These never take back what they wrote, so a run must not get records older than those of an earlier run.
 ARRIVAL_ORDER = {
     "stream_revenue_closed_windows": "sales_json_records",
     "transactions_topic_to_table": "transaction_records",
     "sales_end_to_end": "transaction_records",
+    "sales_existing_table_flow": "transaction_records",
     "sensor_topic_to_table": "sensor_records",
     "sensor_archive_and_alerts": "sensor_records",
 }
@@ -84,7 +88,7 @@ class PowerCuts:
     def run_until_through(self, work_dir: str, run: Callable[[], object]) -> None:
         """Start the job again and again until it has no write left to die after."""
         self._unlucky_folders.add(work_dir)
-        for crashes in range(12):
+        for crashes in range(20):
             try:
                 run()
             except (OSError, StreamingQueryException) as error:
@@ -97,11 +101,16 @@ class PowerCuts:
 
 
 @pytest.fixture
-def check_interrupted_run(spark, awkward, tmp_path, monkeypatch) -> Callable:
-    """Feeds a plan its input in three parts, with crashes during the second, and checks the final result."""
+def cuts(monkeypatch) -> PowerCuts:
     cuts = PowerCuts()
     monkeypatch.setattr(Folder, "rename", cuts.after(Folder.rename))
     monkeypatch.setattr(Folder, "touch", cuts.after(Folder.touch))
+    return cuts
+
+
+@pytest.fixture
+def check_interrupted_run(spark, awkward, tmp_path, cuts) -> Callable:
+    """Feeds a plan its input in three parts, with crashes during the second, and checks the final result."""
 
     def check(name: str, source: str, parts: list[list]) -> None:
         data = copy_without(awkward, source, tmp_path / name / "data")
@@ -137,6 +146,24 @@ def test_ordered_batches_and_crashes_change_nothing(check_interrupted_run, awkwa
     check_interrupted_run(name, FOLLOWED_INPUT[name], thirds(rows))
 
 
+SHARD_BY_SHARD = ARRIVAL_ORDER | {"sensor_quarantine_replay": "sensor_records"}
+
+
+@pytest.mark.side_by_side("case")
+@pytest.mark.parametrize("case", [f"{name} {order}" for order in ("falling", "rising") for name in SHARD_BY_SHARD])
+def test_reading_one_shard_after_another_changes_nothing(spark, awkward, tmp_path, cuts, case):
+    name, order = case.split()
+    source, work_dir = SHARD_BY_SHARD[name], str(tmp_path / name / order / "work")
+    data, rows = copy_without(awkward, source, tmp_path / name / order / "data"), rows_of(awkward, source)
+    for shard in sorted({row.partition_id for row in rows}, reverse=order == "falling"):
+        add_file(data, source, [row for row in rows if row.partition_id == shard])
+    deployment = Deployment(work_dir, stream_options={"maxFilesPerTrigger": "1"})
+    run = partial(PLANS[name], spark, str(data), deployment, **LAST_RUN_SETTINGS.get(name, {}))
+    if order == "falling":
+        cuts.run_until_through(work_dir, run)
+    assert_same_rows(run(), expected_rows(name, awkward))
+
+
 @pytest.fixture
 def lost_caches(spark, monkeypatch) -> None:
     """Every use of a cached DataFrame computes it again, after whatever was written in between."""

@@ -13,13 +13,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from furrow.catalog import Catalog, Deployment
-from furrow.schemas import RAW_READINGS, SALES
+from furrow.schemas import RAW_READINGS, READING_RULES, SALES
 from furrow.sources.tables import ParquetTable
-from furrow.streaming import closed_windows, flows
-from furrow.streaming.loading import start_reading_load
+from furrow.streaming import closed_windows, publishing
+from furrow.streaming.loading import Inserter
 from furrow.streaming.revenue_views import start_category_totals
 from furrow.streaming.runner import Job, Launch
-from furrow.streaming.sinks import read_changelog
 from tests.support import formats
 from tests.support.compare import assert_same_rows, frame_of, tuples
 from tests.support.expected import PLANS, expected_rows
@@ -95,12 +94,12 @@ def test_every_transaction_is_stored_quarantined_or_a_deletion_marker(site, awkw
 
 def test_a_load_needs_an_existing_target_of_the_right_shape(spark, awkward, tmp_path):
     catalog = Catalog(spark, awkward, Deployment(str(tmp_path)))
-    arguments = (catalog.stream("sensor_records"), catalog.table("target"), catalog.table("quarantine"), catalog.launch)
+    arguments = (catalog.table("target"), catalog.table("quarantine"), READING_RULES)
     with pytest.raises(LookupError, match="does not exist"):
-        start_reading_load(*arguments)
+        Inserter(*arguments)
     catalog.table("target").create(frame_of(spark, RAW_READINGS, []))
     with pytest.raises(ValueError, match="has the columns"):
-        start_reading_load(*arguments)
+        Inserter(*arguments)
 
 
 def test_a_target_at_a_given_location_is_not_created(site, awkward, tmp_path):
@@ -129,10 +128,38 @@ def test_readings_with_a_null_are_rejected_instead_of_published(site, awkward):
     assert_same_rows(site.output("rejects", "*"), [row for row in rows_of(awkward, "sensor_telemetry") if None in row])
 
 
-@pytest.mark.parametrize("name", ["sales_table_snapshot", "sensor_hourly_rollup", "sensor_topic_compaction"])
-def test_a_second_run_replaces_the_first(site, typical, awkward, name):
+REPLACED = {
+    "sales_table_snapshot": "snapshot",
+    "sensor_hourly_rollup": "hourly-readings",
+    "sensor_topic_compaction": "compacted",
+}
+
+
+@pytest.mark.parametrize("name", REPLACED)
+def test_a_second_run_replaces_the_first_for_every_reader(spark, site, typical, awkward, name):
     site.run(name, typical)
     assert_same_rows(site.run(name, awkward), expected_rows(name, awkward))
+    assert spark.read.parquet(str(site.work / REPLACED[name])).count() == len(expected_rows(name, awkward))
+
+
+def test_summaries_that_share_a_topic_each_return_their_own_totals(spark, awkward, tmp_path):
+    names = ["sales_summary_stream", "sales_summary_minute_stream", "sales_summary_csv_stream", "sales_summary_stream"]
+    for name in names:
+        deployment = Deployment(f"{tmp_path}/{name}", {"sales-summary": f"{tmp_path}/shared"})
+        assert_same_rows(PLANS[name](spark, awkward, deployment), expected_rows(name, awkward))
+
+
+def test_a_resumable_poll_stops_at_the_clock_and_a_single_run_takes_all(spark, site, monkeypatch):
+    def published() -> list[str]:
+        records = site.run("sales_table_to_json_topic", key_field="transaction_id", delay=timedelta(seconds=5))
+        return sorted(row.record_key for row in records.collect())
+
+    add_file(site.inputs, "sales_transactions", [sale(1), sale(2, days=100, seconds=-3), sale(9, days=20_000)])
+    assert published() == ["tx1"]
+    add_file(site.inputs, "sales_transactions", [sale(3, days=100, seconds=-3), sale(4, days=101)])
+    monkeypatch.setattr(publishing, "_now", lambda: at(days=102))
+    assert published() == ["tx1", "tx2", "tx3", "tx4"]
+    assert PLANS["sales_table_to_json_topic"](spark, str(site.inputs)).count() == 5
 
 
 def test_polling_goes_on_where_the_snapshot_ended(site):
@@ -173,11 +200,12 @@ def test_windows_close_by_the_arrival_clock_and_nothing_vanishes(
     assert len(site.output("checkpoints/tables/partial-totals", "window_end")) == partial_totals_left
 
 
-def test_a_watermark_forgets_old_windows(site):
+def test_a_watermark_forgets_old_windows_and_sets_their_sales_aside(site):
     for batch in ([sale(1, seconds=5), sale(8, minutes=10)], [sale(32, seconds=30), sale(16, minutes=9)]):
         add_file(site.inputs, "sales_transactions", batch)
         totals = site.run("stream_revenue_watermarked")
     assert sorted(tuples(totals.select("total_revenue"))) == [(1,), (8,), (16,)]
+    assert site.output("set-aside", "*") == [sale(32, seconds=30)]
 
 
 def test_a_running_job_picks_up_new_files(spark, site):
@@ -214,31 +242,58 @@ def test_one_failing_query_stops_the_whole_job(spark, awkward, tmp_path):
 
 def test_a_query_that_cannot_start_leaves_no_other_running(spark, site, awkward):
     (site.work / "checkpoints").mkdir(parents=True)
-    (site.work / "checkpoints" / "rejects").touch()
-    with pytest.raises(Exception, match="rejects"):
-        site.run("sales_summary_stream", awkward, {"every": OFTEN})
+    (site.work / "checkpoints" / "totals").touch()
+    with pytest.raises(Exception, match="totals"):
+        site.run("sales_end_to_end", awkward, {"every": OFTEN})
     assert not spark.streams.active
 
 
+def run_feeding(site, monkeypatch, name: str, source: str, backlog: list, *deliveries: list):
+    """Keep a plan running while records arrive after its backlog, each delivery in a batch of its own."""
+    wait = Job.wait
+
+    def feed(job: Job) -> None:
+        if all("AvailableNow" in str(query._jsq.streamingQuery().trigger()) for query in job.queries):
+            wait(job)
+            return
+        try:
+            for records in deliveries:
+                add_file(site.inputs, source, records)
+                for query in reversed(job.queries):
+                    catch_up(query)
+        finally:
+            job.stop()
+
+    add_file(site.inputs, source, backlog)
+    monkeypatch.setattr(Job, "wait", feed)
+    return site.run(name, deployment={"every": OFTEN})
+
+
+def transaction(shard: int, offset: int, name: str, price: float, **arrival: float) -> tuple:
+    return (shard, offset, at(**arrival), None, formats.frame(3, name, "prod_1", "soil", 1, price))
+
+
 def test_the_running_sales_flow_delivers_a_sale_stored_behind_newer_ones(spark, site, monkeypatch):
-    newer, older = (
-        (0, offset, at(hours=-offset), None, formats.frame(3, "tx1", "prod_1", "soil", 1, price))
-        for offset, price in enumerate((10.0, -26588.24))
-    )
-    summary = Catalog(spark, str(site.inputs), Deployment(str(site.work))).topic("sales-summary")
-    deliveries = iter([[newer], [older], []])
-
-    def between_polls(_seconds: float) -> None:
-        records = next(deliveries)
-        add_file(site.inputs, "transaction_records", records)
-        for query in spark.streams.active:
-            catch_up(query)
-        if not records:
-            raise KeyboardInterrupt
-
-    add_file(site.inputs, "transaction_records", [])
-    monkeypatch.setattr(flows, "sleep", between_polls)
-    with pytest.raises(KeyboardInterrupt):
-        site.run("sales_end_to_end", deployment={"every": OFTEN})
+    newer, older = transaction(0, 0, "tx1", 10.0), transaction(0, 1, "tx1", -26588.24, hours=-1)
+    totals = run_feeding(site, monkeypatch, "sales_end_to_end", "transaction_records", [], [newer], [older])
     assert not spark.streams.active
-    assert_same_rows(read_changelog(summary, "category string", "total"), [("soil", -26578.24)])
+    assert_same_rows(totals, [("soil", -26578.24)])
+
+
+def test_a_running_load_waits_for_the_slowest_shard_and_a_later_run_releases_the_rest(site, monkeypatch):
+    backlog = [transaction(0, 0, "a", 1.0), transaction(1, 0, "b", 2.0)]
+    fast = [transaction(0, 1, "same", 4.0, seconds=5.9), transaction(0, 2, "last", 8.0, seconds=30)]
+    slow = [transaction(1, 1, "same", 16.0, seconds=5.1), transaction(1, 2, "c", 32.0, seconds=9)]
+    totals = run_feeding(site, monkeypatch, "sales_end_to_end", "transaction_records", backlog, fast, slow)
+    assert_same_rows(totals, [("soil", 1.0 + 2 + 16 + 32)])
+    assert_same_rows(site.run("sales_end_to_end"), [("soil", 1.0 + 2 + 16 + 32 + 8)])
+
+
+def test_running_windows_wait_for_a_slow_shard_but_not_for_an_idle_one(site, monkeypatch):
+    def on_shard(shard: int, offset: int, revenue: int, minute: float) -> tuple:
+        return (shard, *json_sale(offset, revenue, sold=minute, arrived=minute)[1:])
+
+    backlog = [on_shard(0, 0, 1, 0), on_shard(1, 0, 2, 0)]
+    deliveries = [on_shard(0, 1, 4, 30)], [on_shard(1, 1, 8, 0.5)], [on_shard(0, 2, 16, 120)]
+    totals = run_feeding(site, monkeypatch, "stream_revenue_closed_windows", "sales_json_records", backlog, *deliveries)
+    assert sorted(tuples(totals.select("window_start", "total_revenue"))) == [(at(), 11), (at(minutes=30), 4)]

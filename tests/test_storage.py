@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import struct
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,11 +11,12 @@ from pyspark.sql import functions as F
 from furrow.catalog import Catalog, Deployment
 from furrow.session import materialize, new_work_dir, shared_folder
 from furrow.sources.cursors import Cursor, poll
+from furrow.sources.files import Folder
 from furrow.sources.jdbc import JdbcTable
 from furrow.sources.keyed_tables import KeyedTable
 from furrow.sources.tables import ParquetTable
 from furrow.sources.topics import FolderTopic, KafkaTopic, from_kafka, header, make_headers, to_kafka
-from furrow.streaming.sinks import read_changelog
+from furrow.streaming.sinks import Changelog
 from tests.support.compare import assert_same_rows, frame_of, tuples
 from tests.support.tables import at
 
@@ -57,11 +57,29 @@ def test_a_failed_write_shows_nothing_and_can_be_retried(spark, table, pairs):
 def test_replacing_hides_older_rows_without_deleting_files(table, pairs):
     table.create(pairs(("a", 1)))
     table.create(pairs(("ignored", 0)))
-    files = set(Path(table.path).rglob("*"))
+    files = {path.name for path in Path(table.path).rglob("*")}
     table.replace(pairs(("b", 2)))
     table.append(pairs(("c", 3)), "more")
     assert_same_rows(table.read(), [("b", 2), ("c", 3)])
-    assert files < set(Path(table.path).rglob("*"))
+    assert_same_rows(table.spark.read.parquet(table.path).drop("commit"), [("b", 2), ("c", 3)])
+    assert files < {path.name for path in Path(table.path).rglob("*")}
+
+
+def test_a_writer_lists_its_folder_once(table, pairs, monkeypatch):
+    table.append(pairs(("a", 1)), "first")
+    monkeypatch.setattr(Folder, "names", lambda folder: pytest.fail(f"{folder.path} was listed"))
+    for label in ("second", "first"):
+        table.append(pairs(("b", 2)), label)
+    assert len(table.commits()) == 2 and tuples(table.read_last()) == [("b", 2)]
+
+
+def test_merging_changes_never_rewrites_the_rows_that_did_not_change(table, pairs):
+    keyed = KeyedTable(table, ["key"], PAIRS, compact_every=2)
+    keyed.create(pairs(*((f"key {number}", 0) for number in range(100))))
+    for number in range(1, 5):
+        keyed.upsert(pairs(("key 1", number)), f"batch {number}")
+    assert len(keyed.live_commits()) == 2 and table.read().count() == 100 + 4 + 2 + 1
+    assert tuples(keyed.read().agg(F.count("*"), F.sum("value"))) == [(100, 4)]
 
 
 def test_a_plain_folder_is_read_but_not_written(table, pairs):
@@ -81,15 +99,15 @@ def test_keyed_table_updates_deletes_and_revives(table, pairs, compact_every):
     keyed.upsert(pairs(("a", 4)), "four")
     keyed.upsert(pairs(("c", 2)), "two")
     assert_same_rows(keyed.read(), [("a", 4), ("b", 2), (None, None), ("d", 3)])
-    assert len(table.live_commits()) <= min(compact_every, 4)
+    assert len(keyed.live_commits()) == {2: 3, 100: 4}[compact_every]
 
 
 def test_the_last_published_value_wins(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"), "totals")
+    changelog = Changelog(topic, "test", "name string", "total double")
     for label, values in {"z": {"a": 9.0, "": 1.0}, "y": {"a": -0.5}}.items():
-        rows = [(key, struct.pack(">d", value)) for key, value in values.items()]
-        topic.append(frame_of(spark, "record_key string, payload binary", rows).repartition(3), label)
-    assert_same_rows(read_changelog(topic, "name string", "total"), [("a", -0.5), ("", 1.0)])
+        changelog.publish(frame_of(spark, "name string, total double", values.items()).repartition(3), label)
+    assert_same_rows(changelog.read(), [("a", -0.5), ("", 1.0)])
     assert len(set(tuples(topic.read().select("topic", "partition_id", "record_offset")))) == 3
 
 
@@ -111,6 +129,7 @@ def test_polls_have_strict_bounds_and_an_empty_one_changes_nothing(spark, tmp_pa
         cursors.append(cursor.saved)
     assert written == [[1], [2, 3]]
     assert cursors == [None, at(hours=1), at(hours=2), at(hours=2)]
+    assert len(Folder(spark, str(tmp_path / "cursor")).names()) == 1
 
 
 def test_locations_choose_the_kind_of_storage(spark, empty, tmp_path):
@@ -135,8 +154,8 @@ def test_a_missing_input_is_an_error_but_an_empty_folder_is_not(spark, tmp_path)
 def test_work_is_kept_in_the_configured_folder(spark):
     configured = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(configured.glob("*/rdd-*"))
-    materialize(spark.range(3))
-    assert set(configured.glob("*/rdd-*")) > before
+    kept = materialize(spark.range(3))
+    assert len(set(configured.glob("*/rdd-*")) - before) == 1 and kept.count() == 3
     assert Path(new_work_dir(spark)).parent == configured and new_work_dir(spark) != new_work_dir(spark)
 
 
