@@ -58,8 +58,8 @@ def sum_over_tokens(documents: DataFrame, lookups: Mapping[str, Lookup]) -> Data
     block = F.pmod(F.xxhash64("doc_id", "text"), block_count).cast("int")
 
     def blocks() -> DataFrame:
-        """Each use has the same plan, so Spark shuffles the texts only once."""
-        return texts_of(documents).withColumn("block", block)
+        """Each use has the same plan, so Spark shuffles the texts only once, to one task per block."""
+        return texts_of(documents).withColumn("block", block).repartitionById(block_count, "block")
 
     def answers(number: int, lookup: Lookup) -> DataFrame:
         tokenize = lookup.tokenize
@@ -89,5 +89,6 @@ def sum_over_tokens(documents: DataFrame, lookups: Mapping[str, Lookup]) -> Data
         return pa.table(columns)
 
     found = reduce(DataFrame.union, (answers(number, lookup) for number, lookup in enumerate(lookups.values())))
+    found = found.repartitionById(block_count, "block")
     schema = ", ".join(["doc_id long", *(f"{name} struct<tokens long, found long, total double>" for name in lookups)])
     return blocks().groupBy("block").cogroup(found.groupBy("block")).applyInArrow(add_up, schema)

@@ -28,6 +28,7 @@ from furrow.llm.frames import identity, one_row_per_group, settle, small_side, w
 from furrow.llm.kernels.arrays import list_sums, offsets_of, ranges
 from furrow.llm.kernels.text import Words, chunks
 from furrow.operators.joins import join_lookup
+from furrow.session import shuffle_tasks
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -114,7 +115,8 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     if not 0 <= max_distance <= 7:
         raise ValueError("max_distance must be from 0 to 7")
     thresholds = [share for share in (max_distance // 2, (max_distance - 1) // 2) if share >= 0]
-    distinct = settle(prints.select("fingerprint").distinct())
+    # The visits are many times the fingerprints, so these must not be left in the few tasks that would hold them.
+    distinct = settle(prints.select("fingerprint").distinct().repartition(shuffle_tasks(prints.sparkSession)))
     way_home = [masks[:1] for masks in _ways_to_anchors(_COVERING_RADIUS)]
     residents = _at_anchors(distinct, [way_home] * len(thresholds))
     visitors = _at_anchors(distinct, [_ways_to_anchors(_COVERING_RADIUS + share) for share in thresholds])
