@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from furrow.functions.conditions import all_of
 from furrow.session import materialize, shuffle_tasks
@@ -19,14 +19,28 @@ _FIELD_BYTES = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in data_type), F.lit(0))
+    elif isinstance(data_type, ArrayType) and not isinstance(data_type.elementType, _VARIABLE_WIDTH):
+        content = _FIELD_BYTES * F.array_size(value)
+    elif isinstance(data_type, _VARIABLE_WIDTH):
+        content = F.octet_length(value.cast("string"))
+    else:
+        return F.lit(_FIELD_BYTES)
+    return _FIELD_BYTES + F.zeroifnull(content)
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """About how much memory all of `rows` would take, found by a pass over them."""
+    fields = (_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
+    (total_bytes,) = rows.agg(F.sum(sum(fields, F.lit(_ROW_OVERHEAD_BYTES)))).first()
+    return total_bytes or 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows` and tell whether every executor can be given a copy."""
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns))
-    for field in rows.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    (total_bytes,) = rows.agg(F.sum(row_bytes)).first()
-    return (total_bytes or 0) <= MAX_BROADCAST_BYTES
+    return measured_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
