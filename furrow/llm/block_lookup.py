@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from furrow.llm.frames import text_size, texts_of
 from furrow.llm.kernels.arrays import list_sums
 from furrow.llm.kernels.text import chunks
+from furrow.session import shuffle_tasks
 
 BLOCK_BYTES = 32 * 2**20
 
@@ -56,10 +57,11 @@ def sum_over_tokens(documents: DataFrame, lookups: Mapping[str, Lookup]) -> Data
     rows, size = text_size(documents)
     block_count = max((size + 64 * rows) // BLOCK_BYTES + 1, documents.sparkSession.sparkContext.defaultParallelism)
     block = F.pmod(F.xxhash64("doc_id", "text"), block_count).cast("int")
+    tasks = min(block_count, shuffle_tasks(documents.sparkSession))
 
     def blocks() -> DataFrame:
-        """Each use has the same plan, so Spark shuffles the texts only once, to one task per block."""
-        return texts_of(documents).withColumn("block", block).repartitionById(block_count, "block")
+        """Each use has the same plan, so Spark shuffles the texts only once. The tasks take the blocks in turn."""
+        return texts_of(documents).withColumn("block", block).repartitionById(tasks, "block")
 
     def answers(number: int, lookup: Lookup) -> DataFrame:
         tokenize = lookup.tokenize
@@ -89,6 +91,6 @@ def sum_over_tokens(documents: DataFrame, lookups: Mapping[str, Lookup]) -> Data
         return pa.table(columns)
 
     found = reduce(DataFrame.union, (answers(number, lookup) for number, lookup in enumerate(lookups.values())))
-    found = found.repartitionById(block_count, "block")
+    found = found.repartitionById(tasks, "block")
     schema = ", ".join(["doc_id long", *(f"{name} struct<tokens long, found long, total double>" for name in lookups)])
     return blocks().groupBy("block").cogroup(found.groupBy("block")).applyInArrow(add_up, schema)
