@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.frames import settle, small_side
+from furrow.llm.kernels.arrays import offsets_of
 from furrow.llm.kernels.hilbert import GRID_BITS, hilbert_keys
 from furrow.llm.kernels.text import cut_bytes
-from furrow.operators.columns import empty_frame
+from furrow.operators.columns import empty_frame, schema_of
 
 # A task compares at most this many queries with at most this many vectors at a time.
 PAGE_ROWS = 1024
@@ -97,23 +98,26 @@ def _placed(keyed: DataFrame) -> DataFrame:
 
     A query comes before the vectors with its key. Its `turn` is its place among the queries.
     """
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = turn = np.zeros(1, np.int64)
+        for batch in batches:
+            is_indexed = batch["is_indexed"].to_numpy(zero_copy_only=False)
+            place, turn = place[-1] + offsets_of(is_indexed), turn[-1] + offsets_of(~is_indexed)
+            yield batch.append_column("place", pa.array(place[:-1])).append_column("turn", pa.array(turn[:-1]))
+
     order = ["curve", "key", "is_indexed", "vec_id"]
-    ranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("key")
-    number = F.monotonically_increasing_id() % 2**33
-    ranged = settle(ranged.withColumns({"part": F.spark_partition_id(), "in_part": number}))
+    ranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = ranged.select(F.spark_partition_id().alias("part"), "is_indexed", "vec_id", "curve")
+    numbered = settle(ranged.mapInArrow(number, f"{schema_of(ranged)}, place long, turn long"))
 
-    sizes = ranged.groupBy("part").agg(F.count_if("is_indexed"), F.count_if(~F.col("is_indexed")))
+    # Each range is numbered by itself, and one row per range tells where its numbers start.
+    sizes = numbered.groupBy("part").agg(F.count_if("is_indexed"), F.count_if(~F.col("is_indexed")))
     parts, *counts = np.array(sorted(sizes.collect())).T
-    starts = pa.table([parts, *(np.cumsum(count) - count for count in counts)], ["part", "vectors", "queries"])
-    starts = F.broadcast(keyed.sparkSession.createDataFrame(starts))
-    vectors, queries = (
-        ranged.where(F.col("is_indexed") == kind).withColumn("own", number).join(starts, "part")
-        for kind in (True, False)
-    )
-    vectors = vectors.withColumns({"place": F.col("vectors") + F.col("own"), "turn": F.lit(0)})
-    place = F.col("vectors") + F.col("in_part") - F.col("own")
-    queries = queries.withColumns({"place": place, "turn": F.col("queries") + F.col("own")})
-    return settle(vectors.unionByName(queries).select("is_indexed", "vec_id", "curve", "place", "turn"))
+    starts = pa.table([parts, *(offsets_of(count)[:-1] for count in counts)], ["part", "vectors", "queries"])
+    overall = (F.col("vectors") + F.col("place")).alias("place"), (F.col("queries") + F.col("turn")).alias("turn")
+    placed = numbered.join(F.broadcast(keyed.sparkSession.createDataFrame(starts)), "part")
+    return placed.select("is_indexed", "vec_id", "curve", *overall)
 
 
 def _nearest(query: np.ndarray, query_id: int, vectors: np.ndarray, ids: np.ndarray, count: int) -> tuple:
