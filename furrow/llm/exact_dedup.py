@@ -2,7 +2,8 @@
 
 Only 8-byte keys go to the filters. A text whose key never hit is known to be unique and is compared with
 nothing. The texts of the other keys are bucketed by key and compared byte for byte, so neither a false
-hit nor a collision of keys can join two different texts.
+hit nor a collision of keys can join two different texts. Copies merge before that shuffle, and rows find
+their verified group by their whole digest, so a text that a third of the corpus has moves once per task.
 """
 
 from __future__ import annotations
@@ -15,22 +16,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import one_row_per_group, settle, small_side, texts_of, whole_row, whole_text
+from furrow.llm.frames import settle, small_side, survivors, texts_of, whole_text
 from furrow.llm.kernels.arrays import occurrence_numbers
 from furrow.llm.kernels.cuckoo import CuckooFilter
-from furrow.operators.columns import empty_frame
+from furrow.operators.columns import empty_frame, with_columns_once
+from furrow.operators.joins import join_lookup
 from furrow.session import shuffle_tasks
 
 KEYS_PER_SHARD = 1_000_000
 KEY_HEX_DIGITS = 15
 
 _FILTERS = "shard int, slots binary, keys array<long>, hits array<long>"
-_CONTENT = "doc_id long, text string, key long"
+_CONTENT = "doc_id long, text string, digest binary, key long"
 
 
-def _key() -> Column:
-    """The leading bits of the text's SHA-256."""
-    return F.conv(F.substring(F.sha2(whole_text(), 256), 1, KEY_HEX_DIGITS), 16, 10).cast("long").alias("key")
+def _digested(documents: DataFrame) -> DataFrame:
+    """Each row's doc_id and text, the text's SHA-256 as `digest`, and the leading bits of that as `key`."""
+    digested = with_columns_once(texts_of(documents), {"digest": F.unhex(F.sha2(whole_text(), 256))})
+    return digested.withColumn("key", F.conv(F.substring(F.hex("digest"), 1, KEY_HEX_DIGITS), 16, 10).cast("long"))
 
 
 def _longs(shard: pa.Table, column: str) -> np.ndarray:
@@ -61,11 +64,13 @@ class DigestIndex:
     """The live documents of a corpus, indexed by their texts. Each change returns a new index.
 
     filters: a row per shard with its filter's `slots`, its stored `keys`, and the keys that had `hits`.
-    content: doc_id, text and key of every live row.
+    digests: doc_id, digest and key of every live row, which spares most steps a scan of the texts.
+    content: the same with the text.
     """
 
     shards: int
     filters: DataFrame
+    digests: DataFrame
     content: DataFrame
 
     @classmethod
@@ -73,14 +78,16 @@ class DigestIndex:
         """Index `documents`. For an index that will grow a lot, `expected_rows` provides enough shards."""
         spark = documents.sparkSession
         shards = max(shuffle_tasks(spark), (expected_rows or documents.count()) // KEYS_PER_SHARD + 1)
-        return cls(shards, empty_frame(spark, _FILTERS), empty_frame(spark, _CONTENT)).insert(documents)
+        nothing = empty_frame(spark, _CONTENT)
+        return cls(shards, empty_frame(spark, _FILTERS), nothing.drop("text"), nothing).insert(documents)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DigestIndex:
         """The index that `save` wrote."""
         (shards,) = spark.read.parquet(f"{path}/settings").first()
         filters = spark.read.schema(_FILTERS).parquet(f"{path}/filters")
-        return cls(shards, filters, spark.read.schema(_CONTENT).parquet(f"{path}/content"))
+        content = spark.read.schema(_CONTENT).parquet(f"{path}/content")
+        return cls(shards, filters, content.drop("text"), content)
 
     def save(self, path: str) -> None:
         """Write the index to a new folder, with the content in ranges of keys."""
@@ -90,16 +97,19 @@ class DigestIndex:
 
     def insert(self, documents: DataFrame) -> DigestIndex:
         """Add every row of `documents`. A filter that overflows is rebuilt, larger, from its stored keys."""
-        added = texts_of(documents).select("*", _key())
-        return DigestIndex(self.shards, self._changed(added, _admit), self.content.union(added))
+        added = _digested(documents)
+        digests = settle(added.drop("text"))
+        filters = self._changed(digests, _admit)
+        return DigestIndex(self.shards, filters, self.digests.union(digests), self.content.union(added))
 
     def delete(self, doc_ids: DataFrame) -> DigestIndex:
         """Remove the rows with these ids; unknown ids do nothing. A digest leaves its filter with its last row."""
         ids = small_side(doc_ids.select("doc_id").distinct())
-        remaining = self.content.join(ids, "doc_id", "left_anti")
-        touched = settle(self.content.join(ids, "doc_id", "left_semi").select("key").distinct())
-        still_live = remaining.join(small_side(touched), "key", "left_semi").select("key").distinct()
-        return DigestIndex(self.shards, self._changed(touched.join(still_live, "key", "left_anti"), _evict), remaining)
+        digests, content = (rows.join(ids, "doc_id", "left_anti") for rows in (self.digests, self.content))
+        touched = settle(self.digests.join(ids, "doc_id", "left_semi").select("key").distinct())
+        still_live = digests.join(small_side(touched), "key", "left_semi").select("key").distinct()
+        filters = self._changed(touched.join(still_live, "key", "left_anti"), _evict)
+        return DigestIndex(self.shards, filters, digests, content)
 
     def find_copies(self, documents: DataFrame) -> DataFrame:
         """For those rows of `documents` whose text is live: doc_id, and `keep_id`, the largest id that has it."""
@@ -108,7 +118,7 @@ class DigestIndex:
             keys = np.unique(arrivals["key"].to_numpy())
             return pa.table({"key": keys[CuckooFilter(_slots(shard)).contains(keys)]})
 
-        asked = texts_of(documents).select("*", _key())
+        asked = _digested(documents)
         shards = self.filters.select("shard", "slots").groupBy("shard").cogroup(self._dealt(asked).groupBy("shard"))
         hits = small_side(settle(shards.applyInArrow(probe, "key long")))
         suspects = asked.join(hits, "key", "left_semi")
@@ -123,20 +133,19 @@ class DigestIndex:
 
         Repeats of a row all count in `group_size` and get the same result. A null id is the least.
         """
-        hits = small_side(self.hit_keys())
-        unique = self.content.join(hits, "key", "left_anti")
-        unique = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
-        verified = self.content.join(hits, "key", "left_semi").join(settle(self._classes(hits)), ["key", "text"])
-        return unique.unionByName(verified).select(
+        groups = self._classes(small_side(self.hit_keys())).where(F.col("group_size") > 1)
+        rows = join_lookup(self.digests, settle(groups.drop("key", "text")), ["digest"], "left")
+        keep_id = F.coalesce("keep_id", "doc_id")
+        return rows.select(
             "doc_id",
-            "keep_id",
-            "group_size",
-            F.equal_null("doc_id", "keep_id").alias("kept"),
-            F.sha2("text", 256).alias("text_sha256"),
+            keep_id.alias("keep_id"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+            F.equal_null("doc_id", keep_id).alias("kept"),
+            F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
     def _classes(self, keys: DataFrame) -> DataFrame:
-        buckets = self.content.join(keys, "key", "left_semi").groupBy("key", "text")
+        buckets = self.content.join(keys, "key", "left_semi").groupBy("key", "text", "digest")
         return buckets.agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
@@ -156,7 +165,10 @@ class DigestIndex:
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """Exactly one row for each text, with all its columns: that with the largest id, even if it is repeated."""
-    hits = small_side(DigestIndex.of(documents).hit_keys())
-    rows = documents.select(_key(), whole_row())
-    verified = one_row_per_group(rows.join(hits, "key", "left_semi"), ["key", whole_text("row.text")], F.max_by)
-    return rows.join(hits, "key", "left_anti").select("row").union(verified).select("row.*")
+
+    def identity_by(sha256: Column) -> Column:
+        return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(sha256).alias("text_hash"))
+
+    copies = DigestIndex.of(documents).copy_groups().where(F.col("group_size") > 1)
+    members = copies.withColumn("identity", identity_by(F.col("text_sha256")))
+    return survivors(documents, identity_by(F.sha2(whole_text(), 256)), members)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +49,16 @@ def small_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def one_row_per_group(rows: DataFrame, keys: Sequence[str | Column], pick: Callable[..., Column]) -> DataFrame:
-    """The `row` of each group that `pick`, min_by or max_by, chooses by id. Groups shrink before the shuffle."""
-    return rows.groupBy(*keys).agg(pick("row", F.struct("row.doc_id")).alias("row")).select("row")
+def survivors(documents: DataFrame, row_identity: Column, members: DataFrame) -> DataFrame:
+    """The documents that are in no group, and one row for each member of a group that is `kept`.
+
+    `members` has the `identity` of every row in a group. No text is shuffled as long as the rows that go
+    fit a broadcast. Of rows that have the same id and text, any one stays.
+    """
+    fates = members.groupBy("identity", "kept").count()
+    fates = settle(fates.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
+    rows, repeated = documents.select(row_identity.alias("identity"), whole_row()), fates.where("kept")
+    staying = rows.join(small_side(fates), "identity", "left_anti")
+    if not repeated.isEmpty():
+        staying = staying.union(rows.join(small_side(repeated), "identity", "left_semi").dropDuplicates(["identity"]))
+    return staying.select("row.*")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.components import LINK_SCHEMA, connected_components, spanning_links
-from furrow.llm.frames import identity, one_row_per_group, settle, small_side, whole_row, whole_text
+from furrow.llm.frames import identity, settle, small_side, survivors, whole_text
 from furrow.llm.kernels.arrays import list_sums, offsets_of, ranges
 from furrow.llm.kernels.text import Words, chunks
 from furrow.operators.joins import join_lookup
@@ -141,14 +141,14 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     return compared.mapInArrow(lambda batches: spanning_links(map(matches, batches)), LINK_SCHEMA)
 
 
-def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Fingerprints with their component's `root`, and its `size` and `smallest_id` if it has several rows."""
+def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, ranked_by: str) -> DataFrame:
+    """Each row's fingerprint, with the `least` value of `ranked_by` in its component if that has several rows."""
     prints = settle(fingerprints(documents, shingle_words))
     roots = connected_components(settle(close_fingerprints(prints, max_distance)))
     rooted = join_lookup(prints, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.groupBy("root").agg(F.count("*").alias("size"), F.min("identity.doc_id").alias("smallest_id"))
-    return join_lookup(rooted, settle(groups.where(F.col("size") > 1)), ["root"], "left")
+    groups = rooted.groupBy("root").agg(F.count("*").alias("size"), F.min(ranked_by).alias("least"))
+    return join_lookup(rooted, settle(groups.where(F.col("size") > 1).drop("size")), ["root"], "left")
 
 
 def near_duplicate_groups(
@@ -158,10 +158,10 @@ def near_duplicate_groups(
 
     Texts without words are linked like any others. A row with a null id links too, but names no component.
     """
-    return _grouped(documents, shingle_words, max_distance).select(
+    return _grouped(documents, shingle_words, max_distance, "identity.doc_id").select(
         "identity.doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        F.coalesce("smallest_id", "identity.doc_id").alias("component_id"),
+        F.coalesce("least", "identity.doc_id").alias("component_id"),
     )
 
 
@@ -169,8 +169,5 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each component, with all its columns: that with the smallest id, where null is least."""
-    grouped = _grouped(documents, shingle_words, max_distance)
-    members = settle(grouped.where(F.col("size") > 1).select("identity", "root").distinct())
-    rows = documents.select(identity(), whole_row()).join(small_side(members), "identity", "left")
-    alone = rows.where(F.col("root").isNull()).select("row")
-    return alone.union(one_row_per_group(rows.where(F.col("root").isNotNull()), ["root"], F.min_by)).select("row.*")
+    members = _grouped(documents, shingle_words, max_distance, "identity").where(F.isnotnull("least"))
+    return survivors(documents, identity(), members.withColumn("kept", F.col("identity") == F.col("least")))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from furrow.llm import exact_dedup
 from furrow.llm.exact_dedup import DigestIndex, drop_exact_copies
@@ -33,6 +34,14 @@ def test_groups_and_survivors(spark, typical, name):
     assert_keeps(drop_exact_copies(documents), list(last.values()))
 
 
+def test_a_huge_group_of_copies_is_not_gathered_in_one_task(spark, as_if_huge):
+    documents = documents_of(spark, [(n, "hot" if n % 2 else f"text {n % 500}") for n in range(3000)])
+    groups = DigestIndex.of(documents).copy_groups()
+    assert bag(groups.collect()) == groups_by_sql(documents)
+    tasks = [row.task for row in groups.withColumn("task", F.spark_partition_id()).collect() if row.keep_id == 2999]
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
+
+
 def test_texts_with_the_same_key_stay_apart(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "KEY_HEX_DIGITS", 1)
     documents = documents_of(spark, [(n, "hot" if n % 3 == 0 else f"text {n % 100}") for n in range(600)])
