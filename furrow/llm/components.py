@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import settle, small_side
+from furrow.llm.frames import settle_compactly, small_side
 
 LINK_SCHEMA = "node long, root long"
 
@@ -70,9 +70,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     while True:
-        links = settle(_thinned(_thinned(links).repartition("node").sortWithinPartitions("node")))
-        unsettled = settle(_unsettled(links))
-        if unsettled.count() == 0:
-            return settle(links.distinct())
+        links = settle_compactly(_thinned(_thinned(links).repartition("node").sortWithinPartitions("node")))
+        unsettled = settle_compactly(_unsettled(links))
+        if unsettled.isEmpty():
+            return settle_compactly(links.distinct())
         links = links.join(small_side(unsettled), "root", "left")
         links = links.select("node", F.coalesce("smallest", "root").alias("root"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import settle, small_side, survivors, texts_of, whole_text
+from furrow.llm.frames import settle, settle_compactly, small_side, survivors, texts_of, whole_text
 from furrow.llm.kernels.arrays import occurrence_numbers
 from furrow.llm.kernels.cuckoo import CuckooFilter
 from furrow.operators.columns import empty_frame, with_columns_once
@@ -106,7 +106,7 @@ class DigestIndex:
         """Remove the rows with these ids; unknown ids do nothing. A digest leaves its filter with its last row."""
         ids = small_side(doc_ids.select("doc_id").distinct())
         digests, content = (rows.join(ids, "doc_id", "left_anti") for rows in (self.digests, self.content))
-        touched = settle(self.digests.join(ids, "doc_id", "left_semi").select("key").distinct())
+        touched = settle_compactly(self.digests.join(ids, "doc_id", "left_semi").select("key").distinct())
         still_live = digests.join(small_side(touched), "key", "left_semi").select("key").distinct()
         filters = self._changed(touched.join(still_live, "key", "left_anti"), _evict)
         return DigestIndex(self.shards, filters, digests, content)
@@ -120,7 +120,7 @@ class DigestIndex:
 
         asked = _digested(documents)
         shards = self.filters.select("shard", "slots").groupBy("shard").cogroup(self._dealt(asked).groupBy("shard"))
-        hits = small_side(settle(shards.applyInArrow(probe, "key long")))
+        hits = small_side(settle_compactly(shards.applyInArrow(probe, "key long")))
         suspects = asked.join(hits, "key", "left_semi")
         return suspects.join(settle(self._classes(hits)), ["key", "text"]).select("doc_id", "keep_id")
 
@@ -134,7 +134,7 @@ class DigestIndex:
         Repeats of a row all count in `group_size` and get the same result. A null id is the least.
         """
         groups = self._classes(small_side(self.hit_keys())).where(F.col("group_size") > 1)
-        rows = join_lookup(self.digests, settle(groups.drop("key", "text")), ["digest"], "left")
+        rows = join_lookup(self.digests, settle_compactly(groups.drop("key", "text")), ["digest"], "left")
         keep_id = F.coalesce("keep_id", "doc_id")
         return rows.select(
             "doc_id",
@@ -160,7 +160,7 @@ class DigestIndex:
             return pa.table({"shard": list(group), "slots": [slots], "keys": [cuckoo.keys], "hits": [hits]})
 
         shards = self.filters.groupBy("shard").cogroup(self._dealt(rows).groupBy("shard"))
-        return settle(shards.applyInArrow(apply, _FILTERS))
+        return settle_compactly(shards.applyInArrow(apply, _FILTERS))
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:

@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import fits_broadcast
-from furrow.session import materialize, overriding
+from furrow.operators.joins import fits_broadcast, measured_bytes
+from furrow.session import cached, materialize, overriding
+
+MIN_FILE_BYTES = 2**20
+MAX_FILE_BYTES = 64 * 2**20
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# With these, Spark fills a cache as it would run the query, and not in a copy of the session.
+_PLAIN_CACHING = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+}
+
 
 def whole_text(column: str = "text") -> Column:
     """A document's text, with null as empty."""
@@ -44,6 +53,17 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
 
 
+def settle_compactly(rows: DataFrame) -> DataFrame:
+    """Checkpoint a result that is usually far smaller than the corpus, in as many files as its size calls for.
+
+    All tasks of its plan compute it, but thousands of nearly empty files would slow every later step.
+    """
+    spark = rows.sparkSession
+    with overriding(spark, _PLAIN_CACHING), cached(rows.select("*")) as held:
+        size, cores = measured_bytes(held), spark.sparkContext.defaultParallelism
+        return materialize(held.coalesce(max(min(size // MIN_FILE_BYTES, cores), size // MAX_FILE_BYTES + 1)))
+
+
 def small_side(rows: DataFrame) -> DataFrame:
     """Mark `rows` for a broadcast join if they are measured to fit one; otherwise the join shuffles."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows
@@ -56,7 +76,7 @@ def survivors(documents: DataFrame, row_identity: Column, members: DataFrame) ->
     fit a broadcast. Of rows that have the same id and text, any one stays.
     """
     fates = members.groupBy("identity", "kept").count()
-    fates = settle(fates.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
+    fates = settle_compactly(fates.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
     rows, repeated = documents.select(row_identity.alias("identity"), whole_row()), fates.where("kept")
     staying = rows.join(small_side(fates), "identity", "left_anti")
     if not repeated.isEmpty():

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.block_lookup import Lookup, count_tokens, sum_over_tokens
-from furrow.llm.frames import settle
+from furrow.llm.frames import settle_compactly
 from furrow.llm.kernels.context_tree import Level, decisions, outcome_probability, weigh, with_ancestors
 from furrow.llm.kernels.text import Words, octets_at, utf8
 from furrow.session import shuffle_tasks
@@ -75,7 +75,7 @@ class ContextTreeModel:
         """Count all texts. Without any, every byte costs 8 bits."""
         if not _SUBTREE_DEPTH <= depth <= 6:
             raise ValueError("depth must be from 2 to 6")
-        counts = settle(count_tokens(documents, partial(_grams, depth=depth)))
+        counts = settle_compactly(count_tokens(documents, partial(_grams, depth=depth)))
         shards = max(shuffle_tasks(documents.sparkSession), counts.count() // GRAMS_PER_TASK)
 
         def heads(shard: pa.Table) -> pa.Table:
@@ -125,7 +125,7 @@ class UnigramModel:
     @classmethod
     def fit(cls, documents: DataFrame) -> UnigramModel:
         """Count all texts."""
-        counts, texts = settle(count_tokens(documents, _word_keys)), documents.count()
+        counts, texts = settle_compactly(count_tokens(documents, _word_keys)), documents.count()
         words, distinct = counts.agg(F.sum("count"), F.count("*")).first()
         return cls(counts, texts, (words or 0) + texts, distinct + (texts > 0))
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import settle, small_side
+from furrow.llm.frames import settle_compactly, small_side
 from furrow.llm.kernels.arrays import offsets_of
 from furrow.llm.kernels.hilbert import GRID_BITS, hilbert_keys
 from furrow.llm.kernels.text import cut_bytes
@@ -65,7 +65,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _one_per_id(vectors: DataFrame, length: int) -> DataFrame:
     fitting = vectors.where(F.size("embedding") == length)
-    return settle(fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    return settle_compactly(fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
 def _sample(vectors: DataFrame, rows: int) -> pa.Table:
@@ -109,7 +109,7 @@ def _placed(keyed: DataFrame) -> DataFrame:
     order = ["curve", "key", "is_indexed", "vec_id"]
     ranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = ranged.select(F.spark_partition_id().alias("part"), "is_indexed", "vec_id", "curve")
-    numbered = settle(ranged.mapInArrow(number, f"{schema_of(ranged)}, place long, turn long"))
+    numbered = settle_compactly(ranged.mapInArrow(number, f"{schema_of(ranged)}, place long, turn long"))
 
     # Each range is numbered by itself, and one row per range tells where its numbers start.
     sizes = numbered.groupBy("part").agg(F.count_if("is_indexed"), F.count_if(~F.col("is_indexed")))
@@ -181,10 +181,11 @@ def _window_pairs(vectors: DataFrame, queries: DataFrame, places: DataFrame, win
     first, own, last = (F.floor((F.col("place") + shift) / PAGE_ROWS) for shift in (-window, 0, window - 1))
     tile = {"batch": F.floor(F.col("turn") / PAGE_ROWS), "page": F.explode(F.sequence(first, last))}
     visits = located(queries, False).withColumns(tile)
-    tiles = settle(places.where(~F.col("is_indexed")).withColumns(tile).select("curve", "page", "batch").distinct())
+    tiles = places.where(~F.col("is_indexed")).withColumns(tile).select("curve", "page", "batch")
+    tiles = settle_compactly(tiles.distinct())
     members = located(vectors, True).withColumn("page", own).join(small_side(tiles), ["curve", "page"])
     keys = ["curve", "page", "batch"]
-    return members.groupBy(*keys).cogroup(settle(visits).groupBy(*keys)).applyInArrow(compare, _PAIRS)
+    return members.groupBy(*keys).cogroup(settle_compactly(visits).groupBy(*keys)).applyInArrow(compare, _PAIRS)
 
 
 def nearest_neighbours(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm.bpe import BpeTokenizer
 from furrow.llm.exact_dedup import DigestIndex
-from furrow.llm.frames import settle
+from furrow.llm.frames import settle, settle_compactly
 from furrow.llm.kernels.compression import ToxicityModel
 from furrow.llm.language_model import ContextTreeModel, UnigramModel, score_texts
 from furrow.llm.neighbours import nearest_neighbours
@@ -97,7 +97,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's quality, learned from the texts labelled good against all texts. A fifth is held out."""
     features = settle(text_features(read_table(spark, data_dir, "documents")))
     trusted = _training_labels(spark, data_dir).where(F.col("quality") == 1)
-    model = QualityModel.fit(settle(features.join(trusted, "doc_id", "left_semi")), features)
+    model = QualityModel.fit(settle_compactly(features.join(trusted, "doc_id", "left_semi")), features)
     return _predictions(model.score(features), 0.3)
 
 

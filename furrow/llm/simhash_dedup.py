@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.components import LINK_SCHEMA, connected_components, spanning_links
-from furrow.llm.frames import identity, settle, small_side, survivors, whole_text
+from furrow.llm.frames import identity, settle, settle_compactly, small_side, survivors, whole_text
 from furrow.llm.kernels.arrays import list_sums, offsets_of, ranges
 from furrow.llm.kernels.text import Words, chunks
 from furrow.operators.joins import join_lookup
@@ -115,18 +115,19 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     if not 0 <= max_distance <= 7:
         raise ValueError("max_distance must be from 0 to 7")
     thresholds = [share for share in (max_distance // 2, (max_distance - 1) // 2) if share >= 0]
-    # The visits are many times the fingerprints, so these must not be left in the few tasks that would hold them.
-    distinct = settle(prints.select("fingerprint").distinct().repartition(shuffle_tasks(prints.sparkSession)))
+    distinct = settle_compactly(prints.select("fingerprint").distinct())
     way_home = [masks[:1] for masks in _ways_to_anchors(_COVERING_RADIUS)]
     residents = _at_anchors(distinct, [way_home] * len(thresholds))
-    visitors = _at_anchors(distinct, [_ways_to_anchors(_COVERING_RADIUS + share) for share in thresholds])
+    # The visits are many times the fingerprints, so these must not be left in the few tasks that hold them.
+    spread = distinct.repartition(shuffle_tasks(prints.sparkSession))
+    visitors = _at_anchors(spread, [_ways_to_anchors(_COVERING_RADIUS + share) for share in thresholds])
 
     sizes = residents.groupBy("anchor").agg(F.ceil(F.count("*") / RESIDENTS_PER_PART).cast("int").alias("parts"))
-    crowded = small_side(settle(sizes.where(F.col("parts") > 1)))
+    crowded = small_side(settle_compactly(sizes.where(F.col("parts") > 1)))
     parts = F.coalesce("parts", F.lit(1))
     own_part, every_part = F.pmod(F.hash("fingerprint"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
     homes = residents.join(crowded, "anchor", "left").groupBy("anchor", own_part.alias("part"))
-    homes = settle(homes.agg(F.collect_list("fingerprint").alias("residents")))
+    homes = settle_compactly(homes.agg(F.collect_list("fingerprint").alias("residents")))
     visits = visitors.join(crowded, "anchor", "left").select("anchor", every_part.alias("part"), "fingerprint")
     meetings = visits.join(homes.hint("shuffle_hash"), ["anchor", "part"])
     meetings = meetings.where(F.array_min("residents") < F.col("fingerprint"))
@@ -144,11 +145,11 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, ranked_by: str) -> DataFrame:
     """Each row's fingerprint, with the `least` value of `ranked_by` in its component if that has several rows."""
     prints = settle(fingerprints(documents, shingle_words))
-    roots = connected_components(settle(close_fingerprints(prints, max_distance)))
+    roots = connected_components(settle_compactly(close_fingerprints(prints, max_distance)))
     rooted = join_lookup(prints, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(F.count("*").alias("size"), F.min(ranked_by).alias("least"))
-    return join_lookup(rooted, settle(groups.where(F.col("size") > 1).drop("size")), ["root"], "left")
+    return join_lookup(rooted, settle_compactly(groups.where(F.col("size") > 1).drop("size")), ["root"], "left")
 
 
 def near_duplicate_groups(

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import identity, settle, small_side, texts_of, whole_row
+from furrow.llm.frames import identity, settle, settle_compactly, small_side, texts_of, whole_row
 from furrow.llm.kernels.arrays import mix, occurrence_numbers, ranges, sliding_sums
 from furrow.llm.kernels.compact_windows import compact_windows, similar_stretches, tie_breakers
 from furrow.llm.kernels.text import Words, chunks, shingle_hashes
@@ -102,7 +102,7 @@ def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
 def _links(windows: DataFrame) -> DataFrame:
     """Each window but the first of its signature, with that first one as its `source`."""
     place = F.struct("doc_id", "first", "last")
-    firsts = settle(windows.groupBy("signature").agg(F.min(place).alias("source")))
+    firsts = settle_compactly(windows.groupBy("signature").agg(F.min(place).alias("source")))
     return windows.join(firsts, "signature").where(place != F.col("source")).drop("signature")
 
 
@@ -149,7 +149,7 @@ def _with_source_shingles(candidates: DataFrame, texts: DataFrame, search: Passa
             yield pa.record_batch(columns, ["source_id", "source_hash", "block", "shingles"])
 
     wanted = candidates.withColumn("block", F.explode("blocks")).drop("blocks")
-    per_source = settle(wanted.groupBy("source_id").agg(F.collect_set("block").alias("blocks")))
+    per_source = settle_compactly(wanted.groupBy("source_id").agg(F.collect_set("block").alias("blocks")))
     sources = texts.select(F.col("doc_id").alias("source_id"), F.xxhash64("text").alias("source_hash"), "text")
     sources = sources.join(small_side(per_source), "source_id")
     blocks = sources.mapInArrow(cut, "source_id long, source_hash long, block long, shingles binary")
@@ -214,7 +214,7 @@ def _settled_by_digest(verified: DataFrame, search: PassageSearch) -> DataFrame:
     """
     doubted = verified.select("doc_id", "text_hash", F.inline(F.arrays_zip("starts", "digests")))
     holders = doubted.groupBy("digests").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    repeated = settle(holders.where(F.col("source_id") < F.col("last_id")).drop("last_id"))
+    repeated = settle_compactly(holders.where(F.col("source_id") < F.col("last_id")).drop("last_id"))
     later = doubted.join(small_side(repeated), "digests").where(F.col("source_id") < F.col("doc_id"))
     first_word, end_word = F.col("starts").alias("first_word"), (F.col("starts") + search.min_words).alias("end_word")
     return later.select("doc_id", "text_hash", first_word, end_word, "source_id")
@@ -227,7 +227,7 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = DEFAULT_SEAR
     the smallest of their sources. `text_hash` tells rows with the same id apart.
     """
     texts = texts_of(documents).where(F.col("doc_id").isNotNull())
-    candidates = settle(_candidates(_links(settle(_windows(texts, search))), search))
+    candidates = settle_compactly(_candidates(_links(settle(_windows(texts, search))), search))
     verified = settle(_verified(candidates, texts, search))
     found = verified.select("doc_id", "text_hash", F.inline("passages")).union(_settled_by_digest(verified, search))
 
@@ -243,7 +243,7 @@ def _without_passages(documents: DataFrame, search: PassageSearch) -> DataFrame:
     """Each `row` with its `passages`, null if it has none, and the `text` that they leave."""
     passage = F.struct("first_word", "end_word", "source_id")
     found = repeated_passages(documents, search).groupBy(F.struct("doc_id", "text_hash").alias("identity"))
-    found = settle(found.agg(F.sort_array(F.collect_list(passage)).alias("passages")))
+    found = settle_compactly(found.agg(F.sort_array(F.collect_list(passage)).alias("passages")))
     rows = documents.select(identity(), whole_row()).join(small_side(found), "identity", "left").drop("identity")
 
     is_cut = F.col("passages").isNotNull()

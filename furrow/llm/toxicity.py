@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import settle, texts_of, whole_text
+from furrow.llm.frames import settle, settle_compactly, texts_of, whole_text
 from furrow.llm.kernels.arrays import sigmoid
 from furrow.llm.kernels.compression import ToxicityModel, Windows, curve_inputs, train_dictionary
 from furrow.llm.kernels.text import octets_at, utf8
@@ -71,7 +71,7 @@ def _typical_windows(examples: DataFrame, size: int) -> tuple[list[bytes], list[
     sums = F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")
     counts = examples.mapInArrow(count, "window binary, toxic long, ordinary long, contexts long")
     counts = counts.where(F.length("window").between(1, _MAX_WORD_BYTES * size)).groupBy("window")
-    counts = settle(counts.agg(*sums, F.bit_count(F.bit_or("contexts")).alias("contexts")))
+    counts = settle_compactly(counts.agg(*sums, F.bit_count(F.bit_or("contexts")).alias("contexts")))
     toxic_total, ordinary_total = (total or 0 for total in counts.agg(*sums).first())
     share = (toxic_total + 1) / (toxic_total + ordinary_total + 2)
     independent = F.least("toxic", 1 - _CONTEXT_BITS * F.log(1 - F.col("contexts") / _CONTEXT_BITS))

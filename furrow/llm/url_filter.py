@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import settle
+from furrow.llm.frames import settle_compactly
 from furrow.operators.joins import join_lookup
 
 MAX_WORD_LETTERS = 24
@@ -101,7 +101,8 @@ def segment_hosts(urls: DataFrame, lexicon: DataFrame) -> DataFrame:
             yield pa.record_batch({"name": batch["name"], "words": pa.array(words, pa.list_(pa.string()))})
 
     hosts = urls.select("host").distinct()
-    parts = settle(hosts.select("host", F.posexplode_outer(_letter_runs(F.col("host"))).alias("position", "name")))
+    letter_runs = F.posexplode_outer(_letter_runs(F.col("host"))).alias("position", "name")
+    parts = settle_compactly(hosts.select("host", letter_runs))
     names = parts.select("name").dropna().distinct().withColumn("name_id", F.xxhash64("name"))
     tails = F.regexp_extract_all("name", F.lit(rf"(?=(\p{{L}}{{1,{MAX_WORD_LETTERS}}}))"), 1)
     heads = F.transform(F.sequence(F.lit(1), F.length("tail")), lambda letters: F.left("tail", letters))
@@ -111,7 +112,7 @@ def segment_hosts(urls: DataFrame, lexicon: DataFrame) -> DataFrame:
     splits = names.join(known, "name_id", "left").mapInArrow(split, "name string, words array<string>")
 
     in_order = F.sort_array(F.collect_list(F.struct("position", F.coalesce("words", F.array()).alias("words"))))
-    pieces_of_hosts = join_lookup(parts, settle(splits), ["name"], "left")
+    pieces_of_hosts = join_lookup(parts, settle_compactly(splits), ["name"], "left")
     return pieces_of_hosts.groupBy("host").agg(F.flatten(in_order["words"]).alias("words"))
 
 
@@ -134,7 +135,7 @@ class UrlModel:
         by_class = F.count_if("is_blocked").alias("blocked"), F.count_if(~F.col("is_blocked")).alias("allowed")
         tokens = F.concat(_tokens("host", F.col("words")), _tokens("path", _letter_runs(F.col("path"))))
         occurrences = join_lookup(examples, hosts, ["host"]).select("is_blocked", F.explode(tokens).alias("token"))
-        counts = settle(occurrences.groupBy("token").agg(*by_class))
+        counts = settle_compactly(occurrences.groupBy("token").agg(*by_class))
         totals = counts.agg(*(F.sum(F.col(name) + smoothing).alias(name) for name in ("blocked", "allowed"))).first()
         blocked, allowed = (F.log((F.col(name) + smoothing) / (totals[name] or 1)) for name in ("blocked", "allowed"))
         urls = examples.agg(*by_class).first()
@@ -146,8 +147,8 @@ class UrlModel:
         """Add `host_words` and `block_log_odds` to rows with a host and a path. Unknown tokens weigh nothing."""
         paths = urls.select("path").distinct().withColumn("words", _letter_runs(F.col("path")))
         of_hosts = hosts.withColumnRenamed("words", "host_words").join(self._evidence(hosts, "host"), "host", "left")
-        urls = join_lookup(urls, settle(of_hosts), ["host"], "left")
-        urls = join_lookup(urls, settle(self._evidence(paths, "path")), ["path"], "left")
+        urls = join_lookup(urls, settle_compactly(of_hosts), ["host"], "left")
+        urls = join_lookup(urls, settle_compactly(self._evidence(paths, "path")), ["path"], "left")
         evidence = F.zeroifnull("host_evidence") + F.zeroifnull("path_evidence")
         return urls.withColumn("block_log_odds", evidence + self.prior).drop("host_evidence", "path_evidence")
 
@@ -164,7 +165,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], lexicon: DataFrame | Non
     fits any URL, it allows. Without a `lexicon`, the words are counted in the pages' own html.
     """
     urls = apply_rules(pages, rules)
-    hosts = settle(segment_hosts(urls, settle(page_lexicon(pages)) if lexicon is None else lexicon))
+    hosts = settle_compactly(segment_hosts(urls, settle_compactly(page_lexicon(pages)) if lexicon is None else lexicon))
     scored = UrlModel.fit(urls, hosts).score(urls, hosts)
     verdict = F.coalesce("verdict", F.when(F.col("block_log_odds") > 0, "block").otherwise("allow"))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "host_words", "block_log_odds")
