@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import settle_compactly, small_side
+from furrow.llm.frames import settle_compactly
+from furrow.operators.joins import join_lookup
 
 LINK_SCHEMA = "node long, root long"
 
@@ -74,5 +75,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         unsettled = settle_compactly(_unsettled(links))
         if unsettled.isEmpty():
             return settle_compactly(links.distinct())
-        links = links.join(small_side(unsettled), "root", "left")
+        links = join_lookup(links, unsettled, ["root"], "left")
         links = links.select("node", F.coalesce("smallest", "root").alias("root"))

@@ -20,7 +20,7 @@ from furrow.llm.frames import settle, settle_compactly, small_side, survivors, t
 from furrow.llm.kernels.arrays import occurrence_numbers
 from furrow.llm.kernels.cuckoo import CuckooFilter
 from furrow.operators.columns import empty_frame, with_columns_once
-from furrow.operators.joins import join_lookup
+from furrow.operators.joins import fits_broadcast, join_lookup
 from furrow.session import shuffle_tasks
 
 KEYS_PER_SHARD = 1_000_000
@@ -107,7 +107,7 @@ class DigestIndex:
         ids = small_side(doc_ids.select("doc_id").distinct())
         digests, content = (rows.join(ids, "doc_id", "left_anti") for rows in (self.digests, self.content))
         touched = settle_compactly(self.digests.join(ids, "doc_id", "left_semi").select("key").distinct())
-        still_live = digests.join(small_side(touched), "key", "left_semi").select("key").distinct()
+        still_live = join_lookup(digests.select("key"), touched, ["key"]).distinct()
         filters = self._changed(touched.join(still_live, "key", "left_anti"), _evict)
         return DigestIndex(self.shards, filters, digests, content)
 
@@ -120,9 +120,9 @@ class DigestIndex:
 
         asked = _digested(documents)
         shards = self.filters.select("shard", "slots").groupBy("shard").cogroup(self._dealt(asked).groupBy("shard"))
-        hits = small_side(settle_compactly(shards.applyInArrow(probe, "key long")))
-        suspects = asked.join(hits, "key", "left_semi")
-        return suspects.join(settle(self._classes(hits)), ["key", "text"]).select("doc_id", "keep_id")
+        hits = settle_compactly(shards.applyInArrow(probe, "key long"))
+        suspects, classes = join_lookup(asked, hits, ["key"]), settle(self._classes(hits))
+        return join_lookup(suspects, classes, ["key", "digest", "text"]).select("doc_id", "keep_id")
 
     def hit_keys(self) -> DataFrame:
         """Each `key` that hit a filter when it arrived. Every live text with another key is unique."""
@@ -133,7 +133,7 @@ class DigestIndex:
 
         Repeats of a row all count in `group_size` and get the same result. A null id is the least.
         """
-        groups = self._classes(small_side(self.hit_keys())).where(F.col("group_size") > 1)
+        groups = self._classes(self.hit_keys()).where(F.col("group_size") > 1)
         rows = join_lookup(self.digests, settle_compactly(groups.drop("key", "text")), ["digest"], "left")
         keep_id = F.coalesce("keep_id", "doc_id")
         return rows.select(
@@ -145,8 +145,15 @@ class DigestIndex:
         )
 
     def _classes(self, keys: DataFrame) -> DataFrame:
-        buckets = self.content.join(keys, "key", "left_semi").groupBy("key", "text", "digest")
-        return buckets.agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        """A row per distinct text with one of the `keys`. Copies merge before any shuffle, also that of the join."""
+
+        def merged(rows: DataFrame) -> DataFrame:
+            buckets = rows.groupBy("key", "text", "digest")
+            return buckets.agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+
+        if fits_broadcast(keys):
+            return merged(self.content.join(F.broadcast(keys), "key", "left_semi"))
+        return merged(self.content).join(keys.hint("merge"), "key")
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
         keys = rows.select("key").mapInArrow(_at_most_twice, "key long")

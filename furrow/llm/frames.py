@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import fits_broadcast, measured_bytes
-from furrow.session import cached, materialize, overriding
+from furrow.session import cached, materialize, overriding, shuffle_tasks
 
 MIN_FILE_BYTES = 2**20
 MAX_FILE_BYTES = 64 * 2**20
 
+# In the sample that finds hot keys, this many rows stand for half of a task's fair share.
+_SAMPLED_PER_PART = 100
+
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # With these, Spark fills a cache as it would run the query, and not in a copy of the session.
@@ -69,6 +74,26 @@ def small_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that deals each hot key's facts into parts, and gives every part the key's lookup rows.
+
+    It is for a lookup that is large or costly, since that is read only once. The facts are read three times,
+    and those of one key must differ in other columns. A sample finds the hot keys, of which at most two per
+    task are broadcast; it decides only where rows meet, and every row is joined.
+    """
+    keys, parts_in_all = list(keys), 2 * shuffle_tasks(facts.sparkSession)
+    sample = facts.select(*keys).sample(min(_SAMPLED_PER_PART * parts_in_all / max(facts.count(), 1), 1.0), seed=0)
+    sizes = sample.groupBy(*keys).agg(F.ceil(F.count("*") / _SAMPLED_PER_PART).cast("int").alias("_parts"))
+    hot = materialize(sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(parts_in_all))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_parts")
+
+    parts = F.coalesce("_parts", F.lit(1))
+    own_part, every_part = F.pmod(F.hash(*facts.columns), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    return salted(facts, own_part).join(salted(lookup, every_part), [*keys, "_salt"]).drop("_salt")
+
+
 def survivors(documents: DataFrame, row_identity: Column, members: DataFrame) -> DataFrame:
     """The documents that are in no group, and one row for each member of a group that is `kept`.
 

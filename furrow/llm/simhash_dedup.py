@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.components import LINK_SCHEMA, connected_components, spanning_links
-from furrow.llm.frames import identity, settle, settle_compactly, small_side, survivors, whole_text
+from furrow.llm.frames import identity, settle, settle_compactly, survivors, whole_text
 from furrow.llm.kernels.arrays import list_sums, offsets_of, ranges
 from furrow.llm.kernels.text import Words, chunks
 from furrow.operators.joins import join_lookup
@@ -123,12 +123,13 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     visitors = _at_anchors(spread, [_ways_to_anchors(_COVERING_RADIUS + share) for share in thresholds])
 
     sizes = residents.groupBy("anchor").agg(F.ceil(F.count("*") / RESIDENTS_PER_PART).cast("int").alias("parts"))
-    crowded = small_side(settle_compactly(sizes.where(F.col("parts") > 1)))
+    crowded = settle_compactly(sizes.where(F.col("parts") > 1))
+    residents, visitors = (join_lookup(rows, crowded, ["anchor"], "left") for rows in (residents, visitors))
     parts = F.coalesce("parts", F.lit(1))
     own_part, every_part = F.pmod(F.hash("fingerprint"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
-    homes = residents.join(crowded, "anchor", "left").groupBy("anchor", own_part.alias("part"))
+    homes = residents.groupBy("anchor", own_part.alias("part"))
     homes = settle_compactly(homes.agg(F.collect_list("fingerprint").alias("residents")))
-    visits = visitors.join(crowded, "anchor", "left").select("anchor", every_part.alias("part"), "fingerprint")
+    visits = visitors.select("anchor", every_part.alias("part"), "fingerprint")
     meetings = visits.join(homes.hint("shuffle_hash"), ["anchor", "part"])
     meetings = meetings.where(F.array_min("residents") < F.col("fingerprint"))
 

@@ -5,7 +5,7 @@ The tokens are word shingles, and a *stretch* is the run of them that spans `min
 1. For each of several hash functions, a text's Cartesian tree groups its stretches into compact windows
    that share a min-hash.
 2. Each window is linked to the first window in the corpus with the same min-hash. A passage that a million
-   documents share thus makes a million links, not all pairs.
+   documents share thus makes a million links, not all pairs, and salting spreads them over the tasks.
 3. An interval join over a document's links finds the stretches that enough hashes link to one source.
 4. Those are verified against the source's shingles by their Jaccard similarity.
 5. Where common phrases have drawn a stretch's links to other documents than its true source, its digest
@@ -27,11 +27,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import identity, settle, settle_compactly, small_side, texts_of, whole_row
+from furrow.llm.frames import identity, join_salted, settle, settle_compactly, small_side, texts_of, whole_row
 from furrow.llm.kernels.arrays import mix, occurrence_numbers, ranges, sliding_sums
 from furrow.llm.kernels.compact_windows import compact_windows, similar_stretches, tie_breakers
 from furrow.llm.kernels.text import Words, chunks, shingle_hashes
 from furrow.operators.columns import with_columns_once
+from furrow.operators.joins import join_lookup
 
 _WORD_WITH_SPACE = r"\s*+\S++\s*+"
 
@@ -103,7 +104,7 @@ def _links(windows: DataFrame) -> DataFrame:
     """Each window but the first of its signature, with that first one as its `source`."""
     place = F.struct("doc_id", "first", "last")
     firsts = settle_compactly(windows.groupBy("signature").agg(F.min(place).alias("source")))
-    return windows.join(firsts, "signature").where(place != F.col("source")).drop("signature")
+    return join_salted(windows, firsts, ["signature"]).where(place != F.col("source")).drop("signature")
 
 
 def _candidates(links: DataFrame, search: PassageSearch) -> DataFrame:
@@ -153,7 +154,7 @@ def _with_source_shingles(candidates: DataFrame, texts: DataFrame, search: Passa
     sources = texts.select(F.col("doc_id").alias("source_id"), F.xxhash64("text").alias("source_hash"), "text")
     sources = sources.join(small_side(per_source), "source_id")
     blocks = sources.mapInArrow(cut, "source_id long, source_hash long, block long, shingles binary")
-    return wanted.join(blocks, ["source_id", "block"])
+    return join_salted(wanted, blocks, ["source_id", "block"])
 
 
 def _verify(shingles: np.ndarray, checks: list[dict], search: PassageSearch) -> tuple[list[tuple], np.ndarray]:
@@ -215,7 +216,7 @@ def _settled_by_digest(verified: DataFrame, search: PassageSearch) -> DataFrame:
     doubted = verified.select("doc_id", "text_hash", F.inline(F.arrays_zip("starts", "digests")))
     holders = doubted.groupBy("digests").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
     repeated = settle_compactly(holders.where(F.col("source_id") < F.col("last_id")).drop("last_id"))
-    later = doubted.join(small_side(repeated), "digests").where(F.col("source_id") < F.col("doc_id"))
+    later = join_lookup(doubted, repeated, ["digests"]).where(F.col("source_id") < F.col("doc_id"))
     first_word, end_word = F.col("starts").alias("first_word"), (F.col("starts") + search.min_words).alias("end_word")
     return later.select("doc_id", "text_hash", first_word, end_word, "source_id")
 

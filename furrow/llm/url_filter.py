@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import settle_compactly
+from furrow.llm.frames import join_salted, settle_compactly
 from furrow.operators.joins import join_lookup
 
 MAX_WORD_LETTERS = 24
@@ -108,7 +108,7 @@ def segment_hosts(urls: DataFrame, lexicon: DataFrame) -> DataFrame:
     heads = F.transform(F.sequence(F.lit(1), F.length("tail")), lambda letters: F.left("tail", letters))
     pieces = names.select("name_id", F.explode(tails).alias("tail")).select("name_id", F.explode(heads).alias("word"))
     entries = F.map_from_entries(F.collect_set(F.struct("word", "count"))).alias("counts")
-    known = pieces.join(lexicon, "word").groupBy("name_id").agg(entries)
+    known = join_salted(pieces, lexicon, ["word"]).groupBy("name_id").agg(entries)
     splits = names.join(known, "name_id", "left").mapInArrow(split, "name string, words array<string>")
 
     in_order = F.sort_array(F.collect_list(F.struct("position", F.coalesce("words", F.array()).alias("words"))))
