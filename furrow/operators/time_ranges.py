@@ -78,11 +78,6 @@ class Coverage:
         )
 
 
-def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The rows whose `column` lies in one of the stretches of time that it covers in `others`."""
-    return rows.where(Coverage.of(others, column).reaches(column))
-
-
 def incremental_scan(rows: DataFrame, column: str, after: datetime | None, before: datetime | None) -> DataFrame:
     """The rows with `after` < `column` < `before`, as filters that reach the source. None is no bound."""
     if after is not None:

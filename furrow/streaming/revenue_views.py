@@ -16,7 +16,7 @@ from furrow.operators.sales import fields
 from furrow.operators.sales.records import strict_json_sales
 from furrow.operators.sales.reports import best_products
 from furrow.operators.sales.revenue import line_revenue, merge_totals, reduce_by_key, revenue_per_window
-from furrow.operators.time_ranges import time_range, within_range_of
+from furrow.operators.time_ranges import Coverage, time_range
 from furrow.operators.versions import newer_versions
 from furrow.schemas import ARRIVAL_ORDER, MONEY, SALES_RULES
 from furrow.session import cached
@@ -29,6 +29,8 @@ from furrow.streaming.sinks import upsert_sink
 CATEGORY_TOTALS = f"category string, sale_count bigint, total_revenue {MONEY}"
 TOP_PRODUCTS = f"hour_start timestamp, rank_no int, product_id string, revenue {MONEY}"
 
+_PRODUCT_TOTALS = f"hour_start timestamp, product_id string, revenue {MONEY}"
+
 
 def start_category_totals(sales: DataFrame, output: ParquetTable, launch: Launch) -> Job:
     """Keep the count and exact revenue of each category of a stream of typed sales."""
@@ -76,24 +78,25 @@ def start_top_products(sales: DataFrame, output: ParquetTable, launch: Launch, c
     """Keep each hour's list of the `count` best-selling products.
 
     A refund can push a product off a list, so all product totals are kept, and the hours that a batch
-    touches are ranked again from them.
+    touches are ranked again from them. Their table is the job's only state, and takes each batch once.
     """
-    sums = (
-        line_revenue(sales)
-        .groupBy(period_start("ts", HOUR).alias("hour_start"), "product_id")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
-    totals_log = launch.state(sales.sparkSession, "product-totals")
-    totals = KeyedTable(totals_log, ["hour_start", "product_id"], schema_of(sums))
+    key = ["hour_start", "product_id"]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.sum("revenue").cast(MONEY).alias("revenue"))
+
+    totals = KeyedTable(launch.state(sales.sparkSession, "product-totals"), key, _PRODUCT_TOTALS)
     lists = KeyedTable(output, ["hour_start", "rank_no"], TOP_PRODUCTS)
 
     def rank_again(batch: DataFrame, label: str) -> None:
-        with cached(batch) as changed:
-            totals.upsert(changed, label)
-            ranked = best_products(within_range_of(totals.read(), changed, "hour_start"), "hour_start", count)
-            lists.upsert(with_key_in(ranked, changed.select("hour_start").distinct(), ["hour_start"]), label)
-
-    return Job([launch.start("top-products", sums, rank_again, "update")], lists.read)
+        with cached(summed(batch)) as added:
+            is_near = Coverage.of(added, "hour_start").reaches("hour_start")
+            totals.upsert(summed(with_key_in(totals.read().where(is_near), added, key).unionByName(added)), label)
+            touched = with_key_in(totals.read().where(is_near), added.select("hour_start").distinct(), ["hour_start"])
+            lists.upsert(best_products(touched, "hour_start", count), label)
+
+    hourly = line_revenue(sales).select(period_start("ts", HOUR).alias("hour_start"), "product_id", "revenue")
+    return Job([launch.start("top-products", hourly, rank_again)], lists.read)
 
 
 def _revenue_moves(versions: DataFrame) -> DataFrame:
