@@ -46,11 +46,15 @@ def start_exact_window_totals(sales: DataFrame, summary: Topic, series: str, lau
     return changelog.follow(revenue_per_window(sales, size), launch, "window-totals")
 
 
-def sums_and_rejects(records: DataFrame, price_mode: PriceMode) -> DataFrame:
-    """Parse JSON sales once, into a sum per category and a row of its own for each corrupt record, the `reject`."""
+def sales_and_rejects(records: DataFrame, price_mode: PriceMode) -> DataFrame:
+    """Parse JSON sales once, into `category` and `revenue`. A corrupt record is also kept whole, as `reject`."""
     reject = F.when(is_corrupt(), F.struct(*records.columns, F.col("payload_kind").alias("reason")))
-    sales = json_revenue(records, price_mode)
-    return sales.groupBy("category", reject.alias("reject")).agg(F.sum("revenue").alias("total_revenue"))
+    return json_revenue(records, price_mode).select("category", "revenue", reject.alias("reject"))
+
+
+def sums_and_rejects(sales: DataFrame) -> DataFrame:
+    """Reduce `sales_and_rejects` to a sum per category and a row of its own for each reject."""
+    return sales.groupBy("category", "reject").agg(F.sum("revenue").alias("total_revenue"))
 
 
 def start_json_summary(
@@ -59,13 +63,15 @@ def start_json_summary(
     """Total the JSON sales topic by category. Null and malformed payloads also go to `rejects` as they are.
 
     A streaming aggregate has only one output, so the few totals are kept in a table of the job's own.
+    The parsing is part of the stream's plan, so its large expressions are not built again for every batch.
     """
     changelog = Changelog(summary, f"json-{price_mode}", _CATEGORY)
-    schema = schema_of(sums_and_rejects(records, price_mode).drop("reject"))
+    sales = sales_and_rejects(records, price_mode)
+    schema = schema_of(sums_and_rejects(sales).drop("reject"))
     totals = launch.state(records.sparkSession, "totals", f"{schema}, is_changed boolean")
 
     def add_batch(batch: DataFrame, label: str) -> None:
-        with cached(sums_and_rejects(batch, price_mode)) as sums:
+        with cached(sums_and_rejects(batch)) as sums:
             rejects.append(sums.where(F.isnotnull("reject")).select("reject.*"), label)
             before = totals.read_last().withColumn("is_changed", F.lit(False))
             parts = before.unionByName(sums.drop("reject").withColumn("is_changed", F.lit(True)))
@@ -73,4 +79,4 @@ def start_json_summary(
             totals.append(parts.groupBy("category").agg(*merged), label)
         changelog.publish(totals.read_last().where("is_changed"), label)
 
-    return Job([launch.for_few_keys().start("totals", records, add_batch)], changelog.read)
+    return Job([launch.for_few_keys().start("totals", sales, add_batch)], changelog.read)

@@ -9,7 +9,7 @@ import pytest
 
 from furrow.catalog import read_input
 from furrow.operators.sales.records import avro_revenue, strict_json_sales
-from furrow.streaming.summaries import sums_and_rejects
+from furrow.streaming.summaries import sales_and_rejects, sums_and_rejects
 from tests.support.compare import physical_plan
 from tests.support.expected import PLANS
 
@@ -26,7 +26,7 @@ def test_the_summary_parses_once_in_the_jvm_and_shuffles_only_partial_sums(spark
 
 
 def test_the_streaming_summary_gets_totals_and_rejects_from_one_parse(spark, typical):
-    plan = physical_plan(sums_and_rejects(read_input(spark, typical, "sales_json_records"), "exact"))
+    plan = physical_plan(sums_and_rejects(sales_and_rejects(read_input(spark, typical, "sales_json_records"), "exact")))
     assert (steps(plan, "Scan"), steps(plan, "Exchange"), plan.count("parseJson")) == (1, 1, 1)
 
 
