@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import fits_broadcast, measured_bytes
-from furrow.session import cached, materialize, overriding, shuffle_tasks
+from furrow.session import cached, materialize, overriding, preferring, shuffle_tasks
 
 MIN_FILE_BYTES = 2**20
 MAX_FILE_BYTES = 64 * 2**20
+SMALL_BATCH_BYTES = 4 * 2**20
 
 # In the sample that finds hot keys, this many rows stand for half of a task's fair share.
 _SAMPLED_PER_PART = 100
@@ -52,6 +54,11 @@ def text_size(documents: DataFrame) -> tuple[int, int]:
     return rows, size or 0
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, pass texts to Python a few megabytes at a time, since an executor holds each batch thrice."""
+    return preferring(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SMALL_BATCH_BYTES)})
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, and have Spark free the shuffle files that led to them."""
     with overriding(rows.sparkSession, _DROP_SHUFFLE_FILES):

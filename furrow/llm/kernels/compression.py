@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import zstandard
 
 from furrow.llm.kernels.arrays import offsets_of, owners, ranges, sigmoid
-from furrow.llm.kernels.text import chunks
+from furrow.llm.kernels.text import chunks, release_scratch
 
 _WINDOWS_PER_SAMPLE = 16
 _WINDOWS_PER_STEP = 2**16
@@ -104,9 +104,22 @@ class ToxicityModel:
 
     def measure(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         """Per text: its distinct `windows`, how many are `flagged`, and its `score`."""
-        windows = Windows(batch, self.window_words)
-        is_flagged = compressed_lengths(windows.distinct, self.toxic_dictionary) <= self.max_length
-        is_flagged[is_flagged] = self.lengths(windows.distinct.filter(is_flagged))[1] >= self.min_saving
-        rows, codes = windows.once_per_text()
-        counts, flagged = (np.bincount(some, minlength=len(batch)) for some in (rows, rows[is_flagged[codes]]))
+        counts, flagged = np.hstack(list(self._counts_by_chunk(batch)))
+        release_scratch()
         return {"windows": counts, "flagged": flagged, "score": sigmoid(curve_inputs(flagged, counts) @ self.curve)}
+
+    def _flagged(self, windows: pa.Array) -> pa.Array:
+        short = windows.filter(compressed_lengths(windows, self.toxic_dictionary) <= self.max_length)
+        return short.filter(self.lengths(short)[1] >= self.min_saving)
+
+    def _counts_by_chunk(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """A window is compressed once per batch, but all its occurrences are held for only a chunk at a time."""
+        parts = []
+        for chunk in chunks([batch]):
+            windows = Windows(chunk, self.window_words)
+            rows, codes = windows.once_per_text()
+            parts.append((windows.distinct, codes, np.bincount(rows, minlength=len(chunk))))
+        flagged = self._flagged(pa.chunked_array([distinct for distinct, _, _ in parts]).unique())
+        for distinct, codes, counts in parts:
+            is_flagged = pc.is_in(distinct, flagged).to_numpy(zero_copy_only=False)
+            yield np.stack((counts, np.bincount(owners(counts)[is_flagged[codes]], minlength=len(counts))))

@@ -36,11 +36,18 @@ def chunk_bounds(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([*cuts.tolist(), len(sizes)])
 
 
+def release_scratch() -> None:
+    """Give freed memory back to the system. Spark reuses workers, and each would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `CHUNK_BYTES` of a column without nulls."""
+    """The same rows in batches of about `CHUNK_BYTES` of a column without nulls. Scratch is released at the end."""
     for batch in batches:
         for start, end in chunk_bounds(pc.binary_length(batch[column]).to_numpy()):
             yield batch.slice(start, end - start)
+    release_scratch()
 
 
 def octets_at(data: np.ndarray) -> np.ndarray:

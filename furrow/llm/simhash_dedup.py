@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.components import LINK_SCHEMA, connected_components, spanning_links
-from furrow.llm.frames import identity, settle, settle_compactly, survivors, whole_text
+from furrow.llm.frames import identity, settle, settle_compactly, small_batches, survivors, whole_text
 from furrow.llm.kernels.arrays import list_sums, offsets_of, ranges
 from furrow.llm.kernels.text import Words, chunks
 from furrow.operators.joins import join_lookup
@@ -145,7 +145,8 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, ranked_by: str) -> DataFrame:
     """Each row's fingerprint, with the `least` value of `ranked_by` in its component if that has several rows."""
-    prints = settle(fingerprints(documents, shingle_words))
+    with small_batches(documents.sparkSession):
+        prints = settle(fingerprints(documents, shingle_words))
     roots = connected_components(settle_compactly(close_fingerprints(prints, max_distance)))
     rooted = join_lookup(prints, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))

@@ -27,19 +27,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import identity, join_salted, settle, settle_compactly, small_side, texts_of, whole_row
+from furrow.llm.frames import (
+    identity,
+    join_salted,
+    settle,
+    settle_compactly,
+    small_batches,
+    small_side,
+    texts_of,
+    whole_row,
+)
 from furrow.llm.kernels.arrays import mix, occurrence_numbers, ranges, sliding_sums
 from furrow.llm.kernels.compact_windows import compact_windows, similar_stretches, tie_breakers
 from furrow.llm.kernels.text import Words, chunks, shingle_hashes
 from furrow.operators.columns import with_columns_once
 from furrow.operators.joins import join_lookup
-from furrow.session import preferring
 
 _WORD_WITH_SPACE = r"\s*+\S++\s*+"
 
-# The windows of a batch take several times the memory of its text while they are salted.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20)}
-
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -232,7 +237,7 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = DEFAULT_SEAR
     the smallest of their sources. `text_hash` tells rows with the same id apart.
     """
     texts = texts_of(documents).where(F.col("doc_id").isNotNull())
-    with preferring(documents.sparkSession, _SMALL_BATCHES):
+    with small_batches(documents.sparkSession):
         candidates = settle_compactly(_candidates(_links(settle(_windows(texts, search))), search))
         verified = settle(_verified(candidates, texts, search))
     found = verified.select("doc_id", "text_hash", F.inline("passages")).union(_settled_by_digest(verified, search))
