@@ -1,6 +1,6 @@
 """Compact windows of token sequences (Peng, Wang and Deng, 2023), and the check of a candidate passage.
 
-A *stretch* is a run of exactly `width` tokens, named by its start. Longer passages are unions of stretches.
+A *stretch* is a run of exactly `width` tokens, named by its start. A *range* may be longer.
 """
 
 from __future__ import annotations
@@ -45,6 +45,11 @@ def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(np.diff(np.sort(rows, axis=1), axis=1), axis=1)
 
 
+def _jaccard_per_row(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    union = _distinct_per_row(np.hstack((ours, theirs)))
+    return (_distinct_per_row(ours) + _distinct_per_row(theirs) - union) / union
+
+
 def similar_stretches(
     target: np.ndarray, source: np.ndarray, width: int, similarity: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,7 +71,56 @@ def similar_stretches(
         anchor = shared[np.searchsorted(shared, hopeful)]
         partner = (hopeful - anchor + order[found[anchor]]).clip(0, len(source) - width)
         ours, theirs = sliding_window_view(target, width)[hopeful], sliding_window_view(source, width)[partner]
-        union = _distinct_per_row(np.hstack((ours, theirs)))
-        is_similar[hopeful] = (_distinct_per_row(ours) + _distinct_per_row(theirs) - union) / union >= similarity
+        is_similar[hopeful] = _jaccard_per_row(ours, theirs) >= similarity
     similar = np.flatnonzero(is_similar)
     return is_exact, shared[np.searchsorted(shared, similar)], shared[np.searchsorted(shared, similar + width) - 1]
+
+
+def _matched_runs(target: np.ndarray, source: np.ndarray, width: int) -> np.ndarray:
+    """Rows (start, place, length): the runs of `target` that `source` has, which hold each shared token once.
+
+    A run that could lie in several places takes the longest match, and of those the most in line with the last run.
+    """
+    order = np.argsort(source, kind="stable")
+    low, high = (np.searchsorted(source[order], target, side) for side in ("left", "right"))
+    shared, unique = np.flatnonzero(low < high), np.flatnonzero(high - low == 1)
+    runs, number, shift = [], 0, order[low[unique[0]]] - unique[0] if len(unique) else 0
+    while number < len(shared):
+        start = shared[number]
+        places = order[low[start] : high[start]]
+        for step in range(1, min(width, len(target) - start) if len(places) > 1 else 0):
+            goes_on = source.take(places + step, mode="clip") == target[start + step]
+            if not goes_on.any():
+                break
+            places = places[goes_on]
+        place = places[np.abs(places - start - shift).argmin()]
+        room = min(len(target) - start, len(source) - place)
+        length = (target[start : start + room] != source[place : place + room]).argmax() or room
+        runs.append((start, place, length))
+        number, shift = number + length, place - start
+    return np.array(runs, np.int64).reshape(-1, 3).T
+
+
+def similar_ranges(target: np.ndarray, source: np.ndarray, width: int, similarity: float) -> list[tuple[int, int]]:
+    """The first and last tokens of the ranges of `target`, a stretch or longer, that are similar as a whole.
+
+    A range runs from one shared token to another, and is compared with the part of `source` that holds its
+    shared tokens. It never bridges a whole stretch of unshared ones, which is a passage in its own right.
+    """
+    starts, places, lengths = _matched_runs(target, source, width)
+    ends, found, reached = starts + lengths, [], 0
+    stops = np.append(np.flatnonzero(starts[1:] - ends[:-1] >= width) + 1, len(starts))
+    for first, stop in enumerate(np.repeat(stops, np.diff(stops, prepend=0)).tolist()):
+        if ends[stop - 1] <= max(reached, starts[first] + width - 1):
+            continue
+        spans = ends[first:stop] - starts[first]
+        is_hopeful = (spans >= width) & (np.cumsum(lengths[first:stop]) / spans >= similarity)
+        for last in first + np.flatnonzero(is_hopeful & (ends[first:stop] > reached))[::-1]:
+            runs = slice(first, last + 1)
+            ours = target[starts[first] : ends[last]]
+            theirs = source[places[runs].min() : (places[runs] + lengths[runs]).max()]
+            if first == last or _jaccard_per_row(ours[None], theirs[None])[0] >= similarity:
+                reached = int(ends[last])
+                found.append((int(starts[first]), reached - 1))
+                break
+    return found

@@ -7,7 +7,8 @@ The tokens are word shingles, and a *stretch* is the run of them that spans `min
 2. Each window is linked to the first window in the corpus with the same min-hash. A passage that a million
    documents share thus makes a million links, not all pairs, and salting spreads them over the tasks.
 3. An interval join over a document's links finds the stretches that enough hashes link to one source.
-4. Those are verified against the source's shingles by their Jaccard similarity.
+4. Those are verified against the source's shingles by their Jaccard similarity, both stretch by stretch and
+   as whole ranges, since an edit that is too much for a stretch may be little for a longer passage.
 5. Where common phrases have drawn a stretch's links to other documents than its true source, its digest
    settles the case. So no word-for-word repeat is missed, while a lone stretch right at the similarity
    threshold becomes a candidate 98 times in 100 under the default settings.
@@ -38,7 +39,7 @@ from furrow.llm.frames import (
     whole_row,
 )
 from furrow.llm.kernels.arrays import mix, occurrence_numbers, ranges, sliding_sums
-from furrow.llm.kernels.compact_windows import compact_windows, similar_stretches, tie_breakers
+from furrow.llm.kernels.compact_windows import compact_windows, similar_ranges, similar_stretches, tie_breakers
 from furrow.llm.kernels.text import Words, chunks, shingle_hashes
 from furrow.operators.columns import with_columns_once
 from furrow.operators.joins import join_lookup
@@ -72,6 +73,10 @@ class PassageSearch:
         """Sources are fetched in blocks of this many shingles; a window's stretches lie in at most two."""
         return 2 * self.width
 
+    def blocks(self, first: Column, last: Column) -> Column:
+        """The numbers of the blocks that hold the shingles from `first` to `last`."""
+        return F.sequence(F.floor(F.greatest(first, F.lit(0)) / self.block), F.floor(last / self.block))
+
     def shingles(self, texts: pa.Array) -> list[np.ndarray]:
         """The shingle hashes of each text."""
         words = Words(texts)
@@ -123,14 +128,14 @@ def _candidates(links: DataFrame, search: PassageSearch) -> DataFrame:
     one, so many windows were preceded by others that a later copy of it might not be led here.
     """
     other = F.nullif(F.col("source.doc_id"), F.col("doc_id"))
-    edges = (F.col("source.first"), F.col("source.last") + search.width - 1)
     opens, closes = (
-        F.struct(position.alias("position"), F.lit(step).alias("step"), F.floor(edge / search.block).alias("block"))
-        for position, step, edge in zip((F.col("first"), F.col("last") + 1), (1, -1), edges)
+        F.struct(position.alias("position"), F.lit(step).alias("step"))
+        for position, step in ((F.col("first"), 1), (F.col("last") + 1, -1))
     )
     tracks = F.explode(F.array_distinct(F.array(other, F.lit(None))))
     events = links.repartition("doc_id").withColumn("source_id", tracks)
-    events = events.select("doc_id", "source_id", F.inline(F.array(opens, closes)))
+    events = events.select("doc_id", "source_id", "source", F.inline(F.array(opens, closes)))
+    blocks = search.blocks(F.col("source.first") - search.width, F.col("source.last") + 2 * search.width - 1)
 
     track = Window.partitionBy("doc_id", "source_id").orderBy("position")
     swept = events.withColumns({"depth": F.sum("step").over(track), "until": F.lead("position").over(track)})
@@ -141,7 +146,7 @@ def _candidates(links: DataFrame, search: PassageSearch) -> DataFrame:
     found = islands.agg(
         F.min(F.when(is_deep, F.col("position"))).alias("first"),
         F.max(F.when(is_deep, F.col("until") - 1)).alias("last"),
-        F.collect_set(F.when(F.col("source_id").isNotNull(), F.col("block"))).alias("blocks"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(F.col("source_id").isNotNull(), blocks)))).alias("blocks"),
     )
     return found.where(F.col("first").isNotNull()).drop("island")
 
@@ -180,9 +185,13 @@ def _verify(shingles: np.ndarray, checks: list[dict], search: PassageSearch) ->
             is_doubted[first : last + 1] = True
             continue
         source = np.frombuffer(b"".join(check["shingles"] for _, check in run), np.uint64)
+        # A passage may begin before the stretches on which the hashes agree, and end after them.
+        first, last = max(first - search.width, 0), last + search.width
         target = shingles[first : last + search.width]
         exact, starts, lasts = similar_stretches(target, source, search.width, search.similarity)
         is_exact[first : last + 1] |= exact
+        if not exact.all() and (whole := similar_ranges(target, source, search.width, search.similarity)):
+            starts, lasts = np.sort(np.hstack(((starts, lasts), np.transpose(whole))))
         if len(starts):
             starts, ends = starts + first, lasts + first + search.shingle_words
             gaps = np.flatnonzero(starts[1:] > ends[:-1])

@@ -78,6 +78,26 @@ def test_edited_passages_are_found_and_short_or_scrambled_ones_are_not(spark):
     assert all([tuple(passage) for passage in cuts] == [(40, 90, doc_id - 1000)] for doc_id, cuts in cut.items())
 
 
+def cuts_of(spark, texts):
+    rows = passage_report(documents_of(spark, texts)).collect()
+    return {row.doc_id: [(cut.first_word, cut.end_word) for cut in row.passages] for row in rows if row.passages}
+
+
+def test_a_passage_that_is_similar_only_as_a_whole_goes_whole(spark):
+    # The words of a passage, how many in its middle give way, and to how many. The last edit is too much.
+    edits = [(80, 2, 2), (100, 4, 4), (90, 0, 6), (96, 6, 0), (80, 8, 8)]
+    texts, expected = [], {}
+    for n in range(100):
+        size, old, new = edit = edits[n % len(edits)]
+        words, at = random_words(n, size), (size - old) // 2
+        edited = [*words[:at], *random_words(500 + n, new), *words[at + old :]]
+        for doc_id, passage in ((n, words), (1000 + n, edited)):
+            texts.append((doc_id, " ".join([prose(10_000 + doc_id, 70), *passage, prose(20_000 + doc_id, 70)])))
+        if edit != edits[-1]:
+            expected[1000 + n] = [(70, 70 + len(edited))]
+    assert cuts_of(spark, texts) == expected
+
+
 def test_a_passage_of_most_documents_stays_only_in_the_first(spark, as_if_huge):
     passage = prose(0, 60)
     texts = [(n, f" {prose(n, 9)}\n{passage}\n{prose(1000 + n, 9)}") for n in range(1, 300)]
