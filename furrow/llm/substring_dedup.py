@@ -10,8 +10,11 @@ The tokens are word shingles, and a *stretch* is the run of them that spans `min
 4. Those are verified against the source's shingles by their Jaccard similarity, both stretch by stretch and
    as whole ranges, since an edit that is too much for a stretch may be little for a longer passage.
 5. Where common phrases have drawn a stretch's links to other documents than its true source, its digest
-   settles the case. So no word-for-word repeat is missed, while a lone stretch right at the similarity
-   threshold becomes a candidate 98 times in 100 under the default settings.
+   settles the case. So no word-for-word repeat is missed.
+6. An edited passage can be led astray as well. So wherever enough hashes occur elsewhere, in whichever
+   documents, a range that is not yet cut is compared with the earlier holders of its rarest shingles, until
+   it is cut or none is left. A lone stretch right at the similarity threshold has enough such hashes 98 times
+   in 100 under the default settings.
 
 Repeats within one document are left alone, and rows with the same id count as one document. A row with a
 null id has no place in the order: it is neither cut nor a source.
@@ -39,13 +42,22 @@ from furrow.llm.frames import (
     whole_row,
 )
 from furrow.llm.kernels.arrays import mix, occurrence_numbers, ranges, sliding_sums
-from furrow.llm.kernels.compact_windows import compact_windows, similar_ranges, similar_stretches, tie_breakers
+from furrow.llm.kernels.compact_windows import (
+    compact_windows,
+    rarest_probes,
+    similar_ranges,
+    similar_stretches,
+    tie_breakers,
+)
 from furrow.llm.kernels.text import Words, chunks, shingle_hashes
 from furrow.operators.columns import with_columns_once
 from furrow.operators.joins import join_lookup
 
 _WORD_WITH_SPACE = r"\s*+\S++\s*+"
 
+# Each pass over the holders of a shingle takes this many times more of them, until it has taken all.
+_PASS_GROWTH = 32
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -121,6 +133,12 @@ def _links(windows: DataFrame) -> DataFrame:
     return join_salted(windows, firsts, ["signature"]).where(place != F.col("source")).drop("signature")
 
 
+def _window_edges() -> Column:
+    """Two rows per window: a `step` of 1 at the `position` of its first stretch, and of -1 after its last."""
+    edges = (F.col("first"), 1), (F.col("last") + 1, -1)
+    return F.inline(F.array(*(F.struct(at.alias("position"), F.lit(step).alias("step")) for at, step in edges)))
+
+
 def _candidates(links: DataFrame, search: PassageSearch) -> DataFrame:
     """Sweep over each document's links for the ranges of stretches where enough of them overlap.
 
@@ -128,14 +146,11 @@ def _candidates(links: DataFrame, search: PassageSearch) -> DataFrame:
     one, so many windows were preceded by others that a later copy of it might not be led here.
     """
     other = F.nullif(F.col("source.doc_id"), F.col("doc_id"))
-    opens, closes = (
-        F.struct(position.alias("position"), F.lit(step).alias("step"))
-        for position, step in ((F.col("first"), 1), (F.col("last") + 1, -1))
-    )
     tracks = F.explode(F.array_distinct(F.array(other, F.lit(None))))
     events = links.repartition("doc_id").withColumn("source_id", tracks)
-    events = events.select("doc_id", "source_id", "source", F.inline(F.array(opens, closes)))
-    blocks = search.blocks(F.col("source.first") - search.width, F.col("source.last") + 2 * search.width - 1)
+    edge = F.when(F.col("step") > 0, F.col("source.first")).otherwise(F.col("source.last") + search.width - 1)
+    events = events.select("doc_id", "source_id", "source", _window_edges())
+    events = events.withColumn("place", edge - edge % search.width).drop("source")
 
     track = Window.partitionBy("doc_id", "source_id").orderBy("position")
     swept = events.withColumns({"depth": F.sum("step").over(track), "until": F.lead("position").over(track)})
@@ -146,9 +161,11 @@ def _candidates(links: DataFrame, search: PassageSearch) -> DataFrame:
     found = islands.agg(
         F.min(F.when(is_deep, F.col("position"))).alias("first"),
         F.max(F.when(is_deep, F.col("until") - 1)).alias("last"),
-        F.array_distinct(F.flatten(F.collect_set(F.when(F.col("source_id").isNotNull(), blocks)))).alias("blocks"),
+        F.collect_set(F.when(F.col("source_id").isNotNull(), F.col("place"))).alias("places"),
     )
-    return found.where(F.col("first").isNotNull()).drop("island")
+    around = F.transform("places", lambda place: search.blocks(place - search.width, place + search.width))
+    found = found.withColumn("blocks", F.array_distinct(F.flatten(around)))
+    return found.where(F.col("first").isNotNull()).drop("island", "places")
 
 
 def _with_source_shingles(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -239,6 +256,122 @@ def _settled_by_digest(verified: DataFrame, search: PassageSearch) -> DataFrame:
     return later.select("doc_id", "text_hash", first_word, end_word, "source_id")
 
 
+def _shared_regions(windows: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The `start` and `shingles` of each region whose stretches have enough min-hashes that occur elsewhere.
+
+    Of equal regions only the first is kept: the others are cut as exact repeats, and are no better as sources.
+    """
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            regions = []
+            for row, (own, edges) in enumerate(zip(search.shingles(chunk["text"]), chunk["edges"].to_pylist())):
+                regions += [(row, at, own[at:end]) for at, end in _joined(edges, search.width - 1) if at < len(own)]
+            if regions:
+                rows, starts, parts = map(list, zip(*regions))
+                ids = {name: chunk[name].take(rows) for name in ("doc_id", "text_hash")}
+                yield pa.record_batch({**ids, "start": starts, "shingles": [part.view(np.int64) for part in parts]})
+
+    events = windows.select("doc_id", _window_edges())
+    sweep = Window.partitionBy("doc_id").orderBy("position", F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
+    swept = events.withColumn("depth", F.sum("step").over(sweep))
+    crossings = swept.where(F.greatest("depth", F.col("depth") - F.col("step")) == search.agreeing_hashes)
+    edges = settle_compactly(crossings.groupBy("doc_id").agg(F.sort_array(F.collect_list("position")).alias("edges")))
+    holders = texts.join(small_side(edges), "doc_id").withColumn("text_hash", F.xxhash64("text"))
+    regions = holders.mapInArrow(cut, "doc_id long, text_hash long, start long, shingles array<long>")
+    return regions.groupBy(F.xxhash64("shingles")).agg(F.min(F.struct(*regions.columns)).alias("row")).select("row.*")
+
+
+def _joined(edges: list[int], overhang: int) -> Iterator[tuple[int, int]]:
+    """The ranges between alternating starts and ends, each longer by `overhang`, and merged where they touch."""
+    start = edges[0]
+    for end, following in zip(edges[1::2], edges[2::2]):
+        if following > end + overhang:
+            yield start, end + overhang
+            start = following
+    yield start, edges[-1] + overhang
+
+
+def _postings(regions: DataFrame) -> DataFrame:
+    """Each use of a shingle that the regions of several documents have, with its `holders` and their `first_id`."""
+    uses = regions.select("doc_id", "text_hash", "start", F.posexplode("shingles").alias("offset", "shingle"))
+    uses = uses.select("shingle", "doc_id", "text_hash", (F.col("start") + F.col("offset")).alias("position"))
+    ids = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    counts = uses.groupBy("shingle").agg(F.count("*").alias("holders"), *ids)
+    shared = settle_compactly(counts.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
+    return join_lookup(uses, shared, ["shingle"])
+
+
+def _probes(postings: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """Shingles of which any source of a passage beyond those `found` has one, with the stretches to compare."""
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = np.cumsum(batch["known"].value_lengths().to_numpy())[:-1]
+            fields = (np.split(field.to_numpy(), bounds) for field in batch["known"].flatten().flatten())
+            ids, probes = batch["doc_id"].to_pylist(), []
+            for doc_id, cuts, positions, shingles, holders in zip(ids, batch["cuts"].to_pylist(), *fields):
+                is_left = np.ones(positions[-1] + search.shingle_words, bool)
+                for first_word, end_word in cuts or ():
+                    is_left[first_word:end_word] = False
+                left = np.append(np.flatnonzero(is_left), len(is_left))
+                least_ends = np.maximum(positions + search.min_words, left[np.searchsorted(left, positions)] + 1)
+                least_lasts = least_ends - search.shingle_words
+                at, first, last = rarest_probes(positions, holders, least_lasts, search.width, search.similarity)
+                probes.append((np.full(len(at), doc_id), shingles[at], holders[at], first, last - search.width + 1))
+            yield pa.record_batch(list(np.hstack(probes)), ["doc_id", "shingle", "holders", "first", "last"])
+
+    row, use = ["doc_id", "text_hash"], F.struct("position", "shingle", "holders")
+    known = postings.where(F.col("first_id") < F.col("doc_id")).repartition(*row).groupBy(*row)
+    known = known.agg(F.sort_array(F.collect_list(use)).alias("known"))
+    cuts = found.groupBy(*row).agg(F.collect_list(F.array("first_word", "end_word")).alias("cuts"))
+    targets = known.where(F.size("known") / search.width >= search.similarity).join(cuts.hint("merge"), row, "left")
+    return targets.mapInArrow(choose, "doc_id long, shingle long, holders long, first long, last long")
+
+
+def _distinct_sources(postings: DataFrame) -> DataFrame:
+    """The postings, but of the documents that look alike to a common probe only the first.
+
+    A probe has to find only passages that share no rarer shingle, since those have a rarer probe. To it,
+    documents are alike if they have the same shingles of its level or above, at the same distances.
+    """
+    is_common = F.col("holders") > _PASS_GROWTH
+    leveled = postings.where(F.col("holders") >= _PASS_GROWTH).withColumn("level", F.floor(F.log2("holders")))
+    uses = F.sort_array(F.collect_list(F.struct("position", "shingle", "level"))).alias("uses")
+    rows = leveled.groupBy("doc_id", "text_hash").agg(uses, F.collect_set("level").alias("levels"))
+    seen = F.filter("uses", lambda use: use.level >= F.col("level"))
+    rows = with_columns_once(rows.withColumn("level", F.explode("levels")), {"seen": seen})
+    distances = F.transform("seen", lambda use: use.position - F.col("seen")[0].position)
+    firsts = rows.groupBy("level", F.xxhash64("seen.shingle", distances)).agg(F.min("doc_id").alias("doc_id"))
+    firsts = settle_compactly(firsts.select("doc_id", "level"))
+    common = leveled.where(is_common).join(small_side(firsts), ["doc_id", "level"], "left_semi")
+    return postings.where(~is_common).unionByName(common.drop("level"))
+
+
+def _with_other_sources(found: DataFrame, postings: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add the passages whose source is not the first holder of their min-hashes.
+
+    A pass compares each open range with a larger part of the holders of its probes. A passage that many
+    documents have is thus settled by the first few, and only one that none of them has meets them all.
+    """
+    targets, distinct, reach = postings, _distinct_sources(postings), _PASS_GROWTH
+    while not (probes := settle_compactly(_probes(targets, found, search))).isEmpty():
+        is_due = (F.pmod(F.xxhash64("doc_id"), F.col("holders")) < reach) | (F.col("doc_id") == F.col("first_id"))
+        sources = distinct.where(is_due).select("shingle", F.col("doc_id").alias("source_id"), "position")
+        sources = sources.join(small_side(probes.select("shingle")), "shingle", "left_semi")
+        pairs = join_salted(sources, probes, ["shingle"]).where(F.col("source_id") < F.col("doc_id"))
+        longest = F.ceil((F.col("last") - F.col("first") + search.width) / search.similarity)
+        blocks = search.blocks(F.min("position") - longest, F.max("position") + longest).alias("blocks")
+        candidates = settle_compactly(pairs.groupBy("doc_id", "source_id", "first", "last").agg(blocks))
+        passages = _verified(candidates, texts, search).select("doc_id", "text_hash", F.inline("passages"))
+        found, unfinished = found.union(settle_compactly(passages)), probes.where(F.col("holders") > reach)
+        if unfinished.isEmpty():
+            break
+        targets = postings.join(small_side(unfinished.select("doc_id")), "doc_id", "left_semi")
+        reach *= _PASS_GROWTH
+    return found
+
+
 def repeated_passages(documents: DataFrame, search: PassageSearch = DEFAULT_SEARCH) -> DataFrame:
     """A row per passage: doc_id, text_hash, first_word (from 0), end_word (exclusive) and source_id.
 
@@ -247,9 +380,13 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = DEFAULT_SEAR
     """
     texts = texts_of(documents).where(F.col("doc_id").isNotNull())
     with small_batches(documents.sparkSession):
-        candidates = settle_compactly(_candidates(_links(settle(_windows(texts, search))), search))
+        windows = settle(_windows(texts, search))
+        candidates = settle_compactly(_candidates(_links(windows), search))
         verified = settle(_verified(candidates, texts, search))
-    found = verified.select("doc_id", "text_hash", F.inline("passages")).union(_settled_by_digest(verified, search))
+        found = verified.select("doc_id", "text_hash", F.inline("passages"))
+        found = settle_compactly(found.union(_settled_by_digest(verified, search)))
+        postings = settle(_postings(settle(_shared_regions(windows, texts, search))))
+        found = _with_other_sources(found, postings, texts, search)
 
     order = Window.partitionBy("doc_id", "text_hash").orderBy("first_word", "end_word")
     reached = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))

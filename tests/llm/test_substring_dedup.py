@@ -98,6 +98,33 @@ def test_a_passage_that_is_similar_only_as_a_whole_goes_whole(spark):
     assert cuts_of(spark, texts) == expected
 
 
+def test_edited_boilerplate_goes_though_its_lines_first_appear_alone(spark):
+    texts = []
+    for n in range(40):
+        words = random_words(n, 90)
+        variants = words[:45], words[45:], words, [*words[:45], "edited", *words[46:]]
+        for doc_id, passage in zip(range(n, 4000, 1000), variants):
+            texts.append((doc_id, " ".join([prose(10_000 + doc_id, 10), *passage, prose(20_000 + doc_id, 10)])))
+    assert cuts_of(spark, texts) == {3000 + n: [(10, 100)] for n in range(40)}
+
+
+def test_edits_of_edits_go_though_they_are_far_from_the_first_version(spark):
+    texts = []
+    for n in range(20):
+        words = random_words(n, 60)
+        for doc_id, at in zip(range(n, 5000, 1000), (30, 20, 40, 12, 48)):
+            texts.append((doc_id, " ".join([prose(10_000 + doc_id, 10), *words, prose(20_000 + doc_id, 10)])))
+            words[at] = f"edit{doc_id}"
+    assert cuts_of(spark, texts) == {doc_id: [(10, 70)] for doc_id, _ in texts if doc_id >= 1000}
+
+
+def test_the_one_source_among_many_holders_of_its_lines_is_found(spark, as_if_huge):
+    lines = prose(0, 45), prose(1, 45)
+    texts = [(n, f"{prose(1000 + n, 10)} {lines[n % 2]} {prose(2000 + n, 10)}") for n in range(600)]
+    texts += [(n, f"{lines[0]} name{n} {lines[1]}") for n in range(600, 700)]
+    assert cuts_of(spark, texts) == {n: [(0, 91)] for n in range(601, 700)}
+
+
 def test_a_passage_of_most_documents_stays_only_in_the_first(spark, as_if_huge):
     passage = prose(0, 60)
     texts = [(n, f" {prose(n, 9)}\n{passage}\n{prose(1000 + n, 9)}") for n in range(1, 300)]
