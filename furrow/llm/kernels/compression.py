@@ -88,7 +88,10 @@ def curve_inputs(flagged: np.ndarray, windows: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the thresholds that flag a window, and the weights of the logistic score curve."""
+    """Two dictionaries, the thresholds that flag a window, and the weights of the logistic score curve.
+
+    `phrase_models` look at longer windows, and what they flag counts towards this model's score.
+    """
 
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
@@ -96,6 +99,7 @@ class ToxicityModel:
     max_length: int = 0
     min_saving: int = 1
     curve: tuple[float, ...] = (-1.0, 0.0, 0.0)
+    phrase_models: tuple[ToxicityModel, ...] = ()
 
     def lengths(self, windows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each window's length under the toxic dictionary, and what that saves against the ordinary one."""
@@ -103,8 +107,10 @@ class ToxicityModel:
         return length, compressed_lengths(windows, self.ordinary_dictionary) - length
 
     def measure(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        """Per text: its distinct `windows`, how many are `flagged`, and its `score`."""
+        """Per text: its distinct `windows`, how many of them and of its phrases are `flagged`, and its `score`."""
         counts, flagged = np.hstack(list(self._counts_by_chunk(batch)))
+        for model in self.phrase_models:
+            flagged += np.hstack([found for chunk in chunks([batch]) for _, found in model._counts_by_chunk(chunk)])
         release_scratch()
         return {"windows": counts, "flagged": flagged, "score": sigmoid(curve_inputs(flagged, counts) @ self.curve)}
 

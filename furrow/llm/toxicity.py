@@ -5,12 +5,14 @@ text is therefore cut into small sliding windows. One dictionary is trained on t
 to the toxic examples, and the other on the commonest windows of the ordinary ones. A window is *flagged*
 if the toxic dictionary makes it short enough, and by enough bytes shorter than the ordinary one does. Both
 thresholds, and the curve from a text's flagged windows to its score, are calibrated on the examples.
+
+Phrases of words that are harmless by themselves get dictionaries and thresholds of their own, one pair per length.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -19,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import settle, settle_compactly, texts_of, whole_text
+from furrow.llm.frames import settle, settle_compactly, small_batches, texts_of, whole_text
 from furrow.llm.kernels.arrays import sigmoid
 from furrow.llm.kernels.compression import ToxicityModel, Windows, curve_inputs, train_dictionary
 from furrow.llm.kernels.text import octets_at, utf8
@@ -50,11 +52,16 @@ def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFr
     return _valid_texts(documents).join(F.broadcast(toxic.union(ordinary)), "doc_id")
 
 
-def _typical_windows(examples: DataFrame, size: int) -> tuple[list[bytes], list[bytes]]:
+def _typical_windows(
+    examples: DataFrame, size: int, shorter: Sequence[bytes] | None = None
+) -> tuple[list[bytes], list[bytes]]:
     """The windows that are most peculiar to toxic texts, and the commonest of ordinary ones.
 
     Copies of one toxic text would make all its rare words look toxic. So a window's toxic texts count
     only as far as they have it after different windows, which a small bitmap estimates.
+
+    Given the `shorter` toxic windows, a phrase counts only if it holds none of them. Phrases are so many
+    that some look toxic by chance, so their evidence must also outweigh their number.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,12 +78,24 @@ def _typical_windows(examples: DataFrame, size: int) -> tuple[list[bytes], list[
     sums = F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")
     counts = examples.mapInArrow(count, "window binary, toxic long, ordinary long, contexts long")
     counts = counts.where(F.length("window").between(1, _MAX_WORD_BYTES * size)).groupBy("window")
-    counts = settle_compactly(counts.agg(*sums, F.bit_count(F.bit_or("contexts")).alias("contexts")))
+    counts = counts.agg(*sums, F.bit_count(F.bit_or("contexts")).alias("contexts"))
+    if shorter is not None:
+        # Most phrases are in one text only, which is never enough evidence. One row holds their totals.
+        recurring = F.when(F.col("toxic") + F.col("ordinary") > 1, F.col("window")).alias("window")
+        counts = settle(counts.groupBy(recurring).agg(*sums, F.max("contexts").alias("contexts")))
+    else:
+        counts = settle_compactly(counts)
     toxic_total, ordinary_total = (total or 0 for total in counts.agg(*sums).first())
     share = (toxic_total + 1) / (toxic_total + ordinary_total + 2)
     independent = F.least("toxic", 1 - _CONTEXT_BITS * F.log(1 - F.col("contexts") / _CONTEXT_BITS))
     evidence = independent * math.log(0.9 / share) + F.col("ordinary") * math.log(0.1 / (1 - share))
+    counts = counts.where(F.isnotnull("window"))
     peculiar = counts.where((evidence > MIN_EVIDENCE) & (F.col("toxic") * (1 - share) > F.col("ordinary") * share))
+    if shorter is not None:
+        known = F.split(F.lit("\n".join(f" {window.decode()} " for window in shorter)), "\n")
+        spaced = F.concat(F.lit(" "), F.col("window").cast("string"), F.lit(" "))
+        is_explained = F.exists(F.array_remove(known, ""), lambda window: spaced.contains(window))
+        peculiar = peculiar.where((evidence > math.log(toxic_total + ordinary_total + 2)) & ~is_explained)
     toxic, ordinary = (
         [bytes(row.window) for row in rows.orderBy(rank.desc(), "window").limit(WINDOWS_PER_DICTIONARY).collect()]
         for rows, rank in ((peculiar, evidence), (counts.where(evidence < 0), F.col("ordinary")))
@@ -108,6 +127,13 @@ def _with_thresholds(model: ToxicityModel, examples: DataFrame) -> ToxicityModel
     return replace(model, max_length=max_length, min_saving=min_saving)
 
 
+def _phrase_model(toxic: list[bytes], ordinary: list[bytes], size: int, examples: DataFrame) -> ToxicityModel:
+    """A harmless part of a phrase also compresses well, so a window must get as short as the toxic phrases do."""
+    model = _with_thresholds(ToxicityModel(train_dictionary(toxic), train_dictionary(ordinary), size), examples)
+    lengths, _ = model.lengths(pa.array(toxic))
+    return replace(model, max_length=min(model.max_length, int(lengths.max())))
+
+
 def _measured(texts: DataFrame, kept: str, model: ToxicityModel) -> DataFrame:
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch({kept: batch[kept], **model.measure(batch)}) for batch in batches)
@@ -132,23 +158,37 @@ def _with_curve(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, window_words: int = 1, max_examples_per_class: int = MAX_EXAMPLES_PER_CLASS
+    documents: DataFrame,
+    labels: DataFrame,
+    window_words: int = 1,
+    max_examples_per_class: int = MAX_EXAMPLES_PER_CLASS,
+    phrase_words: int = 3,
 ) -> ToxicityModel:
     """Learn from a sample of the documents in `labels`, which has `doc_id` and `toxic` (0 or 1).
 
     Null labels are ignored, and an id with both labels is toxic. Without toxic examples, every text
-    scores below 0.5. One word is the right window for insults; raise it for toxic phrases.
+    scores below 0.5. Beside windows of `window_words`, the longer ones of up to `phrase_words` are scored,
+    at each length for which the examples show toxic phrases.
     """
     examples = settle(_examples(documents, labels, max_examples_per_class))
     toxic, ordinary = _typical_windows(examples, window_words)
     model = ToxicityModel(train_dictionary(toxic), train_dictionary(ordinary), window_words)
-    return _with_curve(_with_thresholds(model, examples), examples) if toxic else model
+    model, learned = _with_thresholds(model, examples) if toxic else model, toxic
+    with small_batches(documents.sparkSession):
+        for size in range(window_words + 1, phrase_words + 1):
+            toxic, ordinary = _typical_windows(examples, size, learned)
+            if toxic:
+                phrases = _phrase_model(toxic, ordinary, size, examples)
+                model = replace(model, phrase_models=(*model.phrase_models, phrases))
+                learned = [*learned, *toxic]
+    return _with_curve(model, examples) if learned else model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: doc_id, the distinct `windows` of its whole text, how many are `flagged`, and a `score` from 0 to 1.
 
-    An empty text is one empty window. Bytes that are not UTF-8 count as replacement characters.
+    `flagged` includes flagged phrases. An empty text is one empty window. Bytes that are not UTF-8 count as
+    replacement characters.
     """
     return _measured(_valid_texts(documents), "doc_id", model)
 
