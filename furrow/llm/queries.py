@@ -16,7 +16,7 @@ from furrow.llm.language_model import ContextTreeModel, UnigramModel, score_text
 from furrow.llm.neighbours import nearest_neighbours
 from furrow.llm.packing import pack_documents
 from furrow.llm.quality import QualityModel, text_features
-from furrow.llm.simhash_dedup import near_duplicate_groups
+from furrow.llm.simhash_dedup import near_duplicate_groups, with_components
 from furrow.llm.substring_dedup import passage_report
 from furrow.llm.toxicity import fit_toxicity, score_toxicity
 from furrow.llm.url_filter import Rule, judge_urls
@@ -107,8 +107,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in sequences of 1,024 words, none with two pieces of one source or of equal texts."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """All documents in sequences of 1,024 words, none with two pieces of one source or of one SimHash component."""
+    documents = with_components(read_table(spark, data_dir, "documents"), "component", shingle_words=4, max_distance=4)
+    return pack_documents(documents, cluster="component")
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -24,7 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.components import LINK_SCHEMA, connected_components, spanning_links
-from furrow.llm.frames import identity, settle, settle_compactly, small_batches, survivors, whole_text
+from furrow.llm.frames import (
+    identity,
+    settle,
+    settle_compactly,
+    small_batches,
+    small_side,
+    survivors,
+    whole_row,
+    whole_text,
+)
 from furrow.llm.kernels.arrays import list_sums, offsets_of, ranges
 from furrow.llm.kernels.text import Words, chunks
 from furrow.operators.joins import join_lookup
@@ -168,6 +177,15 @@ def near_duplicate_groups(
     )
 
 
+def with_components(
+    documents: DataFrame, column: str, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """Every row with a `column` that is equal for just the rows of its component, even if ids are null or repeat."""
+    roots = _grouped(documents, shingle_words, max_distance, "identity.doc_id").select("identity", "root")
+    rows = documents.select(identity(), whole_row()).join(small_side(settle_compactly(roots.distinct())), "identity")
+    return rows.select(F.col("row").withField(column, F.col("root")).alias("row")).select("row.*")
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from furrow.llm import packing
 from furrow.llm.packing import assemble_sequences, best_fit, pack_documents
 from furrow.llm.queries import packed_pieces
-from tests.llm.corpora import CORPORA, bag, corpus, documents_of, words_of
+from tests.llm.corpora import CORPORA, bag, corpus, documents_of, prose, words_of
 
 
 def sequences_of(rows, capacity):
@@ -66,6 +66,17 @@ def test_duplicates_go_to_different_sequences(spark):
     assert len(sequences_of(pack_documents(documents, cluster="family").collect(), 1024)) == 3
 
 
+def test_the_job_keeps_near_copies_apart_whatever_their_ids(spark, tmp_path):
+    texts = [(1, f"{prose(0, 500)} one"), (None, f"{prose(0, 500)} two"), (1, prose(1, 9)), (None, prose(2, 9))]
+    rows = [(doc_id, text, f"source{n}") for n, (doc_id, text) in enumerate(texts)]
+    documents = spark.createDataFrame([*rows, rows[-1]], "doc_id long, text string, source string")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = packed_pieces(spark, str(tmp_path)).collect()
+    assert bag((row.doc_id, row.text, row.source) for row in pieces) == bag([*rows, rows[-1]])
+    assert len({row.sequence_id for row in pieces if row.n_tokens > 500}) == 2
+    assert len({row.cluster for row in pieces}) == 3
+
+
 def test_the_successor_search_equals_trying_every_bin():
     rng = random.Random(0)
     sources, clusters = [None, 0, 0, 1, 2, 3], [None, *range(70)]
