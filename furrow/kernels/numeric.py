@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 
 _MAX_REWEIGHTINGS = 10_000
+_REWEIGHTINGS_BEFORE_BISECTION = 1_000
+_HALVINGS = 64
 _QUERIES_PER_BLOCK = 128
 
 
@@ -23,14 +25,34 @@ def smooth_batches(batches: Iterable[pd.DataFrame], columns: Sequence[str], weig
         yield batch.assign(**{name: smooth[name].to_numpy() for name in columns})
 
 
+def _zero_of(falling: Callable[[float], float], low: float, high: float) -> float:
+    for _ in range(_HALVINGS):
+        middle = (low + high) / 2
+        low, high = (middle, high) if falling(middle) > 0 else (low, middle)
+    return middle
+
+
+def _bisected_residuals(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The residuals of the best line. The loss is convex, so their pull falls as the level or the slope rises."""
+    x = x - np.median(x)
+
+    def residuals(slope: float) -> np.ndarray:
+        rest = y - slope * x
+        return rest - _zero_of(lambda level: (rest - level).clip(-1, 1).sum(), rest.min(), rest.max())
+
+    steepest = np.ptp(y) / np.diff(np.unique(x)).min(initial=np.inf)
+    return residuals(_zero_of(lambda slope: x @ residuals(slope).clip(-1, 1), -steepest, steepest))
+
+
 def huber_line(x: np.ndarray, y: np.ndarray, tolerance: float = 1e-6) -> tuple[float, float]:
     """Intercept and slope with the least Huber loss (bend at 1), by reweighted least squares.
 
     The weighted residuals of each step give a lower bound on the least possible loss, so the loop
-    stops only when the relative excess is known to be within `tolerance`.
+    stops only when the relative excess is known to be within `tolerance`. Reweighting only creeps
+    where far-off points pull against each other, as after a clock jump, so a slow fit goes on by bisection.
     """
     weights = np.ones_like(y)
-    for _ in range(_MAX_REWEIGHTINGS):
+    for step in range(_MAX_REWEIGHTINGS):
         mean_x, mean_y = weights @ x / weights.sum(), weights @ y / weights.sum()
         spread = weights @ (x - mean_x) ** 2
         slope = weights @ ((x - mean_x) * (y - mean_y)) / spread if spread else 0.0
@@ -42,6 +64,8 @@ def huber_line(x: np.ndarray, y: np.ndarray, tolerance: float = 1e-6) -> tuple[f
         bound = dual @ (residuals - dual / 2)
         if loss - bound <= tolerance * bound + 1e-9:
             return mean_y - slope * mean_x, slope
+        if step == _REWEIGHTINGS_BEFORE_BISECTION:
+            residuals = _bisected_residuals(x, y)
         weights = 1 / np.maximum(np.abs(residuals), 1)
     raise ArithmeticError(f"the line did not converge in {_MAX_REWEIGHTINGS} steps")
 

@@ -42,6 +42,17 @@ def test_a_spike_barely_moves_the_fitted_line():
     assert huber_line(x, y) == pytest.approx((2, 0.5), abs=0.02)
 
 
+@pytest.mark.parametrize("days_off", [-9000, 7000, 26_000])
+def test_a_line_is_fitted_though_two_hours_decades_off_pull_against_each_other(days_off):
+    x = np.append(np.arange(168), 24 * days_off + np.arange(2)) / 24
+    y = np.append(np.zeros(168), [9.0, -3.0])
+    nudges = np.random.default_rng(0).normal(size=(2000, 2)) * np.logspace(-7, -1, 2000)[:, None]
+    lines = np.vstack([[0, 0], nudges]) + huber_line(x, y)
+    misses = abs(y - lines[:, :1] - lines[:, 1:] * x)
+    losses = np.where(misses <= 1, misses**2 / 2, misses - 0.5).sum(axis=1)
+    assert losses[0] <= losses.min() * 1.000001
+
+
 def test_a_point_is_not_its_own_neighbour_and_an_empty_cell_has_none():
     points = pd.DataFrame({"id": ["a", "b"], "vector": [np.zeros(2), np.array([3.0, 4.0])]})
     assert nearest_in_cell(points, points, count=5).to_numpy().tolist() == [["a", "b", 5.0], ["b", "a", 5.0]]
