op4_simhash_dedup: let close fingerprints meet halfway

Symptom: Finding near duplicates shuffled more than the corpus itself, and five times the text took 6.5 times the shuffle.
Evidence: Each fingerprint travelled to the home anchor of every possible neighbour, 188 copies; on 0.51 GB those 44.4 million rows were 576 of the 606 MB shuffled.
Fix: Both fingerprints now go half the way, to the same Hamming code's anchors, which takes 25 copies and misses no link; crowded anchors are still split, and the number of tasks follows the number of fingerprints.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 429 -> 403 s, shuffle 1.12 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.61 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 2323 -> 1623 s, shuffle 11.04 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 6.11 GB, longest task 41 -> 31 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 411 -> 302 s, shuffle 0.89 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -2,11 +2,12 @@
 
 The anchors are the words of a Hamming code on 32 bits, whose covering radius is 1: every 32-bit value
 *resides* at an anchor at most one bit away. A fingerprint *visits* every anchor within that radius plus
-the threshold, so by the triangle inequality it meets each close fingerprint where that one resides.
+half the threshold, so by the triangle inequality two close fingerprints meet where a value midway between
+them resides.
 
 The code is applied to each half of the fingerprint, with the threshold shared between them: fingerprints
-within 4 bits differ by at most 2 in the low half or at most 1 in the high half. That takes 188 visits on
-average, where the same code on all 64 bits would take about 80,000. No link is missed.
+within 4 bits differ by at most 2 in the low half or at most 1 in the high half. That takes 25 visits on
+average, where the same code on all 64 bits would take about 680. No link is missed.
 """
 
 from __future__ import annotations
@@ -43,8 +44,13 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 
-# An anchor with more residents is split into parts of about this size, and its visitors go to each part.
+# The visitors of a crowded anchor are split into parts, and every two parts have a meeting of their own.
+# A part is about as large as the meeting at an anchor with this many residents.
 RESIDENTS_PER_PART = 128
+_VISITORS_PER_RESIDENT = 16
+
+# A task sorts the visits of at most about this many fingerprints, however few tasks the session asks for.
+FINGERPRINTS_PER_TASK = 2**13
 
 _HALF_BITS = 32
 _COVERING_RADIUS = 1
@@ -104,16 +110,93 @@ def _syndrome(value: Column) -> Column:
     return sum(F.bit_count(value.bitwiseAND(check)) % 2 * (1 << bit) for bit, check in enumerate(checks))
 
 
-def _at_anchors(prints: DataFrame, masks_by_half: list[list[list[int]]]) -> DataFrame:
-    """A row for each fingerprint and `anchor` that the masks lead to. The halves have anchors of their own."""
-    copies = []
-    for half, masks in enumerate(masks_by_half):
-        value = F.shiftrightunsigned("fingerprint", _HALF_BITS * half).bitwiseAND(2**_HALF_BITS - 1)
-        ways = F.get(F.from_json(F.lit(json.dumps(masks)), "array<array<long>>"), _syndrome(value))
-        anchor = value.bitwiseXOR(F.col("mask")) + (half << _HALF_BITS)
-        masked = prints.select("fingerprint", F.explode(ways).alias("mask"))
-        copies.append(masked.select(anchor.alias("anchor"), "fingerprint"))
-    return reduce(DataFrame.unionByName, copies)
+def _half() -> Column:
+    """The low half of a `fingerprint` on `side` 0, the high half on side 1, with the side as one more bit."""
+    low, high = F.col("fingerprint").bitwiseAND(2**_HALF_BITS - 1), F.shiftrightunsigned("fingerprint", _HALF_BITS)
+    return F.when(F.col("side") == 0, low).otherwise(high + 2**_HALF_BITS)
+
+
+def _at_anchors(halves: DataFrame, thresholds: list[int]) -> DataFrame:
+    """Each row once for every `anchor` that its `half` visits, with the `mask` that leads there.
+
+    Values an odd number of bits apart differ in parity, so only those of odd parity go the longer part of the way.
+    """
+    half = F.col("half")
+    masks = _ways_to_anchors(_COVERING_RADIUS + (max(thresholds) + 1) // 2)
+    ways = F.get(F.from_json(F.lit(json.dumps(masks)), "array<array<long>>"), _syndrome(half))
+    threshold = F.get(F.lit(thresholds), F.shiftright(half, _HALF_BITS).cast("int"))
+    radius = _COVERING_RADIUS + F.shiftright(threshold + F.bit_count(half) % 2, 1)
+    masked = halves.withColumn("mask", F.explode(ways)).where(F.bit_count("mask") <= radius)
+    return masked.withColumn("anchor", half.bitwiseXOR(F.col("mask")))
+
+
+def _tasks_for(prints: DataFrame, at_least: int) -> int:
+    """The visits are many times the fingerprints, so these must not be left in the few tasks that hold them."""
+    return max(prints.count() // FINGERPRINTS_PER_TASK + 1, at_least)
+
+
+def _meetings(distinct: DataFrame, thresholds: list[int]) -> DataFrame:
+    """The `meeting`, `mask` and `fingerprint` of each visit, in order of meeting."""
+    spark = distinct.sparkSession
+    sides = reduce(DataFrame.union, (distinct.withColumn("side", F.lit(side)) for side in range(len(thresholds))))
+
+    # Only so many values lie around an anchor, so a crowd there takes fingerprints that share a half.
+    shared = settle_compactly(sides.groupBy(_half().alias("half")).count().where(F.col("count") > 1))
+    shared = _at_anchors(shared.repartition(_tasks_for(shared, spark.sparkContext.defaultParallelism)), thresholds)
+    needed = F.ceil(F.sum("count") / (RESIDENTS_PER_PART * _VISITORS_PER_RESIDENT)).cast("int")
+    crowded = settle_compactly(shared.groupBy("anchor").agg(needed.alias("parts")).where(F.col("parts") > 1))
+
+    tasks = _tasks_for(distinct, shuffle_tasks(spark))
+    visits = _at_anchors(sides.repartition(tasks).withColumn("half", _half()), thresholds)
+    parts = F.coalesce("parts", F.lit(1))
+    own_part, every_part = F.pmod(F.hash("fingerprint"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    visits = join_lookup(visits, crowded, ["anchor"], "left").withColumn("part", every_part)
+    pairing = F.least(own_part, "part").cast("long") * parts + F.greatest(own_part, "part")
+    visits = visits.select("side", pairing.alias("pairing"), "mask", "fingerprint")
+
+    # Working out the meeting on both sides of the shuffle costs less than sending it along.
+    meeting = F.xxhash64(_half().bitwiseXOR(F.col("mask")), "pairing")
+    met = visits.repartition(tasks, meeting).select(meeting.alias("meeting"), "mask", "fingerprint")
+    return met.sortWithinPartitions("meeting")
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    """For each position, where its run of equal `keys` starts."""
+    is_new = np.any([np.diff(key, prepend=key[:1]) for key in keys], axis=0)
+    return np.maximum.accumulate(is_new * np.arange(len(is_new)))
+
+
+def _whole_meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The columns of `_meetings` as the rows of matrices, cut only where a meeting ends."""
+    visits = np.empty((3, 0), np.int64)
+    for batch in batches:
+        visits = np.hstack((visits, [column.to_numpy() for column in batch.columns]))
+        whole, visits = np.hsplit(visits, [_run_starts(visits[0]).max(initial=0)])
+        yield whole
+    yield visits
+
+
+def _matches(visits: np.ndarray, max_distance: int) -> np.ndarray:
+    """Links, as two rows, that connect the close fingerprints of each meeting.
+
+    All visitors are compared with the first of their meeting, then with the second, and so on. Those with
+    the same mask share a half and travel together, so they are compared with each other only where they reside.
+    """
+    meetings, masks, prints = visits[:, np.lexsort((visits[1], visits[0]))]
+    places = np.arange(len(prints))
+    ends = np.where(np.bitwise_count(masks) <= _COVERING_RADIUS, places, _run_starts(meetings, masks))
+    # Visitors with the same label are connected already, which spares a crowd a link for every close pair.
+    labels, links = places.copy(), [np.empty((2, 0), np.int64)]
+    later, earlier = places, _run_starts(meetings)
+    while (is_open := earlier < ends[later]).any():
+        later, earlier = later[is_open], earlier[is_open]
+        close = np.bitwise_count((prints[later] ^ prints[earlier]).view(np.uint64)) <= max_distance
+        close &= labels[later] != labels[earlier]
+        pairs = np.stack((later[close], earlier[close]))
+        labels[pairs] = labels[pairs].min(axis=0)
+        links.append(prints[pairs])
+        earlier += 1
+    return np.hstack(links)
 
 
 def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -125,31 +208,11 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
         raise ValueError("max_distance must be from 0 to 7")
     thresholds = [share for share in (max_distance // 2, (max_distance - 1) // 2) if share >= 0]
     distinct = settle_compactly(prints.select("fingerprint").distinct())
-    way_home = [masks[:1] for masks in _ways_to_anchors(_COVERING_RADIUS)]
-    residents = _at_anchors(distinct, [way_home] * len(thresholds))
-    # The visits are many times the fingerprints, so these must not be left in the few tasks that hold them.
-    spread = distinct.repartition(shuffle_tasks(prints.sparkSession))
-    visitors = _at_anchors(spread, [_ways_to_anchors(_COVERING_RADIUS + share) for share in thresholds])
-
-    sizes = residents.groupBy("anchor").agg(F.ceil(F.count("*") / RESIDENTS_PER_PART).cast("int").alias("parts"))
-    crowded = settle_compactly(sizes.where(F.col("parts") > 1))
-    residents, visitors = (join_lookup(rows, crowded, ["anchor"], "left") for rows in (residents, visitors))
-    parts = F.coalesce("parts", F.lit(1))
-    own_part, every_part = F.pmod(F.hash("fingerprint"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
-    homes = residents.groupBy("anchor", own_part.alias("part"))
-    homes = settle_compactly(homes.agg(F.collect_list("fingerprint").alias("residents")))
-    visits = visitors.select("anchor", every_part.alias("part"), "fingerprint")
-    meetings = visits.join(homes.hint("shuffle_hash"), ["anchor", "part"])
-    meetings = meetings.where(F.array_min("residents") < F.col("fingerprint"))
-
-    def matches(batch: pa.RecordBatch) -> np.ndarray:
-        visitor = np.repeat(batch["fingerprint"].to_numpy(), batch["residents"].value_lengths().to_numpy())
-        resident = batch["residents"].flatten().to_numpy()
-        close = (resident < visitor) & (np.bitwise_count((visitor ^ resident).view(np.uint64)) <= max_distance)
-        return np.stack((visitor[close], resident[close]))
-
-    compared = meetings.select("fingerprint", "residents")
-    return compared.mapInArrow(lambda batches: spanning_links(map(matches, batches)), LINK_SCHEMA)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return spanning_links(_matches(visits, max_distance) for visits in _whole_meetings(batches))
+
+    return _meetings(distinct, thresholds).mapInArrow(compare, LINK_SCHEMA)
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, ranked_by: str) -> DataFrame:

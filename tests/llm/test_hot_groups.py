@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from furrow.llm import substring_dedup
 from furrow.llm.exact_dedup import DigestIndex
 from furrow.llm.frames import join_salted
+from furrow.llm.simhash_dedup import close_fingerprints
 from furrow.session import overriding
 from tests.llm.corpora import bag
 
@@ -74,3 +75,8 @@ def test_copies_merge_before_they_are_shuffled(unaided):
     classes = index._classes(index.hit_keys())
     assert 0 < shuffled_rows(classes) <= 4 * 501
     assert classes.agg(F.count("*"), F.max("group_size")).first() == (501, ROWS // 2)
+
+
+def test_a_fingerprint_is_shuffled_to_few_anchors(unaided):
+    prints = unaided.range(ROWS).select(F.xxhash64(hot_key()).alias("fingerprint"))
+    assert 0 < shuffled_rows(close_fingerprints(prints)) <= 30 * 501

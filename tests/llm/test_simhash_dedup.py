@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from furrow.llm import components, simhash_dedup
 from furrow.llm.components import connected_components
 from furrow.llm.simhash_dedup import close_fingerprints, drop_near_duplicates, near_duplicate_groups
+from furrow.session import overriding
 from tests.llm.corpora import CORPORA, assert_keeps, bag, corpus, documents_of, id_order, smallest_reachable, words_of
 
 
@@ -62,7 +65,7 @@ def small_parts(monkeypatch):
 
 
 @pytest.mark.side_by_side("distance")
-@pytest.mark.parametrize("distance", [0, 1, 4, 5])
+@pytest.mark.parametrize("distance", range(8))
 def test_anchors_miss_no_link_even_in_a_crowd(spark, small_parts, distance):
     rng = random.Random(distance)
 
@@ -76,6 +79,44 @@ def test_anchors_miss_no_link_even_in_a_crowd(spark, small_parts, distance):
     assert smallest_reachable(prints, links.collect()) == roots_by_all_pairs(prints, distance)
 
 
+def frame_of(spark, prints):
+    return spark.createDataFrame([(value,) for value in prints], "fingerprint long")
+
+
+def test_pairs_that_differ_in_any_two_low_bits_or_any_high_bit_meet_across_batches(spark):
+    rng = random.Random(0)
+    low, high = range(32), range(32, 64)
+    flips = [(*bits, *rng.sample(high, 2)) for count in range(3) for bits in combinations(low, count)]
+    flips += [(*bits, *rng.sample(low, 3)) for count in range(2) for bits in combinations(high, count)]
+    pairs = [(rng.getrandbits(64), sum(1 << bit for bit in bits)) for bits in flips * 4]
+    pairs = {frozenset((value - 2**63, (value ^ mask) - 2**63)) for value, mask in pairs}
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        links = close_fingerprints(frame_of(spark, [value for pair in pairs for value in pair])).collect()
+    assert set(map(frozenset, links)) == pairs
+
+
+@pytest.mark.side_by_side("prints")
+@pytest.mark.parametrize("prints", [[], [None], [None, 0, 0, 3, -1, -1, -(2**63), 2**63 - 1, 2**32 - 1, None]])
+def test_null_repeated_and_extreme_fingerprints(spark, prints):
+    known = [value for value in prints if value is not None]
+    links = close_fingerprints(frame_of(spark, prints)).collect()
+    assert smallest_reachable(known, links) == roots_by_all_pairs(known, 4)
+
+
+def test_fingerprints_that_share_a_half_meet_in_parts(spark, small_parts, as_if_huge):
+    prints = [high << 32 | 12345 for high in random.Random(0).sample(range(2**26), 1000)]
+    sizes = simhash_dedup._meetings(frame_of(spark, prints), [2, 1]).groupBy("meeting").count()
+    assert sizes.agg(F.max("count")).first()[0] < 350
+    links = close_fingerprints(frame_of(spark, prints)).collect()
+    assert smallest_reachable(prints, links) == roots_by_all_pairs(prints, 4)
+
+
+def test_more_fingerprints_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(simhash_dedup, "FINGERPRINTS_PER_TASK", 100)
+    prints = spark.range(2000).select(F.xxhash64("id").alias("fingerprint"))
+    assert close_fingerprints(prints).rdd.getNumPartitions() >= 20
+
+
 def test_components_of_long_paths_and_hubs_across_tasks(spark, monkeypatch):
     monkeypatch.setattr(components, "MAX_HELD_LINKS", 50)
     session = spark.newSession()
