@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.binary import decimal_to_bytes
@@ -41,11 +41,19 @@ def reused_transaction_ids(sales: DataFrame) -> DataFrame:
     )
 
 
+def _as_one_text(*columns: str) -> Column:
+    """A text that is equal for just the rows whose columns are all equal. Null equals only null."""
+    texts = [F.col(column).cast("string") for column in columns]
+    lengths = (F.coalesce(F.octet_length(text), F.lit(-1)).cast("string") for text in texts)
+    return F.concat_ws(",", F.concat_ws("", *texts), *lengths)
+
+
 def reconcile(records: DataFrame, sales: DataFrame) -> DataFrame:
     """Compare the JSON topic with the sales table, one row per sale found in either.
 
     Both sides are brought into their published form and meet in one aggregation. All copies of a sale
-    agree exactly if the least of them equals the greatest, so no copies need to be paired up.
+    agree exactly if the least of them equals the greatest, so no copies need to be paired up. Those two
+    are shuffled for every sale, and as texts they take about half the room of structs.
     """
     published = parse_json_records(records, list(fields.TABLE_COLUMNS)).select(
         *(field.string.alias(field.name) for field in (*_TEXT_FIELDS, fields.PRICE)),
@@ -55,19 +63,21 @@ def reconcile(records: DataFrame, sales: DataFrame) -> DataFrame:
     )
     stored = sales.withColumns({"price": F.base64(decimal_to_bytes(F.col("price"), 2)), "_is_stored": F.lit(True)})
 
-    content = F.struct("product_id", "category", "quantity", "price")
     topic_records = F.count_if(~F.col("_is_stored"))
     outcomes = {
         "table_only": topic_records == 0,
         "topic_only": ~F.bool_or("_is_stored"),
-        "differs": ~F.equal_null(F.min(content), F.max(content)),
+        "differs": F.min("_content") != F.max("_content"),
         "repeated": topic_records > 1,
     }
     return (
         published.dropna(subset=SALES_RULES.primary_key)
         .unionByName(stored.select(*published.columns))
-        .groupBy(*SALES_RULES.primary_key)
+        .withColumn("_content", _as_one_text("price", "quantity", "product_id", "category"))
+        # The aggregation sorts by its keys, and times are quicker to sort than ids.
+        .groupBy("ts", "transaction_id")
         .agg(topic_records.alias("topic_records"), first_label(outcomes, otherwise="matched").alias("outcome"))
+        .select(*SALES_RULES.primary_key, "topic_records", "outcome")
     )
 
 
