op10_nearest_neighbours: shortlist by matrix product

Symptom: The neighbour search spent 360 Python seconds a GB, mostly on reranking, which grows with queries times window.
Evidence: Reranking was the slowest stage, 7 task seconds of which 2 in the JVM; each of 42,663 visits of a query to a page subtracted it from all of its window there.
Fix: One matrix product per block of queries shortlists the vectors within its rounding error of the nearest; only those are measured exactly, so scores and ties are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 259 -> 202 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.13 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1504 -> 912 s, shuffle 6.16 -> 6.94 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 1.33 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 246 -> 232 s, shuffle 0.24 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.frames import settle_compactly, small_side
-from furrow.llm.kernels.arrays import offsets_of
+from furrow.llm.kernels.arrays import offsets_of, ranges
 from furrow.llm.kernels.hilbert import GRID_BITS, hilbert_keys
 from furrow.llm.kernels.text import cut_bytes
 from furrow.operators.columns import empty_frame, schema_of
@@ -29,6 +29,9 @@ from furrow.operators.columns import empty_frame, schema_of
 # A task compares at most this many queries with at most this many vectors at a time.
 PAGE_ROWS = 1024
 
+# So many queries share one matrix product; more would only take more scratch memory.
+_QUERIES_PER_PRODUCT = 16
+
 _PAIRS = "query_id long, vec_id long, score double"
 
 
@@ -120,13 +123,47 @@ def _placed(keyed: DataFrame) -> DataFrame:
     return placed.select("is_indexed", "vec_id", "curve", *overall)
 
 
-def _nearest(query: np.ndarray, query_id: int, vectors: np.ndarray, ids: np.ndarray, count: int) -> tuple:
-    differences = vectors - query
-    distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
-    within = np.partition(distances, count)[count] if len(ids) > count else np.inf
-    close = np.flatnonzero((distances <= within) & (ids != query_id))
-    best = close[np.lexsort((ids[close], distances[close]))[:count]]
-    return np.full(len(best), query_id), ids[best], distances[best]
+def _squares(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
+
+
+def _shortlist(
+    queries: np.ndarray, vectors: np.ndarray, squares: np.ndarray, eligible: np.ndarray, count: int
+) -> np.ndarray:
+    """For each query, which of its `eligible` vectors may be among the `count` nearest.
+
+    A matrix product gives the squared distances, but for the query's own square. It can lose digits, so
+    whatever lies within its rounding error of the last place stays, and everything stays if it overflows.
+    """
+    if len(vectors) <= count:
+        return eligible
+    double = np.finfo(np.float64)
+    with np.errstate(over="ignore", invalid="ignore"):
+        estimates = np.where(eligible, squares - 2 * queries @ vectors.T, np.inf)
+        errors = 8 * (vectors.shape[1] + 4) * (_squares(queries) + squares.max()) * double.eps + double.tiny
+        limits = np.partition(estimates, count - 1)[:, count - 1] + errors
+    return eligible & ~(estimates > limits[:, None])
+
+
+def _nearest(
+    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, spans: np.ndarray, count: int
+) -> Iterator[tuple]:
+    """Query ids, ids and true distances of each query's `count` nearest vectors in its span, a start and an end."""
+    squares, order = _squares(vectors), np.lexsort(spans.T)
+    for first in range(0, len(order), _QUERIES_PER_PRODUCT):
+        block = order[first : first + _QUERIES_PER_PRODUCT]
+        asked, starts, ends = queries[block], spans[block, :1], spans[block, 1:]
+        low, high = starts.min(), ends.max()
+        positions = np.arange(low, high)
+        eligible = (starts <= positions) & (positions < ends) & (ids[low:high] != query_ids[block, None])
+        shortlist = _shortlist(asked, vectors[low:high], squares[low:high], eligible, count)
+        asking, columns = np.unravel_index(np.flatnonzero(shortlist), shortlist.shape)
+        near = positions[columns]
+        # Equal vectors can make a shortlist long, so it is measured a page at a time.
+        pages = (slice(start, start + PAGE_ROWS) for start in range(0, len(near) + 1, PAGE_ROWS))
+        distances = np.sqrt(np.concatenate([_squares(vectors[near[at]] - asked[asking[at]]) for at in pages]))
+        best = np.lexsort((ids[near], distances, asking))[ranges(0, np.bincount(asking)) < count]
+        yield query_ids[block[asking[best]]], ids[near[best]], distances[best]
 
 
 def _pairs(found: Iterable[tuple]) -> pa.RecordBatch:
@@ -143,12 +180,13 @@ def _calibrated_window(
 ) -> int:
     """Search exactly for a sample of the queries, and see how far along the best curve their neighbours lie."""
     sample = _sample(queries, search.calibration_queries)
-    asked = list(zip(_matrix(sample["embedding"].combine_chunks()), sample["vec_id"].to_pylist()))
+    asked, query_ids = _matrix(sample["embedding"].combine_chunks()), sample["vec_id"].to_numpy()
 
     def search_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix, ids = _matrix(batch["embedding"]), batch["vec_id"].to_numpy()
-            yield _pairs(_nearest(query, query_id, matrix, ids, count) for query, query_id in asked)
+            spans = np.tile((0, len(ids)), (len(query_ids), 1))
+            yield _pairs(_nearest(asked, query_ids, matrix, ids, spans, count))
 
     truth = _ranked(vectors.mapInArrow(search_all, _PAIRS), count)
     origins = places.where(~F.col("is_indexed"))
@@ -173,10 +211,9 @@ def _window_pairs(vectors: DataFrame, queries: DataFrame, places: DataFrame, win
             return pa.table({"query_id": np.arange(0), "vec_id": np.arange(0), "score": np.zeros(0)})
         members, origins = members.sort_by("place"), visitors["place"].to_numpy()
         matrix, ids = _matrix(members["embedding"].combine_chunks()), members["vec_id"].to_numpy()
-        starts, ends = np.searchsorted(members["place"].to_numpy(), (origins - window, origins + window))
-        asked = zip(_matrix(visitors["embedding"].combine_chunks()), visitors["vec_id"].to_pylist(), starts, ends)
-        found = (_nearest(query, number, matrix[a:b], ids[a:b], count) for query, number, a, b in asked)
-        return pa.Table.from_batches([_pairs(found)])
+        spans = np.searchsorted(members["place"].to_numpy(), origins[:, None] + (-window, window))
+        asked, query_ids = _matrix(visitors["embedding"].combine_chunks()), visitors["vec_id"].to_numpy()
+        return pa.Table.from_batches([_pairs(_nearest(asked, query_ids, matrix, ids, spans, count))])
 
     first, own, last = (F.floor((F.col("place") + shift) / PAGE_ROWS) for shift in (-window, 0, window - 1))
     tile = {"batch": F.floor(F.col("turn") / PAGE_ROWS), "page": F.explode(F.sequence(first, last))}

@@ -64,6 +64,28 @@ def test_odd_vectors_and_ties(spark, small_pages, name):
     assert [row.score for row in rows] == pytest.approx([row[3] for row in expected])
 
 
+@pytest.mark.parametrize(
+    ("scale", "offset"), [(1, 0), (0, 1), (1e-7, 1), (1, 1e9), (1e-162, 0), (3e153, 0), (1e200, 0)]
+)
+def test_the_shortlist_loses_no_neighbour_to_ties_rounding_or_overflow(small_pages, scale, offset):
+    rng = np.random.default_rng(0)
+    vectors, ids = offset + scale * rng.normal(size=(300, 5)).round(1), rng.permutation(300)
+    spans = np.array([(0, 300)] * 20 + [(at, 3 * at) for at in range(28)] + [(7, 7)] * 2 + [(0, 0)] * 20)
+    expected = []
+    for query, query_id, (start, end) in zip(vectors, ids, spans):
+        distances = np.sqrt(np.einsum("ij,ij->i", vectors - query, vectors - query))
+        ordered = sorted((distances[at], ids[at]) for at in range(start, end) if ids[at] != query_id)
+        expected += [(query_id, vec_id, distance) for distance, vec_id in ordered[:10]]
+    found = neighbours._nearest(vectors[:70], ids[:70], vectors, ids, spans, 10)
+    assert sorted(row for block in found for row in zip(*block)) == sorted(expected)
+
+
+def test_only_the_likely_neighbours_are_measured():
+    vectors, eligible = np.random.default_rng(0).normal(size=(1000, 64)), np.ones((16, 1000), bool)
+    shortlist = neighbours._shortlist(vectors[:16], vectors, (vectors**2).sum(axis=1), eligible, 10)
+    assert shortlist.sum(axis=1).tolist() == [10] * 16
+
+
 @pytest.mark.parametrize(("dimensions", "side"), [(1, 256), (2, 256), (3, 16), (6, 4)])
 def test_the_curve_steps_from_each_cell_to_a_neighbour(dimensions, side):
     cells = np.array(list(product(range(side), repeat=dimensions)))
