op10_nearest_neighbours: join places to vectors directly

Symptom: The neighbour search took 509 to 593 JVM seconds a GB in three runs.
Evidence: Places were gathered into a list per id only to be unpacked after the join, an aggregate that fell back to sorting in all 10 of its final tasks, and all 414,360 places were read three times for the few of the queries.
Fix: Vectors and queries are joined to their places as plain rows; the located queries are kept once and serve calibration, tiles and visits.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 259 -> 202 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.13 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1504 -> 912 s, shuffle 6.16 -> 6.94 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 1.33 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 246 -> 232 s, shuffle 0.24 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -123,6 +123,11 @@ def _placed(keyed: DataFrame) -> DataFrame:
     return placed.select("is_indexed", "vec_id", "curve", *overall)
 
 
+def _located(points: DataFrame, places: DataFrame) -> DataFrame:
+    """Each point once per `curve`, with its `place` and `turn` there."""
+    return points.join(places.drop("is_indexed"), "vec_id")
+
+
 def _squares(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)
 
@@ -176,7 +181,7 @@ def _ranked(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def _calibrated_window(
-    vectors: DataFrame, queries: DataFrame, places: DataFrame, count: int, search: CurveSearch
+    vectors: DataFrame, queries: DataFrame, places: DataFrame, origins: DataFrame, count: int, search: CurveSearch
 ) -> int:
     """Search exactly for a sample of the queries, and see how far along the best curve their neighbours lie."""
     sample = _sample(queries, search.calibration_queries)
@@ -189,22 +194,16 @@ def _calibrated_window(
             yield _pairs(_nearest(asked, query_ids, matrix, ids, spans, count))
 
     truth = _ranked(vectors.mapInArrow(search_all, _PAIRS), count)
-    origins = places.where(~F.col("is_indexed"))
     origins = origins.select(F.col("vec_id").alias("query_id"), "curve", F.col("place").alias("origin"))
     sought = origins.join(F.broadcast(truth), "query_id")
-    found = places.where("is_indexed").join(F.broadcast(sought), ["vec_id", "curve"])
+    found = places.join(F.broadcast(sought), ["vec_id", "curve"])
     reach = F.greatest(F.col("place") - F.col("origin") + 1, F.col("origin") - F.col("place"))
     needed = [row.reach for row in found.groupBy("query_id", "vec_id").agg(F.min(reach).alias("reach")).collect()]
     return max(int(np.quantile(needed or [0], search.target_recall, method="higher")), count + 1)
 
 
-def _window_pairs(vectors: DataFrame, queries: DataFrame, places: DataFrame, window: int, count: int) -> DataFrame:
-    """The nearest of each query's window on each page. A page with many queries meets them in batches."""
-
-    def located(points: DataFrame, is_indexed: bool) -> DataFrame:
-        spots = places.where(F.col("is_indexed") == is_indexed).groupBy("vec_id")
-        spots = spots.agg(F.collect_list(F.struct("curve", "place", "turn")).alias("spots"))
-        return points.join(spots, "vec_id").select("vec_id", "embedding", F.inline("spots"))
+def _window_pairs(vectors: DataFrame, queries: DataFrame, window: int, count: int) -> DataFrame:
+    """The nearest of each located query's window on each page. A page with many queries meets them in batches."""
 
     def compare(members: pa.Table, visitors: pa.Table) -> pa.Table:
         if not (len(members) and len(visitors)):
@@ -217,12 +216,13 @@ def _window_pairs(vectors: DataFrame, queries: DataFrame, places: DataFrame, win
 
     first, own, last = (F.floor((F.col("place") + shift) / PAGE_ROWS) for shift in (-window, 0, window - 1))
     tile = {"batch": F.floor(F.col("turn") / PAGE_ROWS), "page": F.explode(F.sequence(first, last))}
-    visits = located(queries, False).withColumns(tile)
-    tiles = places.where(~F.col("is_indexed")).withColumns(tile).select("curve", "page", "batch")
-    tiles = settle_compactly(tiles.distinct())
-    members = located(vectors, True).withColumn("page", own).join(small_side(tiles), ["curve", "page"])
     keys = ["curve", "page", "batch"]
-    return members.groupBy(*keys).cogroup(settle_compactly(visits).groupBy(*keys)).applyInArrow(compare, _PAIRS)
+    tiles = settle_compactly(queries.withColumns(tile).select(*keys).distinct())
+    members = vectors.withColumn("page", own).join(small_side(tiles), ["curve", "page"])
+    # Both sides stem from the same places; the aliases let Spark tell their columns apart.
+    columns = [F.col(name).alias(name) for name in (*keys, "vec_id", "place", "embedding")]
+    members, visits = (rows.select(columns).groupBy(*keys) for rows in (members, queries.withColumns(tile)))
+    return members.cogroup(visits).applyInArrow(compare, _PAIRS)
 
 
 def nearest_neighbours(
@@ -244,6 +244,8 @@ def nearest_neighbours(
     sample = _matrix(_sample(vectors, search.fit_vectors)["embedding"].combine_chunks())
     points = vectors.withColumn("is_indexed", F.lit(True)).union(queries.withColumn("is_indexed", F.lit(False)))
     places = _placed(_keyed(points, sample, search))
-    window = search.window or _calibrated_window(vectors, queries, places, count, search)
-    pairs = _window_pairs(vectors, queries, places, window, count).repartition("query_id")
+    indexed = places.where("is_indexed")
+    origins = settle_compactly(_located(queries, places.where(~F.col("is_indexed"))))
+    window = search.window or _calibrated_window(vectors, queries, indexed, origins, count, search)
+    pairs = _window_pairs(_located(vectors, indexed), origins, window, count).repartition("query_id")
     return _ranked(pairs.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), count)

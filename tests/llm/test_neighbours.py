@@ -11,6 +11,7 @@ from furrow.llm.kernels.hilbert import hilbert_keys
 from furrow.llm.neighbours import CurveSearch, nearest_neighbours
 from furrow.llm.queries import embedding_neighbours
 from tests.llm.corpora import read_rows
+from tests.support.compare import physical_plan
 
 
 def exact_neighbours(vectors, queries):
@@ -64,6 +65,15 @@ def test_odd_vectors_and_ties(spark, small_pages, name):
     assert [row.score for row in rows] == pytest.approx([row[3] for row in expected])
 
 
+@pytest.mark.usefixtures("small_pages", "as_if_huge")
+def test_places_are_joined_to_vectors_without_gathering_them_in_lists(spark):
+    vectors = list(enumerate(np.random.default_rng(0).normal(size=(40, 3)).tolist()))
+    table = spark.createDataFrame([*vectors, *vectors[:5], (None, [1.0] * 3), (0, None)], ["vec_id", "embedding"])
+    found = nearest_neighbours(table, table, 10, CurveSearch(window=40))
+    assert "collect_list" not in physical_plan(found)
+    assert sorted(row[:3] for row in found.collect()) == [row[:3] for row in exact_neighbours(vectors, vectors)]
+
+
 @pytest.mark.parametrize(
     ("scale", "offset"), [(1, 0), (0, 1), (1e-7, 1), (1, 1e9), (1e-162, 0), (3e153, 0), (1e200, 0)]
 )
